@@ -1,0 +1,80 @@
+"""The steps that all ways of finding reads in target sequences share.
+
+Two things keep repeats from multiplying the work. Copies of a read are searched for once. And reads are never
+paired with places in the targets: their seeds only select windows of the targets, and windows with the same bases
+are merged before any read meets them.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from strandloom.distributed.skew import broadcast_if_few, salted_join
+from strandloom.functions.alphabets import called_bases, reverse_complement
+from strandloom.functions.kmers import minimizers
+from strandloom.functions.text import digest
+from strandloom.operators import tiles as tiling
+from strandloom.storage.scratch import materialize_counted
+
+# All that the choice of target windows needs to know about a read.
+SHAPE = ["seed", "seed_offset", "read_length"]
+
+
+def _keyed(reads: DataFrame, min_length: int) -> DataFrame:
+    called = reads.where(F.length("sequence") >= min_length).withColumn("bases", called_bases("sequence"))
+    return called.withColumn("read_key", digest("bases"))
+
+
+def distinct_reads(reads: DataFrame, min_length: int) -> tuple[DataFrame, int]:
+    """A stored table of `read_key`, `bases` and `n_reads` for the reads that are long enough, and its size."""
+    distinct = _keyed(reads, min_length).groupBy("bases").agg(F.count("*").alias("n_reads"))
+    return materialize_counted(distinct.withColumn("read_key", digest("bases")), "distinct-reads")
+
+
+def per_read(results: DataFrame, reads: DataFrame, min_length: int, *carried: str) -> DataFrame:
+    """Results by `read_key`, handed to every copy of the read under its `carried` columns."""
+    return salted_join(_keyed(reads, min_length).select(*carried, "read_key"), results, ["read_key"]).drop("read_key")
+
+
+def both_strands(distinct: DataFrame) -> DataFrame:
+    """Each read as it is, with `strand` FORWARD, and with its `bases` reverse-complemented, with REVERSE."""
+    oriented = F.when(F.col("strand") == "REVERSE", reverse_complement("bases")).otherwise(F.col("bases"))
+    return distinct.withColumn("strand", F.explode(F.lit(["FORWARD", "REVERSE"]))).withColumn("bases", oriented)
+
+
+def read_seeds(oriented: DataFrame, offsets: Column, k: int, span: int) -> DataFrame:
+    """A row of `read_key`, `strand` and the `SHAPE` for each run of `span` bases that starts at one of `offsets`."""
+    runs = oriented.select("read_key", "strand", "bases", F.explode(offsets).alias("at")).select(
+        "read_key",
+        "strand",
+        "at",
+        F.octet_length("bases").alias("read_length"),
+        F.substr("bases", F.col("at") + 1, F.lit(span)).alias("run"),
+    )
+    seeded = runs.withColumn("chosen", F.get(minimizers("run", k, span), 0)).where(F.col("chosen").isNotNull())
+    offset = F.col("at") + F.col("chosen.offset")
+    return seeded.select("read_key", "strand", "chosen.seed", offset.alias("seed_offset"), "read_length")
+
+
+def target_seeds(targets: DataFrame, k: int, span: int) -> DataFrame:
+    """A row of `seed`, `sequence_id`, `position` and `total_length` for every seed that a read could share."""
+    tiles = tiling.tiles(targets.select("sequence_id", "sequence"), overlap=span - 1)
+    place = ["sequence_id", "total_length", "tile_start"]
+    seeds = tiles.select(*place, minimizers("tile", k, span).alias("seeds")).select(*place, F.inline("seeds"))
+    return seeds.select("seed", "sequence_id", (F.col("tile_start") + F.col("offset")).alias("position"), "total_length")
+
+
+def candidate_windows(distinct: DataFrame, n_distinct: int, targets: DataFrame, n_runs: int, span: int) -> DataFrame:
+    """The windows of the targets that agree with some read in one of its first `n_runs` runs of `span` bases.
+
+    A window is as long as that read. Each comes once, as `sequence_id`, `start` and its `window` of called bases.
+    """
+    k = min(span, 24)
+    offsets = F.lit([run * span for run in range(n_runs)])
+    shapes = read_seeds(both_strands(distinct), offsets, k, span).select(*SHAPE).distinct()
+    hits = target_seeds(targets, k, span).join(broadcast_if_few(shapes, 2 * n_runs * n_distinct), "seed")
+    start = F.col("position") - F.col("seed_offset")
+    end = start + F.col("read_length")
+    spans = hits.where((start >= 0) & (end <= F.col("total_length")))
+    spans = spans.select("sequence_id", start.alias("start"), end.alias("end")).distinct()
+    windows = tiling.with_residues(spans, targets, may_pile_up=False)
+    return windows.select("sequence_id", "start", called_bases("residues").alias("window"))

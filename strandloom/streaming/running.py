@@ -1,0 +1,27 @@
+"""Run streaming jobs over whatever input has arrived."""
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from strandloom.session import unless_configured
+
+# No record is ever too late, so state is never dropped. RocksDB keeps it off the heap, and writes only its changes
+# to the checkpoint.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
+    """Start the writers side by side, let them process all input that is there now, and stop them."""
+    queries = []
+    try:
+        with unless_configured(spark, LARGE_STATE):
+            for writer in writers:
+                queries.append(writer.trigger(availableNow=True).start())
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
