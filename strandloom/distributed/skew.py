@@ -15,7 +15,7 @@ ROWS_PER_SALT = 2_000
 MAX_HOT_KEYS = 1_000
 
 # The most rows of a few numbers each that are broadcast.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 3_000_000
 
 
 def broadcast_if_few(table: DataFrame, most_rows: int) -> DataFrame:
@@ -50,6 +50,9 @@ def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "
     salts = F.coalesce("_salts", F.lit(1))
     dealt = many.join(hot, is_hot, "left").select(*many.columns, F.pmod(F.xxhash64(*many.columns), salts).alias("_salt"))
     copied = few.join(hot, is_hot, "left").select(*few.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
+    if how == "inner":
+        # Otherwise Spark may broadcast `many` and leave the whole join to the few tasks that hold `few`.
+        copied = copied.hint("merge")
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 

@@ -22,6 +22,9 @@ BASE_CODES[list((BASES + BASES.lower()).encode())] = [0, 1, 2, 3] * 2
 
 _NO_HASH = np.iinfo(np.int64).max
 
+# An odd multiplier that mixes well: 2 ** 64 divided by the golden ratio.
+_MIX_FACTOR = 0x9E3779B97F4A7C15
+
 
 def packed_kmers(texts: Texts, k: int) -> np.ndarray:
     """The k-mer that starts at each character. It is meaningful only where `starts_run(texts, k)` holds."""
@@ -54,17 +57,26 @@ def reverse_complements(kmers: np.ndarray, k: int) -> np.ndarray:
     return (bits.byteswap() >> (64 - 2 * k)).view(np.int64)
 
 
-def _canonical(texts: Texts, k: int) -> np.ndarray:
+def canonical(texts: Texts, k: int) -> np.ndarray:
+    """As `packed_kmers`, in canonical form."""
     kmers = packed_kmers(texts, k)
     return np.minimum(kmers, reverse_complements(kmers, k))
 
 
-def _hashed(kmers: np.ndarray) -> np.ndarray:
-    """A one-to-one scramble of longs; the constants are those of SplitMix64."""
-    bits = kmers.view(np.uint64) + 0x9E3779B97F4A7C15
-    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
-    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
-    return (bits ^ (bits >> 31)).view(np.int64)
+def _mixed(values: np.ndarray, factor: int) -> np.ndarray:
+    bits = values.view(np.uint64)
+    for _ in range(2):
+        bits = (bits ^ (bits >> 32)) * factor
+    return (bits ^ (bits >> 32)).view(np.int64)
+
+
+def scrambled(kmers: np.ndarray) -> np.ndarray:
+    """A hash that is spread evenly over all longs and that `unscrambled` undoes."""
+    return _mixed(kmers, _MIX_FACTOR)
+
+
+def unscrambled(hashes: np.ndarray) -> np.ndarray:
+    return _mixed(hashes, pow(_MIX_FACTOR, -1, 1 << 64))
 
 
 def _sliding(extreme: Callable, values: np.ndarray, width: int, beyond_end) -> np.ndarray:
@@ -83,7 +95,7 @@ def canonical_kmers(text: Column | str, k: int) -> Column:
 
     def kmers(texts: Texts) -> pa.Array:
         valid = starts_run(texts, k)
-        return pa.ListArray.from_arrays(prefix_sums(valid)[texts.offsets].astype(np.int32), _canonical(texts, k)[valid])
+        return pa.ListArray.from_arrays(prefix_sums(valid)[texts.offsets].astype(np.int32), canonical(texts, k)[valid])
 
     return over_texts(kmers, "array<long>", text)
 
@@ -113,7 +125,7 @@ def kmer_sketch(text: Column | str, k: int, size: int) -> Column:
 
     def sketch(texts: Texts) -> pa.Array:
         valid = starts_run(texts, k)
-        hashes, ranks = np.unique(_hashed(_canonical(texts, k)[valid]), return_inverse=True)
+        hashes, ranks = np.unique(scrambled(canonical(texts, k)[valid]), return_inverse=True)
         pairs = np.sort(texts.owners()[valid] << 32 | ranks)
         pairs = pairs[np.diff(pairs, prepend=-1) != 0]
         owners = pairs >> 32
@@ -132,7 +144,7 @@ def minimizers(text: Column | str, k: int, span: int) -> Column:
     def seeds(texts: Texts) -> pa.Array:
         kmers, chosen, width = packed_kmers(texts, k), starts_run(texts, span), span - k + 1
         if width > 1:
-            hashes = _hashed(kmers)
+            hashes = scrambled(kmers)
             least = np.where(chosen, _sliding(np.minimum, hashes, width, _NO_HASH), ~_NO_HASH)
             chosen = hashes == _sliding(np.maximum, least[::-1], width, ~_NO_HASH)[::-1]
         at = np.flatnonzero(chosen)
@@ -142,6 +154,46 @@ def minimizers(text: Column | str, k: int, span: int) -> Column:
     return over_texts(seeds, "array<struct<seed:long,offset:long>>", text)
 
 
+def run_minimizers(text: Column | str, k: int, span: int, step: int, max_runs: int | None = None) -> Column:
+    """An array of `seed` and `offset`: one of the `minimizers` of each of some runs of `span` bases.
+
+    The runs start every `step` characters, and the last is moved back to end with the text.
+    """
+
+    def seeds(texts: Texts) -> pa.Array:
+        room = texts.lengths - span
+        n_runs = np.clip(np.where(room < 0, 0, -(-room // step) + 1), 0, max_runs)
+        owners = np.repeat(np.arange(len(room)), n_runs)
+        run_numbers = np.arange(len(owners)) - prefix_sums(n_runs)[owners]
+        starts = texts.offsets[owners] + np.minimum(run_numbers * step, room[owners])
+        valid = starts_run(texts, span)[starts]
+        owners, starts, kmers = owners[valid], starts[valid], packed_kmers(texts, k)
+        at = starts + scrambled(kmers[starts[:, None] + np.arange(span - k + 1)]).argmin(axis=1)
+        return texts.lists(owners, {"seed": kmers[at], "offset": at - texts.offsets[owners]})
+
+    return over_texts(seeds, "array<struct<seed:long,offset:long>>", text)
+
+
+def comb_hashes(text: Column | str, n_combs: int) -> Column:
+    """An array of hashes: of every `n_combs`-th character from the first on, from the second on, and so forth.
+
+    Each also depends on its number and on the length of the text, so together they identify the text.
+    """
+
+    def combs(texts: Texts) -> pa.Array:
+        hashes = np.empty((len(texts.lengths), n_combs), np.int64)
+        for length in np.unique(texts.lengths).tolist():
+            rows, n_words = np.flatnonzero(texts.lengths == length), length // (8 * n_combs) + 1
+            padded = np.zeros((len(rows), 8 * n_words * n_combs), np.uint8)
+            padded[:, :length] = np.lib.stride_tricks.sliding_window_view(texts.chars, length)[texts.offsets[rows]]
+            words = np.ascontiguousarray(padded.reshape(len(rows), -1, n_combs).transpose(0, 2, 1)).view(np.int64)
+            salts = scrambled((length << 32) + np.arange(1, n_combs * n_words + 1)).reshape(n_combs, n_words)
+            hashes[rows] = scrambled(words ^ salts).sum(axis=2)
+        return pa.ListArray.from_arrays(np.arange(len(hashes) + 1, dtype=np.int32) * n_combs, hashes.ravel())
+
+    return over_texts(combs, "array<long>", text)
+
+
 def minimizer_stretches(text: Column | str, k: int, span: int) -> Column:
     """An array of `minimizer` and `stretch`: all runs of `span` bases, merged while their least k-mer is the same.
 
@@ -150,7 +202,7 @@ def minimizer_stretches(text: Column | str, k: int, span: int) -> Column:
 
     def stretches(texts: Texts) -> pa.Array:
         valid = starts_run(texts, span)
-        least = _sliding(np.minimum, _hashed(_canonical(texts, k)), span - k + 1, _NO_HASH)
+        least = _sliding(np.minimum, scrambled(canonical(texts, k)), span - k + 1, _NO_HASH)
         extends = np.zeros(len(valid) + 1, bool)
         extends[1:-1] = valid[:-1] & valid[1:] & (least[:-1] == least[1:])
         first, last = np.flatnonzero(valid & ~extends[:-1]), np.flatnonzero(valid & ~extends[1:])

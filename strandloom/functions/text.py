@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 BLANKS = " \t"
 
+WIDE_HASH = ["hash_0", "hash_1"]
+
 
 def char_count(text: Column | str) -> Column:
     """The number of characters, as a long."""
@@ -76,6 +78,11 @@ def digest(text: Column | str) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def wide_hash(value: Column | str) -> list[Column]:
+    """The two long columns `WIDE_HASH`. They are cheaper keys than a `digest`, and as safe against chance."""
+    return [F.xxhash64(F.lit(name), value).alias(name) for name in WIDE_HASH]
+
+
 def recode(value: Column, mapping: Mapping[str, str | Column]) -> Column:
     """The entry of `mapping` for `value`, or null if it has none."""
     (key, entry), *others = mapping.items()

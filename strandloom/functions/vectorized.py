@@ -76,6 +76,20 @@ def slices(strings: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(low, high) for low, high in pairwise(bounds))
 
 
+def rebatched(batches: Iterator[pa.RecordBatch], column: str, n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that each hold about `n_bytes` of text in `column`."""
+    held, n_held = [], 0
+    for batch in batches:
+        for rows in slices(batch[column], n_bytes):
+            held.append(batch[rows])
+            n_held += held[-1][column].nbytes
+            if n_held >= n_bytes:
+                yield pa.concat_batches(held)
+                held, n_held = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def over_texts(kernel: Callable[[Texts], pa.Array], return_type: str, text: Column | str) -> Column:
     """The column that `kernel` computes, with one value per text."""
 

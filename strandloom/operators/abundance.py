@@ -7,52 +7,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.distributed.components import connected_components
-from strandloom.distributed.skew import salted_join
-from strandloom.functions.alphabets import reverse_complement
-from strandloom.functions.text import char_count, digest
-from strandloom.operators import seeding
+from strandloom.distributed.skew import broadcast_if_few, salted_join
+from strandloom.functions.text import WIDE_HASH, char_count, wide_hash
+from strandloom.operators.search import Search
 from strandloom.storage.scratch import materialize, materialize_counted
 
 # Targets that share reads are estimated together in one task while their group has at most this many links.
 LINKS_PER_TASK = 1_000_000
 
 
-def _strandless(bases: str):
-    return digest(F.least(bases, reverse_complement(bases))).alias("read_key")
-
-
 def _class_links(reads: DataFrame, targets: DataFrame, min_length: int) -> DataFrame:
-    """A row per class of reads with the same matches and target among those: `n_reads` and `n_targets` are the class's."""
-    distinct, n_distinct = seeding.distinct_reads(reads.where(F.col("sequence").rlike(r"\A[ACGTacgt]*\z")), min_length)
-    copies = distinct.groupBy(_strandless("bases")).agg(F.sum("n_reads").alias("n_reads"))
-    windows = seeding.candidate_windows(distinct, n_distinct, targets, n_runs=1, span=min_length)
-    held = materialize(windows.select(_strandless("window"), "sequence_id").distinct(), "held-windows")
-    # Two sums of hashes, 128 bits together, identify a set of targets without collecting it.
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(n), "sequence_id")).alias(f"hash_{n}") for n in range(2)))
-    classes = held.groupBy("read_key").agg(
-        fingerprint.alias("read_class"), F.count("*").alias("n_targets"), F.min("sequence_id").alias("first_target")
+    """A row per class of reads with the same matches, and target among those. The counts are the class's."""
+    search = Search(reads.where(F.col("sequence").rlike(r"\A[ACGTacgt]*\z")), targets, min_length)
+    texts = search.both_strands().select(*wide_hash("bases"), "read_key", "n_reads")
+    windows = search.seeded_windows(n_runs=1).select(*wide_hash("window"), "sequence_id")
+    matches = windows.join(broadcast_if_few(texts, 2 * search.n_distinct), WIDE_HASH).drop(*WIDE_HASH)
+    matches = materialize(matches.distinct(), "matches")
+    # Hashes of the members, combined in any order, identify a set of targets without collecting it.
+    fingerprint = (F.bit_xor(half).alias(name) for half, name in zip(wide_hash("sequence_id"), WIDE_HASH, strict=True))
+    classes = matches.groupBy("read_key").agg(
+        *fingerprint, F.count("*").alias("n_targets"), F.min("sequence_id").alias("first_target")
     )
     return (
-        salted_join(held, classes.join(copies, "read_key"), ["read_key"])
-        .groupBy("read_class.hash_0", "read_class.hash_1", "n_targets", "first_target", "sequence_id")
+        salted_join(matches, classes, ["read_key"])
+        .groupBy(*WIDE_HASH, "n_targets", "first_target", "sequence_id")
         .agg(F.sum("n_reads").alias("n_reads"))
     )
 
 
-_CLASS = ["hash_0", "hash_1"]
-
-
 def _estimate_in_tasks(links: DataFrame, n_tasks: int, iterations: int) -> DataFrame:
     def estimate(group: pd.DataFrame) -> pd.DataFrame:
-        read_class, estimates = group.groupby(_CLASS).ngroup(), 1.0
+        read_class, estimates = group.groupby(WIDE_HASH).ngroup(), 1.0
         for _ in range(iterations):
             weights = estimates / group["length"]
             shares = group["n_reads"] * weights / weights.groupby(read_class).transform("sum")
             estimates = shares.groupby(group["sequence_id"]).transform("sum")
         return group[["sequence_id"]].assign(estimated_reads=estimates).drop_duplicates("sequence_id")
 
-    tasks = links.withColumn("task", F.pmod(F.xxhash64("component"), F.lit(n_tasks))).groupBy("task")
-    return tasks.applyInPandas(estimate, "sequence_id long, estimated_reads double")
+    tasks = links.withColumn("task", F.pmod(F.xxhash64("component"), F.lit(n_tasks)).cast("int"))
+    by_task = tasks.repartitionById(n_tasks, "task").groupBy("task")
+    return by_task.applyInPandas(estimate, "sequence_id long, estimated_reads double")
 
 
 def _estimate_by_joins(links: DataFrame, iterations: int) -> DataFrame:
@@ -60,9 +54,9 @@ def _estimate_by_joins(links: DataFrame, iterations: int) -> DataFrame:
     for _ in range(iterations):
         weighted = salted_join(links, estimates, ["sequence_id"])
         weighted = materialize(weighted.withColumn("weight", F.col("estimated_reads") / F.col("length")), "weights")
-        totals = weighted.groupBy(*_CLASS).agg(F.sum("weight").alias("total"))
+        totals = weighted.groupBy(*WIDE_HASH).agg(F.sum("weight").alias("total"))
         share = F.col("n_reads") * F.col("weight") / F.col("total")
-        estimates = salted_join(weighted, totals, _CLASS).groupBy("sequence_id").agg(F.sum(share).alias("estimated_reads"))
+        estimates = salted_join(weighted, totals, WIDE_HASH).groupBy("sequence_id").agg(F.sum(share).alias("estimated_reads"))
     return estimates
 
 

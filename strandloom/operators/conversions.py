@@ -151,21 +151,26 @@ def rich_to_features(records: DataFrame, stringency: str = STRICT, report: Repor
     Violations are a null record, which gives no rows; a location that is not contiguous, which keeps its bounding
     span; and an unknown strand token, which becomes null.
     """
-    empty = is_null_record(schemas.RICH_RECORDS)
-    records = enforce(records, "rich_to_features", F.when(empty, "null record"), stringency, report)
-    feature = F.col("feature")
+    feature, empty = F.col("feature"), F.col("is_null_record")
+    # A plain explode would let Spark drop null records at the scan, before they are checked.
+    flat = (
+        records.withColumn("is_null_record", is_null_record(schemas.RICH_RECORDS))
+        .select("*", F.posexplode_outer("features").alias("feature_index", "feature"))
+        .where(F.col("feature_index").isNotNull() | empty)
+    )
     strand = recode(feature["strand_token"], STRAND_OF_TOKEN)
-    violation = F.when(~feature["location"]["contiguous"], "feature location is not contiguous").when(
-        feature["strand_token"].isNotNull() & strand.isNull(), "unknown strand token"
+    violation = (
+        F.when(empty, "null record")
+        .when(~feature["location"]["contiguous"], "feature location is not contiguous")
+        .when(feature["strand_token"].isNotNull() & strand.isNull(), "unknown strand token")
     )
-    flat = records.select("*", F.posexplode("features").alias("feature_index", "feature"))
 
     def term_or_text(term: str, text: str) -> Column:
         return F.coalesce(F.nullif(feature[term], F.lit(WILDCARD_TERM)), feature[text])
 
     return _project(
-        enforce(flat, "rich_to_features", violation, stringency, report),
-        [*schemas.RICH_RECORDS.names, "feature"],
+        enforce(flat, "rich_to_features", violation, stringency, report, drop=empty),
+        [*schemas.RICH_RECORDS.names, "feature", "is_null_record"],
         feature_index=F.col("feature_index").cast("long"),
         reference_name=F.col("name"),
         source=term_or_text("source_term", "source"),

@@ -1,23 +1,17 @@
 """Groups of DNA sequences that are linked, directly or through others, by long shared stretches."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.distributed.components import connected_components
 from strandloom.distributed.skew import salted_join
 from strandloom.functions.alphabets import reverse_complement
 from strandloom.functions.kmers import MAX_K, minimizer_stretches
+from strandloom.functions.text import WIDE_HASH, wide_hash
 from strandloom.operators.tiles import LOOKUP_TILE_WIDTH, tiles
 from strandloom.session import shuffle_partitions
 from strandloom.storage.scratch import materialize
 
-_KEY = ["hash_0", "hash_1"]
-
-
-def _hashes(text: Column) -> list[Column]:
-    """128 bits that stand for a text."""
-    return [F.xxhash64(F.lit(name), text).alias(name) for name in _KEY]
-
 
 def _shared(holdings: DataFrame, key: list[str]) -> DataFrame:
     """The keys that more than one sequence holds, with the first holder as `a`."""
@@ -27,8 +21,8 @@ def _shared(holdings: DataFrame, key: list[str]) -> DataFrame:
 
 def _links(holdings: DataFrame) -> DataFrame:
     """An edge from each holder of a text to its first holder: a star, where all pairs would be quadratic."""
-    holdings = holdings.select(*_KEY, "sequence_id")
-    return salted_join(holdings, _shared(holdings, _KEY), _KEY).select("a", F.col("sequence_id").alias("b"))
+    holdings = holdings.select(*WIDE_HASH, "sequence_id")
+    return salted_join(holdings, _shared(holdings, WIDE_HASH), WIDE_HASH).select("a", F.col("sequence_id").alias("b"))
 
 
 def overlap_groups(sequences: DataFrame, min_shared: int = 100) -> DataFrame:
@@ -41,7 +35,7 @@ def overlap_groups(sequences: DataFrame, min_shared: int = 100) -> DataFrame:
     pieces = tiles(sequences.select("sequence_id", "sequence"), min_shared - 1, LOOKUP_TILE_WIDTH)
     cut = pieces.select("sequence_id", minimizer_stretches("tile", min(MAX_K, min_shared), min_shared).alias("cut"))
     stretch = F.col("stretch")
-    stretches = materialize(cut.select("sequence_id", F.inline("cut")).select("*", *_hashes(stretch)), "stretches")
+    stretches = materialize(cut.select("sequence_id", F.inline("cut")).select("*", *wide_hash(stretch)), "stretches")
 
     distinct = stretches.groupBy("minimizer", stretch).agg(F.min("sequence_id").alias("sequence_id"))
     suspects = salted_join(distinct, _shared(distinct, ["minimizer"]), ["minimizer"], "left_semi")
@@ -51,7 +45,7 @@ def overlap_groups(sequences: DataFrame, min_shared: int = 100) -> DataFrame:
         suspects.withColumn("mirrored", reverse_complement(stretch))
         .repartition(shuffle_partitions(sequences.sparkSession), stretch)
         .withColumn("at", F.explode(F.sequence(F.lit(1), last)))
-        .select("sequence_id", *_hashes(window))
+        .select("sequence_id", *wide_hash(window))
     )
 
     components = connected_components(_links(stretches).union(_links(materialize(windows, "shared-windows"))))

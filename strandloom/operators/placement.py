@@ -4,23 +4,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.distributed.skew import salted_join
-from strandloom.functions.kmers import mismatches
+from strandloom.functions.kmers import comb_hashes, mismatches
 from strandloom.functions.spans import is_located
-from strandloom.operators import seeding
 from strandloom.operators.intervals import join_overlapping
+from strandloom.operators.search import Search
 from strandloom.operators.sequence_sets import dna_only
 from strandloom.storage.scratch import materialize
 
 
-def _with_combs(rows: DataFrame, text: str, n_combs: int) -> DataFrame:
-    """A row per comb of the text: the hash of every `n_combs`-th base from base `comb_no` on, unless one is N.
+def _fits(search: Search, n_parts: int) -> DataFrame:
+    """A row per read, strand and distinct window with fewer than `n_parts` mismatches, at the first of its places.
 
-    Fewer than `n_combs` mismatches leave a comb intact. Unlike a run of adjacent bases a comb spans the whole read,
-    so a read that merely reaches into a repeat does not meet all the other copies of it.
+    So few mismatches leave one of `n_parts` runs of adjacent bases intact, which finds the windows, and also one of
+    `n_parts` combs, which pairs them with reads. Unlike a run a comb spans the whole read, so a read that merely
+    reaches into a repeat does not meet all the other copies of it.
     """
-    teeth = [F.regexp_replace(F.substr(text, F.lit(first + 1)), f"(.).{{0,{n_combs - 1}}}", "$1") for first in range(n_combs)]
-    combed = rows.withColumn(f"{text}_combs", F.array(*(F.when(~bases.contains("N"), F.xxhash64(bases)) for bases in teeth)))
-    return combed.select("*", F.posexplode_outer(f"{text}_combs").alias("comb_no", "comb"))
+    combs = [f"comb_{number}" for number in range(n_parts)]
+    read_combs = (
+        search.both_strands()
+        .withColumn("combs", comb_hashes("bases", n_parts))
+        .select("read_key", "strand", "bases", "combs", F.posexplode("combs").alias("comb_no", "comb"))
+    )
+    window_combs = (
+        search.seeded_windows(n_parts)
+        .withColumn("combs", comb_hashes("window", n_parts))
+        .groupBy(*(F.col("combs")[number].alias(name) for number, name in enumerate(combs)))
+        .agg(F.count("*").alias("n_places"), F.min(F.struct("sequence_id", "start")).alias("place"))
+        .withColumn("comb", F.explode(F.array(*combs)))
+    )
+    pairs = read_combs.join(window_combs.hint("merge"), "comb")
+    # A pair counts only at the first comb that it shares.
+    for number, name in enumerate(combs[:-1]):
+        pairs = pairs.where((F.col("comb_no") <= number) | (F.col("combs")[number] != F.col(name)))
+    end = F.col("place.start") + F.octet_length("bases")
+    spans = pairs.select("read_key", "strand", "bases", "n_places", "place.*", end.alias("end"))
+    checked = search.with_windows(spans).withColumn("mismatches", mismatches("bases", "window"))
+    return checked.where(F.col("mismatches") < n_parts)
 
 
 def place_reads(
@@ -28,37 +47,19 @@ def place_reads(
 ) -> DataFrame:
     """The best fit of each read that lies inside a target, on either strand, with at most `max_mismatches`.
 
-    No fit is missed: one of the read's first `max_mismatches + 1` runs of bases must match exactly. The best has the
-    fewest `mismatches`, then the least `sequence_id` and `start`, then `strand` FORWARD; `n_best` counts the fits
-    with as few mismatches. Anything but A, C, G and T is a mismatch. `carried` names columns to keep beside `read_id`.
+    No fit is missed. The best has the fewest `mismatches`, then the least `sequence_id` and `start`, then `strand`
+    FORWARD; `n_best` counts the fits with as few mismatches. Anything but A, C, G and T is a mismatch. `carried`
+    names columns to keep beside `read_id`.
     """
     n_parts = max_mismatches + 1
-    distinct, n_distinct = seeding.distinct_reads(reads, min_length)
-    windows = (
-        seeding.candidate_windows(distinct, n_distinct, targets, n_parts, min_length // n_parts)
-        .groupBy("window")
-        .agg(F.count("*").alias("n_places"), F.min(F.struct("sequence_id", "start")).alias("place"))
-    )
-    oriented = seeding.both_strands(distinct.select("read_key", "bases"))
-    pairs = _with_combs(oriented, "bases", n_parts).join(
-        _with_combs(windows, "window", n_parts).hint("merge"), ["comb", "comb_no"]
-    )
-    # A pair counts only at the first comb that it shares.
-    for earlier in range(n_parts - 1):
-        shared = F.coalesce(F.col("bases_combs")[earlier] == F.col("window_combs")[earlier], F.lit(False))
-        pairs = pairs.where((F.col("comb_no") <= earlier) | ~shared)
-    fits = (
-        pairs.where(F.octet_length("bases") == F.octet_length("window"))
-        .select("read_key", "place.*", "strand", "n_places", mismatches("bases", "window").alias("mismatches"))
-        .where(F.col("mismatches") <= max_mismatches)
-    )
-    best = fits.groupBy("read_key").agg(
+    search = Search(reads, targets, min_length)
+    best = _fits(search, n_parts).groupBy("read_key").agg(
         F.min(F.struct("mismatches", "sequence_id", "start", "strand")).alias("best"),
         F.array(*(F.sum(F.when(F.col("mismatches") == n, F.col("n_places"))) for n in range(n_parts))).alias("n_fits"),
     )
     n_best = F.get("n_fits", F.col("best.mismatches").cast("int")).alias("n_best")
     placed = best.select("read_key", "best.sequence_id", "best.start", "best.strand", "best.mismatches", n_best)
-    return seeding.per_read(placed, reads, min_length, "read_id", *carried)
+    return search.per_read(placed, "read_id", *carried)
 
 
 def gene_read_counts(reads: DataFrame, sequences: DataFrame, features: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from strandloom.functions.quality import MAX_QUALITY, SANGER_OFFSET, is_usable, quality_totals
 from strandloom.functions.text import ascii_upper, char_count, count_of, digest
-from strandloom.functions.vectorized import Texts, slices
+from strandloom.functions.vectorized import Texts, rebatched
 from strandloom.schemas import LONG, table
 
 # Bases are counted in runs of this many before Spark sees them, which leaves few rows of a deep run.
@@ -44,22 +44,9 @@ def sample_summary(reads: DataFrame) -> DataFrame:
     )
 
 
-def _deep_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, n_bytes = [], 0
-    for batch in batches:
-        for rows in slices(batch["sequence"], _BASES_PER_COUNT):
-            held.append(batch[rows])
-            n_bytes += held[-1]["sequence"].nbytes
-            if n_bytes >= _BASES_PER_COUNT:
-                yield pa.concat_batches(held)
-                held, n_bytes = [], 0
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _count_bases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the bases of usable reads by sample, position, quality and whether they are uncalled."""
-    for batch in _deep_runs(batches):
+    for batch in rebatched(batches, "sequence", _BASES_PER_COUNT):
         samples = batch["sample_id"].dictionary_encode(null_encoding="encode")
         bases, qualities = Texts.of(batch["sequence"]), Texts.of(batch["quality_scores"])
         shape = (len(samples.dictionary), bases.lengths.max(), MAX_QUALITY + 1, 2)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from strandloom.distributed.skew import salted_join
 from strandloom.functions.kmers import kmer_sketch
+from strandloom.functions.text import wide_hash
 from strandloom.operators.tiles import tiles
 from strandloom.storage.scratch import materialize
 
@@ -35,7 +36,7 @@ def _sketches(sequences: DataFrame, k: int) -> DataFrame:
         .groupBy("sequence_id")
         .agg(F.collect_list(sketch).alias("parts"))
         .select("sequence_id", F.when(F.size(parts) == 1, parts[0]).otherwise(merged).alias("sketch"))
-        .withColumn("sketch_id", F.struct(*(F.xxhash64(F.lit(n), sketch).alias(f"hash_{n}") for n in range(2))))
+        .withColumn("sketch_id", F.struct(*wide_hash(sketch)))
     )
 
 

@@ -46,7 +46,7 @@ def with_residues(spans: DataFrame, sequences: DataFrame, may_pile_up: bool = Tr
     key = ["sequence_id", "tile_start"]
     wanted = spans.withColumn("tile_start", F.explode(F.sequence(start - start % width, end - 1, F.lit(width))))
     offered = cut(sequences.select("sequence_id", "sequence"), width).select(*key, "tile")
-    met = salted_join(wanted, offered, key) if may_pile_up else wanted.join(offered, key)
+    met = salted_join(wanted, offered, key) if may_pile_up else wanted.join(offered.hint("merge"), key)
     first = F.greatest(start, tile_start)
     piece = F.substr("tile", (first - tile_start + 1).cast("int"), F.least(end - first, F.lit(width)).cast("int"))
     in_order = F.sort_array(F.collect_list(F.struct("tile_start", "piece")))["piece"]

@@ -120,7 +120,7 @@ def unitigs(reads: DataFrame, k: int = 31, min_count: int = 3) -> DataFrame:
     def glue(bucket: pa.Table) -> pa.Table:
         return _glue(k, bucket)
 
-    solid, n_solid = materialize_counted(count_kmers(reads, k).where(F.col("multiplicity") >= min_count), "solid-kmers")
+    solid, n_solid = materialize_counted(count_kmers(reads, k, min_count), "solid-kmers")
     fragments = _nodes(solid, k).withColumns({"sequence": kmer_text("kmer", k), "meeting_point": _minimizer(k)})
     is_open = ~F.col("left").eqNullSafe(F.col("right"))
     n_open, finished = 2 * n_solid, []

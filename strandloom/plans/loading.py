@@ -158,7 +158,7 @@ def filesystem_uri_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     root = qualified(spark, scratch_path(spark, "monthly deliveries"))
     files = listed_files(spark, data_dir, "DNA").select("file_id", arrival_month().alias("month"))
     restore(spark, data_dir, "EMBL", files, root)
-    months = glob(spark, f"{root}/month=*")
+    months = glob(spark, root, "month=*")
     # Spark rejects a glob that matches nothing.
     ways = {"folder": root, "glob": f"{root}/month=*/*/part-*" if months else [], "list": months}
 

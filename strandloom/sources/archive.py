@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strandloom.distributed.skew import salted_join
 from strandloom.functions.text import without
 from strandloom.session import shuffle_partitions
-from strandloom.sinks.text import write_lines
+from strandloom.sinks.text import write_many_files
 
 # Files are cut into volumes once the line numbers of any file reach this.
 LONG_FILE_LINES = 100_000
@@ -72,4 +72,4 @@ def restore_files(
     n_tasks = shuffle_partitions(lines.sparkSession)
     dealt = lines.repartitionByRange(n_tasks, "file_id", "cut") if has_long_file else lines.repartition(n_tasks, "file_id")
     in_order = dealt.sortWithinPartitions(*folders, "line_no").withColumnRenamed("line", "value")
-    write_lines(in_order, path, compression, folders)
+    write_many_files(in_order, path, compression, folders)

@@ -38,7 +38,7 @@ class FastqIngest:
     def load_batch(self, listed: DataFrame, batch: str) -> None:
         """Load the batch's listed files that the ledger lacks. One that has no text is loaded without reads."""
         due = self._unfinished(listed.where(F.col("batch") == batch))
-        records = scan_fastq(self.spark, files.glob(self.spark, f"{self.inbox}/batch={batch}"), volumes=True).stored()
+        records = scan_fastq(self.spark, files.glob(self.spark, self.inbox, f"batch={batch}"), volumes=True).stored()
         status = F.when(F.col("problem").isNull(), "loaded").otherwise("refused")
         self.store.append(
             reads=with_file_id(records.keep(OnMalformed.REFUSE)).join(due, "file_id", "left_semi"),

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any filesystem that the cluster has."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -14,9 +16,21 @@ def qualified(spark: SparkSession, uri: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted URIs that match a glob pattern."""
-    filesystem, path = _locate(spark, pattern)
+def mounted_path(spark: SparkSession, uri: str) -> str | None:
+    """The path under which the operating system knows a `file:` URI, as on NFS or Lustre; None for other schemes."""
+    filesystem, path = _locate(spark, uri)
+    full = filesystem.makeQualified(path).toUri()
+    return full.getPath() if full.getScheme() == "file" else None
+
+
+def literal(uri: str) -> str:
+    """The glob pattern that matches only `uri`. Spark's readers take every path for a pattern."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", uri)
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted URIs beneath `folder` that match a glob pattern."""
+    filesystem, path = _locate(spark, f"{literal(folder)}/{pattern}")
     matches = filesystem.globStatus(path)
     return [] if matches is None else sorted(status.getPath().toString() for status in matches)
 
@@ -27,10 +41,7 @@ def touch(spark: SparkSession, uri: str) -> None:
     filesystem.create(path, False).close()
 
 
-def add_suffix(spark: SparkSession, pattern: str, suffix: str) -> None:
-    """Append `suffix` to the name of every file that matches a glob pattern."""
-    filesystem, path = _locate(spark, pattern)
-    for status in filesystem.globStatus(path):
-        file = status.getPath()
-        if not filesystem.rename(file, file.suffix(suffix)):
-            raise OSError(f"could not rename {file.toString()}")
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    filesystem, path = _locate(spark, old)
+    if not filesystem.rename(path, _locate(spark, new)[1]):
+        raise OSError(f"could not rename {old} to {new}")

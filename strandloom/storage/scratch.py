@@ -40,9 +40,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return save(rows, scratch_path(rows.sparkSession, label))
 
 
-def materialize_counted(rows: DataFrame, label: str, counted: Column | None = None) -> tuple[DataFrame, int]:
-    """As `materialize`, with the number of rows, or of those that meet `counted`, taken while they are written."""
+def materialize_observed(rows: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """As `materialize`, with aggregates of the rows that are taken while they are written."""
     written = Observation()
-    count = F.count_if(F.lit(True) if counted is None else counted)
-    stored = materialize(rows.observe(written, count.alias("n")), label)
-    return stored, written.get["n"]
+    observed = rows.observe(written, *(column.alias(name) for name, column in aggregates.items()))
+    return materialize(observed, label), written.get
+
+
+def materialize_counted(rows: DataFrame, label: str, counted: Column | None = None) -> tuple[DataFrame, int]:
+    """As `materialize`, with the number of rows, or of those that meet `counted`."""
+    stored, totals = materialize_observed(rows, label, n=F.count_if(F.lit(True) if counted is None else counted))
+    return stored, totals["n"]

@@ -20,7 +20,6 @@ MARKER = "_COMMITTED"
 
 class Commit(NamedTuple):
     number: int
-    replaces: bool
     folder: str
 
 
@@ -35,12 +34,12 @@ class Store:
     def commits(self) -> list[Commit]:
         """The commits that make up the current state: the last replacement and the appends after it."""
         found = []
-        for marker in files.glob(self.spark, f"{self.root}/*/{MARKER}"):
+        for marker in files.glob(self.spark, self.root, f"*/{MARKER}"):
             folder = marker.rpartition("/")[0]
             number, kind, _ = folder.rpartition("/")[2].split("-")
             if kind == "replace":
                 found.clear()
-            found.append(Commit(int(number), kind == "replace", folder))
+            found.append(Commit(int(number), folder))
         return found
 
     def next_number(self) -> int:
@@ -50,7 +49,7 @@ class Store:
     def read(self, name: str) -> DataFrame:
         """The table as it is now. The result does not change with later commits."""
         schema = self.schemas[name]
-        folders = [f"{commit.folder}/{name}" for commit in self.commits()]
+        folders = [files.literal(f"{commit.folder}/{name}") for commit in self.commits()]
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(1).select(*nulls).limit(0)
@@ -60,9 +59,9 @@ class Store:
         """Add rows to every table. A `number` that was committed before, such as a replayed batch, is ignored."""
         self._commit("append", number, tables)
 
-    def replace(self, number: int | None = None, /, **tables: DataFrame) -> None:
+    def replace(self, /, **tables: DataFrame) -> None:
         """Replace every table. The new rows may be derived from the old ones."""
-        self._commit("replace", number, tables)
+        self._commit("replace", None, tables)
 
     def _commit(self, kind: str, number: int | None, tables: dict[str, DataFrame]) -> None:
         if tables.keys() != self.schemas.keys():

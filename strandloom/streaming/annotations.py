@@ -30,7 +30,8 @@ def track_latest_sequences(feed: DataFrame, root: str) -> DataStreamWriter:
     """
     sequences = rich_to_sequences(feed.where(F.col("name").isNotNull()), Stringency.LENIENT)
     writer = sequences.writeStream.option("checkpointLocation", f"{root}/checkpoints/sequences")
-    return writer.foreachBatch(latest_sequences_table(feed.sparkSession, root).upsert)
+    kept = latest_sequences_table(feed.sparkSession, root)
+    return writer.foreachBatch(lambda revisions, _: kept.upsert(revisions))
 
 
 def features_store(spark: SparkSession, root: str) -> Store:

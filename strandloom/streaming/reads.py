@@ -68,7 +68,8 @@ def track_hourly_yield(feed: DataFrame, root: str) -> DataStreamWriter:
         .agg(F.count("*").alias("n_reads"), F.sum("n_bases").alias("n_bases"), F.sum("n_q30").alias("n_q30"))
     )
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoints/hourly_yield")
-    return writer.foreachBatch(hourly_yield_table(feed.sparkSession, root).upsert)
+    kept = hourly_yield_table(feed.sparkSession, root)
+    return writer.foreachBatch(lambda changed, _: kept.upsert(changed))
 
 
 def append_mate_pairs(feed: DataFrame, root: str, max_lag_seconds: int = 600) -> DataStreamWriter:

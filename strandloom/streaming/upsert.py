@@ -30,13 +30,12 @@ class UpsertTable:
         self.order = order
         self.compact_every = compact_every
 
-    def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply a micro-batch; one that was applied before is ignored."""
+    def upsert(self, rows: DataFrame) -> None:
+        """Apply a batch of rows. Applying one again changes nothing, so a stream may replay it after a crash."""
         if len(self.store.commits()) < self.compact_every:
-            self.store.append(batch_id, rows=latest(batch, self.key, self.order))
+            self.store.append(rows=latest(rows, self.key, self.order))
         else:
-            everything = batch.unionByName(self.store.read("rows"))
-            self.store.replace(batch_id, rows=latest(everything, self.key, self.order))
+            self.store.replace(rows=latest(rows.unionByName(self.store.read("rows")), self.key, self.order))
 
     def read(self) -> DataFrame:
         return latest(self.store.read("rows"), self.key, self.order)
