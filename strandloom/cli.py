@@ -52,7 +52,11 @@ def _export(args: argparse.Namespace) -> None:
 
 
 def _run(args: argparse.Namespace) -> None:
-    _deliver(all_jobs()[args.job](strandloom.build_session(args.master), args.data_dir), args.output)
+    job = all_jobs()[args.job]
+    if args.root and "root" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{args.job} keeps no files or tables, so it takes no --root")
+    options = {"root": args.root} if args.root else {}
+    _deliver(job(strandloom.build_session(args.master), args.data_dir, **options), args.output)
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -84,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
+    run.add_argument("--root", help="the folder for the files or tables that the job keeps")
 
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
     for command in (load, export):

@@ -48,8 +48,9 @@ def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "
     )
     is_hot = key_hash == F.col("_hot_key")
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = many.join(hot, is_hot, "left").select(*many.columns, F.pmod(F.xxhash64(*many.columns), salts).alias("_salt"))
-    copied = few.join(hot, is_hot, "left").select(*few.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
+    one_salt, all_salts = F.pmod(F.xxhash64(*many.columns), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    dealt = many.join(hot, is_hot, "left").select(*many.columns, one_salt.alias("_salt"))
+    copied = few.join(hot, is_hot, "left").select(*few.columns, all_salts.alias("_salt"))
     if how == "inner":
         # Otherwise Spark may broadcast `many` and leave the whole join to the few tasks that hold `few`.
         copied = copied.hint("merge")

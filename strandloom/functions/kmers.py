@@ -210,7 +210,8 @@ def minimizer_stretches(text: Column | str, k: int, span: int) -> Column:
         bounds = prefix_sums(lengths)
         source = np.arange(bounds[-1]) + np.repeat(first - bounds[:-1], lengths)
         bases = np.frombuffer(BASES.encode(), np.uint8)[BASE_CODES[texts.chars[source]]]
-        return texts.lists(texts.owners()[first], {"minimizer": least[first], "stretch": Texts(bases, bounds).strings()})
+        found = {"minimizer": least[first], "stretch": Texts(bases, bounds).strings()}
+        return texts.lists(texts.owners()[first], found)
 
     return over_texts(stretches, "array<struct<minimizer:long,stretch:string>>", text)
 

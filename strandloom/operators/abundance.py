@@ -56,7 +56,8 @@ def _estimate_by_joins(links: DataFrame, iterations: int) -> DataFrame:
         weighted = materialize(weighted.withColumn("weight", F.col("estimated_reads") / F.col("length")), "weights")
         totals = weighted.groupBy(*WIDE_HASH).agg(F.sum("weight").alias("total"))
         share = F.col("n_reads") * F.col("weight") / F.col("total")
-        estimates = salted_join(weighted, totals, WIDE_HASH).groupBy("sequence_id").agg(F.sum(share).alias("estimated_reads"))
+        shares = salted_join(weighted, totals, WIDE_HASH)
+        estimates = shares.groupBy("sequence_id").agg(F.sum(share).alias("estimated_reads"))
     return estimates
 
 

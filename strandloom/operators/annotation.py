@@ -35,7 +35,8 @@ def check_parents(features: DataFrame, sequences: DataFrame) -> DataFrame:
         .when((start < 0) | (start >= end), "bad_span")
         .when(end > F.col("parent_length"), "past_end")
     )
-    return joined.where(problem.isNotNull()).select("feature_id", "reference_name", problem.alias("problem"), "parent_length")
+    misfits = joined.where(problem.isNotNull())
+    return misfits.select("feature_id", "reference_name", problem.alias("problem"), "parent_length")
 
 
 def feature_sequences(features: DataFrame, sequences: DataFrame, *carried: str) -> DataFrame:
@@ -69,7 +70,7 @@ def feature_sequences(features: DataFrame, sequences: DataFrame, *carried: str)
 def translate_cds(features: DataFrame, sequences: DataFrame) -> DataFrame:
     """The `protein` of each CDS on DNA. It is `complete` if whole codons lead from a start to the only stop."""
     coding = feature_sequences(features.where(F.col("feature_type") == "CDS"), sequences)
-    proteins = coding.where(F.col("alphabet") == "DNA").select("feature_id", "length", translate("sequence").alias("protein"))
+    proteins = coding.where(F.col("alphabet") == "DNA").withColumn("protein", translate("sequence"))
     protein = F.col("protein")
     closed = protein.endswith(STOP)
     n_internal_stops = count_of(protein, STOP) - closed.cast("long")

@@ -104,7 +104,9 @@ def _farthest_profile(sequences: DataFrame, centres: np.ndarray) -> np.ndarray:
     return _profiles(pa.array([apart["counts"]]))[: int(apart["distance"] > _SAME_PROFILE)]
 
 
-def composition_bins(sequences: DataFrame, n_bins: int = 8, tolerance: float = 0.03, max_passes: int = 100) -> DataFrame:
+def composition_bins(
+    sequences: DataFrame, n_bins: int = 8, tolerance: float = 0.03, max_passes: int = 100
+) -> DataFrame:
     """For a table of `compositions`: `bin_id`, the least id in the row's bin, and the `distance` to the bin's mean.
 
     Passes go on until all bins are filled, as far as there are distinct profiles, and at most a share of `tolerance`
@@ -133,10 +135,6 @@ def composition_bins(sequences: DataFrame, n_bins: int = 8, tolerance: float = 0
         log.warning("composition bins had not settled after %d passes", max_passes)
 
     position = position_in(bins, rule)
-    return sequences.select(
-        "sequence_id",
-        _per_profile(lambda profiles: bins.first_ids[position(profiles)], "long").alias("bin_id"),
-        _per_profile(lambda profiles: np.linalg.norm(profiles - bins.means[position(profiles)], axis=1), "double").alias(
-            "distance"
-        ),
-    )
+    bin_id = _per_profile(lambda rows: bins.first_ids[position(rows)], "long")
+    distance = _per_profile(lambda rows: np.linalg.norm(rows - bins.means[position(rows)], axis=1), "double")
+    return sequences.select("sequence_id", bin_id.alias("bin_id"), distance.alias("distance"))

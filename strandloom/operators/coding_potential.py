@@ -44,9 +44,10 @@ def train_coding_score(examples: DataFrame, regularization: float = 0.01) -> Col
     signals = F.col("signals")
     if not _has_both_kinds(examples):
         return 1 / (1 + EVEN_ODDS_CODONS * F.exp(-signals[0]))
-    training = examples.select(array_to_vector(signals).alias("features"), F.col("coding").cast("double").alias("label"))
+    training = examples.select(array_to_vector(signals), F.col("coding").cast("double")).toDF("features", "label")
     model = LogisticRegression(regParam=regularization, tol=1e-4).fit(training)
-    log_odds = sum((signals[at] * weight for at, weight in enumerate(model.coefficients.toArray().tolist())), model.intercept)
+    weights = model.coefficients.toArray().tolist()
+    log_odds = sum((signals[at] * weight for at, weight in enumerate(weights)), model.intercept)
     return 1 / (1 + F.exp(-log_odds))
 
 

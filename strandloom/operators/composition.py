@@ -19,7 +19,8 @@ MIRROR = reverse_complements(np.arange(N_KMERS), K)
 def compositions(sequences: DataFrame, *carried: str) -> DataFrame:
     """A stored table of `sequence_id`, the `carried` columns and `counts`, for the sequences that have a 4-mer."""
     parts = F.col("parts")
-    total = F.reduce(F.slice(parts, 2, F.size(parts)), parts[0], lambda sums, part: F.zip_with(sums, part, lambda a, b: a + b))
+    others = F.slice(parts, 2, F.size(parts))
+    total = F.reduce(others, parts[0], lambda sums, part: F.zip_with(sums, part, lambda a, b: a + b))
     counted = (
         tiles(sequences.select("sequence_id", *carried, "sequence"), overlap=K - 1)
         .select("sequence_id", *carried, kmer_counts("tile", K).alias("counts"))

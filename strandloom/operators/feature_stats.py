@@ -32,7 +32,8 @@ def length_percentiles(
         .groupBy("feature_type")
         .agg(F.count("*").alias("n_features"), lengths.alias("lengths"))
         .select("feature_type", "n_features", F.posexplode("lengths").alias("at", "length"))
-        .select("feature_type", F.get(F.lit(list(percents)), "at").cast("long").alias("percent"), "n_features", "length")
+        .withColumn("percent", F.get(F.lit(list(percents)), "at").cast("long"))
+        .select("feature_type", "percent", "n_features", "length")
     )
 
 
@@ -44,6 +45,7 @@ def annotation_summary(sequences: DataFrame, features: DataFrame, record: Sequen
     record = list(record)
     kind = F.col("feature_type")
     counts = features.groupBy(record).agg(F.count("*").alias("n_features"), F.count_if(kind == "gene").alias("n_genes"))
-    coding = coverage(features.where(kind == "CDS"), record).groupBy(record).agg(F.sum(span_length()).alias("coding_length"))
+    coding_runs = coverage(features.where(kind == "CDS"), record)
+    coding = coding_runs.groupBy(record).agg(F.sum(span_length()).alias("coding_length"))
     summary = sequences.join(counts, record, "left").join(coding, record, "left")
     return summary.fillna(0, ["n_features", "n_genes", "coding_length"])

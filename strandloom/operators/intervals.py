@@ -5,6 +5,7 @@ costs no more than a short one. Features without a reference or a proper span ar
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from strandloom.distributed.running import max_before, min_after, sum_before, with_running
 from strandloom.distributed.skew import salted_join
 from strandloom.functions.spans import is_located, span_length
+from strandloom.storage.scratch import materialize
+
+_SPAN = ["start", "end", "reference_name"]
 
 # Grid cells grow by this many bits from one level to the next.
 _LEVEL_BITS = 3
@@ -62,7 +66,7 @@ def join_overlapping(left: DataFrame, right: DataFrame) -> DataFrame:
 def feature_overlaps(features: DataFrame) -> DataFrame:
     """Every pair of features that share a position, once. `same_strand` is null unless both have a direction."""
     direction = F.when(F.col("strand").isin("FORWARD", "REVERSE"), F.col("strand") == "FORWARD")
-    spans = features.where(is_located()).select("reference_name", "feature_id", "start", "end", direction.alias("forward"))
+    spans = features.where(is_located()).select("feature_id", *_SPAN, direction.alias("forward"))
     ids = F.col("feature_id"), F.col("other_feature_id")
     pairs = join_containing(_as_other(spans), "other_start", spans)
     return pairs.where((F.col("start") < F.col("other_start")) | (ids[0] < ids[1])).select(
@@ -77,7 +81,7 @@ def feature_overlaps(features: DataFrame) -> DataFrame:
 def coverage(spans: DataFrame, by: Sequence[str] = ("reference_name",)) -> DataFrame:
     """The maximal runs of positions that the same number of spans, `depth`, covers within each group of `by`."""
     start, end = F.col("start"), F.col("end")
-    edges = F.array(F.struct(start.alias("at"), F.lit(1).alias("step")), F.struct(end.alias("at"), F.lit(-1).alias("step")))
+    edges = F.array(*(F.struct(at.alias("at"), F.lit(step).alias("step")) for at, step in ((start, 1), (end, -1))))
     steps = (
         spans.where(start < end)
         .dropna(subset=list(by))
@@ -91,76 +95,80 @@ def coverage(spans: DataFrame, by: Sequence[str] = ("reference_name",)) -> DataF
     return runs.where(depth > 0).select(*by, F.col("at").alias("start"), "end", depth.alias("depth"))
 
 
-def _tree_cells(spans: DataFrame, covering: str, starting: str, top_level: int) -> DataFrame:
-    """Spans in a binary tree of cells: `covering` ones that tile them, and all those `starting` them up to a level.
+def _tree_cells(spans: DataFrame, are_targets: bool, top_level: int) -> DataFrame:
+    """Spans in a binary tree of cells: the few cells that tile each, and up to `top_level` those that hold its start.
 
-    Two spans overlap exactly if a covering cell of one is a starting cell of the other.
+    Two spans overlap exactly if a tiling cell of one holds the start of the other. `tiles_target` tells which of the
+    two a match in the cell would be. Positions count from 1 here, so that no span is tiled by a level's first cell
+    and a start need not be entered on the levels where it falls into that.
     """
-    level, start, end = F.col("level"), F.col("start"), F.col("end")
-    first, beyond = -_cell(-start, level), _cell(end, level)
-
-    def entry(role: str, cell: Column, condition: Column) -> Column:
-        return F.struct(F.lit(role).alias("role"), F.when(condition, cell).alias("cell"))
-
-    # A whole cell is listed only if the span does not also cover its parent.
-    entries = F.array(
-        entry(covering, first, (first < beyond) & (first % 2 == 1)),
-        entry(covering, beyond - 1, (first < beyond) & (beyond % 2 == 1)),
-        entry(starting, _cell(start, level), level <= top_level),
+    level, first_position, last_position = F.col("level"), F.col("start") + 1, F.col("end")
+    width = F.call_function("shiftleft", F.lit(1).cast("long"), level)
+    first, last = _cell(first_position - 1, level) + 1, _cell(last_position - width + 1, level)
+    # A cell that the span covers is a tile only if the span does not cover its parent too.
+    cells = F.array(
+        F.when(level <= F.col("highest_start"), _cell(first_position, level)),
+        F.when((first <= last) & (first % 2 == 1), first),
+        F.when((first <= last) & (last % 2 == 0), last),
+    )
+    return (
+        spans.withColumn("highest_start", F.least(_floor_log2(first_position), F.lit(top_level)))
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.greatest(_floor_log2(span_length()), "highest_start"))))
+        .select("*", F.posexplode(cells).alias("kind", "cell"))
+        .where(F.col("cell").isNotNull())
+        .withColumn("tiles_target", (F.col("kind") > 0) == are_targets)
     )
-    levels = F.sequence(F.lit(0), F.greatest(_floor_log2(span_length()), F.lit(top_level)))
-    return spans.withColumn("level", F.explode(levels)).select("*", F.inline(entries)).where(F.col("cell").isNotNull())
 
 
 def _overlapping_targets(queries: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each query, a few overlapping targets that include the first. The overlapping pairs are never listed."""
-    top_query, top_target = (spans.agg(_floor_log2(F.max(span_length()))).first()[0] or 0 for spans in (queries, targets))
-    cell = ["reference_name", "role", "level", "cell"]
-    firsts = _tree_cells(targets, "t", "q", top_query).groupBy(*cell).agg(F.min("target").alias("target"))
-    probes = _tree_cells(queries, "q", "t", top_target).select(*cell, "feature_id")
-    return salted_join(probes, firsts, cell).select("feature_id", F.lit(0).cast("long").alias("distance"), "target")
+    """For each query span, a few overlapping targets that include the first. The overlapping pairs are never listed."""
+    longest = queries.union(targets.select(*_SPAN)).agg(F.max(span_length())).first()[0] or 1
+    top_level = longest.bit_length() - 1
+    cell = ["cell", "level", "tiles_target", "reference_name"]
+    firsts = _tree_cells(targets, True, top_level).groupBy(*cell).agg(F.min("target_id").alias("target_id"))
+    met = salted_join(_tree_cells(queries, False, top_level), firsts, cell)
+    return met.select(*_SPAN, F.lit(0).cast("long").alias("distance"), "target_id")
 
 
 def _flanking_targets(queries: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each query, the first of the targets that end last before it, and of those that start next after its start."""
-    start, end = F.col("start"), F.col("end")
-    ending = F.struct(end, F.bitwise_not("target.id").alias("precedence"), "target")
-    marks = (
-        queries.select("reference_name", start.alias("at"), F.lit(True).alias("asked"))
-        .unionByName(targets.select("reference_name", (end - 1).alias("at"), ending.alias("ending")), True)
-        .unionByName(targets.select("reference_name", start.alias("at"), F.struct(start, "target").alias("starting")), True)
-        .groupBy("reference_name", "at")
+    """For each query span, the first of the targets that end last before it, and of those that start next after it."""
+    start, end, target_id = F.col("start"), F.col("end"), F.col("target_id")
+    marks = [
+        queries.select("reference_name", start.alias("at"), F.lit(True).alias("asked")),
+        targets.select("reference_name", start.alias("at"), F.struct(start, target_id).alias("starting")),
+        targets.select(
+            "reference_name", (end - 1).alias("at"), F.struct(end, F.bitwise_not(target_id), target_id).alias("ending")
+        ),
+    ]
+    positions = (
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marks)
+        .groupBy("at", "reference_name")
         .agg(F.max("asked").alias("asked"), F.max("ending").alias("ending"), F.min("starting").alias("starting"))
     )
-    flanks = with_running(marks, ["reference_name"], "at", before=max_before("ending"), after=min_after("starting"))
+    flanks = with_running(positions, ["reference_name"], "at", before=max_before("ending"), after=min_after("starting"))
     flanks = flanks.where("asked").select("reference_name", F.col("at").alias("start"), "before", "after")
 
     def candidate(gap: Column, side: str) -> Column:
         distance = F.when(gap < 0, 0).otherwise(gap + 1)
-        return F.struct(distance.alias("distance"), F.col(side)["target"].alias("target"))
+        return F.struct(distance.alias("distance"), F.col(side)["target_id"].alias("target_id"))
 
     both = F.array(candidate(start - F.col("before.end"), "before"), candidate(F.col("after.start") - end, "after"))
-    return salted_join(queries, flanks, ["reference_name", "start"]).select("feature_id", F.inline(both))
+    return salted_join(queries, flanks, ["start", "reference_name"]).select(*_SPAN, F.inline(both))
 
 
 def nearest(queries: DataFrame, targets: DataFrame) -> DataFrame:
     """For each feature of `queries`, the nearest feature of `targets` on its reference; ties go to the smallest id.
 
     `distance` is 0 for overlapping spans and 1 for touching ones. Without any target on the reference,
-    `target_id`, `target_name` and `distance` are null.
+    `target_id`, `target_name` and `distance` are null. Features with the same span are dealt with as one.
     """
-    span = ["reference_name", "start", "end"]
-    queries = queries.where(is_located()).select("feature_id", *span)
-    targets = targets.where(is_located()).select(*span, F.struct(F.col("feature_id").alias("id"), "name").alias("target"))
-    candidates = _overlapping_targets(queries, targets).unionByName(_flanking_targets(queries, targets))
-    best = F.min(F.when(F.col("distance").isNotNull(), F.struct("distance", "target"))).alias("best")
-    return (
-        candidates.groupBy("feature_id")
-        .agg(best)
-        .select(
-            "feature_id",
-            F.col("best.target.id").alias("target_id"),
-            F.col("best.target.name").alias("target_name"),
-            "best.distance",
-        )
-    )
+    queries, targets = queries.where(is_located()), targets.where(is_located())
+    query_spans = queries.select(*_SPAN).distinct()
+    target_spans = targets.groupBy(*_SPAN).agg(F.min("feature_id").alias("target_id"))
+    candidates = _overlapping_targets(query_spans, target_spans).union(_flanking_targets(query_spans, target_spans))
+    best = F.min(F.when(F.col("distance").isNotNull(), F.struct("distance", "target_id")))
+    answers = materialize(candidates.groupBy(*_SPAN).agg(best.alias("best")).select(*_SPAN, "best.*"), "nearest")
+    names = targets.select("feature_id", "name").toDF("target_id", "target_name")
+    named = salted_join(answers, names, ["target_id"], "left")
+    found = salted_join(queries.select("feature_id", *_SPAN), named, _SPAN, "left")
+    return found.select("feature_id", "target_id", "target_name", "distance")

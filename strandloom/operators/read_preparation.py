@@ -1,7 +1,6 @@
 """Getting raw reads ready for analysis: assigning them to samples, trimming them and pairing mates.
 
-A sample sheet has a row per `sample_id`, with its `barcode` and `adapter`. Spark broadcasts it while its files are
-small, and otherwise splits the hot samples of the join adaptively.
+A sample sheet has a row per `sample_id`, with its `barcode` and `adapter`.
 """
 
 from string import ascii_uppercase
@@ -68,13 +67,14 @@ def trim(
     adapters = sample_sheet.where(adapter != "").select("sample_id", ascii_upper(adapter).alias("adapter"))
     joined = (
         reads.where(is_usable(F.col("sequence"), F.col("quality_scores")))
-        .join(adapters, "sample_id", "left")
+        .join(broadcast_if_few(adapters, adapters.count()), "sample_id", "left")
         .withColumn("bases", ascii_upper("sequence"))
     )
     overlaps = F.filter(F.sequence(F.lit(min_overlap), F.length(adapter)), lambda n: bases.endswith(F.left(adapter, n)))
+    before_overlap = F.length(bases) - F.array_max(overlaps)
     insert_length = F.when(
         bases.contains(F.left(adapter, F.lit(min_overlap))),
-        F.when(bases.contains(adapter), F.position(adapter, bases) - 1).otherwise(F.length(bases) - F.array_max(overlaps)),
+        F.when(bases.contains(adapter), F.position(adapter, bases) - 1).otherwise(before_overlap),
     )
     insert = F.left("quality_scores", F.coalesce("insert_length", F.octet_length("quality_scores")))
     kept = trim_low_tail(insert, min_quality)

@@ -52,7 +52,8 @@ def _count_bases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shape = (len(samples.dictionary), bases.lengths.max(), MAX_QUALITY + 1, 2)
         first_place = samples.indices.to_numpy().astype(np.int64) * shape[1] - bases.offsets[:-1]
         places = np.arange(len(bases.chars)) + np.repeat(first_place, bases.lengths)
-        kinds = 2 * (qualities.chars - np.uint8(SANGER_OFFSET)) + ((bases.chars == ord("N")) | (bases.chars == ord("n")))
+        is_uncalled = (bases.chars == ord("N")) | (bases.chars == ord("n"))
+        kinds = 2 * (qualities.chars - np.uint8(SANGER_OFFSET)) + is_uncalled
         cells, counts = np.unique(places * (2 * shape[2]) + kinds, return_counts=True)
         sample, position, quality, uncalled = np.unravel_index(cells, shape)
         columns = [samples.dictionary.take(sample), position, quality, counts, counts * uncalled]
@@ -116,7 +117,7 @@ def overrepresented(reads: DataFrame, one_in: int = 1_000) -> DataFrame:
         F.count("*").alias("n_reads")
     )
     # There is a row per suspect and one for all other reads.
-    together = counts.agg(F.collect_list(F.struct("sequence", "n_reads")).alias("rows"), F.sum("n_reads").alias("total_reads"))
+    together = counts.agg(F.collect_list(F.struct("sequence", "n_reads")), F.sum("n_reads")).toDF("rows", "total_reads")
     n_reads = F.col("n_reads")
     return together.select(F.inline("rows"), "total_reads").where(
         F.col("sequence").isNotNull() & (n_reads > 1) & (n_reads * one_in >= F.col("total_reads"))

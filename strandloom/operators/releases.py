@@ -23,8 +23,10 @@ def merge_sequences(store: Store, release: DataFrame) -> None:
     """
     stored = store.read("sequences")
     content = F.struct("description", "alphabet", digest(ascii_upper("sequence")))
-    compared = release.select("name", content.alias("new")).join(stored.select("name", content.alias("old")), "name", "left")
-    action = F.when(F.col("old").isNull(), "inserted").when(F.col("old") == F.col("new"), "unchanged").otherwise("updated")
+    before = stored.select("name", content.alias("old"))
+    compared = release.select("name", content.alias("new")).join(before, "name", "left")
+    old, new = F.col("old"), F.col("new")
+    action = F.when(old.isNull(), "inserted").when(old == new, "unchanged").otherwise("updated")
     store.replace(
         sequences=stored.join(release, "name", "left_anti").unionByName(release.select(*SEQUENCES.names)),
         changes=compared.withColumn("action", action),

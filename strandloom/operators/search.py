@@ -75,8 +75,9 @@ class Search:
         reaches = [SHORT_WINDOW]
         while reaches[-1] < (longest or self.longest):
             reaches.append(16 * reaches[-1])
+        size = F.octet_length("sequence")
         tilings = (
-            cut(self.targets.where(F.octet_length("sequence") > shorter), 2 * reach, reach).withColumn("reach", F.lit(reach))
+            cut(self.targets.where(size > shorter), 2 * reach, reach).withColumn("reach", F.lit(reach))
             for shorter, reach in zip([0, *reaches], reaches, strict=False)
         )
         key = ["sequence_id", "tile_start", "reach"]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandloom.functions.alphabets import reverse_complement
-from strandloom.functions.codons import stop_to_stop_runs, translate
+from strandloom.functions.codons import STOP, stop_to_stop_runs, translate
 from strandloom.functions.motifs import motif_matches
 from strandloom.functions.text import ascii_upper, chunks, count_of
 from strandloom.operators import tiles as tiling
@@ -115,5 +115,9 @@ def open_reading_frames(sequences: DataFrame, min_length: int = 150) -> DataFram
     spans = frames.select("sequence_id", "reverse", F.least(*ends).alias("start"), F.greatest(*ends).alias("end"))
     coding = F.when(F.col("reverse"), reverse_complement("residues")).otherwise(F.col("residues"))
     return tiling.with_residues(spans, sequences, may_pile_up=False).select(
-        "sequence_id", _strand(F.col("reverse")), "start", "end", F.rtrim(translate(coding), F.lit("*")).alias("protein")
+        "sequence_id",
+        _strand(F.col("reverse")),
+        "start",
+        "end",
+        F.rtrim(translate(coding), F.lit(STOP)).alias("protein"),
     )

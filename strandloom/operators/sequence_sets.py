@@ -66,6 +66,7 @@ def assembly_stats(sequences: DataFrame, by: str = "taxon", min_gap: int = 10) -
     Sequences are first counted by length: n bases allow for only about sqrt(2n) lengths, which bounds the window.
     """
     bases = F.col("bases")
+    n_gaps = F.when(bases.contains("N" * min_gap), F.regexp_count(bases, F.lit(f"N{{{min_gap},}}"))).otherwise(0)
     by_length = (
         sequences.where(F.col("sequence") != "")
         .select(by, ascii_upper("sequence").alias("bases"))
@@ -74,7 +75,7 @@ def assembly_stats(sequences: DataFrame, by: str = "taxon", min_gap: int = 10) -
             F.count("*").alias("n"),
             F.sum(count_of(bases, "GC")).alias("gc"),
             F.sum(count_of(bases, "AT")).alias("at"),
-            F.sum(F.when(bases.contains("N" * min_gap), F.regexp_count(bases, F.lit(f"N{{{min_gap},}}")))).alias("gaps"),
+            F.sum(n_gaps).alias("gaps"),
         )
     )
     group = Window.partitionBy(by)
@@ -94,7 +95,7 @@ def assembly_stats(sequences: DataFrame, by: str = "taxon", min_gap: int = 10) -
         F.max(F.when(has_half, length)).alias("n50"),
         F.max_by(F.expr("n_taken - double_surplus div (2 * length)"), F.when(has_half, length)).alias("l50"),
         F.try_divide(F.sum("gc"), F.sum("gc") + F.sum("at")).alias("gc_fraction"),
-        F.coalesce(F.sum("gaps"), F.lit(0)).alias("n_gaps"),
+        F.sum("gaps").alias("n_gaps"),
     )
 
 
@@ -112,7 +113,8 @@ def slices(sequences: DataFrame, width: int = 1_000) -> DataFrame:
         "total_length",
         F.col("tile").alias("sequence"),
     )
-    return pieces.repartition("sequence_id", F.shiftright("start", 20)).sortWithinPartitions("name", "sequence_id", "start")
+    runs = pieces.repartition("sequence_id", F.shiftright("start", 20))
+    return runs.sortWithinPartitions("name", "sequence_id", "start")
 
 
 def region(sliced: DataFrame, name: str, start: int, end: int) -> DataFrame:

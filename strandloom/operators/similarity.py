@@ -1,6 +1,6 @@
 """Pairs of DNA sequences with similar sets of k-mers, found from sketches without comparing all pairs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandloom.distributed.skew import salted_join
@@ -13,8 +13,8 @@ from strandloom.storage.scratch import materialize
 # of at most 0.016.
 SKETCH_SIZE = 1_024
 
-# Candidates are sought with the least hash in each of this many bins. Sequences share these tokens about as they
-# share k-mers, with a standard deviation of at most 0.045.
+# Candidates are sought with tokens: all hashes below a cut-off that leaves a sequence between one and two times this
+# many. The similarity of the tokens has a standard deviation of at most 0.045.
 N_TOKENS = 128
 
 # How far below the wanted similarity the tokens, and then the sketch, may put a pair before it is given up.
@@ -40,34 +40,68 @@ def _sketches(sequences: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _candidates(distinct: DataFrame, min_share: float) -> DataFrame:
-    """The pairs `left`, `right` of sketches that may have `min_share` of their tokens in common.
+def _tokens(distinct: DataFrame) -> DataFrame:
+    """A row per sequence, `level` and `token`. The tokens of a level are the lowest 1 / 2 ** level of all hashes.
 
-    Such a pair must share one of the rarest `1 - min_share` of either's tokens (prefix filtering; Chaudhuri, Ganti
-    and Kaushik 2006). So the tokens of a contaminant, being frequent, pair up only sequences that mostly consist of it.
+    Each sequence is entered at the level that suits its size and at the next, where it meets those twice as large.
     """
-    tokens = (
-        distinct.select("sequence_id", F.explode("sketch").alias("hash"))
-        .groupBy("sequence_id", F.pmod("hash", F.lit(N_TOKENS)))
-        .agg(F.min("hash").alias("token"))
-        .select("sequence_id", "token")
+
+    def quantile(hash_value: Column) -> Column:
+        return hash_value / 2.0**64 + 0.5
+
+    n_kmers = F.coalesce(SKETCH_SIZE / quantile(F.get("sketch", SKETCH_SIZE - 1)), F.size("sketch"))
+    own_level = F.greatest(F.floor(F.log2(n_kmers / N_TOKENS)), F.lit(0))
+    return (
+        distinct.select("sequence_id", "sketch", F.explode(F.array(own_level, own_level + 1)).alias("level"))
+        .select("sequence_id", "level", F.explode("sketch").alias("token"))
+        .where(quantile(F.col("token")) <= F.pow(0.5, "level"))
+    )
+
+
+def _shared_tokens(distinct: DataFrame) -> DataFrame:
+    """A row per sequence and set of `holders` with which it shares tokens of a level; one row stands for all of those.
+
+    A sequence's `n_tokens` are ordered from rare to frequent. `rest` counts these and the later ones: the most it can
+    have in common with a sequence that has none of the earlier ones.
+    """
+    tokens = materialize(_tokens(distinct), "tokens")
+    holders = tokens.groupBy("token", "level").agg(
+        F.count("*").alias("n_holders"), F.bit_xor(F.xxhash64("level", "sequence_id")).alias("holders")
     )
-    holders = tokens.groupBy("token").agg(
-        F.count("*").alias("n_holders"), F.bit_xor(F.xxhash64("sequence_id")).alias("holders")
+    own = Window.partitionBy("sequence_id", "level")
+    frequent_first = own.orderBy(F.desc("n_holders"), "holders")
+    return (
+        salted_join(tokens, holders.where(F.col("n_holders") > 1), ["token", "level"], "left")
+        .groupBy("sequence_id", "level", "n_holders", "holders")
+        .count()
+        .withColumns({"n_tokens": F.sum("count").over(own), "rest": F.sum("count").over(frequent_first)})
+        .where(F.col("holders").isNotNull())
+        .select("holders", "sequence_id", "n_tokens", "rest")
     )
-    own = Window.partitionBy("sequence_id")
-    n_rarer = F.row_number().over(own.orderBy("n_holders", "holders", "token")) - 1
-    # Tokens with the same holders give the same pairs, so one of them is enough.
-    prefixes = materialize(
-        salted_join(tokens, holders, ["token"])
-        .withColumn("is_rare", n_rarer <= (1 - min_share) * F.count("*").over(own))
-        .where(F.col("is_rare") & (F.col("n_holders") > 1))
-        .select("holders", "sequence_id")
-        .distinct(),
-        "rare-tokens",
+
+
+def _candidates(distinct: DataFrame, threshold: float) -> DataFrame:
+    """Pairs `left`, `right` that include all whose tokens are as similar as `threshold`.
+
+    This is prefix and positional filtering (Xiao, Wang, Lin and Yu 2008). The tokens of a contaminant, being
+    frequent, come last, and so pair up only sequences that mostly consist of it.
+    """
+    share = F.col("rest") / F.col("n_tokens")
+    prefixes = materialize(_shared_tokens(distinct).where(share >= threshold), "rare-tokens")
+
+    def side(name: str, rows: DataFrame) -> DataFrame:
+        return rows.select("holders", F.struct("n_tokens", "sequence_id", "rest").alias(name))
+
+    smaller, larger = F.col("smaller"), F.col("larger")
+    ids = smaller["sequence_id"], larger["sequence_id"]
+    per_token = threshold / (1 + threshold)
+    must_share = per_token * (smaller["n_tokens"] + larger["n_tokens"])
+    return (
+        salted_join(side("larger", prefixes), side("smaller", prefixes.where(share >= 2 * per_token)), ["holders"])
+        .where((smaller < larger) & (F.least(smaller["rest"], larger["rest"]) >= must_share))
+        .select(F.least(*ids).alias("left"), F.greatest(*ids).alias("right"))
+        .distinct()
     )
-    pairs = salted_join(prefixes.toDF("holders", "left"), prefixes.toDF("holders", "right"), ["holders"])
-    return pairs.where(F.col("left") < F.col("right")).select("left", "right").distinct()
 
 
 def _with_similarity(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -85,9 +119,11 @@ def _with_similarity(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
 def similar_pairs(sequences: DataFrame, min_similarity: float = 0.5, k: int = 21) -> DataFrame:
     """Pairs `left_id` < `right_id` with an estimate of the Jaccard `similarity` of their canonical k-mers.
 
-    Sequences with the same k-mers are always paired, and fewer than 1% of the pairs at `min_similarity` are missed.
+    Sequences with the same k-mers are always paired, and about 1% of the pairs just at `min_similarity` are missed.
     Pairs up to `SKETCH_MARGIN` below it may be returned too. Copies are compared once, through the first of them.
     """
+    if not 0.5 <= min_similarity <= 1:
+        raise ValueError(f"min_similarity must be between 0.5 and 1, got {min_similarity}")
     sketches = materialize(_sketches(sequences, k), "sketches")
     firsts = sketches.groupBy("sketch_id").agg(F.min("sequence_id").alias("first"), F.count("*").alias("n_copies"))
     distinct = sketches.join(firsts.select(F.col("first").alias("sequence_id")), "sequence_id", "left_semi")
@@ -96,8 +132,8 @@ def similar_pairs(sequences: DataFrame, min_similarity: float = 0.5, k: int = 21
     pairs = materialize(compared, "compared-pairs").where(F.col("similarity") >= min_similarity - SKETCH_MARGIN)
     pairs = pairs.union(copied)
 
-    members = salted_join(sketches.select("sketch_id", "sequence_id"), firsts, ["sketch_id"]).select("first", "sequence_id")
-    members = materialize(members, "sketch-members")
+    members = salted_join(sketches.select("sketch_id", "sequence_id"), firsts, ["sketch_id"])
+    members = materialize(members.select("first", "sequence_id"), "sketch-members")
     for side in ("left", "right"):
         pairs = salted_join(members.toDF(side, f"{side}_id"), pairs, [side])
     ids = F.col("left_id"), F.col("right_id")

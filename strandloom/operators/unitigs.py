@@ -29,29 +29,39 @@ _MINIMIZER_SLACK = 8
 
 
 def _nodes(solid: DataFrame, k: int) -> DataFrame:
-    """Both orientations of each solid k-mer as fragments: `kmer`, `sequence`, `count_sum`, `left` and `right`."""
+    """Both orientations of each solid k-mer as fragments: `kmer`, `count_sum`, and the open `left` and `right` ends.
+
+    The graph is its own mirror image, so ends are judged for the canonical k-mers only, at canonical junctions.
+    """
 
     @F.arrow_udf("long")
     def mirrored(kmers: pa.Array) -> pa.Array:
         return pa.array(reverse_complements(kmers.to_numpy(), k))
 
-    kmer, is_right = F.col("kmer"), F.col("is_right")
-    junction = F.when(is_right, kmer.bitwiseAND(4 ** (k - 1) - 1)).otherwise(F.shiftright(kmer, 2))
-    ends = (
-        solid.select(F.explode(F.array(kmer, mirrored(kmer))).alias("kmer"), F.col("multiplicity").alias("count_sum"))
-        .withColumn("is_right", F.explode(F.lit([False, True])))
-        .withColumn("junction", junction)
-    )
-    # At most eight nodes meet at a junction.
-    there = Window.partitionBy("junction")
-    is_open = (F.count_if(is_right).over(there) == 1) & (F.count_if(~is_right).over(there) == 1)
+    def prefix(node: str) -> Column:
+        return F.shiftright(node, 2)
+
+    def suffix(node: str) -> Column:
+        return F.col(node).bitwiseAND(4 ** (k - 1) - 1)
+
+    def fragment(node: str, left_open: str, right_open: str) -> Column:
+        left, right = F.when(F.col(left_open), prefix(node)), F.when(F.col(right_open), suffix(node))
+        return F.struct(F.col(node).alias("kmer"), left.alias("left"), right.alias("right"))
+
+    # At each end, one orientation of the node leads into a junction and the other out of that junction's mirror.
+    is_right, is_open = F.col("is_right"), F.col("is_open")
+    entered = F.when(is_right, suffix("kmer")).otherwise(suffix("mirror"))
+    departed = F.when(is_right, prefix("mirror")).otherwise(prefix("kmer"))
+    junction = Window.partitionBy("junction")
+    n_in, n_out = F.count_if(entered <= departed).over(junction), F.count_if(departed <= entered).over(junction)
     return (
-        ends.withColumn("junction", F.when(is_open, F.col("junction")))
-        .groupBy(kmer, "count_sum")
-        .agg(
-            F.max(F.when(~is_right, F.col("junction"))).alias("left"),
-            F.max(F.when(is_right, F.col("junction"))).alias("right"),
-        )
+        solid.withColumn("mirror", mirrored("kmer"))
+        .withColumn("is_right", F.explode(F.lit([False, True])))
+        .withColumn("junction", F.least(entered, departed))
+        .withColumn("is_open", (n_in == 1) & (n_out == 1))
+        .groupBy("kmer", "mirror", F.col("multiplicity").alias("count_sum"))
+        .agg(F.bool_or(is_open & ~is_right).alias("head"), F.bool_or(is_open & is_right).alias("tail"))
+        .select("count_sum", F.inline(F.array(fragment("kmer", "head", "tail"), fragment("mirror", "tail", "head"))))
     )
 
 
@@ -86,7 +96,7 @@ def _glue(k: int, fragments: pa.Table) -> pa.Table:
     texts = fragments["sequence"].chunk(0)
     pieces = pc.if_else(is_first, texts, pc.binary_slice(texts.cast(pa.binary()), k - 1, 1 << 31).cast(texts.type))
     glued = {
-        "sequence": pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), pieces), pa.scalar("", texts.type)),
+        "sequence": pc.binary_join(pa.ListArray.from_arrays(bounds, pieces), pa.scalar("", texts.type)),
         "count_sum": np.add.reduceat(fragments["count_sum"].to_numpy(), bounds[:-1]),
         "left": fragments["left"].take(bounds[:-1]),
         "right": fragments["right"].take(bounds[1:] - 1),

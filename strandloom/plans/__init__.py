@@ -1,5 +1,5 @@
 """Ready-made jobs over a data folder. Each is a function of `(spark, data_dir)` that returns a DataFrame.
 
-`strandloom.plans.warehouse` describes the folder's tables. Whatever a job writes goes to a new folder beneath the
-cluster's checkpoint directory.
+`strandloom.plans.warehouse` describes the folder's tables. A job that writes files or tables for later use takes
+their folder as `root`; by default that is a new one beneath the cluster's checkpoint directory.
 """

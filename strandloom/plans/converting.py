@@ -48,16 +48,18 @@ def rich_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_alphabet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alphabet label of each plain record."""
-    return conversions.normalize_alphabet(load(spark, data_dir, "plain_records").select("record_id", "alphabet_name"), LENIENT)
+    names = load(spark, data_dir, "plain_records").select("record_id", "alphabet_name")
+    return conversions.normalize_alphabet(names, LENIENT)
 
 
 def resolve_alphabet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alphabet name of each stored sequence."""
-    return conversions.resolve_alphabet(load(spark, data_dir, "stored_sequences").select("sequence_id", "alphabet"), LENIENT)
+    labels = load(spark, data_dir, "stored_sequences").select("sequence_id", "alphabet")
+    return conversions.resolve_alphabet(labels, LENIENT)
 
 
 def stringency_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run three conversions under each stringency, and tell which fail, and how many rows and warnings the rest give."""
+    """Run three conversions under each stringency: which fail, and how many rows and warnings the others give."""
     inputs = {
         conversions.reads_to_fastq: "stored_reads",
         conversions.plain_to_sequences: "plain_records",

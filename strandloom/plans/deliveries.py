@@ -1,7 +1,7 @@
 """Jobs that audit deliveries across formats and keep stored tables up to date with them."""
 
 from collections.abc import Callable, Collection
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from strandloom.plans.warehouse import DIALECTS, MARKERS, arrival_month, load, r
 from strandloom.schemas import FEATURES, LONG, SEQUENCES, TEXT, table
 from strandloom.session import side_by_side
 from strandloom.sources.archive import folder_value, with_file_id
-from strandloom.sources.flatfile import EMBL, features_of
+from strandloom.sources.flatfile import EMBL, GENBANK, features_of
 from strandloom.sources.ingest import FastqIngest
 from strandloom.sources.records import OnMalformed
 from strandloom.storage.scratch import materialize, scratch_path
@@ -57,14 +57,15 @@ def feature_contiguity(spark: SparkSession, data_dir: str) -> DataFrame:
         return features_of(_sound_records(spark, data_dir, file_format), DIALECTS[file_format], Stringency.LENIENT)
 
     spliced = _over_formats(spark, DIALECTS, features).where(F.col("n_segments") > 1)
-    return spliced.select(*RECORD.names, "feature_index", "reference_name", "feature_type", "n_segments", "start", "end")
+    shown = ["feature_index", "reference_name", "feature_type", "n_segments", "start", "end"]
+    return spliced.select(*RECORD.names, *shown)
 
 
 def sequence_catalog(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replace the sequences table at `root` with the FASTA, GenBank and EMBL deliveries, and summarize it."""
     store = Store(spark, root or scratch_path(spark, "catalog"), sequences=table(RECORD, SEQUENCES))
     formats = ["FASTA", *DIALECTS]
-    store.replace(sequences=_over_formats(spark, formats, lambda file_format: _sound_records(spark, data_dir, file_format)))
+    store.replace(sequences=_over_formats(spark, formats, partial(_sound_records, spark, data_dir)))
     return (
         store.read("sequences")
         .groupBy("file_format", "alphabet")
@@ -79,7 +80,7 @@ def sequence_catalog(spark: SparkSession, data_dir: str, root: str | None = None
 
 
 def annotated_release_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load the flat files into linked sequences and features tables at `root`, and tell how each record is annotated."""
+    """Load the flat files into linked sequences and features tables, and tell how well each record is annotated."""
     store = Store(
         spark,
         root or scratch_path(spark, "annotated-release"),
@@ -94,16 +95,18 @@ def annotated_release_load(spark: SparkSession, data_dir: str, root: str | None
         return features_of(records[file_format], DIALECTS[file_format], Stringency.LENIENT)
 
     records = dict(side_by_side(spark, parse_once, DIALECTS))
-    store.replace(sequences=_over_formats(spark, DIALECTS, records.get), features=_over_formats(spark, DIALECTS, features))
+    store.replace(
+        sequences=_over_formats(spark, DIALECTS, records.get), features=_over_formats(spark, DIALECTS, features)
+    )
     sequences = store.read("sequences").select(*RECORD.names, "name", "length")
     return annotation_summary(sequences, store.read("features"), RECORD.names)
 
 
 def genbank_embl_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the latest GenBank record of each name with its EMBL mirror."""
-    records = side_by_side(spark, lambda file_format: _release(spark, data_dir, file_format), DIALECTS)
-    features = [features_of(rows, dialect, Stringency.SILENT) for rows, dialect in zip(records, DIALECTS.values(), strict=True)]
-    return releases.compare_releases(tuple(records), tuple(features), ("genbank", "embl"))
+    genbank, embl = side_by_side(spark, partial(_release, spark, data_dir), ["GENBANK", "EMBL"])
+    features = features_of(genbank, GENBANK, Stringency.SILENT), features_of(embl, EMBL, Stringency.SILENT)
+    return releases.compare_releases((genbank, embl), features, ("genbank", "embl"))
 
 
 def sequence_release_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -113,7 +116,8 @@ def sequence_release_upsert(spark: SparkSession, data_dir: str, root: str | None
     """
     store = Store(spark, root or scratch_path(spark, "sequence-store"), sequences=SEQUENCES, changes=releases.CHANGES)
     if not store.commits():
-        store.replace(sequences=current_versions(load(spark, data_dir, "stored_sequences")), changes=store.read("changes"))
+        current = current_versions(load(spark, data_dir, "stored_sequences"))
+        store.replace(sequences=current, changes=store.read("changes"))
     releases.merge_sequences(store, _release(spark, data_dir, "GENBANK"))
     return store.read("sequences").join(store.read("changes"), "name", "left").fillna({"action": "kept"})
 
@@ -149,6 +153,7 @@ def resumable_fastq_load(spark: SparkSession, data_dir: str, root: str | None =
     ingest = FastqIngest(spark, inbox, root)
     ingest.load_pending(listed)
 
-    totals = ingest.store.read("reads").groupBy("file_id").agg(F.count("*").alias("n_reads"), F.sum("length").alias("n_bases"))
+    reads = ingest.store.read("reads")
+    totals = reads.groupBy("file_id").agg(F.count("*").alias("n_reads"), F.sum("length").alias("n_bases"))
     ledger = ingest.store.read("ledger").select("file_id", F.col("batch").alias("arrival_month"), "status")
     return ledger.join(totals, "file_id", "left").fillna(0, ["n_reads", "n_bases"])

@@ -18,47 +18,47 @@ from strandloom.validation import Stringency
 LENIENT = Stringency.LENIENT
 
 
-def _as_fasta(spark: SparkSession, sequences: DataFrame, *folders: str) -> DataFrame:
-    path = scratch_path(spark, "fasta-export")
+def _as_fasta(spark: SparkSession, sequences: DataFrame, root: str | None, *folders: str) -> DataFrame:
+    path = root or scratch_path(spark, "fasta-export")
     write_fasta(sequences, path, LENIENT, folders=folders)
     text = F.concat(F.lit(fasta.MARKER), F.rtrim("text", F.lit("\n")))
     records = scan_text(spark, path, fasta.MARKER).numbered()
     return records.select(*(folder_value(name).alias(name) for name in folders), text.alias("record_text"))
 
 
-def export_fastq(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_fastq(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export the stored reads as FASTQ."""
-    path = scratch_path(spark, "fastq-export")
+    path = root or scratch_path(spark, "fastq-export")
     write_fastq(load(spark, data_dir, "stored_reads"), path, LENIENT)
-    return group_by_four(scan_text(spark, path).numbered()).select(F.concat_ws("\n", *LINES).alias("record_text"))
+    return group_by_four(scan_text(spark, path)).select(F.concat_ws("\n", *LINES).alias("record_text"))
 
 
-def export_fasta(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_fasta(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export the stored sequences as FASTA."""
-    return _as_fasta(spark, load(spark, data_dir, "stored_sequences"))
+    return _as_fasta(spark, load(spark, data_dir, "stored_sequences"), root)
 
 
-def export_gff3(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_gff3(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export the stored features as GFF3."""
-    path = scratch_path(spark, "gff3-export")
+    path = root or scratch_path(spark, "gff3-export")
     write_gff3(load(spark, data_dir, "stored_features"), path, LENIENT)
     return read_text(spark, path).where(F.col("value") != VERSION_LINE).toDF("line")
 
 
-def genbank_to_fasta(spark: SparkSession, data_dir: str) -> DataFrame:
+def genbank_to_fasta(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Convert the GenBank files, each up to its first malformed record, to FASTA with a folder per alphabet."""
-    return _as_fasta(spark, scan_delivered(spark, data_dir, "GENBANK").keep(OnMalformed.TRUNCATE), "alphabet")
+    return _as_fasta(spark, scan_delivered(spark, data_dir, "GENBANK").keep(OnMalformed.TRUNCATE), root, "alphabet")
 
 
-def fastq_to_fasta(spark: SparkSession, data_dir: str) -> DataFrame:
+def fastq_to_fasta(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Convert the well-formed records of the FASTQ files to FASTA, under their own headers and with checked bases."""
     reads = scan_delivered(spark, data_dir, "FASTQ").keep(OnMalformed.SKIP)
     # A read's description is its whole header.
-    return _as_fasta(spark, reads.withColumn("name", F.lit(None).cast("string")))
+    return _as_fasta(spark, reads.withColumn("name", F.lit(None).cast("string")), root)
 
 
-def fastq_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the well-formed records of the FASTQ files as gzipped FASTQ, and load that again, failing on any damage."""
-    path = scratch_path(spark, "fastq-export")
+def fastq_round_trip(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Export the well-formed FASTQ records as gzipped FASTQ, and load that again, failing on any damage."""
+    path = root or scratch_path(spark, "fastq-export")
     write_fastq(scan_delivered(spark, data_dir, "FASTQ").keep(OnMalformed.SKIP), path, compression="gzip")
     return read_fastq(spark, path)

@@ -63,15 +63,17 @@ def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_gene(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variation and repeat with its nearest gene."""
-    found = intervals.nearest(_features(spark, data_dir, "variation", "repeat_region"), _features(spark, data_dir, "gene"))
+    sites = _features(spark, data_dir, "variation", "repeat_region")
+    found = intervals.nearest(sites, _features(spark, data_dir, "gene"))
     return found.withColumnsRenamed({"target_id": "gene_id", "target_name": "gene_name"})
 
 
 def coding_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to tell coding features from non-coding RNA genes, score all of them, and log the held-out ROC area."""
     features = _features(spark, data_dir, "CDS", *NON_CODING_TYPES).withColumn("coding", F.col("feature_type") == "CDS")
-    spans = annotation.feature_sequences(features, _sequences(spark, data_dir), "coding").where(F.col("alphabet") == "DNA")
-    spans = spans.select("feature_id", "coding", is_held_out().alias("held_out"), "sequence")
+    spans = annotation.feature_sequences(features, _sequences(spark, data_dir), "coding")
+    spans = spans.where(F.col("alphabet") == "DNA").withColumn("held_out", is_held_out())
+    spans = spans.select("feature_id", "coding", "held_out", "sequence")
     examples = materialize(coding_potential.with_coding_signals(spans), "coding-signals")
     score = coding_potential.train_coding_score(examples.where(~F.col("held_out")))
     scored = examples.withColumn("score", score).drop("signals")

@@ -19,19 +19,17 @@ from strandloom.storage.scratch import scratch_path
 from strandloom.streaming import annotations, reads
 from strandloom.streaming.running import catch_up
 
-N_INSTALMENTS = 2
 
-
-def _instalments(rows: DataFrame, key: str) -> list[DataFrame]:
+def _instalments(rows: DataFrame, key: str, n: int) -> list[DataFrame]:
     """All rows, dealt into instalments without regard to event time."""
-    return [rows.where(F.pmod(F.xxhash64(key), F.lit(N_INSTALMENTS)) == number) for number in range(N_INSTALMENTS)]
+    return [rows.where(F.pmod(F.xxhash64(key), F.lit(n)) == number) for number in range(n)]
 
 
 def _replay(feed: DataFrame, job: Callable[[DataFrame, str], DataStreamWriter | Sequence[DataStreamWriter]]) -> str:
     """Run a streaming job over a recorded feed, and return the root folder of its tables."""
     spark = feed.sparkSession
     root = scratch_path(spark, job.__name__)
-    for instalment in _instalments(feed, "record_id"):
+    for instalment in _instalments(feed, "record_id", 2):
         instalment.write.mode("append").parquet(f"{root}/inbox")
         writers = job(spark.readStream.schema(feed.schema).parquet(f"{root}/inbox"), root)
         catch_up(spark, *(writers if isinstance(writers, Sequence) else [writers]))
@@ -65,7 +63,8 @@ def stream_latest_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_genbank_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder while the DNA GenBank files arrive, append their features, and count them by file and type."""
     root = scratch_path(spark, "watched-genbank")
-    for number, files in enumerate(_instalments(listed_files(spark, data_dir, "DNA").select("file_id"), "file_id")):
+    listed = listed_files(spark, data_dir, "DNA").select("file_id")
+    for number, files in enumerate(_instalments(listed, "file_id", 3)):
         restore(spark, data_dir, "GENBANK", files, f"{root}/inbox/delivery={number}")
         catch_up(spark, annotations.watch_flat_files(spark, f"{root}/inbox", root, GENBANK, "DNA", volumes=True))
     return (

@@ -22,26 +22,27 @@ CODECS = ("none", "gzip", "bzip2", "zstd")
 _UP_TO_DAMAGE = {"on_malformed": OnMalformed.TRUNCATE, "with_position": True, "volumes": True}
 
 
-def _refusing_damaged(spark: SparkSession, records: Records) -> DataFrame:
+def _refusing_damaged(spark: SparkSession, records: Records, root: str | None) -> DataFrame:
     records = records.stored()
-    records.report_damage(scratch_path(spark, "refused-files"))
+    records.report_damage(root or scratch_path(spark, "refused-files"))
     return with_file_id(records.keep(OnMalformed.REFUSE))
 
 
-def fastq_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reads of all FASTQ files. A file with a malformed record is refused whole and reported."""
-    return _refusing_damaged(spark, scan_delivered(spark, data_dir, "FASTQ"))
+def fastq_reads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The reads of all FASTQ files. A file with a malformed record is refused whole and reported in a table."""
+    return _refusing_damaged(spark, scan_delivered(spark, data_dir, "FASTQ"), root)
 
 
-def fastq_wrapped_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reads of all FASTQ files, wrapped ones included. A damaged file is refused whole and reported."""
-    return _refusing_damaged(spark, scan_fastq(spark, restore(spark, data_dir, "FASTQ"), wrapped=True, volumes=True))
+def fastq_wrapped_reads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The reads of all FASTQ files, wrapped ones included. A damaged file is refused whole and reported in a table."""
+    records = scan_fastq(spark, restore(spark, data_dir, "FASTQ"), wrapped=True, volumes=True)
+    return _refusing_damaged(spark, records, root)
 
 
-def fastq_skip_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
+def fastq_skip_malformed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The well-formed reads of all FASTQ files, damaged ones included. The rest go to a quarantine table."""
     records = scan_delivered(spark, data_dir, "FASTQ").stored()
-    with_file_id(records.malformed()).write.parquet(scratch_path(spark, "quarantine"))
+    with_file_id(records.malformed()).write.parquet(root or scratch_path(spark, "quarantine"))
     return with_file_id(records.keep(OnMalformed.SKIP))
 
 

@@ -8,7 +8,7 @@ from strandloom.operators.conversions import fastq_to_reads
 from strandloom.operators.sequence_sets import dna_only
 from strandloom.operators.unitigs import unitigs
 from strandloom.plans.warehouse import load
-from strandloom.storage.scratch import materialize, scratch_path
+from strandloom.storage.scratch import save, scratch_path
 from strandloom.validation import Stringency
 
 
@@ -41,10 +41,11 @@ def overrepresented_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_quality.overrepresented(_reads(spark, data_dir))
 
 
-def trim_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+def trim_reads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Cut adapters and low-quality tails, and write the reads that are still long enough as a table."""
     trimmed = read_preparation.trim(_reads(spark, data_dir), load(spark, data_dir, "sample_sheet"))
-    return materialize(trimmed, "trimmed-reads").select("read_id", "name", "sequence", "length", "quality_scores", "adapter_found")
+    written = save(trimmed, root or scratch_path(spark, "trimmed-reads"))
+    return written.select("read_id", "name", "sequence", "length", "quality_scores", "adapter_found")
 
 
 def pair_mates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,15 +53,17 @@ def pair_mates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_preparation.pair_mates(_reads(spark, data_dir))
 
 
-def demultiplex_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+def demultiplex_reads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Assign the pooled FASTQ records to samples by barcode, and write them as reads with a folder per sample."""
-    records = load(spark, data_dir, "fastq_records").drop("instrument", "called_at").distinct()
-    reads = read_preparation.demultiplex(fastq_to_reads(records, Stringency.LENIENT), load(spark, data_dir, "sample_sheet"))
-    reads = reads.withColumn("sample", F.coalesce(F.col("sample_id").cast("string"), F.lit("unassigned")))
-    path = scratch_path(spark, "reads-by-sample")
-    # Rebalancing gathers a small sample into one file and splits a large one over many tasks.
-    reads.hint("rebalance", "sample").write.partitionBy("sample").parquet(path)
-    return spark.read.schema(reads.schema).parquet(path).select("record_id", "barcode", "sample_id", "mismatches", "status")
+    root = root or scratch_path(spark, "reads-by-sample")
+    records = load(spark, data_dir, "fastq_records").drop("instrument", "called_at")
+    assigned = read_preparation.demultiplex(records, load(spark, data_dir, "sample_sheet"))
+    assigned = assigned.withColumn("sample", F.coalesce(F.col("sample_id").cast("string"), F.lit("unassigned")))
+    # One shuffle brings repeated records together, gathers small samples and splits large ones.
+    reads = fastq_to_reads(assigned.repartitionByRange("sample", "record_id").distinct(), Stringency.LENIENT)
+    reads.write.partitionBy("sample").parquet(root)
+    written = spark.read.schema(reads.schema).parquet(root)
+    return written.select("record_id", "barcode", "sample_id", "mismatches", "status")
 
 
 def kmer_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:

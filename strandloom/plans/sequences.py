@@ -10,7 +10,7 @@ from strandloom.operators.composition import compositions
 from strandloom.operators.overlap_groups import overlap_groups
 from strandloom.operators.similarity import similar_pairs
 from strandloom.plans.warehouse import load
-from strandloom.storage.scratch import materialize
+from strandloom.storage.scratch import save, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -41,14 +41,14 @@ def assembly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence_sets.assembly_stats(_dna(spark, data_dir))
 
 
-def sequence_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequence_slices(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Cut all sequences into slices of 1,000 residues, and write them as a table for access by region."""
-    return materialize(sequence_sets.slices(_sequences(spark, data_dir)), "slices")
+    return save(sequence_sets.slices(_sequences(spark, data_dir)), root or scratch_path(spark, "slices"))
 
 
-def nonredundant_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def nonredundant_sequences(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write one of each group of identical sequences to a table, treating the two strands of DNA as one."""
-    kept = materialize(sequence_sets.nonredundant(_sequences(spark, data_dir)), "nonredundant-sequences")
+    kept = save(sequence_sets.nonredundant(_sequences(spark, data_dir)), root or scratch_path(spark, "nonredundant"))
     return kept.select("sequence_id", "name", "alphabet", "length", "n_members")
 
 

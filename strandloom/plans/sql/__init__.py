@@ -10,4 +10,5 @@ def statement(job_name: str) -> str:
 
 def job_names() -> list[str]:
     """The jobs that have a statement."""
-    return sorted(file.name.removesuffix(".sql") for file in resources.files(__name__).iterdir() if file.name.endswith(".sql"))
+    names = (file.name for file in resources.files(__name__).iterdir())
+    return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql"))

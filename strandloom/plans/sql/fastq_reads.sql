@@ -1,5 +1,6 @@
 WITH numbered AS (
-    SELECT file_id, replace(line, chr(13), '') AS line, row_number() OVER (PARTITION BY file_id ORDER BY line_no) - 1 AS n
+    SELECT file_id, replace(line, chr(13), '') AS line,
+           row_number() OVER (PARTITION BY file_id ORDER BY line_no) - 1 AS n
     FROM fastq_lines
 ), records AS (
     SELECT file_id, n // 4 AS record_index, list(line ORDER BY n) AS lines FROM numbered GROUP BY ALL

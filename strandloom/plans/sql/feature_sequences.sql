@@ -4,7 +4,8 @@ WITH parents AS (
     SELECT feature_id, sequence_id, alphabet, strand, sequence[start_pos + 1:end_pos] AS text,
            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS bases
     FROM stored_features JOIN parents ON reference_name = parents.name
-    WHERE alphabet IN ('DNA', 'RNA', 'PROTEIN') AND 0 <= start_pos AND start_pos < end_pos AND end_pos <= length(sequence)
+    WHERE alphabet IN ('DNA', 'RNA', 'PROTEIN')
+      AND 0 <= start_pos AND start_pos < end_pos AND end_pos <= length(sequence)
 )
 SELECT feature_id, sequence_id, alphabet,
        CASE WHEN alphabet = 'PROTEIN' THEN translate(text, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')

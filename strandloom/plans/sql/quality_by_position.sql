@@ -1,5 +1,6 @@
 WITH bases AS (
-    SELECT sample_id, unnest(range(length(sequence))) AS position, unnest(regexp_extract_all(sequence, '(?s).')) AS base,
+    SELECT sample_id, unnest(range(length(sequence))) AS position,
+           unnest(regexp_extract_all(sequence, '(?s).')) AS base,
            ascii(unnest(string_split(quality_scores, ''))) - 33 AS quality
     FROM stored_reads
     WHERE sequence <> '' AND length(sequence) = length(quality_scores) AND regexp_full_match(quality_scores, '[!-~]*')

@@ -1,5 +1,6 @@
 WITH totals AS (
-    SELECT 'reads_to_fastq' AS conversion, count(*) FILTER (sound) AS n_kept, count(*) FILTER (sound IS NOT TRUE) AS n_bad
+    SELECT 'reads_to_fastq' AS conversion, count(*) FILTER (sound) AS n_kept,
+           count(*) FILTER (sound IS NOT TRUE) AS n_bad
     FROM (
         SELECT coalesce(name, description) IS NOT NULL AND length(sequence) = length(quality_scores) AS sound
         FROM stored_reads

@@ -32,7 +32,14 @@ TABLES = {
     "stored_reads": table(table(read_id=LONG, sample_id=LONG), schemas.READS),
     "stored_sequences": table(table(sequence_id=LONG), schemas.SEQUENCES, taxon=TEXT),
     "stored_features": table(
-        feature_id=LONG, reference_name=TEXT, source=TEXT, feature_type=TEXT, start_pos=LONG, end_pos=LONG, strand=TEXT, name=TEXT
+        feature_id=LONG,
+        reference_name=TEXT,
+        source=TEXT,
+        feature_type=TEXT,
+        start_pos=LONG,
+        end_pos=LONG,
+        strand=TEXT,
+        name=TEXT,
     ),
     "sample_sheet": table(sample_id=LONG, sample_name=TEXT, barcode=TEXT, adapter=TEXT),
 }
@@ -49,7 +56,8 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def arrival_month() -> Column:
     """The UTC month of `arrived_at` as yyyy-MM, whatever the session's time zone."""
-    return F.left(F.timestamp_add("MICROSECOND", F.unix_micros("arrived_at"), F.expr("timestamp_ntz'1970-01-01'")).cast("string"), F.lit(7))
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros("arrived_at"), F.expr("timestamp_ntz'1970-01-01'"))
+    return F.left(in_utc.cast("string"), F.lit(7))
 
 
 def listed_files(spark: SparkSession, data_dir: str, *alphabets: str) -> DataFrame:
@@ -80,7 +88,8 @@ def scan_delivered(spark: SparkSession, data_dir: str, file_format: str) -> Reco
     """The records of all FASTQ files, or of all files of another format that declare a known alphabet, in one scan."""
     if file_format == "FASTQ":
         return scan_fastq(spark, restore(spark, data_dir, file_format), volumes=True)
-    path = restore(spark, data_dir, file_format, listed_files(spark, data_dir, *ALPHABETS).select("file_id", "alphabet"))
+    files = listed_files(spark, data_dir, *ALPHABETS).select("file_id", "alphabet")
+    path = restore(spark, data_dir, file_format, files)
     if file_format == "FASTA":
         return fasta.scan_fasta(spark, path, folder_value("alphabet"), volumes=True)
     return scan_flat_file(spark, path, DIALECTS[file_format], folder_value("alphabet"), volumes=True)

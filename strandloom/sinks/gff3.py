@@ -40,7 +40,7 @@ def write_gff3(
     """
     unplaced = ~is_located()
     accepted = enforce(features, "write_gff3", F.when(unplaced, "no reference or span"), stringency, report, unplaced)
-    unknown = F.lit(".")
+    leading, unknown = ["reference_name", "source", "feature_type"], F.lit(".")
     attributes = F.concat_ws(
         ";",
         F.concat(F.lit("ID="), _escaped(F.col(id_column).cast("string"), RESERVED_IN_ATTRIBUTES)),
@@ -48,7 +48,7 @@ def write_gff3(
     )
     line = F.concat_ws(
         "\t",
-        *(F.coalesce(_escaped(F.col(name), RESERVED), unknown) for name in ("reference_name", "source", "feature_type")),
+        *(F.coalesce(_escaped(F.col(name), RESERVED), unknown) for name in leading),
         F.col("start") + 1,
         "end",
         unknown,

@@ -55,7 +55,8 @@ def write_many_files(lines: DataFrame, path: str, compression: str, folders: Seq
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place, runs in groupby(_runs_of_text(batches), itemgetter(0)):
-            folder = Path(root, *(f"{name}={quote(str(value), ' ')}" for name, value in zip(folders, place, strict=True)))
+            levels = (f"{name}={quote(str(value), ' ')}" for name, value in zip(folders, place, strict=True))
+            folder = Path(root, *levels)
             folder.mkdir(parents=True, exist_ok=True)
             draft = folder / f".{uuid.uuid4().hex}"
             with pa.output_stream(draft, compression=codec) as file:
@@ -91,7 +92,8 @@ def _zstd_frames(lines: DataFrame, folders: Sequence[str]) -> DataFrame:
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame_no, (place, text) in enumerate(_runs_of_text(batches)):
             frame = pa.compress(text, "zstd", asbytes=True) + _SKIP_NEXT_BYTE
-            yield pa.record_batch({"place": pa.array([place], pa.list_(pa.string())), "frame_no": [frame_no], "frame": [frame]})
+            places = pa.array([place], pa.list_(pa.string()))
+            yield pa.record_batch({"place": places, "frame_no": [frame_no], "frame": [frame]})
 
     labelled = lines.select(*(F.col(name).cast("string") for name in folders), "value")
     frames = labelled.mapInArrow(compress, "place array<string>, frame_no long, frame binary")

@@ -68,8 +68,11 @@ def restore_files(
         folders = [*(name for name in files.columns if name != "file_id"), "file_id"]
         lines = salted_join(lines, files, ["file_id"]) if has_long_file else lines.join(files, "file_id")
 
-    # Tasks are numbered in the order of their ranges and name their output by that number.
     n_tasks = shuffle_partitions(lines.sparkSession)
-    dealt = lines.repartitionByRange(n_tasks, "file_id", "cut") if has_long_file else lines.repartition(n_tasks, "file_id")
+    if has_long_file:
+        # Tasks are numbered in the order of their ranges and name their output by that number.
+        dealt = lines.repartitionByRange(n_tasks, "file_id", "cut")
+    else:
+        dealt = lines.repartition(n_tasks, "file_id")
     in_order = dealt.sortWithinPartitions(*folders, "line_no").withColumnRenamed("line", "value")
     write_many_files(in_order, path, compression, folders)

@@ -4,41 +4,74 @@ A record is `@` and a header, the residues, `+` alone or with the header again,
 Quality lines may start with `@` or `+` too, so records can only be told apart by counting from the file's start.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandloom.functions.headers import read_name
 from strandloom.functions.quality import is_sanger
 from strandloom.functions.text import char_count
-from strandloom.schemas import POSITION
+from strandloom.schemas import POSITION, TEXT, table
 from strandloom.sources.records import OnMalformed, Records, positioned
-from strandloom.sources.scan import Paths, scan_text
+from strandloom.sources.scan import Paths, TextScan, scan_text
 from strandloom.sources.wrapped_fastq import LINES, unwrap_records
 from strandloom.validation import Report
 
+_GROUPS = table(POSITION, **dict.fromkeys(LINES, TEXT))
+
+
+def _fold_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines in their order as `_GROUPS`. Only the first line of each group has a `source_file`."""
+
+    def group_starts(lines: pa.RecordBatch) -> np.ndarray:
+        return np.flatnonzero(lines["source_file"].is_valid())
+
+    def folded(lines: pa.RecordBatch) -> pa.RecordBatch:
+        starts = group_starts(lines)
+        sizes = np.diff(starts, append=len(lines))
+        parts = [lines["text"].take(pa.array(starts + slot, mask=sizes <= slot)) for slot in range(4)]
+        return pa.record_batch([*lines.select(POSITION.names).take(starts).columns, *parts], _GROUPS.names)
 
-def group_by_four(lines: DataFrame) -> DataFrame:
-    """Numbered lines as a row per four: its position and the `LINES`, which are null where the file ends early.
+    unfinished = []
+    for batch in batches:
+        lines = pa.concat_batches([*unfinished, batch])
+        last_start = group_starts(lines)[-1]
+        yield folded(lines[:last_start])
+        unfinished = [lines[last_start:]]
+    yield from map(folded, unfinished)
 
-    Nearly all groups are completed by the task that read them, so one row per record is shuffled.
+
+def _fold_by_shuffle(lines: DataFrame) -> DataFrame:
+    parts = (F.max(F.when(F.col("slot") == slot, F.col("text"))).alias(name) for slot, name in enumerate(LINES))
+    return lines.groupBy(*POSITION.names).agg(*parts)
+
+
+def group_by_four(scan: TextScan) -> DataFrame:
+    """A row per four lines of a scan: their position and the `LINES`, which are null where the file ends early.
+
+    Groups are formed in the task that read them. Only the lines of those that straddle two splits are shuffled.
     """
-    slot = F.col("index") % 4
-    slotted = lines.select(
-        F.shiftright("index", 2).alias("record_index"),
-        "file_key",
-        F.when(slot == 0, F.col("source_file")).alias("source_file"),
-        *(F.when(slot == number, F.col("text")).alias(name) for number, name in enumerate(LINES)),
-    )
-    groups = slotted.groupBy("record_index", "file_key").agg(
-        *(F.max(name).alias(name) for name in ("source_file", *LINES))
+    lines = scan.numbered().withColumns({"record_index": F.shiftright("index", 2), "slot": F.col("index") % 4})
+    if not scan.few_splits:
+        return _fold_by_shuffle(lines)
+    group_first, split_first, split_end = 4 * F.col("record_index"), F.col("split_first"), F.col("next_split_first")
+    straddles = F.coalesce((group_first < split_first) | (group_first + 4 > split_end), F.lit(False))
+    # This filter reaches the index of splits. If it leaves none, as with gzip files, Spark skips the scan for seams.
+    cuts_a_group = (split_first % 4 != 0) | (split_end % 4 != 0)
+    seams = lines.where(cuts_a_group).where(straddles)
+    inside = lines.where(~straddles).select(
+        F.when(F.col("slot") == 0, F.col("source_file")).alias("source_file"), "record_index", "text"
     )
-    return groups.select(*POSITION.names, *LINES)
+    return inside.mapInArrow(_fold_in_order, _GROUPS).union(_fold_by_shuffle(seams))
 
 
 def scan_fastq(spark: SparkSession, path: Paths, *, wrapped: bool = False, volumes: bool = False) -> Records:
     """Every record of the files, with the columns of a reads table. See `read_fastq` for the arguments."""
     scan = scan_text(spark, path, volumes=volumes)
-    groups = (unwrap_records if wrapped else group_by_four)(scan.numbered())
+    groups = unwrap_records(scan.numbered()) if wrapped else group_by_four(scan)
     title, sequence, separator, quality = map(F.col, LINES)
     header = F.substr(title, F.lit(2))
     problem = (

@@ -12,58 +12,53 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strandloom.functions.text import without
-from strandloom.session import unless_configured
+from strandloom.session import is_local, unless_configured
 
 Paths = str | Sequence[str]
 
-# Tables with a row per file or per split are broadcast up to this estimated size: a million splits, or 128 TB.
+# Tables with a row per file or per split are broadcast up to this size: about a million splits, or 128 TB of text.
 MAX_BROADCAST_BYTES = 300_000_000
 
 _SPLIT = ["path", "split_start"]
 _MIN_PARTITIONS = "spark.sql.files.minPartitionNum"
 
 
-def with_split(text_source: DataFrame) -> DataFrame:
-    """The rows of a batch or streaming text source, each with the file and split that it comes from."""
-    return text_source.select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split_start"), "value"
-    )
-
-
 @dataclass(frozen=True)
 class TextScan:
     """Files cut before every line that starts with `marker`; an empty marker gives single lines.
 
     With `volumes`, each folder is one file delivered in volumes that follow each other in the order of their
-    names. `few_splits` tells that tables with a row per split are known to be small enough to broadcast.
+    names. `few_splits` tells that tables with a row per split are known to be small enough to broadcast; only then
+    do the rows stay in the task that read them, and in their order.
     """
 
     pieces: DataFrame
-    marker: str = ""
-    volumes: bool = False
-    few_splits: bool = False
+    marker: str
+    volumes: bool
+    few_splits: bool
 
     def numbered(self) -> DataFrame:
-        """Columns `source_file`, `file_key`, `index` and `text`, the last without marker and carriage returns.
+        """Columns `source_file`, `index` and `text`, the last without marker and carriage returns.
 
-        `index` counts from 0 within the file, and text before the first marker is left out. `file_key` is a
-        number that stands for the file within one query and is cheaper to sort than its path.
+        `index` counts from 0 within the file, and text before the first marker is left out. `split_first` is the
+        first index of the row's split, and `next_split_first` that of the following one, or null.
         """
         rows = self.pieces.withColumn("row_id", F.monotonically_increasing_id())
         index = self._split_index(rows)
-        rows = rows.join(F.broadcast(index) if self.few_splits else index, _SPLIT, "left")
+        rows = rows.join(F.broadcast(index) if self.few_splits else index, _SPLIT)
 
         offset = F.col("row_id") - F.col("first_row_id")
-        changed = F.concat(F.lit("the files or their splits changed while they were read: "), "path")
-        ordinal = F.when((offset >= 0) & (offset < F.col("n_rows")), offset).otherwise(F.raise_error(changed))
+        as_indexed = offset.between(0, F.col("n_rows") - 1) & (F.col("split_bytes") == F.col("indexed_bytes"))
+        changed = F.raise_error(F.concat(F.lit("the files or their splits changed while they were read: "), "path"))
         # The separator swallows the marker everywhere but at the very start of a file.
         still_marked = (F.col("split_start") == 0) & (offset == 0)
         text = F.when(still_marked, F.substr("value", F.lit(len(self.marker) + 1))).otherwise(F.col("value"))
-        return rows.where(ordinal >= F.col("n_banners")).select(
+        return rows.where(F.when(as_indexed, offset >= F.col("n_banners")).otherwise(changed)).select(
             "source_file",
-            "file_key",
-            (F.col("n_before") + offset - F.col("n_banners")).alias("index"),
+            (F.col("split_first") + offset - F.col("n_banners")).alias("index"),
             without(text, "\r").alias("text"),
+            "split_first",
+            "next_split_first",
         )
 
     def _split_index(self, rows: DataFrame) -> DataFrame:
@@ -72,15 +67,29 @@ class TextScan:
         splits = rows.groupBy(*_SPLIT).agg(
             F.min("row_id").alias("first_row_id"),
             F.count("*").alias("n_rows"),
+            F.max("split_bytes").alias("indexed_bytes"),
             has_banner.cast("long").alias("n_banners"),
             (F.regexp_replace("path", r"/[^/]*\z", "") if self.volumes else F.col("path")).alias("source_file"),
         )
         # Shorter names come first, so that volume 9 precedes volume 10.
-        so_far = Window.partitionBy("source_file").orderBy(F.length("path"), *_SPLIT)
+        in_file = Window.partitionBy("source_file").orderBy(F.length("path"), *_SPLIT)
         n_kept = F.col("n_rows") - F.col("n_banners")
-        return splits.withColumns(
-            {"n_before": F.sum(n_kept).over(so_far) - n_kept, "file_key": F.first("first_row_id").over(so_far)}
-        )
+        n_so_far = F.sum(n_kept).over(in_file)
+        is_followed = F.lead("n_rows").over(in_file).isNotNull()
+        return splits.withColumns({"split_first": n_so_far - n_kept, "next_split_first": F.when(is_followed, n_so_far)})
+
+
+def _are_few(n_splits: int, longest_path: int) -> bool:
+    return n_splits * (96 + 2 * longest_path) <= MAX_BROADCAST_BYTES
+
+
+def _with_split(text_source: DataFrame) -> DataFrame:
+    return text_source.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_block_length").alias("split_bytes"),
+        "value",
+    )
 
 
 def read_text(spark: SparkSession, path: Paths, separator: str = "\n") -> DataFrame:
@@ -96,11 +105,21 @@ def scan_text(spark: SparkSession, path: Paths, marker: str = "", volumes: bool
     """List the files at `path` for a scan that cuts them before every line that starts with `marker`."""
     # Both passes must split the files alike. Unless this is set, the split size follows the number of executors
     # that happen to be alive.
-    if spark.conf.get(_MIN_PARTITIONS, None) is None:
+    if not is_local(spark) and spark.conf.get(_MIN_PARTITIONS, None) is None:
         spark.conf.set(_MIN_PARTITIONS, str(spark.sparkContext.defaultParallelism))
     source = read_text(spark, path, "\n" + marker)
     files = source.inputFiles()
     # Every split but the last of each file fills a task of its own.
     most_splits = len(files) + source.rdd.getNumPartitions()
-    index_bytes = most_splits * (64 + 2 * max(map(len, files), default=0))
-    return TextScan(with_split(source), marker, volumes, few_splits=index_bytes <= MAX_BROADCAST_BYTES)
+    return TextScan(_with_split(source), marker, volumes, _are_few(most_splits, max(map(len, files), default=0)))
+
+
+def stream_text(spark: SparkSession, folder: str, marker: str) -> DataFrame:
+    """A stream of the files that appear in `folder`, whose micro-batches `scan_batch` takes."""
+    return _with_split(spark.readStream.text(folder, lineSep="\n" + marker, recursiveFileLookup=True))
+
+
+def scan_batch(pieces: DataFrame, marker: str, volumes: bool = False) -> TextScan:
+    """The scan of a micro-batch of `stream_text`. A batch does not list its files, so its splits are counted."""
+    n_splits, longest_path = pieces.select(*_SPLIT).distinct().agg(F.count("*"), F.max(F.length("path"))).first()
+    return TextScan(pieces, marker, volumes, _are_few(n_splits, longest_path or 0))

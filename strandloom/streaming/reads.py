@@ -26,7 +26,8 @@ def _once(records: DataFrame) -> DataFrame:
 
 def _appending(rows: DataFrame, root: str, name: str) -> DataStreamWriter:
     """Spark's file sink logs the files of each batch, so a reader of `<root>/<name>` sees every row exactly once."""
-    return rows.writeStream.format("parquet").options(path=f"{root}/{name}", checkpointLocation=f"{root}/checkpoints/{name}")
+    writer = rows.writeStream.format("parquet").option("path", f"{root}/{name}")
+    return writer.option("checkpointLocation", f"{root}/checkpoints/{name}")
 
 
 def _floored(micros: Column, seconds: int) -> Column:
@@ -55,12 +56,13 @@ def hourly_yield_table(spark: SparkSession, root: str) -> UpsertTable:
 
 def track_hourly_yield(feed: DataFrame, root: str) -> DataStreamWriter:
     """A writer that keeps the reads, bases and bases of quality 30 or more per instrument and UTC hour."""
+    high_qualities = F.regexp_replace("quality", f"[^{chr(SANGER_OFFSET + 30)}-~]+", "")
     timed = feed.where(F.col("called_at").isNotNull() & F.col("sequence").isNotNull()).select(
         "record_id",
         "instrument",
         F.timestamp_micros(_floored(F.unix_micros("called_at"), 3_600)).alias("hour_start"),
         char_count("sequence").alias("n_bases"),
-        F.coalesce(char_count(F.regexp_replace("quality", f"[^{chr(SANGER_OFFSET + 30)}-~]+", "")), F.lit(0)).alias("n_q30"),
+        F.coalesce(char_count(high_qualities), F.lit(0)).alias("n_q30"),
     )
     totals = (
         _once(timed)
@@ -83,7 +85,8 @@ def append_mate_pairs(feed: DataFrame, root: str, max_lag_seconds: int = 600) ->
 
     def mates(number: int) -> DataFrame:
         picked = feed.where((mate_number(name) == number) & F.col("called_at").isNotNull())
-        return _once(picked.select("record_id", mate_template(name).alias("template"), F.unix_micros("called_at").alias("micros")))
+        keyed = picked.select("record_id", mate_template(name), F.unix_micros("called_at"))
+        return _once(keyed.toDF("record_id", "template", "micros"))
 
     slots_in_reach = F.array_distinct(F.array(*(_floored(micros + lag, slot_seconds) for lag in (-max_lag, max_lag))))
     first = mates(1).withColumn("slot", _floored(micros, slot_seconds)).toDF("first_id", "template", "first_at", "slot")

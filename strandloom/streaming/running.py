@@ -5,10 +5,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from strandloom.session import unless_configured
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # No record is ever too late, so state is never dropped. RocksDB keeps it off the heap, and writes only its changes
 # to the checkpoint.
 LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 

@@ -57,7 +57,8 @@ def feature_bases(warehouse, types):
     parents = current(warehouse)
     for feature in located(warehouse):
         parent = parents.get(feature.reference_name)
-        if feature.feature_type in types and parent and parent.alphabet == "DNA" and feature.end_pos <= len(parent.sequence or ""):
+        on_dna = parent and parent.alphabet == "DNA" and feature.end_pos <= len(parent.sequence or "")
+        if on_dna and feature.feature_type in types:
             bases = called(parent.sequence[feature.start_pos : feature.end_pos])
             yield feature, parent, mirror(bases) if feature.strand == "REVERSE" else bases
 
@@ -79,9 +80,12 @@ class Fitter:
         found = set()
         for strand, read in (("FORWARD", called(sequence)), ("REVERSE", mirror(called(sequence)))):
             offsets = [len(read) - n * self.WORD for n in (1, 2, 3)]
-            starts = {(i, at - offset) for offset in offsets for i, at in self.places.get(read[offset:][: self.WORD], ())}
+            starts = {
+                (i, at - offset) for offset in offsets for i, at in self.places.get(read[offset:][: self.WORD], ())
+            }
             for sequence_id, start in starts:
                 window = self.targets[sequence_id][start : start + len(read)]
                 if start >= 0 and len(window) == len(read):
-                    found.add((sum(a != b or a == "N" for a, b in zip(read, window, strict=True)), sequence_id, start, strand))
+                    n_wrong = sum(a != b or a == "N" for a, b in zip(read, window, strict=True))
+                    found.add((n_wrong, sequence_id, start, strand))
         return sorted(fit for fit in found if fit[0] <= 2)

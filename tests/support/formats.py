@@ -77,7 +77,9 @@ def fasta(lines, alphabet):
     records = []
     for title, *others in _split_at(lines, ">"):
         header, residues = title[1:].strip(" \t"), re.sub("[ \t]", "", "".join(others))
-        records.append(_sequence(first_word(header), header, alphabet, residues, sound=set(residues) <= LEGAL[alphabet]))
+        records.append(
+            _sequence(first_word(header), header, alphabet, residues, sound=set(residues) <= LEGAL[alphabet])
+        )
     return records
 
 
@@ -121,11 +123,8 @@ def _features(table):
         text = re.sub("[ \t]", "", "".join(parts))
         start, end, strand = location(text)
         key = entry[0][5:21].strip(" \t")
-        features.append(
-            SimpleNamespace(
-                key=key, start=start, end=end, strand=strand, n_segments=text.count(",") + 1, fields=(key, start, end, strand)
-            )
-        )
+        fields = {"key": key, "start": start, "end": end, "strand": strand}
+        features.append(SimpleNamespace(**fields, fields=tuple(fields.values()), n_segments=text.count(",") + 1))
     return features
 
 
@@ -144,7 +143,8 @@ def _flat_file(lines, alphabet, marker):
         body = list(takewhile(lambda line: not line.startswith("//"), group))
         name = first_word(body[0][len(marker) :].strip(" \t"))
         if marker == "LOCUS":
-            described, table, block = _section(body, "DEFINITION"), _section(body, "FEATURES")[1:], _from(body, "ORIGIN")
+            described, table = _section(body, "DEFINITION"), _section(body, "FEATURES")[1:]
+            block = _from(body, "ORIGIN")
         else:
             name, block = name.split(";")[0], _from(body, "SQ")
             described = [line[2:] for line in body if line.startswith("DE")]

@@ -14,8 +14,8 @@ NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
 ADAPTER = "CTGTCTCTTATACACATCT"
 
 # The Kelvin sign and the long s turn into ASCII letters when their case is changed.
-ODD_CHARACTERS = ["K", "ſ", "ß", "\U0001f9ec", " ", " ", ".", " ", "x", "N", "r", "-"]
-ODD_TEXTS = [None, "", " ", " lead", "trail ", "a\tb c", "two\nlines", "café \U0001f9ec", "#50%;a=b&c,d", '"q" \\']
+ODD_CHARACTERS = ["\u212a", "\u017f", "\u00df", "\U0001f9ec", "\u2028", "\u00a0", ".", " ", "x", "N", "r", "-"]
+ODD_TEXTS = [None, "", " ", " lead", "trail ", "a\tb c", "two\nlines", "caf\u00e9 \U0001f9ec", "#50%;a=b&c,d", '"q" \\']
 LOCATIONS = [
     "3..9",
     "<1..>20",
@@ -67,7 +67,9 @@ class _Inventor(random.Random):
         return self.rarely(text, [self.changed(text, 1, ODD_CHARACTERS + ["t", "7"])], 0.08)
 
     def moment(self, seconds):
-        return self.rarely(NEW_YEAR + timedelta(seconds=self.choice(seconds), microseconds=self.choice([0, 0, 1])), [None])
+        return self.rarely(
+            NEW_YEAR + timedelta(seconds=self.choice(seconds), microseconds=self.choice([0, 0, 1])), [None]
+        )
 
 
 def _wrapped(text, width):
@@ -77,8 +79,10 @@ def _wrapped(text, width):
 def _fastq_file(invent, number, alphabet):
     width, lines = (7 if number % 4 == 1 else 1_000), []
     for index in range(40 if number < 2 else invent.randint(1, 6)):
-        header = invent.rarely(f"r{index}/1 lane {number}", ["", " x", "a\tb c", "café ", "@@"], 0.3)
-        sequence = invent.changed(invent.bases(invent.choice([0, 1, 7, 8, 15, 70])), invent.rarely(0, [1]), ODD_CHARACTERS + ["@"])
+        header = invent.rarely(f"r{index}/1 lane {number}", ["", " x", "a\tb c", "caf\u00e9 ", "@@"], 0.3)
+        sequence = invent.changed(
+            invent.bases(invent.choice([0, 1, 7, 8, 15, 70])), invent.rarely(0, [1]), ODD_CHARACTERS + ["@"]
+        )
         quality = invent.quality(len(sequence))
         lines += ["@" + header, *(_wrapped(sequence, width) or [""]), invent.rarely("+", ["+" + header], 0.3)]
         lines += _wrapped(quality, width) or [""]
@@ -89,7 +93,19 @@ def _fastq_file(invent, number, alphabet):
 
 
 def _fasta_file(invent, number, alphabet):
-    headers = ["", " s1  two\t", "a\tb", ">x", "gb|X1.2|", "gi|7|sp|P1|N_1 d", "gi|7|x", "a|b|c|d", "|b|c", "db|.1|", "a b c"]
+    headers = [
+        "",
+        " s1  two\t",
+        "a\tb",
+        ">x",
+        "gb|X1.2|",
+        "gi|7|sp|P1|N_1 d",
+        "gi|7|x",
+        "a|b|c|d",
+        "|b|c",
+        "db|.1|",
+        "a\u2028b c",
+    ]
     lines = invent.choice([[], [], [""], ["; a banner", ""], ["acgt"]])
     for index in range(30 if number == 0 else invent.randint(1, 6)):
         lines.append(invent.rarely(">", ["\r>"], 0.05) + invent.rarely(f"s{index} made up", headers, 0.6))
@@ -101,7 +117,8 @@ def _feature_table(invent, prefix):
     lines = invent.rarely([], [[prefix.ljust(21) + "9..99"]])
     for _ in range(invent.randint(0, 5)):
         first, *others = _wrapped(invent.choice(LOCATIONS), invent.choice([6, 58])) or [""]
-        lines.append(prefix.ljust(5) + invent.choice(["gene", "CDS", "CDS", "cds", "5'UTR", "sixteen_letters!"]).ljust(16) + first)
+        key = invent.choice(["gene", "CDS", "CDS", "cds", "5'UTR", "sixteen_letters!"])
+        lines.append(prefix.ljust(5) + key.ljust(16) + first)
         qualifiers = invent.choice([[], ['/gene="g1"'], ['/note="see 77..88', "// ORIGIN", '99,100"']])
         lines += [prefix.ljust(21) + text for text in others + qualifiers] + invent.rarely([], [[prefix]])
     return lines
@@ -112,14 +129,31 @@ def _flat_record(invent, alphabet, embl):
     described = invent.choice([[], [""], ["Made up."], [f"{name} again", " on two  lines. "], ["", "late start"]])
     residues = invent.residues(alphabet)
     rows = [" ".join(_wrapped(row, 10)) for row in _wrapped(residues.replace("u", "t"), 60)]
-    table, has_block, ending = _feature_table(invent, "FT" if embl else ""), invent.random() > 0.1, invent.rarely(["//"], [[], ["// x", "junk"]])
+    table, has_block = _feature_table(invent, "FT" if embl else ""), invent.random() > 0.1
+    ending = invent.rarely(["//"], [[], ["// x", "junk"]])
     if embl:
         block = ["SQ   Sequence 9 BP;", *(f"     {row}   60" for row in rows)]
-        return [f"ID   {name}; SV 1", "XX", *("DE   " + text for text in described), "FH", *table, *block * has_block, *ending]
+        return [
+            f"ID   {name}; SV 1",
+            "XX",
+            *("DE   " + text for text in described),
+            "FH",
+            *table,
+            *block * has_block,
+            *ending,
+        ]
     definition = [("DEFINITION  " if at == 0 else " " * 12) + text for at, text in enumerate(described)]
     block = ["ORIGIN      here", *(f"       61 {row}" for row in rows)]
     comment = ["COMMENT     about", "            ORIGIN and LOCUS //"]
-    return [f"LOCUS       {name}", *definition, *comment, "FEATURES             Location/Qualifiers", *table, *block * has_block, *ending]
+    return [
+        f"LOCUS       {name}",
+        *definition,
+        *comment,
+        "FEATURES             Location/Qualifiers",
+        *table,
+        *block * has_block,
+        *ending,
+    ]
 
 
 def _flat_file(invent, number, alphabet, embl):
@@ -144,7 +178,9 @@ def _deliveries(invent):
             alphabet = [*["DNA", "RNA", "PROTEIN", "DNA"] * 3, "dna", None][number]
             arrived_at = NEW_YEAR + timedelta(days=invent.choice([1, 31, 59]), seconds=invent.choice([-1, 0]))
             if number != 11:
-                tables["seq_files"].append((first_id + number, "same name.txt", file_format, alphabet, None, arrived_at))
+                tables["seq_files"].append(
+                    (first_id + number, "same name.txt", file_format, alphabet, None, arrived_at)
+                )
             ending, line_no = invent.rarely("", ["\r"], 0.3), -5
             for line in make(invent, number, alphabet):
                 line_no += invent.choice([1, 1, 1, 9])
@@ -153,21 +189,42 @@ def _deliveries(invent):
 
 
 def _sequences(invent):
-    chromosome = "".join(invent.choice([mirror, str])(invent.gene(invent.randint(40, 160))) + invent.bases(20) for _ in range(8))
+    chromosome = "".join(
+        invent.choice([mirror, str])(invent.gene(invent.randint(40, 160))) + invent.bases(20) for _ in range(8)
+    )
     contaminant, region = invent.bases(160), invent.bases(2_000)
-    texts = [chromosome, invent.changed(chromosome, 12), mirror(chromosome).lower(), region[:300], region[:300], region[:99]]
+    texts = [
+        chromosome,
+        invent.changed(chromosome, 12),
+        mirror(chromosome).lower(),
+        region[:300],
+        region[:300],
+        region[:99],
+    ]
     texts += [invent.choice([mirror, str])(region[at : at + 220]) for at in range(200, 1_700, 120)]
     texts += [invent.bases(150) + contaminant + invent.bases(150) for _ in range(5)]
-    texts += ["G" * 260, "AT" * 90, "GAATTC" * 30 + "tataaaagCCaaaaaGGC", "ACGT" + "N" * 9 + "A" + "Nn" * 90, "acg", "", None]
+    texts += [
+        "G" * 260,
+        "AT" * 90,
+        "GAATTC" * 30 + "tataaaagCCaaaaaGGC",
+        "ACGT" + "N" * 9 + "A" + "Nn" * 90,
+        "acg",
+        "",
+        None,
+    ]
     texts += [invent.changed(invent.gene(70), 2, [odd]) for odd in ODD_CHARACTERS]
     rows = [("DNA", text, invent.choice([None, "middling"])) for text in texts]
     rows += [("DNA", invent.bases(400, gc), taxon) for gc, taxon in [(0.2, "poor"), (0.8, "rich"), (0.65, "")] * 7]
     rows += [(alphabet, invent.residues(alphabet), None) for alphabet in ["RNA", "PROTEIN", "DNA", "dna", None] * 4]
     table = []
     for number, (alphabet, text, taxon) in enumerate(rows):
-        name = f"seq{number}" if number < 12 else invent.rarely(f"seq{number}", [*ODD_TEXTS, *["seq5", "seq20"] * 5], 0.3)
+        name = f"seq{number}" if number < 12 else invent.rarely(
+            f"seq{number}", [*ODD_TEXTS, *["seq5", "seq20"] * 5], 0.3
+        )
         description = invent.rarely(f"{name} made up", ODD_TEXTS, 0.4)
-        table.append((3 * number - 7, name, description, alphabet, text, invent.choice([None, 5, 3_000_000_000]), taxon))
+        table.append(
+            (3 * number - 7, name, description, alphabet, text, invent.choice([None, 5, 3_000_000_000]), taxon)
+        )
     return table
 
 
@@ -181,7 +238,18 @@ def _features(invent, sequences):
         end = start + invent.choice([1, 1, 2, 9, 60, 3 * unit, 7 * unit])
         start, end = invent.rarely((start, end), [(None, end), (start, None), (end, start), (start, start), (-1, end)])
         strand = invent.choice(["FORWARD", "REVERSE", "REVERSE", "INDEPENDENT", "UNKNOWN", "reverse", None])
-        rows.append((number - 9, parent, invent.choice(ODD_TEXTS), invent.choice(types), start, end, strand, invent.choice(ODD_TEXTS)))
+        rows.append(
+            (
+                number - 9,
+                parent,
+                invent.choice(ODD_TEXTS),
+                invent.choice(types),
+                start,
+                end,
+                strand,
+                invent.choice(ODD_TEXTS),
+            )
+        )
     copies = [(1_000 + number, *row[1:]) for number, row in enumerate(rows[:30])]
     return [*rows, *copies, (2**62, "huge", "whole", "source", 0, 2**62, "FORWARD", None)]
 
@@ -192,25 +260,53 @@ def _reads(invent, sequences):
     for _ in range(160):
         source, length = invent.choice(sources), invent.choice([59, 60, 61, 76, 76, 101, 150])
         at = invent.choice([0, len(source) - length, invent.randint(0, len(source) - length)])
-        text = invent.changed(source[at : at + length], invent.choice([0, 0, 0, 1, 2, 3]), [*"ACGTACGT", "N", "ſ"])
+        text = invent.changed(source[at : at + length], invent.choice([0, 0, 0, 1, 2, 3]), [*"ACGTACGT", "N", "\u017f"])
         text = invent.rarely(text, [text[:45] + ADAPTER[:n] for n in (7, 8, 12, 19)] + [text[:35] + ADAPTER * 2], 0.2)
         texts += [invent.choice([mirror, str, str, str.lower])(text)] * invent.choice([1, 1, 3])
     rows = []
     for number, text in enumerate(texts):
         quality = invent.quality(len(text or ""))
-        quality = invent.rarely(quality, [None, quality[1:], quality[1:] + " ", quality[1:] + "é", quality[9:] + "!4" * 4 + "#"])
+        quality = invent.rarely(
+            quality, [None, quality[1:], quality[1:] + " ", quality[1:] + "\u00e9", quality[9:] + "!4" * 4 + "#"]
+        )
         name = invent.rarely(f"t{invent.randint(0, 60)}/{invent.randint(1, 2)}", [*ODD_TEXTS, "/1", "t1/3"], 0.2)
-        rows.append((number - 4, invent.choice([1, 1, 1, 2, 3, 4, 77, None]), name, invent.choice(ODD_TEXTS), "DNA", text, 1, quality))
+        rows.append(
+            (
+                number - 4,
+                invent.choice([1, 1, 1, 2, 3, 4, 77, None]),
+                name,
+                invent.choice(ODD_TEXTS),
+                "DNA",
+                text,
+                1,
+                quality,
+            )
+        )
     return rows
 
 
 def _fastq_feed(invent):
     rows = [(-1, None, None, None, None, None)]
-    barcodes = ["AAAACCCC", "aaaaccgg", "AAAACCCG", "NAAACCCC", "TTTTGGGG", "TTTTGGGA", "AAAA", "GGGGGGGG", "", "1 BC:Z:AAAACCCC"]
+    barcodes = [
+        "AAAACCCC",
+        "aaaaccgg",
+        "AAAACCCG",
+        "NAAACCCC",
+        "TTTTGGGG",
+        "TTTTGGGA",
+        "AAAA",
+        "GGGGGGGG",
+        "",
+        "1 BC:Z:AAAACCCC",
+    ]
     for number in range(150):
-        header = invent.rarely(f"t{invent.randint(0, 9)}/{invent.randint(1, 2)} BC:Z:{invent.choice(barcodes)}", [*ODD_TEXTS, "/1", "/2"], 0.2)
+        header = invent.rarely(
+            f"t{invent.randint(0, 9)}/{invent.randint(1, 2)} BC:Z:{invent.choice(barcodes)}",
+            [*ODD_TEXTS, "/1", "/2"],
+            0.2,
+        )
         sequence = invent.rarely(invent.bases(12), [None, "", "ACG\U0001f9ec"])
-        quality = invent.rarely(invent.quality(len(sequence or "")), [None, "II", " " * 11 + "é"])
+        quality = invent.rarely(invent.quality(len(sequence or "")), [None, "II", " " * 11 + "\u00e9"])
         called_at = invent.moment([-1, 0, 600, 1_199, 1_200, 1_800, 3_599, 3_600, 90_000])
         rows.append((number, invent.choice(["a", "a", "A", None]), called_at, header, sequence, quality))
     return rows + rows[::7]
@@ -219,15 +315,24 @@ def _fastq_feed(invent):
 def _parsed_records(invent):
     def feature():
         terms = [invent.choice(["ANY", "any", "term", None]), invent.choice(["text", None])]
-        span = invent.rarely((invent.choice([1, 0, None]), invent.choice([9, None]), invent.choice([True, False, None])), [None])
-        return invent.rarely((*terms, *terms, span, invent.choice([*"+-.?x", "", None]), invent.choice(["f", None])), [None])
-
-    plain, rich = [(-1, None, None, None, None), (-2, None, None, None, [])], [(-1, NEW_YEAR, *[None] * 5), (-2, *[None] * 5, [])]
+        span = invent.rarely(
+            (invent.choice([1, 0, None]), invent.choice([9, None]), invent.choice([True, False, None])), [None]
+        )
+        return invent.rarely(
+            (*terms, *terms, span, invent.choice([*"+-.?x", "", None]), invent.choice(["f", None])), [None]
+        )
+
+    plain, rich = [(-1, None, None, None, None), (-2, None, None, None, [])], [
+        (-1, NEW_YEAR, *[None] * 5),
+        (-2, *[None] * 5, []),
+    ]
     for number in range(60):
         name = invent.rarely(f"n{invent.randint(0, 8)}", ODD_TEXTS, 0.2)
         alphabet = invent.choice(["DNA", "RNA", "PROTEIN", "PROTEIN-TERM", "DNA ", "dna", None])
         symbols = invent.rarely(invent.residues(alphabet), [None])
-        annotations = invent.rarely([(invent.choice(["description_line", "Description_Line"]), invent.choice(ODD_TEXTS))], [None, []])
+        annotations = invent.rarely(
+            [(invent.choice(["description_line", "Description_Line"]), invent.choice(ODD_TEXTS))], [None, []]
+        )
         plain.append((number, name, alphabet, symbols, annotations))
         features = invent.rarely([feature() for _ in range(invent.randint(0, 4))], [None])
         rich.append((number, invent.moment([0, 5]), name, invent.choice(ODD_TEXTS), alphabet, symbols, features))

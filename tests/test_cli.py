@@ -11,7 +11,19 @@ def keep_time_zone(spark, configure):
 def test_load_then_export(tmp_path, caplog):
     # A made-up file whose second record is damaged on purpose.
     (tmp_path / "in.fa").write_text(">a first\nACGU\n>b\nxx\n")
-    main(["load", "fasta", str(tmp_path / "in.fa"), "--alphabet", "RNA", "--on-malformed", "skip", "--output", str(tmp_path / "table")])
+    main(
+        [
+            "load",
+            "fasta",
+            str(tmp_path / "in.fa"),
+            "--alphabet",
+            "RNA",
+            "--on-malformed",
+            "skip",
+            "--output",
+            str(tmp_path / "table"),
+        ]
+    )
     main(["export", "fasta", str(tmp_path / "table"), str(tmp_path / "out")])
     assert [path.read_text() for path in (tmp_path / "out").glob("part-*")] == [">a first\nacgu\n"]
     assert "malformed records skipped: 1" in caplog.text

@@ -25,7 +25,11 @@ SOUND = [
     (
         sl.plain_to_sequences,
         PLAIN_RECORDS,
-        [("d", "DNA", "actg", {"description_line": "d x"}), ("r", "RNA", "acug", {}), ("p", "PROTEIN-TERM", "mgws", None)],
+        [
+            ("d", "DNA", "actg", {"description_line": "d x"}),
+            ("r", "RNA", "acug", {}),
+            ("p", "PROTEIN-TERM", "mgws", None),
+        ],
         [("d", "d x", "DNA", "actg", 4), ("r", None, "RNA", "acug", 4), ("p", None, "PROTEIN", "mgws", 4)],
     ),
     (sl.rich_to_sequences, RICH_RECORDS, [rich()], [("dna", "dna description", "DNA", "actg", 4)]),
@@ -39,9 +43,17 @@ SOUND = [
         sl.rich_to_features,
         RICH_RECORDS,
         [rich(feature(), feature(token=None, name=None)), rich()],
-        [(0, "dna", "text source", "term type", 0, 206, "FORWARD", "f"), (1, "dna", "text source", "term type", 0, 206, None, None)],
+        [
+            (0, "dna", "text source", "term type", 0, 206, "FORWARD", "f"),
+            (1, "dna", "text source", "term type", 0, 206, None, None),
+        ],
+    ),
+    (
+        sl.normalize_alphabet,
+        "alphabet_name string",
+        [("RNA",), ("PROTEIN-TERM",)],
+        [("RNA", "RNA"), ("PROTEIN-TERM", "PROTEIN")],
     ),
-    (sl.normalize_alphabet, "alphabet_name string", [("RNA",), ("PROTEIN-TERM",)], [("RNA", "RNA"), ("PROTEIN-TERM", "PROTEIN")]),
     (sl.resolve_alphabet, "alphabet string", [("PROTEIN",), ("OTHER",)], [("PROTEIN", "PROTEIN"), ("OTHER", None)]),
 ]
 

@@ -31,7 +31,9 @@ def test_running_aggregates_cross_buckets(spark, small_limits):
     invent = random.Random(0)
     positions = sorted(invent.sample(range(-100, 200), 60))
     values = [invent.randint(-9, 9) for _ in positions]
-    rows = spark.createDataFrame([(key, *pair) for key in "ab" for pair in zip(positions, values, strict=True)], "key string, at long, x long")
+    rows = spark.createDataFrame(
+        [(key, *pair) for key in "ab" for pair in zip(positions, values, strict=True)], "key string, at long, x long"
+    )
     result = with_running(rows, ["key"], "at", total=sum_before("x"), high=max_before("x"), low=min_after("x"))
     totals = [0, *accumulate(values)]
     expected = [

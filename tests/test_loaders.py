@@ -14,6 +14,7 @@ import strandloom
 from strandloom import schemas
 from strandloom.sources import scan, wrapped_fastq
 from strandloom.sources.fastq import scan_fastq
+from strandloom.storage.scratch import materialize
 from tests.support import formats
 from tests.support.compare import assert_rows, physical_plan
 
@@ -58,7 +59,12 @@ FLAT_FILES = {
     "GenBank": (GENBANK, strandloom.read_genbank, strandloom.read_genbank_features),
     "EMBL": (EMBL, strandloom.read_embl, strandloom.read_embl_features),
 }
-CODECS = {"": bytes, ".gz": gzip.compress, ".bz2": bz2.compress, ".zst": lambda data: pa.compress(data, "zstd", asbytes=True)}
+CODECS = {
+    "": bytes,
+    ".gz": gzip.compress,
+    ".bz2": bz2.compress,
+    ".zst": lambda data: pa.compress(data, "zstd", asbytes=True),
+}
 
 
 @pytest.fixture
@@ -110,7 +116,10 @@ def test_fasta_with_plain_and_rich_headers(spark, variants):
 def test_flat_files(spark, variants, source):
     text, read_sequences, read_features = FLAT_FILES[source]
     path, report = variants(text), strandloom.Report()
-    assert_rows(read_sequences(spark, path, "RNA"), [("DEMO1", "Invented record on two lines.", "RNA", "acguacguacgguuaaccgg", 20)] * 12)
+    assert_rows(
+        read_sequences(spark, path, "RNA"),
+        [("DEMO1", "Invented record on two lines.", "RNA", "acguacguacgguuaaccgg", 20)] * 12,
+    )
 
     features = read_features(spark, path, "DNA", stringency="LENIENT", report=report)
     assert features.schema.simpleString() == schemas.FEATURES.simpleString()
@@ -133,8 +142,13 @@ def test_fuzzy_and_complemented_locations_load_strictly(spark, folder):
         "X00001.1:5..9": (4, 9, "FORWARD"),
     }
     table = "".join(f"     gene            {location}\n" for location in expected)
-    features = strandloom.read_genbank_features(spark, folder(a=f"LOCUS X\nFEATURES\n{table}//\n"), "DNA", with_position=True)
-    assert_rows(features.select("feature_index", "start", "end", "strand"), [(n, *span) for n, span in enumerate(expected.values())])
+    features = strandloom.read_genbank_features(
+        spark, folder(a=f"LOCUS X\nFEATURES\n{table}//\n"), "DNA", with_position=True
+    )
+    assert_rows(
+        features.select("feature_index", "start", "end", "strand"),
+        [(n, *span) for n, span in enumerate(expected.values())],
+    )
 
 
 def test_strict_features_ignore_records_that_the_policy_leaves_out(spark, folder):
@@ -193,7 +207,9 @@ def test_rows_and_positions_do_not_depend_on_the_splits(spark, folder, configure
     }
     for name, (text, read, alphabet) in cases.items():
         loaded = read(spark, f"{folder(**{name: text})}/{name}", *alphabet, with_position=True).drop("source_file")
-        assert_rows(loaded, [(n, *record.fields) for n, record in enumerate(getattr(formats, name)(text.splitlines(), "DNA"))])
+        assert_rows(
+            loaded, [(n, *record.fields) for n, record in enumerate(getattr(formats, name)(text.splitlines(), "DNA"))]
+        )
 
 
 def test_wrapped_qualities_that_look_like_records_do_not_mislead(spark, folder, monkeypatch):
@@ -216,15 +232,43 @@ def test_a_chromosome_with_many_features_loads(spark, folder):
     table = "".join(f"     gene            {n}..{n + 9}\n{' ' * 21}/note=\"made up\"\n" for n in range(1, 20_001))
     path = folder(big="LOCUS BIG\nFEATURES\n" + table + "ORIGIN\n" + f"        1 {bases}\n" * 40_000 + "//\n")
     assert_rows(strandloom.read_genbank(spark, path, "DNA").select("sequence"), [(bases * 40_000,)])
-    assert_rows(strandloom.read_genbank_features(spark, path, "DNA").agg(F.count("*"), F.max("end")), [(20_000, 20_009)])
+    assert_rows(
+        strandloom.read_genbank_features(spark, path, "DNA").agg(F.count("*"), F.max("end")), [(20_000, 20_009)]
+    )
 
 
-def test_loaders_run_no_python_and_shuffle_only_their_indexes(spark, folder, capsys):
+def test_record_loaders_run_no_python_and_shuffle_only_their_indexes(spark, folder, capsys):
     path = folder(a=GENBANK)
-    assert "Python" not in physical_plan(strandloom.read_fastq(spark, path))
     for read in (strandloom.read_fasta, strandloom.read_genbank, strandloom.read_embl_features):
         read(spark, path, "DNA", on_malformed="truncate", with_position=True).explain("formatted")
         plan = capsys.readouterr().out
         assert "Python" not in plan and "SortMergeJoin" not in plan
         shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
         assert shuffled and not re.search("value|text|sequence|feature", " ".join(shuffled))
+
+
+@pytest.mark.parametrize("batch_rows", [3, 10_000])
+def test_unsplit_fastq_files_are_grouped_without_a_shuffle(spark, folder, configure, batch_rows):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    reads = strandloom.read_fastq(spark, folder(a=FASTQ * 5, b=FASTQ))
+    assert sorted(map(tuple, reads.collect())) == sorted(READS * 6)
+    assert "SortAggregate" not in physical_plan(reads).partition("Initial Plan")[0]
+
+
+def test_fastq_loads_when_its_index_is_too_large_to_broadcast(spark, folder, monkeypatch, configure):
+    monkeypatch.setattr(scan, "MAX_BROADCAST_BYTES", 0)
+    configure("spark.sql.files.maxPartitionBytes", 29)
+    assert_rows(strandloom.read_fastq(spark, folder(a=FASTQ * 5)), READS * 5)
+
+
+def test_splits_that_change_between_the_passes_fail_the_load(spark, folder, monkeypatch, configure):
+    path, build_index = folder(a=FASTA * 20), scan.TextScan._split_index
+
+    def index_then_change_splits(self, rows):
+        index = materialize(build_index(self, rows), "index")
+        configure("spark.sql.files.maxPartitionBytes", 100)
+        return index
+
+    monkeypatch.setattr(scan.TextScan, "_split_index", index_then_change_splits)
+    with pytest.raises(PySparkException, match="splits changed"):
+        strandloom.read_fasta(spark, path, "DNA").count()

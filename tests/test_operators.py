@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from strandloom.operators import binning, kmer_counting, sequence_sets
+from strandloom.operators import binning, kmer_counting, sequence_sets, similarity
 from strandloom.operators.alignment import align_reads
 from strandloom.operators.composition import compositions
 from strandloom.operators.placement import place_reads
@@ -56,7 +56,9 @@ def test_gaps_clips_and_repeats_are_aligned(table):
         (4, 1_050, 1_150, "FORWARD", "100M", 0, 0),
         (5, 0, 60, "FORWARD", "15S60M", 0, 60),
     ]
-    assert_rows(aligned.select("read_id", "start", "end", "strand", "cigar", "edit_distance", "mapping_quality"), expected)
+    assert_rows(
+        aligned.select("read_id", "start", "end", "strand", "cigar", "edit_distance", "mapping_quality"), expected
+    )
 
 
 def test_noisy_long_reads_are_followed_far_from_their_seed_diagonal(table):
@@ -77,7 +79,9 @@ def test_two_mismatches_are_found_wherever_they_lie(table):
     genome = bases(100)
     pairs = [(first, second) for first in range(60) for second in range(first)]
     reads = ["".join(other_than(base) if at in pair else base for at, base in enumerate(genome[40:])) for pair in pairs]
-    assert_rows(place_reads(table(*reads), table(genome)), [(number, 0, 40, "FORWARD", 2, 1) for number in range(len(pairs))])
+    assert_rows(
+        place_reads(table(*reads), table(genome)), [(number, 0, 40, "FORWARD", 2, 1) for number in range(len(pairs))]
+    )
 
 
 def test_rings_start_at_their_least_node(table, small_limits):
@@ -95,6 +99,20 @@ def test_kmer_counts_ignore_strands_and_estimates_ignore_repeats(table):
     assert once.distinct_kmers == repeated.distinct_kmers
 
 
+@pytest.mark.parametrize(("n_families", "size"), [(150, 2), (12, 60)])
+def test_pairs_just_at_the_threshold_are_found(table, n_families, size):
+    # Two members of a family share 400 of their 600 k-mers each.
+    texts = [bases(420, -1 - number // size - 10_000) + bases(200, number) for number in range(n_families * size)]
+    pairs = similarity.similar_pairs(table(*texts)).collect()
+    assert all(row.left_id // size == row.right_id // size and 0.5 <= row.similarity < 0.52 for row in pairs)
+    assert len(pairs) >= 0.95 * n_families * size * (size - 1) / 2
+
+
+def test_a_common_contaminant_makes_few_candidates(table):
+    sketches = similarity._sketches(table(*(bases(270, 9_999) + bases(350, number) for number in range(300))), 21)
+    assert similarity._candidates(sketches, 0.5 - similarity.TOKEN_MARGIN).count() < 300
+
+
 def test_a_region_is_read_from_just_its_slices(spark, table, tmp_path, configure):
     configure("spark.sql.maxMetadataStringLength", 1_000)
     genome = bases(5_000)

@@ -55,7 +55,9 @@ def test_upserts_keep_the_greatest_row_through_compaction(spark, tmp_path):
     assert len(upserted.store.commits()) == 2
 
 
-@pytest.mark.parametrize("job", [deliveries.sequence_catalog, deliveries.sequence_release_upsert, deliveries.feature_release_replace])
+@pytest.mark.parametrize(
+    "job", [deliveries.sequence_catalog, deliveries.sequence_release_upsert, deliveries.feature_release_replace]
+)
 def test_running_a_job_again_changes_no_stored_value(odd_tables, tmp_path, job):
     first = rows_of(odd_tables.run(job, root=str(tmp_path)).drop("action"))
     assert_rows(odd_tables.run(job, root=str(tmp_path)).drop("action"), first)

@@ -14,7 +14,11 @@ NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)
 
 # Made-up records. The second delivery repeats the first and brings one that is a year late.
 FIRST = [(1, "m", NOON, "t/1", "AC", "I!"), (2, "m", None, "bad", "AC", "I")]
-SECOND = [*FIRST, (3, "m", NOON + timedelta(minutes=10), "t/2", "ACG", "III"), (4, "m", NOON.replace(year=2024), "t/2", "A", "I")]
+SECOND = [
+    *FIRST,
+    (3, "m", NOON + timedelta(minutes=10), "t/2", "ACG", "III"),
+    (4, "m", NOON.replace(year=2024), "t/2", "A", "I"),
+]
 
 
 @pytest.fixture
@@ -47,7 +51,9 @@ def run_on_feed(spark, tmp_path, run_with_crash):
             made = job(spark.readStream.schema(schema).parquet(inbox), root)
             return made if isinstance(made, tuple) else [made]
 
-        return run_with_crash(lambda n: spark.createDataFrame(deliveries[n], schema).write.parquet(inbox, "append"), writers)
+        return run_with_crash(
+            lambda n: spark.createDataFrame(deliveries[n], schema).write.parquet(inbox, "append"), writers
+        )
 
     return run
 
@@ -55,7 +61,10 @@ def run_on_feed(spark, tmp_path, run_with_crash):
 def test_reads_and_quarantine(spark, run_on_feed):
     root = run_on_feed(reads.append_reads)
     assert_rows(spark.read.parquet(f"{root}/reads").select("record_id"), [(1,), (3,), (4,)])
-    assert_rows(spark.read.parquet(f"{root}/quarantine").select("record_id", "reason"), [(2, "sequence and quality differ in length")])
+    assert_rows(
+        spark.read.parquet(f"{root}/quarantine").select("record_id", "reason"),
+        [(2, "sequence and quality differ in length")],
+    )
 
 
 def test_late_records_correct_their_hour(spark, run_on_feed):
@@ -73,7 +82,9 @@ def test_an_older_revision_never_displaces_a_newer(spark, run_on_feed):
 
     deliveries = [revision(1, NOON, "a"), revision(2, NOON, "b")], [revision(3, None, "a"), revision(4, NOON, "b")]
     root = run_on_feed(annotations.track_latest_sequences, "rich_records", deliveries)
-    assert_rows(annotations.latest_sequences_table(spark, root).read().select("name", "record_id"), [("a", 1), ("b", 4)])
+    assert_rows(
+        annotations.latest_sequences_table(spark, root).read().select("name", "record_id"), [("a", 1), ("b", 4)]
+    )
 
 
 def test_each_watched_file_is_appended_once(spark, tmp_path, run_with_crash):

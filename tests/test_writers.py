@@ -12,19 +12,30 @@ from strandloom.sources import archive
 from strandloom.storage import files
 from tests.support.compare import assert_rows
 
-FEW_EXAMPLES = settings(max_examples=4, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+FEW_EXAMPLES = settings(
+    max_examples=4, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 
 
 def texts_in(folder):
     return [pa.input_stream(path).read().decode() for path in sorted(folder.rglob("part-*"))]
 
 
-@pytest.mark.parametrize(("codec", "extension"), [("none", ".txt"), ("gzip", ".gz"), ("bzip2", ".bz2"), ("zstd", ".zst")])
+@pytest.mark.parametrize(
+    ("codec", "extension"), [("none", ".txt"), ("gzip", ".gz"), ("bzip2", ".bz2"), ("zstd", ".zst")]
+)
 def test_fasta_is_wrapped_compressed_and_split_by_folder(spark, tmp_path, codec, extension):
-    rows = [("a", "a b", "DNA", "ACGTA", 0), ("p", "x", "PROTEIN", "mk*", 0), ("e", None, "DNA", "", 0), ("bad", None, "DNA", "x", 0)]
+    rows = [
+        ("a", "a b", "DNA", "ACGTA", 0),
+        ("p", "x", "PROTEIN", "mk*", 0),
+        ("e", None, "DNA", "", 0),
+        ("bad", None, "DNA", "x", 0),
+    ]
     out, report = tmp_path / "out", strandloom.Report()
     sequences = spark.createDataFrame(rows, SEQUENCES).coalesce(1)
-    strandloom.write_fasta(sequences, str(out), "LENIENT", compression=codec, width=3, folders=["alphabet"], report=report)
+    strandloom.write_fasta(
+        sequences, str(out), "LENIENT", compression=codec, width=3, folders=["alphabet"], report=report
+    )
     assert {path.suffix for path in out.rglob("part-*")} == {extension}
     assert texts_in(out) == [">a b\nacg\nta\n>e\n", ">p x\nMK*\n"]
     assert report.counts() == {"write_fasta violations": 1}
@@ -32,7 +43,11 @@ def test_fasta_is_wrapped_compressed_and_split_by_folder(spark, tmp_path, codec,
 
 
 def test_fastq_rejects_what_would_not_load_again(spark, tmp_path):
-    rows = [("r", "r x", "DNA", "ac", 2, "II"), ("r", "two\nlines", "DNA", "ac", 2, "II"), ("r", None, "DNA", "ac", 2, "I ")]
+    rows = [
+        ("r", "r x", "DNA", "ac", 2, "II"),
+        ("r", "two\nlines", "DNA", "ac", 2, "II"),
+        ("r", None, "DNA", "ac", 2, "I "),
+    ]
     reads = spark.createDataFrame(rows, READS).coalesce(1)
     strandloom.write_fastq(reads, str(tmp_path / "lenient"), "SILENT")
     assert texts_in(tmp_path / "lenient") == ["@r r x\nac\n+\nII\n"]
@@ -50,13 +65,17 @@ def test_writers_never_touch_an_existing_folder(spark, tmp_path):
 def test_every_gff3_file_starts_with_the_version(spark, tmp_path, configure):
     configure("spark.sql.files.maxRecordsPerFile", 2)
     rows = [(number, '#"chr 1', None, "gene", 0, 9, "REVERSE", "a;b\t ") for number in range(5)]
-    strandloom.write_gff3(spark.createDataFrame(rows, table(table(feature_id=LONG), FEATURES)).coalesce(1), str(tmp_path / "out"))
+    strandloom.write_gff3(
+        spark.createDataFrame(rows, table(table(feature_id=LONG), FEATURES)).coalesce(1), str(tmp_path / "out")
+    )
     lines = [f'#"chr 1\t.\tgene\t1\t9\t.\t-\t.\tID={number};Name=a%3Bb%09 \n' for number in range(5)]
     assert texts_in(tmp_path / "out") == ["##gff-version 3\n" + "".join(lines[at : at + 2]) for at in (0, 2, 4)]
 
 
 @FEW_EXAMPLES
-@given(st.lists(st.tuples(st.text(st.characters(codec="utf-8", exclude_characters="\r\n")), st.text("@+!~I")), min_size=20))
+@given(
+    st.lists(st.tuples(st.text(st.characters(codec="utf-8", exclude_characters="\r\n")), st.text("@+!~I")), min_size=20)
+)
 def test_reads_survive_a_round_trip(spark, tmp_path_factory, records):
     reads = [("r", f"r {text}", "DNA", "N" * len(quality), len(quality), quality) for text, quality in records]
     path = str(tmp_path_factory.mktemp("trip") / "out")
@@ -65,11 +84,15 @@ def test_reads_survive_a_round_trip(spark, tmp_path_factory, records):
 
 
 @pytest.mark.parametrize("mounted", [True, False])
-def test_a_long_archived_file_is_restored_in_volumes_that_begin_with_records(spark, tmp_path, monkeypatch, small_limits, mounted):
+def test_a_long_archived_file_is_restored_in_volumes_that_begin_with_records(
+    spark, tmp_path, monkeypatch, small_limits, mounted
+):
     if not mounted:
         monkeypatch.setattr(files, "mounted_path", lambda spark, uri: None)
     lines = [f">s{number}" if number % 11 == 0 else "acgt\r" for number in range(300)]
-    archived = spark.createDataFrame([(7, 2 * n, line) for n, line in enumerate(lines)][::-1], "file_id long, line_no long, line string")
+    archived = spark.createDataFrame(
+        [(7, 2 * n, line) for n, line in enumerate(lines)][::-1], "file_id long, line_no long, line string"
+    )
     archive.restore_files(archived, str(tmp_path / "out"), ">", compression="zstd")
     volumes = texts_in(tmp_path / "out" / "file_id=7")
     assert len(volumes) > 4 and all(volume.startswith(">") for volume in volumes)
