@@ -18,12 +18,14 @@ MAX_HOT_KEYS = 1_000
 MAX_BROADCAST_ROWS = 3_000_000
 
 
-def broadcast_if_few(table: DataFrame, most_rows: int) -> DataFrame:
-    """Mark a narrow table of at most `most_rows` rows for a broadcast join if that is few, else for a merge join.
+def broadcast_if_few(table: DataFrame, most_rows: int | None = None) -> DataFrame:
+    """Mark a narrow table for a broadcast join if it has few rows, else for a merge join.
 
-    Left to itself, Spark takes an exploded table to be as small as its input.
+    The rows are counted unless `most_rows` bounds them. Spark's own estimate takes an exploded table to be as small
+    as its input, and a joined one to be huge.
     """
-    return F.broadcast(table) if most_rows <= MAX_BROADCAST_ROWS else table.hint("merge")
+    n_rows = table.count() if most_rows is None else most_rows
+    return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table.hint("merge")
 
 
 def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -83,6 +83,11 @@ def wide_hash(value: Column | str) -> list[Column]:
     return [F.xxhash64(F.lit(name), value).alias(name) for name in WIDE_HASH]
 
 
+def set_hash(member: Column | str) -> list[Column]:
+    """The aggregates `WIDE_HASH`, which identify a group's set of distinct members without collecting it."""
+    return [F.bit_xor(half).alias(name) for half, name in zip(wide_hash(member), WIDE_HASH, strict=True)]
+
+
 def recode(value: Column, mapping: Mapping[str, str | Column]) -> Column:
     """The entry of `mapping` for `value`, or null if it has none."""
     (key, entry), *others = mapping.items()

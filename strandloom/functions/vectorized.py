@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -71,7 +72,7 @@ def prefix_sums(values: np.ndarray) -> np.ndarray:
 
 def slices(strings: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of consecutive rows that each hold about `max_bytes` of text, or one longer row."""
-    starts = Texts.of(strings).offsets[:-1] // max_bytes
+    starts = prefix_sums(pc.binary_length(strings).fill_null(0).to_numpy())[:-1] // max_bytes
     bounds = [*np.flatnonzero(np.diff(starts, prepend=-1)).tolist(), len(strings)]
     return (slice(low, high) for low, high in pairwise(bounds))
 

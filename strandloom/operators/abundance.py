@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strandloom.distributed.components import connected_components
 from strandloom.distributed.skew import broadcast_if_few, salted_join
-from strandloom.functions.text import WIDE_HASH, char_count, wide_hash
+from strandloom.functions.text import WIDE_HASH, char_count, set_hash, wide_hash
 from strandloom.operators.search import Search
 from strandloom.storage.scratch import materialize, materialize_counted
 
@@ -23,10 +23,8 @@ def _class_links(reads: DataFrame, targets: DataFrame, min_length: int) -> DataF
     windows = search.seeded_windows(n_runs=1).select(*wide_hash("window"), "sequence_id")
     matches = windows.join(broadcast_if_few(texts, 2 * search.n_distinct), WIDE_HASH).drop(*WIDE_HASH)
     matches = materialize(matches.distinct(), "matches")
-    # Hashes of the members, combined in any order, identify a set of targets without collecting it.
-    fingerprint = (F.bit_xor(half).alias(name) for half, name in zip(wide_hash("sequence_id"), WIDE_HASH, strict=True))
     classes = matches.groupBy("read_key").agg(
-        *fingerprint, F.count("*").alias("n_targets"), F.min("sequence_id").alias("first_target")
+        *set_hash("sequence_id"), F.count("*").alias("n_targets"), F.min("sequence_id").alias("first_target")
     )
     return (
         salted_join(matches, classes, ["read_key"])

@@ -17,7 +17,10 @@ MIRROR = reverse_complements(np.arange(N_KMERS), K)
 
 
 def compositions(sequences: DataFrame, *carried: str) -> DataFrame:
-    """A stored table of `sequence_id`, the `carried` columns and `counts`, for the sequences that have a 4-mer."""
+    """A stored table of `sequence_id`, the `carried` columns and `counts`, for the sequences that have a 4-mer.
+
+    The counts of a sequence's tiles are added up in one place, which is at most 45 MB for the longest string.
+    """
     parts = F.col("parts")
     others = F.slice(parts, 2, F.size(parts))
     total = F.reduce(others, parts[0], lambda sums, part: F.zip_with(sums, part, lambda a, b: a + b))

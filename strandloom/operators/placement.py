@@ -1,12 +1,13 @@
-"""Exact placement of reads on target sequences, whole and without gaps, and read counts per gene."""
+"""Exact placement of reads on target sequences, whole and without gaps, and the depths and counts that follow."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.distributed.skew import salted_join
 from strandloom.functions.kmers import comb_hashes, mismatches
-from strandloom.functions.spans import is_located
-from strandloom.operators.intervals import join_overlapping
+from strandloom.functions.spans import is_located, span_length
+from strandloom.functions.text import char_count
+from strandloom.operators.intervals import coverage, join_overlapping
 from strandloom.operators.search import Search
 from strandloom.operators.sequence_sets import dna_only
 from strandloom.storage.scratch import materialize
@@ -62,6 +63,29 @@ def place_reads(
     return search.per_read(placed, "read_id", *carried)
 
 
+def _unique_spans(reads: DataFrame, targets: DataFrame, *carried: str) -> DataFrame:
+    """The placements, with their `end`, of the reads that have only one best fit."""
+    placed = place_reads(reads.withColumn("n_bases", F.length("sequence")), targets, "n_bases", *carried)
+    return placed.where(F.col("n_best") == 1).withColumn("end", F.col("start") + F.col("n_bases"))
+
+
+def read_depth(reads: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per target with uniquely placed reads: its `length`, the share of it that they cover, and how deeply."""
+    runs = coverage(materialize(_unique_spans(reads, targets), "placed-reads"), by=["sequence_id"])
+    totals = runs.groupBy("sequence_id").agg(
+        F.sum(span_length()).alias("covered"),
+        F.sum(span_length() * F.col("depth")).alias("n_bases"),
+        F.max("depth").alias("max_depth"),
+    )
+    return totals.join(targets.select("sequence_id", char_count("sequence").alias("length")), "sequence_id").select(
+        "sequence_id",
+        "length",
+        (F.col("covered") / F.col("length")).alias("breadth"),
+        (F.col("n_bases") / F.col("length")).alias("mean_depth"),
+        "max_depth",
+    )
+
+
 def gene_read_counts(reads: DataFrame, sequences: DataFrame, features: DataFrame) -> DataFrame:
     """Per gene and `sample_id`, the reads that overlap it with their only best fit on the current DNA sequences.
 
@@ -72,18 +96,15 @@ def gene_read_counts(reads: DataFrame, sequences: DataFrame, features: DataFrame
         .groupBy(F.col("name").alias("reference_name"))
         .agg(F.max("sequence_id").alias("sequence_id"))
     )
-    targets = dna_only(sequences).join(current, "sequence_id", "left_semi")
-    placed = place_reads(reads.withColumn("n_bases", F.length("sequence")), targets, "sample_id", "n_bases")
-    stacks = materialize(
-        placed.where(F.col("n_best") == 1)
-        .groupBy("sequence_id", "start", (F.col("start") + F.col("n_bases")).alias("end"), "sample_id")
-        .agg(F.count("*").alias("n_reads")),
-        "read-stacks",
-    )
+    targets = dna_only(sequences).select("sequence_id", "sequence").join(current, "sequence_id")
+    targets = materialize(targets, "current-targets")
+    alike = _unique_spans(reads, targets, "sample_id").groupBy("sequence_id", "start", "end", "sample_id")
+    stacks = materialize(alike.agg(F.count("*").alias("n_reads")), "read-stacks")
     span = ["reference_name", "start", "end"]
     genes = features.where((F.col("feature_type") == "gene") & is_located()).select("feature_id", *span)
+    named_stacks = salted_join(stacks, targets.drop("sequence"), ["sequence_id"])
     counts = (
-        join_overlapping(genes.select(*span).distinct(), salted_join(stacks, current, ["sequence_id"]))
+        join_overlapping(genes.select(*span).distinct(), named_stacks)
         .groupBy(*span, F.col("other_sample_id").alias("sample_id"))
         .agg(F.sum("other_n_reads").alias("n_reads"))
     )

@@ -67,7 +67,7 @@ def trim(
     adapters = sample_sheet.where(adapter != "").select("sample_id", ascii_upper(adapter).alias("adapter"))
     joined = (
         reads.where(is_usable(F.col("sequence"), F.col("quality_scores")))
-        .join(broadcast_if_few(adapters, adapters.count()), "sample_id", "left")
+        .join(broadcast_if_few(adapters), "sample_id", "left")
         .withColumn("bases", ascii_upper("sequence"))
     )
     overlaps = F.filter(F.sequence(F.lit(min_overlap), F.length(adapter)), lambda n: bases.endswith(F.left(adapter, n)))

@@ -6,7 +6,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandloom.distributed.skew import latest
+from strandloom.distributed.skew import broadcast_if_few, latest, salted_join
+from strandloom.functions.text import WIDE_HASH
 from strandloom.operators import releases
 from strandloom.operators.feature_stats import annotation_summary
 from strandloom.operators.sequence_sets import current_versions
@@ -17,6 +18,7 @@ from strandloom.sources.archive import folder_value, with_file_id
 from strandloom.sources.flatfile import EMBL, GENBANK, features_of
 from strandloom.sources.ingest import FastqIngest
 from strandloom.sources.records import OnMalformed
+from strandloom.sources.scan import file_fingerprints
 from strandloom.storage.scratch import materialize, scratch_path
 from strandloom.storage.store import Store
 from strandloom.validation import Stringency
@@ -41,7 +43,8 @@ def _over_formats(spark: SparkSession, formats: Collection[str], rows_of: Callab
 def _release(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
     """A stored table of the latest record of each name: by its file's arrival, then id, then its place in the file."""
     records = _sound_records(spark, data_dir, file_format).withColumn("file_id", folder_value("file_id").cast("long"))
-    dated = records.join(load(spark, data_dir, "seq_files").select("file_id", "arrived_at"), "file_id")
+    arrivals = load(spark, data_dir, "seq_files").select("file_id", "arrived_at")
+    dated = records.join(broadcast_if_few(arrivals), "file_id")
     return materialize(latest(dated, ["name"], ["arrived_at", "file_id", "record_index"]), "release")
 
 
@@ -50,6 +53,19 @@ def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _over_formats(spark, MARKERS, lambda file_format: scan_delivered(spark, data_dir, file_format).audit())
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files whose lines are those of a file with a smaller id, and which would double its records."""
+
+    def contents(file_format: str) -> DataFrame:
+        return file_fingerprints(spark, restore(spark, data_dir, file_format), volumes=True)
+
+    files = materialize(_over_formats(spark, MARKERS, contents), "fingerprints")
+    content = ["file_format", "n_lines", *WIDE_HASH]
+    originals = files.groupBy(content).agg(F.min("file_id").alias("original_id"))
+    copies = salted_join(files, originals, content).where(F.col("file_id") != F.col("original_id"))
+    return copies.select("file_format", "file_id", "original_id", "n_lines")
+
+
 def feature_contiguity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of several segments, which fail a STRICT load, with the span that a LENIENT load keeps."""
 

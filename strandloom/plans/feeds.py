@@ -17,7 +17,7 @@ from strandloom.sources.archive import with_file_id
 from strandloom.sources.flatfile import GENBANK
 from strandloom.storage.scratch import scratch_path
 from strandloom.streaming import annotations, reads
-from strandloom.streaming.running import catch_up
+from strandloom.streaming.triggers import catch_up
 
 
 def _instalments(rows: DataFrame, key: str, n: int) -> list[DataFrame]:

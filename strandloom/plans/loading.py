@@ -161,7 +161,7 @@ def filesystem_uri_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     restore(spark, data_dir, "EMBL", files, root)
     months = glob(spark, root, "month=*")
     # Spark rejects a glob that matches nothing.
-    ways = {"folder": root, "glob": f"{root}/month=*/*/part-*" if months else [], "list": months}
+    ways = {"folder": root, "glob": f"{root}/month=*/file_id=*" if months else [], "list": months}
 
     def load_by(kind: str) -> DataFrame:
         return read_embl(spark, ways[kind], "DNA", **_UP_TO_DAMAGE).withColumn("path_kind", F.lit(kind))

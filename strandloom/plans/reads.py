@@ -86,6 +86,11 @@ def read_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     return placement.place_reads(_reads(spark, data_dir), _targets(spark, data_dir))
 
 
+def read_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each stored DNA sequence the uniquely placed reads cover, and how deeply."""
+    return placement.read_depth(_reads(spark, data_dir), _targets(spark, data_dir))
+
+
 def gene_read_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per gene and sample, the number of uniquely placed reads that overlap the gene."""
     sequences, features = load(spark, data_dir, "stored_sequences"), load(spark, data_dir, "stored_features")

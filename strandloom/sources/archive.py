@@ -7,17 +7,15 @@ as one file when given `volumes=True`.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandloom.distributed.skew import salted_join
+from strandloom.distributed.skew import broadcast_if_few
 from strandloom.functions.text import without
 from strandloom.session import shuffle_partitions
 from strandloom.sinks.text import write_many_files
+from strandloom.storage.scratch import materialize_counted
 
 # Files are cut into volumes once the line numbers of any file reach this.
 LONG_FILE_LINES = 100_000
 
-# A file may be cut once in every 2 ** CUT_BITS line numbers.
-CUT_BITS = 12
-
 
 def folder_value(name: str) -> Column:
     """The text of the `<name>=<text>` folder in the path of `source_file`."""
@@ -30,20 +28,25 @@ def with_file_id(rows: DataFrame) -> DataFrame:
     return rows.select(*(file_id if name == "source_file" else name for name in rows.columns))
 
 
-def _with_cuts(lines: DataFrame, marker: str) -> DataFrame:
-    """Add `cut`, the number of the last line so far at which a volume may begin; null before the first."""
-    if not marker:
-        return lines.withColumn("cut", F.col("line_no"))
+def _in_volumes(lines: DataFrame, marker: str, files: DataFrame | None) -> DataFrame:
+    """The lines of `files` with their columns and a `volume`, which holds about a quarter of a task's share.
+
+    The cuts are planned on a table with a row or two per volume, and that plan is all that the lines are joined with.
+    """
+    volume_lines = max(lines.count() // (4 * shuffle_partitions(lines.sparkSession)), LONG_FILE_LINES // 4)
     stretch = ["file_id", "stretch"]
-    lines = lines.withColumn("stretch", F.shiftright("line_no", CUT_BITS))
+    lines = lines.withColumn("stretch", F.shiftright("line_no", volume_lines.bit_length() - 1))
+    may_cut = F.when(F.col("line").startswith(marker), F.col("line_no")) if marker else F.col("line_no")
+    stretches = lines.groupBy(*stretch).agg(F.count("*").alias("n_lines"), F.min(may_cut).alias("cut"))
+    if files is not None:
+        stretches = stretches.join(files, "file_id")
+
     earlier = Window.partitionBy("file_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    cuts = (
-        lines.groupBy(*stretch)
-        .agg(F.min(F.when(F.col("line").startswith(marker), F.col("line_no"))).alias("own_cut"))
-        .withColumn("earlier_cut", F.max("own_cut").over(earlier))
-    )
-    cut = F.when(F.col("line_no") >= F.col("own_cut"), F.col("own_cut")).otherwise(F.col("earlier_cut"))
-    return lines.join(cuts, stretch).withColumn("cut", cut)
+    from_cut = F.when(F.col("cut").isNotNull(), F.floor(F.sum("n_lines").over(earlier) / volume_lines))
+    planned = stretches.withColumn("from_cut", from_cut).withColumn("up_to_cut", F.max("from_cut").over(earlier))
+    plan = broadcast_if_few(*materialize_counted(planned, "volume-plan"))
+    volume = F.when(F.col("line_no") >= F.col("cut"), F.col("from_cut")).otherwise(F.col("up_to_cut"))
+    return lines.join(plan, stretch).withColumn("volume", F.coalesce(volume, F.lit(0)))
 
 
 def restore_files(
@@ -60,19 +63,11 @@ def restore_files(
         # Carriage returns mean nothing in these formats, but one inside a marker would hide it from the scan.
         hides_marker = F.left("line", F.lit(len(marker))).contains("\r") & without("line", "\r").startswith(marker)
         lines = lines.withColumn("line", F.when(hides_marker, without("line", "\r")).otherwise(F.col("line")))
-    has_long_file = not lines.where(~F.col("line_no").between(-LONG_FILE_LINES, LONG_FILE_LINES)).isEmpty()
-    if has_long_file:
-        lines = _with_cuts(lines, marker)
-    folders = ["file_id"]
-    if files is not None:
-        folders = [*(name for name in files.columns if name != "file_id"), "file_id"]
-        lines = salted_join(lines, files, ["file_id"]) if has_long_file else lines.join(files, "file_id")
-
-    n_tasks = shuffle_partitions(lines.sparkSession)
-    if has_long_file:
-        # Tasks are numbered in the order of their ranges and name their output by that number.
-        dealt = lines.repartitionByRange(n_tasks, "file_id", "cut")
-    else:
-        dealt = lines.repartition(n_tasks, "file_id")
+    folders = [*([] if files is None else files.drop("file_id").columns), "file_id"]
+    if not lines.where(~F.col("line_no").between(-LONG_FILE_LINES, LONG_FILE_LINES)).isEmpty():
+        lines, folders = _in_volumes(lines, marker, files), [*folders, "volume"]
+    elif files is not None:
+        lines = lines.join(files, "file_id")
+    dealt = lines.repartition(shuffle_partitions(lines.sparkSession), *folders)
     in_order = dealt.sortWithinPartitions(*folders, "line_no").withColumnRenamed("line", "value")
     write_many_files(in_order, path, compression, folders)

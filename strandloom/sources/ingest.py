@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strandloom.distributed.skew import broadcast_if_few
 from strandloom.schemas import LONG, READS, TEXT, table
 from strandloom.sources.archive import with_file_id
 from strandloom.sources.fastq import scan_fastq
-from strandloom.sources.records import OnMalformed
 from strandloom.storage import files
+from strandloom.storage.scratch import materialize_counted
 from strandloom.storage.store import Store
 
 LOADED_READS = table(table(file_id=LONG, record_index=LONG), READS)
@@ -38,11 +39,15 @@ class FastqIngest:
     def load_batch(self, listed: DataFrame, batch: str) -> None:
         """Load the batch's listed files that the ledger lacks. One that has no text is loaded without reads."""
         due = self._unfinished(listed.where(F.col("batch") == batch))
-        records = scan_fastq(self.spark, files.glob(self.spark, self.inbox, f"batch={batch}"), volumes=True).stored()
-        status = F.when(F.col("problem").isNull(), "loaded").otherwise("refused")
+        folders = [files.literal(folder) for folder in files.glob(self.spark, self.inbox, f"batch={batch}")]
+        records = scan_fastq(self.spark, folders, volumes=True).stored()
+        is_sound = F.col("problem").isNull()
+        verdicts = due.join(with_file_id(records.damaged_files()), "file_id", "left")
+        verdicts, n_sound = materialize_counted(verdicts, "verdicts", is_sound)
+        sound = broadcast_if_few(verdicts.where(is_sound).select("file_id"), n_sound)
         self.store.append(
-            reads=with_file_id(records.keep(OnMalformed.REFUSE)).join(due, "file_id", "left_semi"),
-            ledger=due.join(with_file_id(records.damaged_files()), "file_id", "left").withColumn("status", status),
+            reads=with_file_id(records.rows).join(sound, "file_id", "left_semi"),
+            ledger=verdicts.withColumn("status", F.when(is_sound, "loaded").otherwise("refused")),
         )
 
     def load_pending(self, listed: DataFrame) -> None:

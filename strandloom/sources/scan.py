@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strandloom.functions.text import without
-from strandloom.session import is_local, unless_configured
+from strandloom.functions.text import set_hash, without
+from strandloom.session import is_local, listing_settings, unless_configured
 
 Paths = str | Sequence[str]
 
@@ -20,6 +20,7 @@ Paths = str | Sequence[str]
 MAX_BROADCAST_BYTES = 300_000_000
 
 _SPLIT = ["path", "split_start"]
+_VOLUME = r"(/volume=[0-9]+)?/[^/]*\z"
 _MIN_PARTITIONS = "spark.sql.files.minPartitionNum"
 
 
@@ -27,9 +28,9 @@ _MIN_PARTITIONS = "spark.sql.files.minPartitionNum"
 class TextScan:
     """Files cut before every line that starts with `marker`; an empty marker gives single lines.
 
-    With `volumes`, each folder is one file delivered in volumes that follow each other in the order of their
-    names. `few_splits` tells that tables with a row per split are known to be small enough to broadcast; only then
-    do the rows stay in the task that read them, and in their order.
+    With `volumes`, each folder is one file delivered in volumes, which are files or folders `volume=<n>` and follow
+    each other in the order of their names. `few_splits` tells that tables with a row per split are known to be small
+    enough to broadcast; only then do the rows stay in the task that read them, and in their order.
     """
 
     pieces: DataFrame
@@ -69,7 +70,7 @@ class TextScan:
             F.count("*").alias("n_rows"),
             F.max("split_bytes").alias("indexed_bytes"),
             has_banner.cast("long").alias("n_banners"),
-            (F.regexp_replace("path", r"/[^/]*\z", "") if self.volumes else F.col("path")).alias("source_file"),
+            (F.regexp_replace("path", _VOLUME, "") if self.volumes else F.col("path")).alias("source_file"),
         )
         # Shorter names come first, so that volume 9 precedes volume 10.
         in_file = Window.partitionBy("source_file").orderBy(F.length("path"), *_SPLIT)
@@ -94,9 +95,7 @@ def _with_split(text_source: DataFrame) -> DataFrame:
 
 def read_text(spark: SparkSession, path: Paths, separator: str = "\n") -> DataFrame:
     """Spark's text source over files, folders (searched to any depth) or globs; the file name selects the codec."""
-    # By default Spark starts a task for every folder that it lists.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    with unless_configured(spark, listing):
+    with unless_configured(spark, listing_settings(spark)):
         paths = [path] if isinstance(path, str) else list(path)
         return spark.read.text(paths, lineSep=separator, recursiveFileLookup=True)
 
@@ -114,6 +113,12 @@ def scan_text(spark: SparkSession, path: Paths, marker: str = "", volumes: bool
     return TextScan(_with_split(source), marker, volumes, _are_few(most_splits, max(map(len, files), default=0)))
 
 
+def file_fingerprints(spark: SparkSession, path: Paths, volumes: bool = False) -> DataFrame:
+    """A row per `source_file` with its `n_lines` and a hash of them that ignores codec, line endings and splits."""
+    lines = scan_text(spark, path, volumes=volumes).numbered()
+    return lines.groupBy("source_file").agg(F.count("*").alias("n_lines"), *set_hash(F.struct("index", "text")))
+
+
 def stream_text(spark: SparkSession, folder: str, marker: str) -> DataFrame:
     """A stream of the files that appear in `folder`, whose micro-batches `scan_batch` takes."""
     return _with_split(spark.readStream.text(folder, lineSep="\n" + marker, recursiveFileLookup=True))

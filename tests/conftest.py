@@ -15,9 +15,9 @@ from tests.support.odd_tables import write_odd_tables
 SMALL_LIMITS = [
     (abundance, "LINKS_PER_TASK", 12),
     (alignment, "REPEAT_HITS", 4),
-    (archive, "CUT_BITS", 3),
     (archive, "LONG_FILE_LINES", 20),
     (components, "EDGES_PER_TASK", 10),
+    (kmer_counting, "FAN_OUT_BITS", 2),
     (kmer_counting, "KMERS_AT_ONCE", 500),
     (running, "BUCKET_BITS", 3),
     (search, "SHORT_WINDOW", 64),

@@ -169,14 +169,19 @@ def embl(lines, alphabet):
 PARSERS = {"FASTQ": fastq, "FASTA": fasta, "GENBANK": genbank, "EMBL": embl}
 
 
-def delivered(warehouse, file_format, alphabets=tuple(LEGAL), parser=None):
-    """The records of each archived file by its id. They know their `file_id`, `index` and `listing`."""
-    listings = {row.file_id: row for row in warehouse.rows("seq_files")}
+def archived_lines(warehouse, file_format):
+    """The lines of each archived file by its id, without carriage returns."""
     texts = defaultdict(list)
     for row in sorted(warehouse.rows(f"{file_format.lower()}_lines"), key=lambda row: row.line_no):
         texts[row.file_id].append(row.line.replace("\r", ""))
+    return texts
+
+
+def delivered(warehouse, file_format, alphabets=tuple(LEGAL), parser=None):
+    """The records of each archived file by its id. They know their `file_id`, `index` and `listing`."""
+    listings = {row.file_id: row for row in warehouse.rows("seq_files")}
     files = {}
-    for file_id, lines in texts.items():
+    for file_id, lines in archived_lines(warehouse, file_format).items():
         alphabet = getattr(listings.get(file_id), "alphabet", None)
         if file_format == "FASTQ" or alphabet in alphabets:
             files[file_id] = (parser or PARSERS[file_format])(lines, alphabet)

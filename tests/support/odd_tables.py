@@ -185,6 +185,7 @@ def _deliveries(invent):
             for line in make(invent, number, alphabet):
                 line_no += invent.choice([1, 1, 1, 9])
                 rows.append((first_id + number, line_no, line + ending))
+        rows += [(first_id + 50, 2 * line_no, line + "\r") for file_id, line_no, line in rows if file_id == first_id]
     return tables
 
 

@@ -7,7 +7,7 @@ import pytest
 from strandloom.plans.warehouse import TABLES
 from strandloom.sources.flatfile import EMBL
 from strandloom.streaming import annotations, reads
-from strandloom.streaming.running import catch_up
+from strandloom.streaming.triggers import catch_up
 from tests.support.compare import assert_rows
 
 NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)

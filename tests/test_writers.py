@@ -18,7 +18,8 @@ FEW_EXAMPLES = settings(
 
 
 def texts_in(folder):
-    return [pa.input_stream(path).read().decode() for path in sorted(folder.rglob("part-*"))]
+    in_order = sorted(folder.rglob("part-*"), key=lambda path: (len(str(path)), path))
+    return [pa.input_stream(path).read().decode() for path in in_order]
 
 
 @pytest.mark.parametrize(
