@@ -34,6 +34,7 @@ SMALL_LIMITS = [
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="folder of tables to run the jobs on, instead of sf0.01 under TEST_DATA_DIR")
+    parser.addoption("--odd-seed", type=int, default=1, help="seed of the invented tables")
 
 
 @pytest.fixture(scope="session")
@@ -84,9 +85,9 @@ def sample_tables(spark, request):
 
 
 @pytest.fixture(scope="session")
-def odd_tables(spark, tmp_path_factory):
+def odd_tables(spark, request, tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
-    write_odd_tables(folder)
+    write_odd_tables(folder, request.config.getoption("--odd-seed", 1))
     return Warehouse(spark, str(folder))
 
 

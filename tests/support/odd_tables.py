@@ -347,7 +347,7 @@ def write_tables(folder, tables):
         pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), f"{folder}/{name}.parquet")
 
 
-def write_odd_tables(folder, seed=1):
+def write_odd_tables(folder, seed):
     invent = _Inventor(seed)
     sequences = _sequences(invent)
     tables = {
