@@ -39,7 +39,8 @@ def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "
         raise ValueError(f"a salted join cannot be {how!r}")
     on = list(on)
     n_salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * shuffle_partitions(many.sparkSession)))
-    key_hash = F.xxhash64(*on)
+    # Equal keys hash alike only if they have the same type on both sides.
+    key_hash = F.xxhash64(*(F.col(name).try_cast(many.schema[name].dataType) for name in on))
     hot = F.broadcast(
         many.groupBy(key_hash.alias("_hot_key"))
         .count()

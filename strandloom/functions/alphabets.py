@@ -49,9 +49,10 @@ def all_legal(residues: Column, alphabet: Column, ignoring: str = "", t_as_u: bo
     return recode(alphabet, {label: check(label) for label in ALPHABETS})
 
 
-def normal_case(residues: Column | str, alphabet: Column) -> Column:
-    """Upper case for protein, lower case for DNA and RNA."""
-    return F.when(alphabet == "PROTEIN", ascii_upper(residues)).otherwise(ascii_lower(residues))
+def normal_case(residues: Column | str, alphabet: Column, checked: bool = False) -> Column:
+    """Upper case for protein, lower case for DNA and RNA. `checked` residues are known to be ASCII, which is faster."""
+    upper, lower = (F.upper, F.lower) if checked else (ascii_upper, ascii_lower)
+    return F.when(alphabet == "PROTEIN", upper(residues)).otherwise(lower(residues))
 
 
 def reverse_complement(residues: Column | str, alphabet: str = "DNA") -> Column:

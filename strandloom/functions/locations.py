@@ -12,7 +12,8 @@ COMPLEMENT = "complement("
 
 def positions(location: Column) -> Column:
     """All positions that a location names, 1-based. The digits of an accession are not positions."""
-    digits = F.regexp_extract_all(F.regexp_replace(location, ACCESSION_PREFIX, ""), F.lit("[0-9]+"), 0)
+    local = F.when(location.contains(":"), F.regexp_replace(location, ACCESSION_PREFIX, "")).otherwise(location)
+    digits = F.regexp_extract_all(local, F.lit("[0-9]+"), 0)
     return digits.try_cast("array<long>")
 
 

@@ -1,6 +1,8 @@
 """Text rules shared by all formats. A blank is a space or a tab, and case applies to ASCII letters only."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -50,6 +52,12 @@ def without(text: Column | str, characters: str) -> Column:
     return text
 
 
+def without_stray(text: Column, characters: str) -> Column:
+    """As `without`, for characters that most texts lack. Looking for one is several times faster than replacing it."""
+    has_any = reduce(or_, (text.contains(character) for character in characters))
+    return F.when(has_any, without(text, characters)).otherwise(text)
+
+
 def count_of(text: Column | str, characters: str) -> Column:
     """How often any of a few ASCII characters occurs."""
     return (F.octet_length(text) - F.octet_length(without(text, characters))).cast("long")

@@ -140,7 +140,7 @@ def sequences_to_plain(sequences: DataFrame, stringency: str = STRICT, report: R
         schemas.SEQUENCES.names,
         name=F.col("name"),
         alphabet_name=F.when(alphabet == "PROTEIN", "PROTEIN-TERM").otherwise(alphabet),
-        symbols=normal_case("sequence", alphabet),
+        symbols=normal_case("sequence", alphabet, checked=True),
         annotations=annotated.otherwise(F.create_map().cast("map<string,string>")),
     )
 

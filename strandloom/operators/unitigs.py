@@ -93,10 +93,10 @@ def _glue(k: int, fragments: pa.Table) -> pa.Table:
     order = np.argsort(head.astype(np.int64) << 32 | rank)
     fragments, is_first = fragments.take(order).combine_chunks(), rank[order] == 0
     bounds = np.append(np.flatnonzero(is_first), len(order))
-    texts = fragments["sequence"].chunk(0)
+    texts = fragments["sequence"].chunk(0).cast(pa.string())
     pieces = pc.if_else(is_first, texts, pc.binary_slice(texts.cast(pa.binary()), k - 1, 1 << 31).cast(texts.type))
     glued = {
-        "sequence": pc.binary_join(pa.ListArray.from_arrays(bounds, pieces), pa.scalar("", texts.type)),
+        "sequence": pc.binary_join(pa.ListArray.from_arrays(bounds, pieces), ""),
         "count_sum": np.add.reduceat(fragments["count_sum"].to_numpy(), bounds[:-1]),
         "left": fragments["left"].take(bounds[:-1]),
         "right": fragments["right"].take(bounds[1:] - 1),

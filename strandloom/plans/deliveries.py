@@ -160,9 +160,10 @@ def resumable_fastq_load(spark: SparkSession, data_dir: str, root: str | None =
     root = root or scratch_path(spark, "reads-store")
     files = load(spark, data_dir, "seq_files").where(F.col("file_format") == "FASTQ")
     listed = files.select("file_id", arrival_month().alias("batch"))
-    inbox = restore(spark, data_dir, "FASTQ", listed)
+    inbox = scratch_path(spark, "inbox")
 
     first_sitting = FastqIngest(spark, inbox, root)
+    restore(spark, data_dir, "FASTQ", first_sitting.unfinished(listed), inbox)
     months = first_sitting.pending_batches(listed)
     for month in months[: len(months) // 2]:
         first_sitting.load_batch(listed, month)

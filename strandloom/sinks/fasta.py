@@ -37,5 +37,6 @@ def write_fasta(
         .when(has_line_break(header), "line break in header")
     )
     accepted = enforce(sequences, "write_fasta", violation, stringency, report, drop=violation.isNotNull())
-    record = F.concat_ws("\n", F.concat(F.lit(">"), header), chunks(normal_case("sequence", alphabet), width))
+    residue_lines = chunks(normal_case("sequence", alphabet, checked=True), width)
+    record = F.concat_ws("\n", F.concat(F.lit(">"), header), residue_lines)
     write_lines(accepted.withColumn("value", record), path, compression, folders)

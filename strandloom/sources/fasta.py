@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strandloom.functions.alphabets import all_legal, alphabet_column, normal_case
 from strandloom.functions.headers import entry_description, entry_name
-from strandloom.functions.text import BLANKS, char_count, first_line, first_word, trim_blanks, without
+from strandloom.functions.text import BLANKS, first_line, first_word, trim_blanks, without_stray
 from strandloom.sources.records import OnMalformed, Records, positioned
 from strandloom.sources.scan import Paths, scan_text
 from strandloom.validation import Report
@@ -31,9 +31,8 @@ def scan_fasta(
     )
     line, label = F.col("header"), F.col("alphabet")
     illegal = ~F.coalesce(all_legal(F.col("block"), label, ignoring=LAYOUT), F.lit(False))
-    records = parts.withColumns(
-        {"residues": without("block", LAYOUT), "problem": F.when(illegal, "illegal residue")}
-    ).select(
+    residues = F.concat_ws("", F.split(without_stray(F.col("block"), BLANKS), "\n"))
+    records = parts.withColumns({"residues": residues, "problem": F.when(illegal, "illegal residue")}).select(
         "source_file",
         F.col("index").alias("record_index"),
         "problem",
@@ -41,8 +40,8 @@ def scan_fasta(
         (entry_name(line) if header == "rich" else first_word(line)).alias("name"),
         (entry_description(line) if header == "rich" else line).alias("description"),
         "alphabet",
-        normal_case("residues", label).alias("sequence"),
-        char_count("residues").alias("length"),
+        normal_case("residues", label, checked=True).alias("sequence"),
+        F.octet_length("residues").cast("long").alias("length"),
     )
     return Records(records, scan.few_splits)
 

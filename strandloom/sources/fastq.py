@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from strandloom.functions.headers import read_name
 from strandloom.functions.quality import is_sanger
-from strandloom.functions.text import char_count
 from strandloom.schemas import POSITION, TEXT, table
 from strandloom.sources.records import OnMalformed, Records, positioned
 from strandloom.sources.scan import Paths, TextScan, scan_text
@@ -78,8 +77,8 @@ def scan_fastq(spark: SparkSession, path: Paths, *, wrapped: bool = False, volum
         F.when(~title.startswith("@"), "header does not start with @")
         .when(quality.isNull(), "file ends inside the record")
         .when((separator != "+") & (separator != F.concat(F.lit("+"), header)), "no + line that matches the header")
-        .when(F.length(sequence) != F.length(quality), "residues and qualities differ in length")
         .when(~is_sanger(quality), "quality outside ASCII 33 to 126")
+        .when(F.length(sequence) != F.octet_length(quality), "residues and qualities differ in length")
     )
     records = groups.withColumn("problem", problem).select(
         *POSITION.names,
@@ -89,7 +88,7 @@ def scan_fastq(spark: SparkSession, path: Paths, *, wrapped: bool = False, volum
         header.alias("description"),
         F.lit("DNA").alias("alphabet"),
         sequence,
-        char_count(sequence).alias("length"),
+        F.octet_length(quality).cast("long").alias("length"),
         quality.alias("quality_scores"),
     )
     return Records(records, scan.few_splits)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strandloom.functions import locations
 from strandloom.functions.alphabets import all_legal, alphabet_column, normal_case
-from strandloom.functions.text import BLANKS, char_count, first_line, trim_blanks
+from strandloom.functions.text import BLANKS, first_line, trim_blanks
 from strandloom.schemas import FEATURES, POSITION, SEQUENCES
 from strandloom.sources.records import OnMalformed, Records, positioned
 from strandloom.sources.scan import Paths, TextScan, scan_text
@@ -79,18 +79,19 @@ def parse_flat_file(scan: TextScan, dialect: Dialect, alphabet: str | Column) ->
             "body": F.substring_index(text, END_OF_RECORD, 1),
         }
     )
-    parts = parts.withColumn("block", F.regexp_extract(body, rf"(?s)\n{dialect.residue_keyword}[^\n]*(.*)", 1))
+    after_keyword = F.get(F.split(body, rf"\n{dialect.residue_keyword}[^\n]*", 2), 1)
+    parts = parts.withColumn("block", F.coalesce(after_keyword, F.lit("")))
     legal = F.coalesce(all_legal(F.col("block"), label, ignoring=LAYOUT, t_as_u=True), F.lit(False))
     parts = parts.withColumns(
         {
-            "residues": F.regexp_replace("block", r"[0-9 \t\n]+", ""),
+            "residues": F.regexp_replace("block", f"[{LAYOUT}]+", ""),
             "problem": F.when(F.col("name") == "", "no name")
             .when(~text.contains(END_OF_RECORD), "not closed by //")
             .when(~legal, "illegal residue"),
         }
     )
     description = trim_blanks(F.regexp_replace(dialect.description_lines(body), r"[ \t]*+\n[ \t\n]*+", " "))
-    sequence = normal_case("residues", label)
+    sequence = normal_case("residues", label, checked=True)
     records = parts.select(
         "source_file",
         F.col("index").alias("record_index"),
@@ -101,7 +102,7 @@ def parse_flat_file(scan: TextScan, dialect: Dialect, alphabet: str | Column) ->
         "alphabet",
         # The databases spell RNA with t.
         F.when(label == "RNA", F.replace(sequence, F.lit("t"), F.lit("u"))).otherwise(sequence).alias("sequence"),
-        char_count("residues").alias("length"),
+        F.octet_length("residues").cast("long").alias("length"),
         dialect.feature_lines(body).alias("feature_table"),
     )
     return Records(records, scan.few_splits)

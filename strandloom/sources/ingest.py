@@ -29,16 +29,17 @@ class FastqIngest:
         self.inbox = inbox
         self.store = Store(spark, root, reads=LOADED_READS, ledger=LEDGER)
 
-    def _unfinished(self, listed: DataFrame) -> DataFrame:
+    def unfinished(self, listed: DataFrame) -> DataFrame:
+        """The listed files that the ledger lacks."""
         return listed.join(self.store.read("ledger"), "file_id", "left_anti")
 
     def pending_batches(self, listed: DataFrame) -> list[str]:
-        """The batches, in order, that have a listed file which the ledger lacks."""
-        return sorted(self._unfinished(listed).agg(F.collect_set("batch")).first()[0])
+        """The batches, in order, that have an unfinished file."""
+        return sorted(self.unfinished(listed).agg(F.collect_set("batch")).first()[0])
 
     def load_batch(self, listed: DataFrame, batch: str) -> None:
-        """Load the batch's listed files that the ledger lacks. One that has no text is loaded without reads."""
-        due = self._unfinished(listed.where(F.col("batch") == batch))
+        """Load the batch's unfinished files. One that has no text is loaded without reads."""
+        due = self.unfinished(listed.where(F.col("batch") == batch))
         folders = [files.literal(folder) for folder in files.glob(self.spark, self.inbox, f"batch={batch}")]
         records = scan_fastq(self.spark, folders, volumes=True).stored()
         is_sound = F.col("problem").isNull()

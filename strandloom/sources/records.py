@@ -30,8 +30,8 @@ class OnMalformed(StrEnum):
 class Records:
     """A row per record: `source_file`, `record_index`, `problem`, `raw_text` and the fields of its format.
 
-    `problem` and `raw_text` are null for a well-formed record. `few_files` tells that a table with a row per file
-    is known to be small enough to broadcast.
+    `problem` and `raw_text` are null for a well-formed record, and only then are the fields meaningful. `few_files`
+    tells that a table with a row per file is known to be small enough to broadcast.
     """
 
     rows: DataFrame

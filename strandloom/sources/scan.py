@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strandloom.functions.text import set_hash, without
+from strandloom.functions.text import set_hash, without_stray
 from strandloom.session import is_local, listing_settings, unless_configured
 
 Paths = str | Sequence[str]
@@ -57,7 +57,7 @@ class TextScan:
         return rows.where(F.when(as_indexed, offset >= F.col("n_banners")).otherwise(changed)).select(
             "source_file",
             (F.col("split_first") + offset - F.col("n_banners")).alias("index"),
-            without(text, "\r").alias("text"),
+            without_stray(text, "\r").alias("text"),
             "split_first",
             "next_split_first",
         )

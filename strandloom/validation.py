@@ -62,7 +62,8 @@ def _observed_count(observation: Observation) -> int:
 def tally(rows: DataFrame, label: str, condition: Column, report: Report | None = None) -> DataFrame:
     """Count the rows that meet `condition` into `report` or, without one, log the count once the query has run.
 
-    On a stream the count appears in the query's progress, under a name that starts with `label`.
+    To log it, a background thread waits until `rows` has been through an action. On a stream the count appears in
+    the query's progress instead, under a name that starts with `label`.
     """
     if rows.isStreaming:
         return rows.observe(f"{label} {uuid.uuid4().hex[:8]}", F.count_if(condition).alias("n"))

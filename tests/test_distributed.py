@@ -15,7 +15,7 @@ from tests.support.compare import assert_rows, rows_of
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, small_limits, how):
     many = spark.createDataFrame(list(enumerate([1] * 40 + [None] * 20 + [2] * 9 + [3, 4])), "id long, key long")
-    few = spark.createDataFrame([(1, "a"), (1, "b"), (3, "c"), (None, "d"), (5, "e")], "key long, value string")
+    few = spark.createDataFrame([(1, "a"), (1, "b"), (3, "c"), (None, "d"), (5, "e")], "key int, value string")
     assert_rows(salted_join(many, few, ["key"], how), rows_of(many.join(few, "key", how)))
 
 
