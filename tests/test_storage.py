@@ -1,5 +1,6 @@
 """Tables survive stopped and repeated runs."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -16,14 +17,25 @@ from tests.support.compare import assert_rows, rows_of
 IDS = table(id=LONG)
 
 
-def test_scratch_lies_in_the_configured_folder(spark):
-    assert scratch.scratch_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir") + "/x-")
+def session_like(master, settings):
+    """Just enough of a session to choose a scratch folder."""
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local[2]"])
+def test_scratch_lies_in_the_configured_folder(master):
+    session = session_like(master, {"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch.scratch_path(session, "x").startswith("hdfs:///shared/x-")
+
+
+def test_only_a_local_session_falls_back_on_a_temporary_folder():
+    session = session_like("local[2]", {})
+    first, second = (Path(scratch.scratch_path(session, "x")) for _ in range(2))
+    assert first != second and first.parent == second.parent and first.parent.is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.scratch_path(SimpleNamespace(sparkContext=context, conf={}), "x")
+        scratch.scratch_path(session_like("yarn", {}), "x")
 
 
 def test_appends_replays_and_replacements(spark, tmp_path):
