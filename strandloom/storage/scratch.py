@@ -8,7 +8,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from strandloom.session import unless_configured
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -35,9 +38,14 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once and cut their lineage. Later steps read only the columns they need."""
-    return save(rows, scratch_path(rows.sparkSession, label))
+def materialize(rows: DataFrame, label: str, free_shuffles: bool = False) -> DataFrame:
+    """Compute `rows` once and cut their lineage. Later steps read only the columns they need.
+
+    With `free_shuffles`, Spark gives back the disk of the shuffles behind `rows` as soon as they are written, and not
+    at some later garbage collection.
+    """
+    with unless_configured(rows.sparkSession, {FREE_SHUFFLES: "true"} if free_shuffles else {}):
+        return save(rows, scratch_path(rows.sparkSession, label))
 
 
 def materialize_observed(rows: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict]:

@@ -83,6 +83,12 @@ def sample_tables(spark, request):
     return Warehouse(spark, str(folder))
 
 
+@pytest.fixture(scope="session")
+def large_tables(spark):
+    """For what only more rows can show, such as accuracy on held-out rows."""
+    return Warehouse(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def odd_tables(spark, request, tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")

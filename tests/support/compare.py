@@ -56,10 +56,10 @@ class Warehouse:
     def rows(self, name):
         return [SimpleNamespace(**row) for row in pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()]
 
-    def query(self, statement):
+    def query(self, statement, tables=TABLES):
         """The column names and rows of a DuckDB statement."""
         with duckdb.connect() as database:
-            for name in TABLES:
+            for name in tables:
                 database.read_parquet(f"{self.folder}/{name}.parquet").create_view(name)
             result = database.sql(statement)
             return result.columns, result.fetchall()
