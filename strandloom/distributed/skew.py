@@ -10,9 +10,9 @@ from strandloom.session import shuffle_partitions
 # A key is split once it has more rows than this.
 ROWS_PER_SALT = 2_000
 
-# Only the most frequent keys are split, which bounds the table that is broadcast. Any other key holds less than a
-# thousandth of the rows and is joined as usual.
-MAX_HOT_KEYS = 1_000
+# The most frequent keys are split, up to this many per shuffle partition, which bounds the table that is broadcast.
+# Any other key has less than a sixteenth of a task's fair share of the rows, however large the table is.
+HOT_KEYS_PER_PARTITION = 16
 
 # The most rows of a few numbers each that are broadcast.
 MAX_BROADCAST_ROWS = 3_000_000
@@ -37,8 +37,8 @@ def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}")
-    on = list(on)
-    n_salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * shuffle_partitions(many.sparkSession)))
+    on, n_partitions = list(on), shuffle_partitions(many.sparkSession)
+    n_salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * n_partitions))
     # Equal keys hash alike only if they have the same type on both sides.
     key_hash = F.xxhash64(*(F.col(name).try_cast(many.schema[name].dataType) for name in on))
     hot = F.broadcast(
@@ -46,7 +46,7 @@ def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "
         .count()
         .where(F.col("count") > ROWS_PER_SALT)
         .orderBy(F.desc("count"), "_hot_key")
-        .limit(MAX_HOT_KEYS)
+        .limit(HOT_KEYS_PER_PARTITION * n_partitions)
         .select("_hot_key", n_salts.alias("_salts"))
     )
     is_hot = key_hash == F.col("_hot_key")
@@ -60,6 +60,11 @@ def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def broadcast_or_salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], most_rows: int) -> DataFrame:
+    """An inner join with a narrow table of at most `most_rows` rows: broadcast if those are few, and else salted."""
+    return many.join(F.broadcast(few), list(on)) if most_rows <= MAX_BROADCAST_ROWS else salted_join(many, few, on)
+
+
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest by the `order` columns; null comes before every value.
 

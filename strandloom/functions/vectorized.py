@@ -70,6 +70,23 @@ def prefix_sums(values: np.ndarray) -> np.ndarray:
     return sums
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers `start, start + 1, ...` of each range, one range after the other."""
+    before = prefix_sums(lengths)
+    numbers = np.repeat(starts - before[:-1], lengths)
+    numbers += np.arange(before[-1])
+    return numbers
+
+
+def run_starts(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    changes = np.zeros(len(keys[0]), bool)
+    changes[:1] = True
+    for key in keys:
+        changes[1:] |= key[1:] != key[:-1]
+    return np.flatnonzero(changes)
+
+
 def slices(strings: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of consecutive rows that each hold about `max_bytes` of text, or one longer row."""
     starts = prefix_sums(pc.binary_length(strings).fill_null(0).to_numpy())[:-1] // max_bytes

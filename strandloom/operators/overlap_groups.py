@@ -21,7 +21,8 @@ def _shared(holdings: DataFrame, key: list[str]) -> DataFrame:
 
 def _links(holdings: DataFrame) -> DataFrame:
     """An edge from each holder of a text to its first holder: a star, where all pairs would be quadratic."""
-    holdings = holdings.select(*WIDE_HASH, "sequence_id")
+    # A tandem repeat holds the same text many times, and a salt cannot part equal rows.
+    holdings = holdings.select(*WIDE_HASH, "sequence_id").distinct()
     return salted_join(holdings, _shared(holdings, WIDE_HASH), WIDE_HASH).select("a", F.col("sequence_id").alias("b"))
 
 
