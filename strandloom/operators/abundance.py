@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.distributed.components import connected_components
-from strandloom.distributed.skew import broadcast_if_few, salted_join
+from strandloom.distributed.skew import broadcast_or_salted_join, salted_join
 from strandloom.functions.text import WIDE_HASH, char_count, set_hash, wide_hash
 from strandloom.operators.search import Search
 from strandloom.storage.scratch import materialize, materialize_counted
@@ -19,10 +19,14 @@ LINKS_PER_TASK = 1_000_000
 def _class_links(reads: DataFrame, targets: DataFrame, min_length: int) -> DataFrame:
     """A row per class of reads with the same matches, and target among those. The counts are the class's."""
     search = Search(reads.where(F.col("sequence").rlike(r"\A[ACGTacgt]*\z")), targets, min_length)
-    texts = search.both_strands().select(*wide_hash("bases"), "read_key", "n_reads")
-    windows = search.seeded_windows(n_runs=1).select(*wide_hash("window"), "sequence_id")
-    matches = windows.join(broadcast_if_few(texts, 2 * search.n_distinct), WIDE_HASH).drop(*WIDE_HASH)
-    matches = materialize(matches.distinct(), "matches")
+    length = F.octet_length("bases")
+    opening = F.xxhash64(F.left("bases", search.length_class(length)["shortest"])).alias("opening")
+    whole = [length.alias("length"), F.struct(*wide_hash("bases")).alias("whole")]
+    texts = search.both_strands().select(opening, *whole, "read_key", "n_reads")
+    windows = search.seeded_windows(n_runs=1).withColumn("opening", F.xxhash64(F.left("window", "shortest")))
+    matches = broadcast_or_salted_join(windows, texts, ["opening"], 2 * search.n_distinct)
+    matches = matches.where(F.struct(*wide_hash(F.left("window", "length"))) == F.col("whole"))
+    matches = materialize(matches.select("sequence_id", "read_key", "n_reads").distinct(), "matches")
     classes = matches.groupBy("read_key").agg(
         *set_hash("sequence_id"), F.count("*").alias("n_targets"), F.min("sequence_id").alias("first_target")
     )

@@ -17,29 +17,27 @@ def _fits(search: Search, n_parts: int) -> DataFrame:
     """A row per read, strand and distinct window with fewer than `n_parts` mismatches, at the first of its places.
 
     So few mismatches leave one of `n_parts` runs of adjacent bases intact, which finds the windows, and also one of
-    `n_parts` combs, which pairs them with reads. Unlike a run a comb spans the whole read, so a read that merely
-    reaches into a repeat does not meet all the other copies of it.
+    `n_parts` combs, which pairs them with reads. Unlike a run a comb spans as much as all reads of a length class have,
+    so a read that merely reaches into a repeat rarely meets the other copies of it. The whole read is checked last.
     """
-    combs = [f"comb_{number}" for number in range(n_parts)]
-    read_combs = (
-        search.both_strands()
-        .withColumn("combs", comb_hashes("bases", n_parts))
-        .select("read_key", "strand", "bases", "combs", F.posexplode("combs").alias("comb_no", "comb"))
-    )
-    window_combs = (
-        search.seeded_windows(n_parts)
-        .withColumn("combs", comb_hashes("window", n_parts))
-        .groupBy(*(F.col("combs")[number].alias(name) for number, name in enumerate(combs)))
-        .agg(F.count("*").alias("n_places"), F.min(F.struct("sequence_id", "start")).alias("place"))
-        .withColumn("comb", F.explode(F.array(*combs)))
+
+    def by_comb(rows: DataFrame, text: str, name: str) -> DataFrame:
+        combed = rows.withColumn(name, comb_hashes(F.left(text, "shortest"), n_parts)).drop("shortest")
+        return combed.select("*", F.posexplode(name).alias("comb_no", "comb"))
+
+    length = F.octet_length("bases")
+    shortest = search.length_class(length)["shortest"].alias("shortest")
+    reads = search.both_strands().select("read_key", "strand", "bases", shortest)
+    windows = search.seeded_windows(n_parts).groupBy("window", "shortest").agg(
+        F.count("*").alias("n_places"), F.min(F.struct("sequence_id", "start")).alias("place")
     )
-    pairs = read_combs.join(window_combs.hint("merge"), "comb")
+    pairs = salted_join(by_comb(reads, "bases", "ours"), by_comb(windows, "window", "theirs").drop("comb_no"), ["comb"])
     # A pair counts only at the first comb that it shares.
-    for number, name in enumerate(combs[:-1]):
-        pairs = pairs.where((F.col("comb_no") <= number) | (F.col("combs")[number] != F.col(name)))
-    end = F.col("place.start") + F.octet_length("bases")
-    spans = pairs.select("read_key", "strand", "bases", "n_places", "place.*", end.alias("end"))
-    checked = search.with_windows(spans).withColumn("mismatches", mismatches("bases", "window"))
+    for number in range(n_parts - 1):
+        pairs = pairs.where((F.col("comb_no") <= number) | (F.col("ours")[number] != F.col("theirs")[number]))
+    n_wrong = mismatches("bases", F.left("window", length)).alias("mismatches")
+    inside = pairs.where(length <= F.octet_length("window"))
+    checked = inside.select("read_key", "strand", "n_places", "place.*", n_wrong)
     return checked.where(F.col("mismatches") < n_parts)
 
 

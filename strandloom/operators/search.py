@@ -2,15 +2,16 @@
 
 Two things keep repeats from multiplying the work. Copies of a read are searched for once. And seeds do not pair
 reads with places in the targets: they only select windows of the targets, so that windows with the same bases can
-be merged before any read meets them.
+be merged before any read meets them. Windows come in a few *length classes*, each for reads of up to twice the length
+of the one before, so their number does not grow with the number of distinct read lengths.
 """
 
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.distributed.skew import broadcast_if_few, salted_join
+from strandloom.distributed.skew import broadcast_or_salted_join, salted_join
 from strandloom.functions.alphabets import called_bases, reverse_complement
 from strandloom.functions.kmers import MAX_K, minimizers, run_minimizers
 from strandloom.functions.text import digest
@@ -32,8 +33,9 @@ class Search:
         self.targets = targets.select("sequence_id", "sequence")
         self.min_length = min_length
         distinct = self.reads.groupBy("bases").agg(F.count("*").alias("n_reads"))
+        keys = {"read_key": digest("bases"), "read_no": F.monotonically_increasing_id()}
         self._distinct, totals = materialize_observed(
-            distinct.withColumns({"read_key": digest("bases"), "mirror": reverse_complement("bases")}),
+            distinct.withColumns({**keys, "mirror": reverse_complement("bases")}),
             "distinct-reads",
             n=F.count("bases"),
             longest=F.max(F.octet_length("bases")),
@@ -42,9 +44,28 @@ class Search:
         self.longest: int = totals["longest"] or 0
 
     def both_strands(self) -> DataFrame:
-        """Each distinct read as it is, with `strand` FORWARD, and reverse-complemented, with REVERSE."""
-        strands = F.create_map(F.lit("FORWARD"), "bases", F.lit("REVERSE"), "mirror")
-        return self._distinct.select("read_key", "n_reads", F.explode(strands).alias("strand", "bases"))
+        """Each distinct read as it is, with `strand` FORWARD, and reverse-complemented, with REVERSE.
+
+        `strand_no` is a number for the two together, for tables with many rows per read.
+        """
+        strands = F.posexplode(F.create_map(F.lit("FORWARD"), "bases", F.lit("REVERSE"), "mirror"))
+        both = self._distinct.select("read_key", "n_reads", "read_no", strands.alias("side", "strand", "bases"))
+        return both.withColumn("strand_no", 2 * F.col("read_no") + F.col("side")).drop("read_no", "side")
+
+    @cached_property
+    def _length_classes(self) -> list[tuple[int, int]]:
+        """The shortest and the longest read of each class, in order; there are at most 31."""
+        length = F.octet_length("bases")
+        classes = self._distinct.groupBy(F.floor(F.log2(length / self.min_length))).agg(F.min(length), F.max(length))
+        return sorted((shortest, longest) for _, shortest, longest in classes.collect())
+
+    def length_class(self, length: Column) -> Column:
+        """For a read's length, the `shortest` and the `longest` read of its class."""
+        own = F.struct(F.lit(0).alias("shortest"), F.lit(0).alias("longest"))
+        for low, high in self._length_classes:
+            bounds = F.struct(F.lit(low).alias("shortest"), F.lit(high).alias("longest"))
+            own = F.when(length >= low, bounds).otherwise(own)
+        return own
 
     def per_read(self, results: DataFrame, *carried: str) -> DataFrame:
         """Results by `read_key`, handed to every copy of the read under its `carried` columns."""
@@ -92,15 +113,17 @@ class Search:
     def seeded_windows(self, n_runs: int) -> DataFrame:
         """The windows that may agree with a read in one of `n_runs` disjoint runs of its first `min_length` bases.
 
-        A window is as long as that read, and each comes once. Seeds are made just long enough for chance hits to be
-        rare, because the shorter they are, the fewer of the targets' k-mers can be a run's minimizer.
+        Each comes once per length class. It has the `shortest` length of its class at least, and the longest unless the
+        target ends sooner. Seeds are made just long enough for chance hits to be rare, because the shorter they are,
+        the fewer of the targets' k-mers can be a run's minimizer.
         """
         span = self.min_length // n_runs
         n_bases = self.targets.agg(F.sum(F.octet_length("sequence"))).first()[0] or 0
         k = min(max(n_bases.bit_length() // 2 + 3, span // 2), span, MAX_K)
-        shapes = self.read_seeds(k, span, span, n_runs).select("seed", "seed_offset", "read_length").distinct()
-        hits = self.target_seeds(k, span).join(broadcast_if_few(shapes, 2 * n_runs * self.n_distinct), "seed")
-        start = F.col("position") - F.col("seed_offset")
-        end = start + F.col("read_length")
-        inside = hits.where((start >= 0) & (end <= F.col("total_length")))
-        return self.with_windows(inside.select("sequence_id", start.alias("start"), end.alias("end")).distinct())
+        seeds = self.read_seeds(k, span, span, n_runs).withColumn("class", self.length_class(F.col("read_length")))
+        shapes = seeds.select("seed", "seed_offset", "class.*").distinct()
+        hits = broadcast_or_salted_join(self.target_seeds(k, span), shapes, ["seed"], 2 * n_runs * self.n_distinct)
+        start = (F.col("position") - F.col("seed_offset")).alias("start")
+        end = F.least(start + F.col("longest"), "total_length").alias("end")
+        inside = hits.where((start >= 0) & (start + F.col("shortest") <= F.col("total_length")))
+        return self.with_windows(inside.select("sequence_id", start, end, "shortest").distinct())
