@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strandloom.functions import kmers, locations
-from strandloom.functions.extension import extend_seed
+from strandloom.functions.extension import CHAIN, extend_chain
 from strandloom.functions.text import ascii_lower, ascii_upper, chunks
 from tests.support import biology, formats
 from tests.support.compare import assert_rows, rows_of
@@ -95,8 +95,10 @@ def test_banded_extension_finds_the_best_score(spark):
         edits = [invent.choices([base, "", "T", base + "GA"], [90, 3, 5, 2])[0] for base in window[:70]]
         cases.append(("".join(edits) + "CA" * invent.choice([0, 0, 6]), window))
     pairs = spark.createDataFrame(cases, "read string, window string")
-    rightwards = extend_seed("read", F.lit(0), "window", F.lit(0))
-    leftwards = extend_seed(F.reverse("read"), F.length("read"), F.reverse("window"), F.length("window"))
+    seeded = [F.concat(F.lit("A"), name) for name in pairs.columns]
+    last_base = F.struct(F.length("read"), F.length("read") + 1, F.length("window") - F.length("read"))
+    rightwards = extend_chain(*seeded, F.array(F.struct(F.lit(0), F.lit(1), F.lit(0))).cast(CHAIN))
+    leftwards = extend_chain(*map(F.reverse, seeded), F.array(last_base).cast(CHAIN))
     for read, window, *alignments in pairs.select("*", rightwards, leftwards).collect():
-        expected = best_extension(read, window)
+        expected = 1 + best_extension(read, window)
         assert [found.score + 5 * ("S" not in found.cigar) for found in alignments] == [expected, expected]
