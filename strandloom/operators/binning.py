@@ -4,7 +4,6 @@ Spark ML's k-means takes no starting centres and its draw depends on the partiti
 equal size by GC content, which it can only improve on, and gives the same bins on any cluster.
 """
 
-import logging
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -16,8 +15,6 @@ from pyspark.sql import functions as F
 
 from strandloom.operators.composition import MIRROR, N_KMERS, K, as_matrix
 
-log = logging.getLogger(__name__)
-
 # Profiles are summed as whole multiples of 1 / _SCALE, so the centres do not depend on the order of the rows.
 _SCALE = 1 << 40
 _SAME_PROFILE = 1e-9
@@ -104,13 +101,11 @@ def _farthest_profile(sequences: DataFrame, centres: np.ndarray) -> np.ndarray:
     return _profiles(pa.array([apart["counts"]]))[: int(apart["distance"] > _SAME_PROFILE)]
 
 
-def composition_bins(
-    sequences: DataFrame, n_bins: int = 8, tolerance: float = 0.03, max_passes: int = 100
-) -> DataFrame:
+def composition_bins(sequences: DataFrame, n_bins: int = 8, tolerance: float = 0.03) -> DataFrame:
     """For a table of `compositions`: `bin_id`, the least id in the row's bin, and the `distance` to the bin's mean.
 
     Passes go on until all bins are filled, as far as there are distinct profiles, and at most a share of `tolerance`
-    of the rows lies nearer to another bin's mean.
+    of the rows lies nearer to another bin's mean. Each pass lowers the sum of squared distances, so that point comes.
     """
     histogram = sorted(sequences.groupBy(_per_profile(_gc_step, "long").alias("gc")).count().collect())
     if not histogram:
@@ -122,7 +117,7 @@ def composition_bins(
     def position_in(known: _Bins, by: Rule) -> Rule:
         return lambda profiles: np.searchsorted(known.numbers, by(profiles))
 
-    for _ in range(max_passes):
+    while True:
         centres = bins.means
         if len(centres) < n_bins:
             centres = np.concatenate([centres, _farthest_profile(sequences, centres)])
@@ -131,8 +126,6 @@ def composition_bins(
         if next_bins.moved <= tolerance and len(centres) == len(bins.means):
             break
         rule, bins = next_rule, next_bins
-    else:
-        log.warning("composition bins had not settled after %d passes", max_passes)
 
     position = position_in(bins, rule)
     bin_id = _per_profile(lambda rows: bins.first_ids[position(rows)], "long")

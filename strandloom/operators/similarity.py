@@ -1,22 +1,19 @@
 """Pairs of DNA sequences with similar sets of k-mers, found from sketches without comparing all pairs."""
 
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandloom.distributed.skew import salted_join
 from strandloom.functions.kmers import kmer_sketch
 from strandloom.functions.text import wide_hash
+from strandloom.functions.vectorized import run_starts
 from strandloom.operators.tiles import tiles
 from strandloom.storage.scratch import materialize
 
-# The hashes kept per sequence. Similarities are exact up to this many k-mers, and beyond have a standard deviation
-# of at most 0.016.
-SKETCH_SIZE = 1_024
-
-# Candidates are sought with tokens: all hashes below a cut-off that leaves a sequence between one and two times this
-# many. The similarity of the tokens has a standard deviation of at most 0.045.
-N_TOKENS = 128
-
 # How far below the wanted similarity the tokens, and then the sketch, may put a pair before it is given up.
 TOKEN_MARGIN = 0.12
 SKETCH_MARGIN = 0.05
@@ -24,14 +21,19 @@ SKETCH_MARGIN = 0.05
 # Wide tiles leave a chromosome with few sketches to merge: at most 64 MB for the longest string that Spark can hold.
 SKETCH_TILE_WIDTH = 1 << 18
 
+# The members of a family are compared in blocks of about this many.
+BLOCK_SKETCHES = 500
+
+_SIDES = ["left", "right"]
+
 
-def _sketches(sequences: DataFrame, k: int) -> DataFrame:
+def _sketches(sequences: DataFrame, k: int, sketch_size: int) -> DataFrame:
     """A row of `sequence_id`, `sketch` and its 128-bit `sketch_id` for each sequence that has a k-mer."""
     pieces = tiles(sequences.select("sequence_id", "sequence"), k - 1, SKETCH_TILE_WIDTH)
     parts, sketch = F.col("parts"), F.col("sketch")
-    merged = F.slice(F.sort_array(F.array_distinct(F.flatten(parts))), 1, SKETCH_SIZE)
+    merged = F.slice(F.sort_array(F.array_distinct(F.flatten(parts))), 1, sketch_size)
     return (
-        pieces.select("sequence_id", kmer_sketch("tile", k, SKETCH_SIZE).alias("sketch"))
+        pieces.select("sequence_id", kmer_sketch("tile", k, sketch_size).alias("sketch"))
         .where(F.size(sketch) > 0)
         .groupBy("sequence_id")
         .agg(F.collect_list(sketch).alias("parts"))
@@ -40,7 +42,7 @@ def _sketches(sequences: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _tokens(distinct: DataFrame) -> DataFrame:
+def _tokens(distinct: DataFrame, sketch_size: int, n_tokens: int) -> DataFrame:
     """A row per sequence, `level` and `token`. The tokens of a level are the lowest 1 / 2 ** level of all hashes.
 
     Each sequence is entered at the level that suits its size and at the next, where it meets those twice as large.
@@ -49,8 +51,8 @@ def _tokens(distinct: DataFrame) -> DataFrame:
     def quantile(hash_value: Column) -> Column:
         return hash_value / 2.0**64 + 0.5
 
-    n_kmers = F.coalesce(SKETCH_SIZE / quantile(F.get("sketch", SKETCH_SIZE - 1)), F.size("sketch"))
-    own_level = F.greatest(F.floor(F.log2(n_kmers / N_TOKENS)), F.lit(0))
+    n_kmers = F.coalesce(sketch_size / quantile(F.get("sketch", sketch_size - 1)), F.size("sketch"))
+    own_level = F.greatest(F.floor(F.log2(n_kmers / n_tokens)), F.lit(0))
     return (
         distinct.select("sequence_id", "sketch", F.explode(F.array(own_level, own_level + 1)).alias("level"))
         .select("sequence_id", "level", F.explode("sketch").alias("token"))
@@ -58,13 +60,13 @@ def _tokens(distinct: DataFrame) -> DataFrame:
     )
 
 
-def _shared_tokens(distinct: DataFrame) -> DataFrame:
+def _shared_tokens(tokens: DataFrame) -> DataFrame:
     """A row per sequence and set of `holders` with which it shares tokens of a level; one row stands for all of those.
 
     A sequence's `n_tokens` are ordered from rare to frequent. `rest` counts these and the later ones: the most it can
     have in common with a sequence that has none of the earlier ones.
     """
-    tokens = materialize(_tokens(distinct), "tokens")
+    tokens = materialize(tokens, "tokens")
     holders = tokens.groupBy("token", "level").agg(
         F.count("*").alias("n_holders"), F.bit_xor(F.xxhash64("level", "sequence_id")).alias("holders")
     )
@@ -80,14 +82,14 @@ def _shared_tokens(distinct: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(distinct: DataFrame, threshold: float) -> DataFrame:
+def _candidates(tokens: DataFrame, threshold: float) -> DataFrame:
     """Pairs `left`, `right` that include all whose tokens are as similar as `threshold`.
 
     This is prefix and positional filtering (Xiao, Wang, Lin and Yu 2008). The tokens of a contaminant, being
     frequent, come last, and so pair up only sequences that mostly consist of it.
     """
     share = F.col("rest") / F.col("n_tokens")
-    prefixes = materialize(_shared_tokens(distinct).where(share >= threshold), "rare-tokens")
+    prefixes = materialize(_shared_tokens(tokens).where(share >= threshold), "rare-tokens")
 
     def side(name: str, rows: DataFrame) -> DataFrame:
         return rows.select("holders", F.struct("n_tokens", "sequence_id", "rest").alias(name))
@@ -104,30 +106,81 @@ def _candidates(distinct: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _with_similarity(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The Jaccard similarity of each pair, over the range of hashes in which both sketches are complete."""
-    for side in ("left", "right"):
-        sketches = distinct.select(F.col("sequence_id").alias(side), F.col("sketch").alias(f"{side}_sketch"))
-        pairs = pairs.join(sketches, side)
-    both = F.col("left_sketch"), F.col("right_sketch")
-    limit = F.least(*(F.get(sketch, SKETCH_SIZE - 1) for sketch in both))
-    union = F.array_union(*both)
-    n_either = F.when(limit.isNull(), F.size(union)).otherwise(F.array_position(F.sort_array(union), limit))
-    return pairs.select("left", "right", (F.size(F.array_intersect(*both)) / n_either).alias("similarity"))
-
-
-def similar_pairs(sequences: DataFrame, min_similarity: float = 0.5, k: int = 21) -> DataFrame:
+def _compare(pairs: pa.Table, sketches: pa.Table, sketch_size: int) -> pa.Table:
+    """Each pair's Jaccard similarity, over the range of hashes in which both sketches are complete."""
+    pairs, sketches = pairs.sort_by("left"), sketches.sort_by("sequence_id")
+    lists = sketches["sketch"].combine_chunks()
+    sizes = lists.value_lengths().to_numpy()
+    # Hashes become their ranks, and short sketches are filled up with a rank beyond all limits.
+    distinct, ranks = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    matrix = np.full((len(sizes), sketch_size), len(distinct), np.int32)
+    matrix[np.arange(sketch_size) < sizes[:, None]] = ranks
+    limits = np.minimum(matrix[:, -1], len(distinct) - 1)
+    lefts, rights = (np.searchsorted(sketches["sequence_id"].to_numpy(), pairs[side].to_numpy()) for side in _SIDES)
+    similarities, in_left = np.empty(len(pairs)), np.zeros(len(distinct) + 1, bool)
+    for low, high in pairwise([*run_starts(lefts).tolist(), len(pairs)]):
+        own, others = matrix[lefts[low], : sizes[lefts[low]]], matrix[rights[low:high]]
+        limit = np.minimum(limits[lefts[low]], limits[rights[low:high]])
+        in_left[own] = True
+        shared = in_left.take(others).sum(axis=1)
+        in_left[own] = False
+        both = np.searchsorted(own, limit, "right") + (others <= limit[:, None]).sum(axis=1)
+        similarities[low:high] = shared / (both - shared)
+    return pairs.select(_SIDES).append_column("similarity", pa.array(similarities))
+
+
+def _in_tiles(pairs: DataFrame, distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs with the `tile` in which they are compared, and each `sequence_id` that a tile needs.
+
+    A tile is a pair of blocks. Relatives tend to share their least hash, so blocks are cut from the sequences that do,
+    and a sketch then moves once per block of its family and not once per member.
+    """
+    least = distinct.select("sequence_id", F.col("sketch")[0].alias("least"))
+    sized = salted_join(least, least.groupBy("least").count(), ["least"])
+    block = F.xxhash64("least", F.pmod(F.xxhash64("sequence_id"), F.ceil(F.col("count") / BLOCK_SKETCHES)))
+    blocks = materialize(sized.select("sequence_id", block.alias("block")), "sketch-blocks")
+    for side in _SIDES:
+        pairs = pairs.join(blocks.toDF(side, f"{side}_block"), side)
+    tile = F.xxhash64(F.least("left_block", "right_block"), F.greatest("left_block", "right_block"))
+    pairs = materialize(pairs.select(tile.alias("tile"), *_SIDES), "candidate-pairs")
+    return pairs, pairs.select("tile", F.explode(F.array(*_SIDES)).alias("sequence_id")).distinct()
+
+
+def _with_similarity(pairs: DataFrame, distinct: DataFrame, sketch_size: int) -> DataFrame:
+    def compare(own_pairs: pa.Table, sketches: pa.Table) -> pa.Table:
+        return _compare(own_pairs, sketches, sketch_size)
+
+    pairs, needed = _in_tiles(pairs, distinct)
+    # Most tiles are tiny, so they are compared in batches of about two blocks' worth of sketches.
+    batch = F.pmod("tile", F.lit(needed.count() // (2 * BLOCK_SKETCHES) + 1)).alias("batch")
+    needed = needed.select(batch, "sequence_id").distinct()
+    sketches = needed.join(distinct.select("sequence_id", "sketch"), "sequence_id")
+    batches = pairs.select(batch, *_SIDES).groupBy("batch").cogroup(sketches.groupBy("batch"))
+    return batches.applyInArrow(compare, "left long, right long, similarity double")
+
+
+def similar_pairs(
+    sequences: DataFrame, min_similarity: float = 0.5, k: int = 21, sketch_size: int = 1_024, n_tokens: int = 128
+) -> DataFrame:
     """Pairs `left_id` < `right_id` with an estimate of the Jaccard `similarity` of their canonical k-mers.
 
     Sequences with the same k-mers are always paired, and about 1% of the pairs just at `min_similarity` are missed.
     Pairs up to `SKETCH_MARGIN` below it may be returned too. Copies are compared once, through the first of them.
+
+    `sketch_size` hashes are kept per sequence: similarities are exact up to that many k-mers, and beyond have a
+    standard deviation of at most 0.5 / sqrt(sketch_size). Candidates are sought with all hashes below a cut-off that
+    leaves a sequence between one and two times `n_tokens`; more tokens miss fewer pairs.
     """
     if not 0.5 <= min_similarity <= 1:
         raise ValueError(f"min_similarity must be between 0.5 and 1, got {min_similarity}")
-    sketches = materialize(_sketches(sequences, k), "sketches")
+    if not 0 < 4 * n_tokens <= sketch_size:
+        raise ValueError(f"n_tokens must be positive and at most a quarter of sketch_size, got {n_tokens}")
+    sketches = materialize(_sketches(sequences, k, sketch_size), "sketches")
     firsts = sketches.groupBy("sketch_id").agg(F.min("sequence_id").alias("first"), F.count("*").alias("n_copies"))
     distinct = sketches.join(firsts.select(F.col("first").alias("sequence_id")), "sequence_id", "left_semi")
-    compared = _with_similarity(_candidates(distinct, min_similarity - TOKEN_MARGIN), distinct)
+    distinct = materialize(distinct, "distinct-sketches")
+    candidates = _candidates(_tokens(distinct, sketch_size, n_tokens), min_similarity - TOKEN_MARGIN)
+    compared = _with_similarity(candidates, distinct, sketch_size)
     copied = firsts.where(F.col("n_copies") > 1).select("first", "first", F.lit(1.0))
     pairs = materialize(compared, "compared-pairs").where(F.col("similarity") >= min_similarity - SKETCH_MARGIN)
     pairs = pairs.union(copied)

@@ -7,13 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.operators.composition import MIRROR, as_matrix
+from strandloom.operators.composition import MIRROR, N_KMERS, as_matrix
 from strandloom.storage.scratch import materialize, materialize_counted
 
-# A training sequence weighs as much as this many 4-mers at most, so that one wrongly labelled chromosome cannot
-# take over a taxon. All of its 4-mers count, in proportion.
-MAX_WEIGHT = 300
-
 # The model is sent to the executors in parts of about this many taxa, 8 MB each.
 TAXA_PER_PASS = 4_096
 
@@ -22,11 +18,15 @@ _SCALE = 1 << 16
 
 
 def train_taxon_model(labelled: DataFrame) -> DataFrame:
-    """A row per `taxon` of a table of `compositions`, with the `weights` of the 4-mers. Null taxa are ignored."""
+    """A row per `taxon` of a table of `compositions`, with the `weights` of the 4-mers. Null taxa are ignored.
+
+    Every sequence, whatever its length, adds the shares of its 4-mers, so one wrongly labelled chromosome cannot take
+    over a taxon. Prediction smooths the weights with one more sequence in which all 4-mers are equally frequent.
+    """
     n_kmers = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
     return (
         labelled.where(F.col("taxon").isNotNull())
-        .select("taxon", "counts", (_SCALE * F.least(F.lit(1.0), MAX_WEIGHT / n_kmers)).alias("unit"))
+        .select("taxon", "counts", (_SCALE * N_KMERS / n_kmers).alias("unit"))
         .select("taxon", "unit", F.posexplode("counts").alias("kmer", "count"))
         .groupBy("taxon", "kmer")
         .agg(F.sum((F.col("count") * F.col("unit")).cast("long")).alias("weight"))
@@ -41,7 +41,7 @@ def _likeliest(taxa: DataFrame) -> Column:
     if not len(part):
         return F.lit(None)
     weights = as_matrix(part["weights"].combine_chunks()) / _SCALE
-    weights = weights + weights[:, MIRROR] + 1
+    weights = weights + weights[:, MIRROR] + 2
     costs = -np.log(weights / weights.sum(axis=1, keepdims=True))
     # With whole numbers the products below are exact, so no batch size or processor can tip a prediction.
     shared = taxa.sparkSession.sparkContext.broadcast((part["taxon"].combine_chunks(), np.rint(costs.T * _SCALE)))

@@ -5,7 +5,7 @@ import pytest
 
 from strandloom import build_session
 from strandloom.distributed import components, running, skew
-from strandloom.operators import abundance, alignment, kmer_counting, search, similarity, taxonomy, tiles, unitigs
+from strandloom.operators import abundance, kmer_counting, search, similarity, taxonomy, tiles, unitigs
 from strandloom.sources import archive, wrapped_fastq
 from tests.support.compare import Warehouse
 from tests.support.odd_tables import write_odd_tables
@@ -14,13 +14,13 @@ from tests.support.odd_tables import write_odd_tables
 # cluster-sized input.
 SMALL_LIMITS = [
     (abundance, "LINKS_PER_TASK", 12),
-    (alignment, "REPEAT_HITS", 4),
     (archive, "LONG_FILE_LINES", 20),
     (components, "EDGES_PER_TASK", 10),
     (kmer_counting, "FAN_OUT_BITS", 2),
     (kmer_counting, "KMERS_AT_ONCE", 500),
     (running, "BUCKET_BITS", 3),
     (search, "SHORT_WINDOW", 64),
+    (similarity, "BLOCK_SKETCHES", 2),
     (similarity, "SKETCH_TILE_WIDTH", 250),
     (skew, "MAX_BROADCAST_ROWS", 0),
     (skew, "ROWS_PER_SALT", 3),

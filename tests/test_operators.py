@@ -1,6 +1,7 @@
 """Corners of single operators, on made-up sequences whose right answer is known by construction."""
 
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 from strandloom.operators import binning, kmer_counting, sequence_sets, similarity
 from strandloom.operators.alignment import align_reads
 from strandloom.operators.composition import compositions
+from strandloom.operators.overlap_groups import overlap_groups
 from strandloom.operators.placement import place_reads
+from strandloom.operators.search import Search
 from strandloom.operators.unitigs import unitigs
 from strandloom.plans import features, sequences
-from tests.support.biology import mirror
+from tests.support.biology import Fitter, mirror
 from tests.support.compare import Warehouse, assert_rows, physical_plan, rows_of
 from tests.support.odd_tables import write_tables
 
@@ -61,6 +64,62 @@ def test_gaps_clips_and_repeats_are_aligned(table):
     )
 
 
+def test_gaps_of_any_length_are_crossed(table):
+    flanks = {17: 100, 40: 100, 50: 3_000, 90: 100, 700: 1_000}
+    reads, targets, expected = [], [], []
+    for gap, flank in flanks.items():
+        for kind in "DI":
+            seed = 1_000 + 10 * len(reads)
+            left, right = bases(flank - 1, seed) + "A", "A" + bases(flank - 1, seed + 2)
+            middle = f"C{bases(gap - 2, seed + 1)}C"
+            short, long = left + right, left + middle + right
+            expected.append((len(reads), len(reads), f"{flank}M{gap}{kind}{flank}M", 60))
+            reads.append(short if kind == "D" else long)
+            targets.append(long if kind == "D" else short)
+    aligned = align_reads(table(*reads), table(*targets))
+    assert_rows(aligned.select("read_id", "sequence_id", "cigar", "mapping_quality"), expected)
+
+
+def test_the_number_of_copies_changes_neither_place_nor_quality(table):
+    reads, targets, expected = [], [], []
+    for n_copies in (1, 15, 16, 17, 32, 33, 120):
+        original, other = bases(150, 100 + n_copies), bases(100, 300 + n_copies)
+        # Paralogs with a mismatch each, then the true source.
+        targets += [original[:at] + other_than(original[at]) + original[at + 1 :] for at in range(15, 15 + n_copies)]
+        expected.append((len(reads), len(targets), 150, 25))
+        # Copies that differ from the true source only in a part of the read that has no seed.
+        targets += [original, *(other[:85] + other_than(other[85:]) + bases(9, n) for n in range(n_copies))]
+        expected.append((len(reads) + 1, len(targets), 95, 50))
+        targets.append(other)
+        reads += [original, other[:85] + other_than(other_than(other[85])) + other[86:]]
+    aligned = align_reads(table(*reads), table(*targets))
+    assert_rows(aligned.select("read_id", "sequence_id", "score", "mapping_quality"), expected)
+
+
+def test_only_another_place_for_the_same_bases_is_a_rival(table):
+    genome, copied, unit = bases(2_000), bases(200, 1), bases(30, 2)
+    reads = [genome[100:200] + mirror(genome[1_500:1_595]), copied[50:150], (unit * 4)[7:107]]
+    aligned = align_reads(table(*reads), table(genome, copied, copied, unit * 9))
+    assert_rows(aligned.select("read_id", "sequence_id", "mapping_quality"), [(0, 0, 60), (1, 1, 0), (2, 3, 0)])
+
+
+def test_windows_do_not_multiply_with_read_lengths(table):
+    repeat, invent = bases(300), random.Random(0)
+    copies = ["".join(other_than(base) if invent.random() < 0.05 else base for base in repeat) for _ in range(40)]
+
+    def reads(lengths):
+        return [copies[n % 40][n % 20 * 7 :][: lengths[n // 20 % len(lengths)]] for n in range(400)]
+
+    few, many = reads([60, 151]), reads([length for n in range(10) for length in (60 + 6 * n, 151 - 3 * n)])
+    n_few, n_many = (Search(table(*texts), table(*copies), 60).seeded_windows(3).count() for texts in (few, many))
+    # Ten times as many lengths add only the few windows that a shorter read can have at a target's end.
+    assert n_few <= n_many <= n_few + len(copies) // 10
+    fitter = Fitter(dict(enumerate(copies)))
+    fits = [[fit for fit in fitter.fits(text) if fit[0] == 0] for text in many]
+    expected = [(n, *own[0][1:], 0, len(own)) for n, own in enumerate(fits)]
+    assert_rows(place_reads(table(*many), table(*copies)), expected)
+
+
 def test_noisy_long_reads_are_followed_far_from_their_seed_diagonal(table):
     genome, invent = bases(30_000), random.Random(1)
 
@@ -109,8 +168,21 @@ def test_pairs_just_at_the_threshold_are_found(table, n_families, size):
 
 
 def test_a_common_contaminant_makes_few_candidates(table):
-    sketches = similarity._sketches(table(*(bases(270, 9_999) + bases(350, number) for number in range(300))), 21)
-    assert similarity._candidates(sketches, 0.5 - similarity.TOKEN_MARGIN).count() < 300
+    texts = [bases(270, 9_999) + bases(350, number) for number in range(300)]
+    sketches = similarity._sketches(table(*texts), 21, 1_024)
+    assert similarity._candidates(similarity._tokens(sketches, 1_024, 128), 0.5 - similarity.TOKEN_MARGIN).count() < 300
+
+
+def test_a_sketch_moves_once_per_block_of_a_large_family(spark, table):
+    family = similarity._sketches(table(*(bases(3_000) + bases(30, 1 + number) for number in range(150))), 21, 1_024)
+    pairs = spark.createDataFrame(list(combinations(range(150), 2)), "left long, right long")
+    assert similarity._in_tiles(pairs, family)[1].count() < 10 * 150
+
+
+def test_a_long_tandem_repeat_links_its_holders(table, small_limits):
+    unit = bases(7)
+    groups = overlap_groups(table(unit * 5_000, bases(50, 1) + mirror(unit * 15), unit * 14, bases(300, 2)))
+    assert_rows(groups, [(0, 0, 2), (1, 0, 2), (2, 2, 1), (3, 3, 1)])
 
 
 def test_a_region_is_read_from_just_its_slices(spark, table, tmp_path, configure):
