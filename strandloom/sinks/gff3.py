@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from strandloom.functions.spans import is_located
 from strandloom.functions.text import recode
+from strandloom.sinks.text import codec
 from strandloom.validation import Report, Stringency, enforce
 
 VERSION_LINE = "##gff-version 3"
@@ -61,7 +62,7 @@ def write_gff3(
     accepted.select(line.alias(VERSION_LINE)).write.options(comment="\x01").csv(
         path,
         header=True,
-        compression=compression,
+        compression=codec(compression),
         sep="\x02",
         quote="\x03",
         escape="\x04",

@@ -1,101 +1,21 @@
-"""Write lines of text, plain or compressed."""
+"""Write lines of text, plain or compressed, with Spark's own writer and commit protocol on every filesystem."""
 
-import struct
-import uuid
-from collections.abc import Iterator, Sequence
-from itertools import groupby, pairwise
-from operator import itemgetter
-from pathlib import Path
-from urllib.parse import quote
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from strandloom.storage import files
+# Hadoop's own zstd codec needs a native library. This one is written in Java and ships with Spark.
+_CODEC_CLASSES = {"zstd": "io.airlift.compress.zstd.ZstdCodec"}
 
-# Spark's names of the codecs that Arrow has too, with Arrow's name and the file extension of each.
-_ARROW_CODECS = {"none": (None, ""), "gzip": ("gzip", ".gz"), "bzip2": ("bz2", ".bz2"), "zstd": ("zstd", ".zst")}
 
-# The header of a skippable zstd frame (RFC 8878) whose content is the one byte that follows it.
-_SKIP_NEXT_BYTE = struct.pack("<II", 0x184D2A50, 1)
+def codec(compression: str) -> str:
+    """What Spark's text writers call none, gzip, bzip2, zstd or any other codec of theirs."""
+    return _CODEC_CLASSES.get(compression, compression)
 
 
 def write_lines(lines: DataFrame, path: str, compression: str = "none", folders: Sequence[str] = ()) -> None:
     """Write column `value`, each followed by a line feed, in a folder per value of the `folders` columns.
 
-    `compression` is none, gzip, bzip2, zstd or any other codec of Spark's text writer. Rows keep their order within
-    a partition, provided that it is sorted by `folders` first.
+    Rows keep their order within a partition, provided that it is sorted by `folders` first.
     """
-    lines = lines.select(*folders, "value")
-    if compression == "zstd":
-        _zstd_frames(lines, folders).write.partitionBy(*folders).text(path, compression="none")
-        for written in files.glob(lines.sparkSession, path, "*/" * len(folders) + "part-*"):
-            files.rename(lines.sparkSession, written, written + ".zst")
-    else:
-        lines.write.partitionBy(*folders).text(path, compression=compression)
-
-
-def write_many_files(lines: DataFrame, path: str, compression: str, folders: Sequence[str]) -> None:
-    """As `write_lines`, for partitions that are sorted by `folders` and fill thousands of them.
-
-    On a mounted filesystem the tasks write the files themselves, since Hadoop spends milliseconds on each and
-    commits them one by one. A file appears by a rename and a retried task writes the same files again, so lost
-    executors do no harm; a job that fails for good leaves the files it has finished.
-    """
-    root = files.mounted_path(lines.sparkSession, path)
-    if root is None or compression not in _ARROW_CODECS:
-        write_lines(lines, path, compression, folders)
-        return
-    codec, extension = _ARROW_CODECS[compression]
-    Path(root).mkdir(parents=True)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for place, runs in groupby(_runs_of_text(batches), itemgetter(0)):
-            levels = (f"{name}={quote(str(value), ' ')}" for name, value in zip(folders, place, strict=True))
-            folder = Path(root, *levels)
-            folder.mkdir(parents=True, exist_ok=True)
-            draft = folder / f".{uuid.uuid4().hex}"
-            with pa.output_stream(draft, compression=codec) as file:
-                for _, text in runs:
-                    file.write(text)
-            draft.replace(folder / f"part-{TaskContext.get().partitionId():05d}.txt{extension}")
-        yield from ()
-
-    lines.select(*folders, "value").mapInArrow(write, "unused int").write.format("noop").mode("append").save()
-
-
-def _runs_of_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.Buffer]]:
-    """For each run of rows that agree in all but the last column: those values, and the last column as lines."""
-    for batch in batches:
-        *folders, values = batch.columns
-        begins_run = np.arange(len(batch)) == 0
-        for folder in folders:
-            begins_run[1:] |= np.diff(folder.dictionary_encode(null_encoding="encode").indices) != 0
-        ended = pc.binary_join_element_wise(values, pa.scalar("", values.type), pa.scalar("\n", values.type))
-        _, offsets, text = ended.cast(pa.large_binary()).buffers()
-        offsets = np.frombuffer(offsets, np.int64)
-        for low, high in pairwise([*np.flatnonzero(begins_run), len(batch)]):
-            yield tuple(folder[low].as_py() for folder in folders), text[offsets[low] : offsets[high]]
-
-
-def _zstd_frames(lines: DataFrame, folders: Sequence[str]) -> DataFrame:
-    """Runs of lines as zstd frames that Spark's text writer can put into files.
-
-    Spark reads zstd text but cannot write it without a native Hadoop library. Frames may be concatenated, and each
-    is followed by a skippable one that swallows the line feed which the writer adds.
-    """
-
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for frame_no, (place, text) in enumerate(_runs_of_text(batches)):
-            frame = pa.compress(text, "zstd", asbytes=True) + _SKIP_NEXT_BYTE
-            places = pa.array([place], pa.list_(pa.string()))
-            yield pa.record_batch({"place": places, "frame_no": [frame_no], "frame": [frame]})
-
-    labelled = lines.select(*(F.col(name).cast("string") for name in folders), "value")
-    frames = labelled.mapInArrow(compress, "place array<string>, frame_no long, frame binary")
-    frames = frames.withColumns({name: F.col("place")[at] for at, name in enumerate(folders)})
-    return frames.sortWithinPartitions(*folders, "frame_no").select(*folders, F.col("frame").cast("string"))
+    lines.select(*folders, "value").write.partitionBy(*folders).text(path, compression=codec(compression))

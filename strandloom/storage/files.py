@@ -16,13 +16,6 @@ def qualified(spark: SparkSession, uri: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
-def mounted_path(spark: SparkSession, uri: str) -> str | None:
-    """The path under which the operating system knows a `file:` URI, as on NFS or Lustre; None for other schemes."""
-    filesystem, path = _locate(spark, uri)
-    full = filesystem.makeQualified(path).toUri()
-    return full.getPath() if full.getScheme() == "file" else None
-
-
 def literal(uri: str) -> str:
     """The glob pattern that matches only `uri`. Spark's readers take every path for a pattern."""
     return re.sub(r"[][*?{}\\]", r"\\\g<0>", uri)
@@ -39,9 +32,3 @@ def touch(spark: SparkSession, uri: str) -> None:
     """Create an empty file; fails if there is one."""
     filesystem, path = _locate(spark, uri)
     filesystem.create(path, False).close()
-
-
-def rename(spark: SparkSession, old: str, new: str) -> None:
-    filesystem, path = _locate(spark, old)
-    if not filesystem.rename(path, _locate(spark, new)[1]):
-        raise OSError(f"could not rename {old} to {new}")

@@ -9,7 +9,6 @@ from pyspark.errors import AnalysisException
 import strandloom
 from strandloom.schemas import FEATURES, LONG, READS, SEQUENCES, table
 from strandloom.sources import archive
-from strandloom.storage import files
 from tests.support.compare import assert_rows
 
 FEW_EXAMPLES = settings(
@@ -84,13 +83,15 @@ def test_reads_survive_a_round_trip(spark, tmp_path_factory, records):
     assert_rows(strandloom.read_fastq(spark, path), reads)
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_a_long_archived_file_is_restored_in_volumes_that_begin_with_records(
-    spark, tmp_path, monkeypatch, small_limits, mounted
-):
-    if not mounted:
-        monkeypatch.setattr(files, "mounted_path", lambda spark, uri: None)
-    lines = [f">s{number}" if number % 11 == 0 else "acgt\r" for number in range(300)]
+def test_a_stopped_zstd_export_leaves_nothing_that_looks_complete(spark, tmp_path):
+    reads = spark.createDataFrame([("r", None, "DNA", "ac", 2, "II")] * 20 + [("r", None, "DNA", "ac", 2, "I")], READS)
+    with pytest.raises(Exception, match="write_fastq"):
+        strandloom.write_fastq(reads, str(tmp_path / "out"), compression="zstd")
+    assert not [*tmp_path.glob("out/part-*"), *tmp_path.glob("out/_SUCCESS")]
+
+
+def test_a_long_archived_file_is_restored_verbatim_in_volumes_that_begin_with_records(spark, tmp_path, small_limits):
+    lines = [f">s{number}" if number % 11 == 0 else "acgt\r" for number in range(300)] + ["\r>hidden"]
     archived = spark.createDataFrame(
         [(7, 2 * n, line) for n, line in enumerate(lines)][::-1], "file_id long, line_no long, line string"
     )
