@@ -11,7 +11,7 @@ from strandloom.functions.text import WIDE_HASH
 from strandloom.operators import releases
 from strandloom.operators.feature_stats import annotation_summary
 from strandloom.operators.sequence_sets import current_versions
-from strandloom.plans.warehouse import DIALECTS, MARKERS, arrival_month, load, restore, scan_delivered
+from strandloom.plans.warehouse import DIALECTS, MARKERS, arrival_month, delivered_files, load, restore, scan_delivered
 from strandloom.schemas import FEATURES, LONG, SEQUENCES, TEXT, table
 from strandloom.session import side_by_side
 from strandloom.sources.archive import folder_value, with_file_id
@@ -28,7 +28,7 @@ RECORD = table(file_format=TEXT, file_id=LONG, record_index=LONG)
 
 
 def _sound_records(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
-    return scan_delivered(spark, data_dir, file_format).keep(OnMalformed.TRUNCATE)
+    return delivered_files(spark, data_dir, file_format).keep(OnMalformed.TRUNCATE)
 
 
 def _over_formats(spark: SparkSession, formats: Collection[str], rows_of: Callable[[str], DataFrame]) -> DataFrame:
@@ -105,7 +105,7 @@ def annotated_release_load(spark: SparkSession, data_dir: str, root: str | None
     )
 
     def parse_once(file_format: str) -> tuple[str, DataFrame]:
-        return file_format, scan_delivered(spark, data_dir, file_format).stored().keep(OnMalformed.TRUNCATE)
+        return file_format, materialize(_sound_records(spark, data_dir, file_format), "records")
 
     def features(file_format: str) -> DataFrame:
         return features_of(records[file_format], DIALECTS[file_format], Stringency.LENIENT)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandloom.plans.warehouse import load, scan_delivered
+from strandloom.plans.warehouse import delivered_files, load, scan_delivered
 from strandloom.sinks.fasta import write_fasta
 from strandloom.sinks.fastq import write_fastq
 from strandloom.sinks.gff3 import VERSION_LINE, write_gff3
@@ -47,7 +47,7 @@ def export_gff3(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 def genbank_to_fasta(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Convert the GenBank files, each up to its first malformed record, to FASTA with a folder per alphabet."""
-    return _as_fasta(spark, scan_delivered(spark, data_dir, "GENBANK").keep(OnMalformed.TRUNCATE), root, "alphabet")
+    return _as_fasta(spark, delivered_files(spark, data_dir, "GENBANK").keep(OnMalformed.TRUNCATE), root, "alphabet")
 
 
 def fastq_to_fasta(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -10,8 +10,9 @@ from strandloom.schemas import LONG, TEXT, table
 from strandloom.sources import fasta
 from strandloom.sources.archive import folder_value, restore_files
 from strandloom.sources.fastq import scan_fastq
-from strandloom.sources.flatfile import EMBL, GENBANK, scan_flat_file
-from strandloom.sources.records import Records
+from strandloom.sources.flatfile import EMBL, GENBANK, flat_files
+from strandloom.sources.records import MarkedFiles, Records
+from strandloom.sources.scan import scan_text
 from strandloom.storage.scratch import scratch_path
 
 TIME = TimestampType()
@@ -30,6 +31,7 @@ TABLES = {
     "rich_records": table(table(record_id=LONG, revised_at=TIME), schemas.RICH_RECORDS),
     # What earlier loads have kept.
     "stored_reads": table(table(read_id=LONG, sample_id=LONG), schemas.READS),
+    "strain_reads": table(table(read_id=LONG, sample_id=LONG), schemas.READS),
     "stored_sequences": table(table(sequence_id=LONG), schemas.SEQUENCES, taxon=TEXT),
     "stored_features": table(
         feature_id=LONG,
@@ -84,12 +86,18 @@ def restore_alphabet(spark: SparkSession, data_dir: str, file_format: str, alpha
     return restore(spark, data_dir, file_format, listed_files(spark, data_dir, alphabet).select("file_id"))
 
 
-def scan_delivered(spark: SparkSession, data_dir: str, file_format: str) -> Records:
-    """The records of all FASTQ files, or of all files of another format that declare a known alphabet, in one scan."""
-    if file_format == "FASTQ":
-        return scan_fastq(spark, restore(spark, data_dir, file_format), volumes=True)
+def delivered_files(spark: SparkSession, data_dir: str, file_format: str) -> MarkedFiles:
+    """All FASTA, GenBank or EMBL files that declare a known alphabet, in one scan."""
     files = listed_files(spark, data_dir, *ALPHABETS).select("file_id", "alphabet")
     path = restore(spark, data_dir, file_format, files)
     if file_format == "FASTA":
-        return fasta.scan_fasta(spark, path, folder_value("alphabet"), volumes=True)
-    return scan_flat_file(spark, path, DIALECTS[file_format], folder_value("alphabet"), volumes=True)
+        return fasta.fasta_files(spark, path, folder_value("alphabet"), volumes=True)
+    scan = scan_text(spark, path, MARKERS[file_format], volumes=True)
+    return flat_files(scan, DIALECTS[file_format], folder_value("alphabet"))
+
+
+def scan_delivered(spark: SparkSession, data_dir: str, file_format: str) -> Records:
+    """The records of all FASTQ files, or of the `delivered_files` of another format, malformed ones included."""
+    if file_format == "FASTQ":
+        return scan_fastq(spark, restore(spark, data_dir, file_format), volumes=True)
+    return delivered_files(spark, data_dir, file_format).records()

@@ -1,5 +1,7 @@
 """A Spark session with the settings that suit sequence data. The library also works in any other session."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -20,16 +22,26 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+ONE_PER_CORE = (
+    # Otherwise Spark lists many folders with a task per folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+    # Otherwise the size of splits follows the executors that are alive, and a loader's two passes may disagree.
+    "spark.sql.files.minPartitionNum",
+)
+
+# For each session and setting, how many blocks of `unless_configured` rely on it just now.
+_borrowers: Counter[tuple[int, str]] = Counter()
+_borrowing = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("strandloom").config(map={**DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
-
-
-def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs all its tasks in one JVM."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key in ONE_PER_CORE:
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -37,22 +49,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings under which Spark lists many folders with a task per core, and not with a task per folder."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-
-
 @contextmanager
 def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of `settings` that the user has not set."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply, for the length of the block, those of `settings` that the user has not set. Threads may overlap."""
+    with _borrowing:
+        borrowed = [key for key in settings if _borrowers[id(spark), key] or spark.conf.get(key, None) is None]
+        for key in borrowed:
+            _borrowers[id(spark), key] += 1
+            spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _borrowing:
+            for key in borrowed:
+                _borrowers[id(spark), key] -= 1
+                if not _borrowers[id(spark), key]:
+                    spark.conf.unset(key)
 
 
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from strandloom.functions.alphabets import all_legal, alphabet_column, normal_case
 from strandloom.functions.headers import entry_description, entry_name
 from strandloom.functions.text import BLANKS, first_line, first_word, trim_blanks, without_stray
-from strandloom.sources.records import OnMalformed, Records, positioned
+from strandloom.schemas import SEQUENCES
+from strandloom.sources.records import MarkedFiles, OnMalformed, Records, positioned
 from strandloom.sources.scan import Paths, scan_text
 from strandloom.validation import Report
 
@@ -14,36 +15,39 @@ MARKER = ">"
 LAYOUT = "\n" + BLANKS
 
 
-def scan_fasta(
+def fasta_files(
     spark: SparkSession, path: Paths, alphabet: str | Column, *, header: str = "plain", volumes: bool = False
-) -> Records:
-    """Every record of the files, with the columns of a sequences table. See `read_fasta` for the arguments."""
+) -> MarkedFiles:
+    """The files at `path`, whose records have the columns of a sequences table. See `read_fasta` for the arguments."""
     if header not in ("plain", "rich"):
         raise ValueError(f"header must be 'plain' or 'rich', got {header!r}")
-    scan = scan_text(spark, path, MARKER, volumes)
-    top = first_line("text")
-    parts = scan.numbered().withColumns(
-        {
-            "alphabet": alphabet_column(alphabet),
-            "header": trim_blanks(top),
-            "block": F.substr("text", F.length(top) + 1),
-        }
-    )
-    line, label = F.col("header"), F.col("alphabet")
-    illegal = ~F.coalesce(all_legal(F.col("block"), label, ignoring=LAYOUT), F.lit(False))
-    residues = F.concat_ws("", F.split(without_stray(F.col("block"), BLANKS), "\n"))
-    records = parts.withColumns({"residues": residues, "problem": F.when(illegal, "illegal residue")}).select(
-        "source_file",
-        F.col("index").alias("record_index"),
-        "problem",
-        F.when(F.col("problem").isNotNull(), F.concat(F.lit(MARKER), "text")).alias("raw_text"),
-        (entry_name(line) if header == "rich" else first_word(line)).alias("name"),
-        (entry_description(line) if header == "rich" else line).alias("description"),
-        "alphabet",
-        normal_case("residues", label, checked=True).alias("sequence"),
-        F.octet_length("residues").cast("long").alias("length"),
-    )
-    return Records(records, scan.few_splits)
+    label, line = alphabet_column(alphabet), F.col("header")
+
+    def block(text: Column) -> Column:
+        return F.substr(text, F.length(first_line(text)) + 1)
+
+    def problem(text: Column) -> Column:
+        return F.when(~F.coalesce(all_legal(block(text), label, ignoring=LAYOUT), F.lit(False)), "illegal residue")
+
+    def parse(rows: DataFrame) -> DataFrame:
+        text = F.col("text")
+        parts = rows.withColumns({"alphabet": label, "header": trim_blanks(first_line(text)), "block": block(text)})
+        residues = F.concat_ws("", F.split(without_stray(F.col("block"), BLANKS), "\n"))
+        return parts.withColumn("residues", residues).withColumns(
+            {
+                "name": entry_name(line) if header == "rich" else first_word(line),
+                "description": entry_description(line) if header == "rich" else line,
+                "sequence": normal_case("residues", F.col("alphabet"), checked=True),
+                "length": F.octet_length("residues").cast("long"),
+            }
+        )
+
+    return MarkedFiles(scan_text(spark, path, MARKER, volumes), problem, parse, SEQUENCES.names)
+
+
+def scan_fasta(spark: SparkSession, path: Paths, alphabet: str | Column, **options) -> Records:
+    """Every record of the `fasta_files`, malformed ones included."""
+    return fasta_files(spark, path, alphabet, **options).records()
 
 
 def read_fasta(
@@ -69,5 +73,5 @@ def read_fasta(
         volumes: Read each folder as one file that was cut between records, its volumes in the order of their names.
         report: Takes the counts that would otherwise be logged.
     """
-    records = scan_fasta(spark, path, alphabet, header=header, volumes=volumes)
-    return positioned(records.keep(on_malformed, report), with_position)
+    files = fasta_files(spark, path, alphabet, header=header, volumes=volumes)
+    return positioned(files.keep(on_malformed, report, with_position), with_position)

@@ -51,26 +51,31 @@ def _fold_by_shuffle(lines: DataFrame) -> DataFrame:
 def group_by_four(scan: TextScan) -> DataFrame:
     """A row per four lines of a scan: their position and the `LINES`, which are null where the file ends early.
 
-    Groups are formed in the task that read them. Only the lines of those that straddle two splits are shuffled.
+    Groups are formed in the task that read them. Those that straddle two splits are put together from the lines that
+    the scan's first pass kept at the splits' edges.
     """
-    lines = scan.numbered().withColumns({"record_index": F.shiftright("index", 2), "slot": F.col("index") % 4})
+    place = {"record_index": F.shiftright("index", 2), "slot": F.col("index") % 4}
     if not scan.few_splits:
-        return _fold_by_shuffle(lines)
+        return _fold_by_shuffle(scan.numbered().withColumns(place))
+    lines, edges = (rows.withColumns(place) for rows in scan.numbered_with_edges())
     group_first, split_first, split_end = 4 * F.col("record_index"), F.col("split_first"), F.col("next_split_first")
     straddles = F.coalesce((group_first < split_first) | (group_first + 4 > split_end), F.lit(False))
-    # This filter reaches the index of splits. If it leaves none, as with gzip files, Spark skips the scan for seams.
-    cuts_a_group = (split_first % 4 != 0) | (split_end % 4 != 0)
-    seams = lines.where(cuts_a_group).where(straddles)
+    seams = edges.where(straddles)
     inside = lines.where(~straddles).select(
         F.when(F.col("slot") == 0, F.col("source_file")).alias("source_file"), "record_index", "text"
     )
     return inside.mapInArrow(_fold_in_order, _GROUPS).union(_fold_by_shuffle(seams))
 
 
+def _unwrapped(scan: TextScan) -> DataFrame:
+    lines = scan.numbered()
+    return unwrap_records(lines if scan.few_splits else lines.sortWithinPartitions("source_file", "index"))
+
+
 def scan_fastq(spark: SparkSession, path: Paths, *, wrapped: bool = False, volumes: bool = False) -> Records:
     """Every record of the files, with the columns of a reads table. See `read_fastq` for the arguments."""
     scan = scan_text(spark, path, volumes=volumes)
-    groups = unwrap_records(scan.numbered()) if wrapped else group_by_four(scan)
+    groups = _unwrapped(scan) if wrapped else group_by_four(scan)
     title, sequence, separator, quality = map(F.col, LINES)
     header = F.substr(title, F.lit(2))
     problem = (

@@ -15,7 +15,7 @@ from strandloom.functions import locations
 from strandloom.functions.alphabets import all_legal, alphabet_column, normal_case
 from strandloom.functions.text import BLANKS, first_line, trim_blanks
 from strandloom.schemas import FEATURES, POSITION, SEQUENCES
-from strandloom.sources.records import OnMalformed, Records, positioned
+from strandloom.sources.records import MarkedFiles, OnMalformed, Records, positioned
 from strandloom.sources.scan import Paths, TextScan, scan_text
 from strandloom.validation import Report, Stringency, enforce
 
@@ -69,50 +69,48 @@ EMBL = Dialect(
 )
 
 
-def parse_flat_file(scan: TextScan, dialect: Dialect, alphabet: str | Column) -> Records:
-    """Every record of a scan, with the columns of a sequences table and its `feature_table` as text."""
-    text, body, label = F.col("text"), F.col("body"), F.col("alphabet")
-    parts = scan.numbered().withColumns(
-        {
-            "alphabet": alphabet_column(alphabet),
-            "name": F.regexp_extract(first_line(text), dialect.name_pattern, 1),
-            "body": F.substring_index(text, END_OF_RECORD, 1),
-        }
-    )
-    after_keyword = F.get(F.split(body, rf"\n{dialect.residue_keyword}[^\n]*", 2), 1)
-    parts = parts.withColumn("block", F.coalesce(after_keyword, F.lit("")))
-    legal = F.coalesce(all_legal(F.col("block"), label, ignoring=LAYOUT, t_as_u=True), F.lit(False))
-    parts = parts.withColumns(
-        {
-            "residues": F.regexp_replace("block", f"[{LAYOUT}]+", ""),
-            "problem": F.when(F.col("name") == "", "no name")
+def flat_files(scan: TextScan, dialect: Dialect, alphabet: str | Column) -> MarkedFiles:
+    """The files of a scan, whose records have the columns of a sequences table and their `feature_table` as text."""
+    label = alphabet_column(alphabet)
+
+    def name(text: Column) -> Column:
+        return F.regexp_extract(first_line(text), dialect.name_pattern, 1)
+
+    def block(body: Column) -> Column:
+        return F.coalesce(F.get(F.split(body, rf"\n{dialect.residue_keyword}[^\n]*", 2), 1), F.lit(""))
+
+    def problem(text: Column) -> Column:
+        legal = all_legal(block(F.substring_index(text, END_OF_RECORD, 1)), label, ignoring=LAYOUT, t_as_u=True)
+        return (
+            F.when(name(text) == "", "no name")
             .when(~text.contains(END_OF_RECORD), "not closed by //")
-            .when(~legal, "illegal residue"),
-        }
-    )
-    description = trim_blanks(F.regexp_replace(dialect.description_lines(body), r"[ \t]*+\n[ \t\n]*+", " "))
-    sequence = normal_case("residues", label, checked=True)
-    records = parts.select(
-        "source_file",
-        F.col("index").alias("record_index"),
-        "problem",
-        F.when(F.col("problem").isNotNull(), F.concat(F.lit(dialect.marker), text)).alias("raw_text"),
-        "name",
-        F.nullif(description, F.lit("")).alias("description"),
-        "alphabet",
-        # The databases spell RNA with t.
-        F.when(label == "RNA", F.replace(sequence, F.lit("t"), F.lit("u"))).otherwise(sequence).alias("sequence"),
-        F.octet_length("residues").cast("long").alias("length"),
-        dialect.feature_lines(body).alias("feature_table"),
-    )
-    return Records(records, scan.few_splits)
+            .when(~F.coalesce(legal, F.lit(False)), "illegal residue")
+        )
+
+    def parse(rows: DataFrame) -> DataFrame:
+        body, own_label = F.col("body"), F.col("alphabet")
+        parts = rows.withColumns({"alphabet": label, "body": F.substring_index("text", END_OF_RECORD, 1)})
+        description = trim_blanks(F.regexp_replace(dialect.description_lines(body), r"[ \t]*+\n[ \t\n]*+", " "))
+        sequence = normal_case("residues", own_label, checked=True)
+        return parts.withColumn("residues", F.regexp_replace(block(body), f"[{LAYOUT}]+", "")).withColumns(
+            {
+                "name": name(F.col("text")),
+                "description": F.nullif(description, F.lit("")),
+                # The databases spell RNA with t.
+                "sequence": F.when(own_label == "RNA", F.replace(sequence, F.lit("t"), F.lit("u"))).otherwise(sequence),
+                "length": F.octet_length("residues").cast("long"),
+                "feature_table": dialect.feature_lines(body),
+            }
+        )
+
+    return MarkedFiles(scan, problem, parse, [*SEQUENCES.names, "feature_table"])
 
 
 def scan_flat_file(
     spark: SparkSession, path: Paths, dialect: Dialect, alphabet: str | Column, *, volumes: bool = False
 ) -> Records:
-    """Every record of the GenBank or EMBL files at `path`; see `parse_flat_file`."""
-    return parse_flat_file(scan_text(spark, path, dialect.marker, volumes), dialect, alphabet)
+    """Every record of the GenBank or EMBL files at `path`, malformed ones included; see `flat_files`."""
+    return flat_files(scan_text(spark, path, dialect.marker, volumes), dialect, alphabet).records()
 
 
 def features_of(
@@ -161,7 +159,8 @@ def read_flat_file(
     report: Report | None = None,
 ) -> DataFrame:
     """Load flat files as a sequences table. The arguments are those of `read_fasta`."""
-    records = scan_flat_file(spark, path, dialect, alphabet, volumes=volumes).keep(on_malformed, report)
+    files = flat_files(scan_text(spark, path, dialect.marker, volumes), dialect, alphabet)
+    records = files.keep(on_malformed, report, with_position)
     return positioned(records.select(*POSITION.names, *SEQUENCES.names), with_position)
 
 
@@ -182,7 +181,8 @@ def read_flat_file_features(
     Under STRICT a spliced feature fails the query; the other stringencies keep its bounding span.
     `with_position` also adds `feature_index`, which counts from 0 within the record.
     """
-    records = scan_flat_file(spark, path, dialect, alphabet, volumes=volumes).keep(on_malformed, report)
+    files = flat_files(scan_text(spark, path, dialect.marker, volumes), dialect, alphabet)
+    records = files.keep(on_malformed, report, with_position)
     features = features_of(records, dialect, stringency, report)
     return positioned(features.select(*POSITION.names, "feature_index", *FEATURES.names), with_position)
 

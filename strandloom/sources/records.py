@@ -1,14 +1,16 @@
 """The records of a set of files, well-formed or not, and the policies that decide which of them to load."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.distributed.skew import salted_join
 from strandloom.schemas import POSITION
+from strandloom.sources.scan import TextScan
 from strandloom.storage.scratch import materialize, save
 from strandloom.validation import Report, fail_on, tally
 
@@ -26,6 +28,16 @@ class OnMalformed(StrEnum):
     REFUSE = "refuse"  # leave out the whole file
 
 
+_ROW_BY_ROW = (OnMalformed.FAIL, OnMalformed.SKIP)
+
+
+def _without_malformed(rows: DataFrame, policy: OnMalformed, whereabouts: Column, report: Report | None) -> DataFrame:
+    is_bad = F.col("problem").isNotNull()
+    if policy is OnMalformed.FAIL:
+        return fail_on(rows, F.when(is_bad, F.format_string("malformed record %s: %s", whereabouts, "problem")))
+    return tally(rows, "malformed records skipped", is_bad, report).where(~is_bad)
+
+
 @dataclass(frozen=True)
 class Records:
     """A row per record: `source_file`, `record_index`, `problem`, `raw_text` and the fields of its format.
@@ -77,12 +89,8 @@ class Records:
     def keep(self, on_malformed: str, report: Report | None = None) -> DataFrame:
         """The records that a policy lets through. Under `skip`, the others are counted into `report`."""
         policy = OnMalformed(on_malformed)
-        if policy is OnMalformed.FAIL:
-            where = F.format_string("malformed record %d of %s: ", "record_index", "source_file")
-            kept = fail_on(self.rows, F.when(F.col("problem").isNotNull(), F.concat(where, "problem")))
-        elif policy is OnMalformed.SKIP:
-            counted = tally(self.rows, "malformed records skipped", F.col("problem").isNotNull(), report)
-            kept = counted.where(F.col("problem").isNull())
+        if policy in _ROW_BY_ROW:
+            kept = _without_malformed(self.rows, policy, F.format_string("%d of %s", *reversed(POSITION.names)), report)
         elif policy is OnMalformed.REFUSE:
             kept = self._join_damage("left_anti")
         else:
@@ -97,6 +105,42 @@ class Records:
         return salted_join(self.rows, damage, ["source_file"], how)
 
 
+@dataclass(frozen=True)
+class MarkedFiles:
+    """Files whose records each start with the marker of `scan`.
+
+    `problem` tells what is wrong with a record's text, or null. `parse` adds the `fields` to rows with a `text`.
+    """
+
+    scan: TextScan
+    problem: Callable[[Column], Column]
+    parse: Callable[[DataFrame], DataFrame]
+    fields: list[str]
+
+    def records(self) -> Records:
+        """All records, malformed ones included."""
+        rows = self.scan.numbered().withColumn("problem", self.problem(F.col("text")))
+        raw_text = F.when(F.col("problem").isNotNull(), F.concat(F.lit(self.scan.marker), "text")).alias("raw_text")
+        position = ["source_file", F.col("index").alias("record_index")]
+        return Records(self.parse(rows).select(*position, "problem", raw_text, *self.fields), self.scan.few_splits)
+
+    def keep(self, on_malformed: str, report: Report | None = None, with_position: bool = True) -> DataFrame:
+        """As `Records.keep`, in two passes at most.
+
+        `fail` and `skip` take just one without `with_position`, and `record_index` is then null.
+        """
+        policy, index, damage = OnMalformed(on_malformed), F.col("index"), F.col("first_malformed")
+        if policy in _ROW_BY_ROW and with_position:
+            return self.records().keep(policy, report)
+        if policy in _ROW_BY_ROW:
+            rows = self.scan.unnumbered().withColumn("problem", self.problem(F.col("text")))
+            rows, index = _without_malformed(rows, policy, F.col("whereabouts"), report), F.lit(None).cast("long")
+        else:
+            rows = self.scan.numbered(lambda text: self.problem(text).isNotNull())
+            rows = rows.where(damage.isNull() if policy is OnMalformed.REFUSE else damage.isNull() | (index < damage))
+        return self.parse(rows).select("source_file", index.alias("record_index"), *self.fields)
+
+
 def positioned(rows: DataFrame, with_position: bool) -> DataFrame:
     """`rows` with or without the columns that tell where in which file each one stood."""
     return rows if with_position else rows.drop(*POSITION.names, "feature_index")

@@ -1,137 +1,196 @@
 """Find the records of FASTQ files whose residues and qualities are wrapped, in parallel within each file.
 
-Where a record ends depends on all lines before it. So a file is cut into blocks of lines, and every block is
-parsed behind a *carry*: the lines of the record that the block before it left unfinished. The carries are first
-guessed from each block alone, then checked against what parsing really left over, and blocks with a wrong carry
-are parsed again until none is left. The result is exactly that of reading the file from start to end, and the
-guesses are nearly always right.
+Where a record ends depends on all lines before it, but only on their *shapes*: how long each is, and whether it starts
+with `@` or `+`. So a file is cut into blocks of lines, and every block is parsed behind a *carry*: up to four shapes,
+one for each part of the record that the blocks before it left unfinished. Carries are first guessed from each block
+alone. A walk over one small row per block then checks them, and steps over blocks that lie wholly inside one part;
+blocks with a wrong carry are parsed again until none is left. The result is exactly that of reading the file from start
+to end. Text is touched only once the carries are settled, and only records that span blocks are shuffled.
 """
 
 from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from strandloom.distributed.running import min_after, sum_before, with_running
-from strandloom.schemas import LONG, TEXT, table
-from strandloom.storage.scratch import materialize
+from strandloom.distributed.skew import broadcast_if_few
+from strandloom.functions.vectorized import prefix_sums, run_starts
+from strandloom.schemas import POSITION
+from strandloom.storage.scratch import materialize_counted
 
 BLOCK_LINES = 8_192
 
 # The four parts of a record, each as one line.
 LINES = ("title", "sequence", "separator", "quality")
 
-_BLOCK = ["source_file", "block"]
-_RECORD = table(**dict.fromkeys(LINES, TEXT))
-_PARSED = table(records=ArrayType(_RECORD), n_records=LONG, leftover=TEXT)
+# A shape is a line's length times 4, plus one of these marks.
+_AT, _PLUS = 1, 2
 
+Carry = list[int]
 
-def split_records(lines: list[str], start: int = 0) -> tuple[list[tuple], str | None]:
-    """The records from line `start` on, and the text of the unfinished one after them.
-
-    Nothing can be trusted after a record of the wrong shape. That record is the last, and the text is None.
-    """
-    records, n_lines = [], len(lines)
-    while start < n_lines:
-        title = lines[start]
-        if not title.startswith("@"):
-            return [*records, (title, None, None, None)], None
-        plus = start + 1
-        while plus < n_lines and not lines[plus].startswith("+"):
-            plus += 1
-        sequence = "".join(lines[start + 1 : plus])
-        end, missing = plus + 1, len(sequence)
-        while end < n_lines and (missing > 0 or end == plus + 1):
-            missing -= len(lines[end])
-            end += 1
-        if missing > 0 or end == plus + 1:
-            break
-        records.append((title, sequence, lines[plus], "".join(lines[plus + 1 : end])))
-        if missing < 0 or lines[plus][1:] not in ("", title[1:]):
-            return records, None
-        start = end
-    return records, "".join(line + "\n" for line in lines[start:])
-
-
-def guess_leftover(lines: list[str]) -> str:
-    """What a block probably leaves unfinished: the leftover from the first line at which whole records parse."""
-    for start, line in enumerate(lines):
-        if line.startswith("@"):
-            _, leftover = split_records(lines, start)
-            if leftover is not None:
-                return leftover
-    return ""
-
-
-def _lines_of(texts: pa.Array) -> Iterator[list[str]]:
-    return (text.as_py().split("\n")[:-1] for text in texts)
+_CARRY = pa.list_(pa.int64())
+_BLOCKS = "source_file string, first_line long, lines array<string>, shapes array<long>, guess array<long>"
+_PARSED = "n_records long, leftover array<long>, n_chars long, has_plus boolean"
+_WALKED = pa.schema(
+    {"source_file": pa.string(), "first_line": pa.int64(), "block": pa.int64(), "carry": _CARRY}
+    | {"n_records": pa.int64(), "leftover": _CARRY, "n_chars": pa.int64(), "has_plus": pa.bool_()}
+    | {"stale": pa.bool_(), "first_record": pa.int64(), "n_finished": pa.int64()}
+)
 
 
-def _guess_leftovers(texts: pa.Array) -> pa.Array:
-    return pa.array([guess_leftover(lines) for lines in _lines_of(texts)], pa.string())
-
-
-def _parse_blocks(texts: pa.Array) -> pa.Array:
-    parsed = map(split_records, _lines_of(texts))
-    return pa.array([(records, len(records), leftover) for records, leftover in parsed], to_arrow_type(_PARSED))
-
-
-def _parse(blocks: DataFrame) -> DataFrame:
-    parsed = F.arrow_udf(_parse_blocks, _PARSED)(F.concat("carry", "text"))
-    return blocks.select(*_BLOCK, "carry", parsed.alias("parsed")).select(*_BLOCK, "carry", "parsed.*")
+class _Parse(NamedTuple):
+    """For each record the lines at which its parts start and at which it ends; the last may be unfinished.
 
+    `leftover` is the carry for the next block, or None after a record of the wrong shape, which is then the last.
+    """
 
-def _blocks(lines: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("index", "text")))["text"]
-    return lines.groupBy("source_file", F.expr(f"index div {BLOCK_LINES}").alias("block")).agg(
-        F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text")
-    )
+    bounds: np.ndarray
+    leftover: Carry | None
+
+
+class _Lines:
+    """Where a record would end if it started at each line, worked out for all lines at once."""
+
+    def __init__(self, shapes: np.ndarray):
+        self.shapes, self.chars, n_lines = shapes, prefix_sums(shapes >> 2), len(shapes)
+        pluses, title = np.append(np.flatnonzero(shapes & _PLUS), n_lines), np.arange(n_lines)
+        plus = pluses[np.searchsorted(pluses, title, "right")]
+        quality = np.minimum(plus + 1, n_lines)
+        due = self.chars[quality] + self.chars[plus] - self.chars[1:]
+        end = np.maximum(np.searchsorted(self.chars, due), plus + 2)
+        is_title, plus_length = shapes & _AT > 0, self.chars[quality] - self.chars[plus]
+        self.unfinished, end = is_title & (end > n_lines), np.minimum(end, n_lines)
+        self.sound = is_title & (self.chars[end] == due) & ((plus_length == 1) | (plus_length == shapes >> 2))
+        self.bounds = np.column_stack([title, title + 1, *np.where(is_title, [plus, quality, end], title + 1)])
+        self._following = np.where(self.sound & ~self.unfinished, end, n_lines).tolist()
+
+    def parse(self, start: int = 0) -> _Parse:
+        titles = []
+        while start < len(self._following):
+            titles.append(start)
+            start = self._following[start]
+        bounds = self.bounds[titles]
+        if not self.unfinished[titles[-1]]:
+            return _Parse(bounds, [] if self.sound[titles[-1]] else None)
+        merged = 4 * np.diff(self.chars[bounds[-1]]) + [_AT, 0, _PLUS, 0]
+        return _Parse(bounds, merged[bounds[-1, :4] < len(self.shapes)].tolist())
+
+    def guess_leftover(self) -> Carry:
+        """What the block probably leaves unfinished: the leftover from the first line at which whole records parse."""
+        leftovers = (self.parse(start).leftover for start in np.flatnonzero(self.sound | self.unfinished).tolist())
+        return next((leftover for leftover in leftovers if leftover is not None), [])
+
+
+def _behind(carry: pa.ListScalar, shapes: pa.ListScalar) -> _Parse:
+    return _Lines(np.concatenate([carry.values.to_numpy(), shapes.values.to_numpy()])).parse()
+
+
+def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of consecutive lines as `_BLOCKS`, in the task that holds them."""
+    for batch in batches:
+        index, text = batch["index"].to_numpy(), batch["text"]
+        files = batch["source_file"].dictionary_encode().indices.to_numpy()
+        firsts = run_starts(files, index - np.arange(len(index)), index // BLOCK_LINES)
+        at, plus = (pc.starts_with(text, mark).to_numpy(zero_copy_only=False) for mark in "@+")
+        flat = 4 * pc.utf8_length(text).to_numpy().astype(np.int64) + _AT * at + _PLUS * plus
+        lines, shapes = (pa.ListArray.from_arrays(np.int32([*firsts, len(index)]), values) for values in (text, flat))
+        guesses = pa.array((_Lines(own.values.to_numpy()).guess_leftover() for own in shapes), _CARRY)
+        columns = [batch["source_file"].take(firsts), index[firsts], lines, shapes, guesses]
+        yield pa.record_batch(columns, ["source_file", "first_line", "lines", "shapes", "guess"])
+
+
+def _summaries(blocks: DataFrame) -> DataFrame:
+    """What each block comes to behind its `carry`."""
+
+    def summarize(carries: pa.Array, all_shapes: pa.Array) -> pa.Array:
+        rows = []
+        for carry, shapes in zip(carries, all_shapes, strict=True):
+            (bounds, leftover), own = _behind(carry, shapes), shapes.values.to_numpy()
+            rows.append((len(bounds) - bool(leftover), leftover, (own >> 2).sum(), (own & _PLUS).any()))
+        return pa.array(rows, pa.struct(list(_WALKED)[4:8]))
+
+    key = ["source_file", "first_line", "block", "carry"]
+    return blocks.select(*key, F.arrow_udf(summarize, _PARSED)("carry", "shapes").alias("own")).select(*key, "own.*")
+
+
+def _passed_through(carry: Carry, block: dict) -> Carry | None:
+    """The leftover of a block that lies wholly inside the residues or the qualities of a carry; else None."""
+    title, residues, plus, quality = [*carry, 0, 0, 0, 0][:4]
+    if title and not plus and not block["has_plus"]:
+        return [title, residues + 4 * block["n_chars"]]
+    quality += 4 * block["n_chars"]
+    return [title, residues, plus, quality] if plus and quality < residues else None
+
+
+def _walk(file: pa.Table) -> pa.Table:
+    """Hand each block of a file the leftover of the one before, and mark it `stale` if it was parsed behind another.
+
+    `first_record` is null after a record of the wrong shape, and `n_finished` counts the file's records up to there.
+    """
+    blocks, carry, n_records, reached = file.sort_by("first_line").to_pylist(), [], 0, True
+    for block in blocks:
+        block["stale"] = carry is not None and carry != block["carry"]
+        if block["stale"]:
+            block["carry"] = carry
+            if passed := _passed_through(carry, block):
+                block.update(leftover=passed, n_records=0, stale=False)
+        block["first_record"] = n_records if reached else None
+        n_records += block["n_records"] * reached
+        carry, reached = block["leftover"], reached and block["leftover"] is not None
+    return pa.Table.from_pylist([block | {"n_finished": n_records} for block in blocks], _WALKED)
 
 
 def _settled(blocks: DataFrame) -> DataFrame:
-    """Every block, parsed behind its true carry."""
-    following = (F.col("block") + 1).alias("block")
-    followed = blocks.where(F.col("block") > 0).select("source_file", (F.col("block") - 1).alias("block"))
-    guesses = blocks.join(followed, _BLOCK, "left_semi").select(
-        "source_file", following, F.arrow_udf(_guess_leftovers, TEXT)("text").alias("carry")
-    )
-    first_try = materialize(_parse(blocks.join(guesses, _BLOCK, "left").fillna({"carry": ""})), "parsed-blocks")
-    parsed, corrections = first_try, first_try.limit(0)
+    """The `_WALKED` row of every block, with its true carry."""
+    guess = F.lag("guess").over(Window.partitionBy("source_file").orderBy("first_line"))
+    stale, sound = blocks.select("block", F.coalesce(guess, F.array()).alias("carry")), None
     while True:
-        handed_on = parsed.select("source_file", following, F.col("leftover").alias("true_carry"))
-        stale = parsed.join(handed_on, _BLOCK).where(F.col("carry") != F.col("true_carry"))
-        if stale.isEmpty():
-            return parsed
-        carries = stale.select(*_BLOCK, F.col("true_carry").alias("carry"))
-        corrections = corrections.join(carries, _BLOCK, "left_anti").unionByName(_parse(blocks.join(carries, _BLOCK)))
-        corrections = materialize(corrections, "corrected-blocks")
-        parsed = first_try.join(corrections, _BLOCK, "left_anti").unionByName(corrections)
+        parsed = _summaries(blocks.join(stale, "block"))
+        parsed = parsed if sound is None else parsed.union(sound.select(*parsed.columns))
+        walked = parsed.groupBy("source_file").applyInArrow(_walk, from_arrow_schema(_WALKED))
+        walked, n_stale = materialize_counted(walked, "carries", F.col("stale"))
+        if not n_stale:
+            return walked
+        stale, sound = walked.where("stale").select("block", "carry"), walked.where("NOT stale")
+
+
+def _records(batches: Iterator[pa.RecordBatch], fragments: bool) -> Iterator[pa.RecordBatch]:
+    """The whole records of settled blocks, or else their `fragments` of records that span several."""
+    for batch in batches:
+        for row in range(len(batch)):
+            block = {name: batch[name][row] for name in batch.schema.names}
+            lines, (bounds, leftover) = block["lines"].values, _behind(block["carry"], block["shapes"])
+            bounds = np.maximum(bounds - len(block["carry"]), 0).astype(np.int32)
+            numbers, has_lines = block["first_record"].as_py() + np.arange(len(bounds)), np.diff(bounds) > 0
+            # Of the record in which a file breaks off, which may be of any size, only the title is kept.
+            is_stump, is_whole = numbers == block["n_finished"].as_py(), has_lines[:, 0].copy()
+            is_whole[-1] &= not leftover or is_stump[-1]
+            absent = ~has_lines[:, [0, 2, 2, 3]] & ~has_lines | np.outer(is_stump, [False, True, True, True])
+            parts = pc.binary_join(pa.ListArray.from_arrays(np.append(bounds[:, :4], bounds[-1, 4:]), lines), "")
+            chosen = np.flatnonzero(~is_whole & ~is_stump if fragments else is_whole)
+            texts = [parts.take(pa.array(4 * chosen + slot, mask=absent[chosen, slot])) for slot in range(4)]
+            file, first_line = (pa.repeat(block[name], len(chosen)) for name in ("source_file", "first_line"))
+            yield pa.record_batch([file, numbers[chosen], first_line, *texts], [*POSITION.names, "first_line", *LINES])
 
 
 def unwrap_records(lines: DataFrame) -> DataFrame:
     """Numbered lines as a row per record: `source_file`, `record_index` and the `LINES`, wrapped ones joined.
 
-    A file's rows end with its first record of the wrong shape, or with the one in which it breaks off.
+    A file's rows end with its first record of the wrong shape, or with the title of the one in which it breaks off.
+    Lines may come in any order, but blocks are formed from those that follow each other.
     """
-    parsed = _settled(materialize(_blocks(lines), "line-blocks"))
-    summary = parsed.select(*_BLOCK, "n_records", F.col("leftover").isNull().cast("int").alias("breaks"))
-    offsets = with_running(
-        summary,
-        ["source_file"],
-        "block",
-        first_index=sum_before("n_records"),
-        earlier_breaks=sum_before("breaks"),
-        next_block=min_after("block"),
-    )
-    reached = offsets.where(F.col("earlier_breaks") == 0).select(*_BLOCK, "first_index", "next_block")
-    is_cut_off = F.col("next_block").isNull() & (F.col("leftover") != "")
-    stump = F.struct(F.left("leftover", F.length("leftover") - 1), *[F.lit(None)] * 3).cast(_RECORD)
-    records = F.when(is_cut_off, F.array_append("records", stump)).otherwise(F.col("records"))
-    return (
-        parsed.join(reached, _BLOCK)
-        .select("source_file", "first_index", F.posexplode(records).alias("offset", "record"))
-        .select("source_file", (F.col("first_index") + F.col("offset")).alias("record_index"), "record.*")
-    )
+    blocks = lines.select("source_file", "index", "text").mapInArrow(_cut_blocks, _BLOCKS)
+    blocks, n_blocks = materialize_counted(blocks.withColumn("block", F.monotonically_increasing_id()), "line-blocks")
+    carries = _settled(blocks).select("block", "carry", "first_record", "n_finished").dropna()
+    settled = blocks.drop("guess").join(broadcast_if_few(carries, n_blocks), "block")
+    schema = "source_file string, record_index long, first_line long, " + ", ".join(f"{name} string" for name in LINES)
+    whole, fragments = (settled.mapInArrow(partial(_records, fragments=flag), schema) for flag in (False, True))
+    in_order = F.sort_array(F.collect_list(F.struct("first_line", *LINES)))
+    joined = fragments.groupBy(*POSITION.names).agg(*(F.array_join(in_order[name], "").alias(name) for name in LINES))
+    return whole.drop("first_line").union(joined)

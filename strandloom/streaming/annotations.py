@@ -7,7 +7,7 @@ from pyspark.sql.types import TimestampType
 
 from strandloom.operators.conversions import rich_to_sequences
 from strandloom.schemas import FEATURES, LONG, POSITION, SEQUENCES, table
-from strandloom.sources.flatfile import Dialect, features_of, parse_flat_file
+from strandloom.sources.flatfile import Dialect, features_of, flat_files
 from strandloom.sources.records import OnMalformed
 from strandloom.sources.scan import scan_batch, stream_text
 from strandloom.storage.store import Store
@@ -57,8 +57,8 @@ def watch_flat_files(
     store = features_store(spark, root)
 
     def append(pieces: DataFrame, batch_id: int) -> None:
-        records = parse_flat_file(scan_batch(pieces, dialect.marker, volumes), dialect, alphabet)
-        store.append(batch_id, features=features_of(records.keep(on_malformed), dialect, stringency))
+        files = flat_files(scan_batch(pieces, dialect.marker, volumes), dialect, alphabet)
+        store.append(batch_id, features=features_of(files.keep(on_malformed), dialect, stringency))
 
     arrivals = stream_text(spark, folder, dialect.marker)
     return arrivals.writeStream.option("checkpointLocation", f"{root}/checkpoints/features").foreachBatch(append)

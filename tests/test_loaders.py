@@ -4,6 +4,7 @@ import bz2
 import gzip
 import random
 import re
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -164,6 +165,8 @@ def test_policies_keep_damage_within_its_file(spark, folder, monkeypatch, config
     for policy, names in {"skip": "acdef", "truncate": "adef", "refuse": "def"}.items():
         assert_rows(strandloom.read_fasta(spark, path, "DNA", on_malformed=policy).select("name"), names)
     with pytest.raises(PySparkException, match="malformed record 1 of .*damaged: illegal residue"):
+        strandloom.read_fasta(spark, path, "DNA", with_position=True).count()
+    with pytest.raises(PySparkException, match="piece 1 after byte 0 of .*damaged: illegal residue"):
         strandloom.read_fasta(spark, path, "DNA").count()
 
 
@@ -199,6 +202,7 @@ def test_wrong_arguments_fail_at_once(spark, folder):
 def test_rows_and_positions_do_not_depend_on_the_splits(spark, folder, configure, split_bytes):
     configure("spark.sql.files.maxPartitionBytes", split_bytes)
     configure("spark.sql.files.maxPartitionNum", 8)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     cases = {
         "fastq": (FASTQ * 30, strandloom.read_fastq, ()),
         "fasta": ("a banner\n\n" + (FASTA + ">\n>>\n\n") * 30, strandloom.read_fasta, ("DNA",)),
@@ -206,10 +210,10 @@ def test_rows_and_positions_do_not_depend_on_the_splits(spark, folder, configure
         "embl": ("I\n" + EMBL * 30, strandloom.read_embl, ("DNA",)),
     }
     for name, (text, read, alphabet) in cases.items():
-        loaded = read(spark, f"{folder(**{name: text})}/{name}", *alphabet, with_position=True).drop("source_file")
-        assert_rows(
-            loaded, [(n, *record.fields) for n, record in enumerate(getattr(formats, name)(text.splitlines(), "DNA"))]
-        )
+        path, records = f"{folder(**{name: text})}/{name}", getattr(formats, name)(text.splitlines(), "DNA")
+        loaded = read(spark, path, *alphabet, with_position=True).drop("source_file")
+        assert_rows(loaded, [(n, *record.fields) for n, record in enumerate(records)])
+        assert_rows(read(spark, path, *alphabet), [record.fields for record in records])
 
 
 def test_wrapped_qualities_that_look_like_records_do_not_mislead(spark, folder, monkeypatch):
@@ -264,11 +268,71 @@ def test_fastq_loads_when_its_index_is_too_large_to_broadcast(spark, folder, mon
 def test_splits_that_change_between_the_passes_fail_the_load(spark, folder, monkeypatch, configure):
     path, build_index = folder(a=FASTA * 20), scan.TextScan._split_index
 
-    def index_then_change_splits(self, rows):
-        index = materialize(build_index(self, rows), "index")
+    def index_then_change_splits(*arguments):
+        index = materialize(build_index(*arguments), "index")
         configure("spark.sql.files.maxPartitionBytes", 100)
         return index
 
     monkeypatch.setattr(scan.TextScan, "_split_index", index_then_change_splits)
     with pytest.raises(PySparkException, match="splits changed"):
-        strandloom.read_fasta(spark, path, "DNA").count()
+        strandloom.read_fasta(spark, path, "DNA", with_position=True).count()
+
+
+def bytes_read(spark, load):
+    """What Hadoop reads from local files while a table is loaded and every column of it computed."""
+
+    def so_far():
+        return sum(entry.getBytesRead() for entry in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = so_far()
+    load().write.format("noop").mode("append").save()
+    return so_far() - before
+
+
+@pytest.mark.parametrize(
+    ("text", "read", "alphabet", "passes"),
+    [
+        (FASTA, strandloom.read_fasta, ["DNA"], [1, 1, 2, 2, 2]),
+        (GENBANK, strandloom.read_genbank, ["DNA"], [1, 1, 2, 2, 2]),
+        (EMBL, strandloom.read_embl, ["DNA"], [1, 1, 2, 2, 2]),
+        (FASTQ, strandloom.read_fastq, [], [2, 2, 3, 3, 2]),
+    ],
+    ids=["fasta", "genbank", "embl", "fastq"],
+)
+def test_how_often_a_split_file_is_read(spark, folder, configure, text, read, alphabet, passes):
+    configure("spark.sql.files.maxPartitionBytes", 100_003)
+    path = folder(a=text * (300_000 // len(text)))
+    once = bytes_read(spark, lambda: spark.read.text(path))
+    options = [*({"on_malformed": policy} for policy in strandloom.OnMalformed), {"with_position": True}]
+    assert [round(bytes_read(spark, partial(read, spark, path, *alphabet, **own)) / once) for own in options] == passes
+
+
+@pytest.mark.parametrize("policy", ["skip", "truncate"])
+def test_carriage_returns_cannot_hide_a_marker(spark, folder, policy):
+    hidden = "banner\n\r>a\nAC\n\r>b\nGG\n>c\n\r\r>d\nT\n\r>bad\nX\n>e\n"
+    path = folder(fa=hidden, gb=GENBANK.replace("LOCUS", "\rLO\rCUS") * 2)
+    names = "abcde" if policy == "skip" else "abcd"
+    placed = strandloom.read_fasta(spark, f"{path}/fa", "DNA", on_malformed=policy, with_position=True)
+    assert_rows(placed.select("record_index", "name"), zip([0, 1, 2, 3, 5], names))
+    assert_rows(strandloom.read_fasta(spark, f"{path}/fa", "DNA", on_malformed=policy).select("name"), names)
+    assert strandloom.read_genbank(spark, f"{path}/gb", "DNA", on_malformed=policy).count() == 2
+
+
+def test_a_byte_order_mark_is_not_part_of_a_file(spark, folder):
+    path = folder(fa="\ufeff" + FASTA, fq="\ufeff" + FASTQ, gb="\ufeff" + GENBANK)
+    assert_rows(strandloom.read_fastq(spark, f"{path}/fq"), READS)
+    assert strandloom.read_fasta(spark, f"{path}/fa", "DNA").count() == 2
+    assert strandloom.read_genbank(spark, f"{path}/gb", "DNA").count() == 1
+
+
+def test_wrapped_records_over_many_blocks_settle_in_a_few_passes(spark, folder, monkeypatch):
+    passes, summaries = [], wrapped_fastq._summaries
+    monkeypatch.setattr(wrapped_fastq, "BLOCK_LINES", 8)
+    monkeypatch.setattr(wrapped_fastq, "_summaries", lambda blocks: passes.append(1) or summaries(blocks))
+    long_record = "@long\n" + "ACGT\n" * 400 + "+\n" + "IIII\n" * 400
+    path = folder(endless="@no plus\n" + "ACGT\n" * 800, long=long_record + FASTQ)
+    records = scan_fastq(spark, path, wrapped=True).stored()
+    assert len(passes) <= 3
+    assert_rows(records.malformed().drop("source_file"), [(0, "@no plus", "file ends inside the record")])
+    long_read = ("long", "long", "DNA", "ACGT" * 400, 1_600, "I" * 1_600)
+    assert_rows(records.keep("refuse").select(*schemas.READS.names), [long_read, *READS])
