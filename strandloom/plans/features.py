@@ -1,19 +1,15 @@
 """Jobs on features."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandloom.functions.spans import is_located
 from strandloom.operators import annotation, coding_potential, feature_stats, intervals
 from strandloom.plans.loading import genbank_dna_features
-from strandloom.plans.sequences import is_held_out
+from strandloom.plans.sequences import is_held_out, report_metric
 from strandloom.plans.warehouse import load
 from strandloom.storage.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 NON_CODING_TYPES = ("ncRNA", "rRNA", "tRNA")
 
 
@@ -68,8 +64,8 @@ def nearest_gene(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnsRenamed({"target_id": "gene_id", "target_name": "gene_name"})
 
 
-def coding_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn to tell coding features from non-coding RNA genes, score all of them, and log the held-out ROC area."""
+def coding_classifier(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Learn to tell coding features from non-coding RNA genes, score all of them, and report the held-out ROC area."""
     features = _features(spark, data_dir, "CDS", *NON_CODING_TYPES).withColumn("coding", F.col("feature_type") == "CDS")
     spans = annotation.feature_sequences(features, _sequences(spark, data_dir), "coding")
     spans = spans.where(F.col("alphabet") == "DNA").withColumn("held_out", is_held_out())
@@ -77,5 +73,5 @@ def coding_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = materialize(coding_potential.with_coding_signals(spans), "coding-signals")
     score = coding_potential.train_coding_score(examples.where(~F.col("held_out")))
     scored = examples.withColumn("score", score).drop("signals")
-    log.info("coding ROC area on held-out features: %s", coding_potential.area_under_roc(scored.where("held_out")))
+    report_metric(spark, "held_out_roc_area", coding_potential.area_under_roc(scored.where("held_out")), root)
     return scored

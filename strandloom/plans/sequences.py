@@ -23,6 +23,14 @@ def is_held_out() -> Column:
     return F.col("sequence_id") % 5 == 0
 
 
+def report_metric(spark: SparkSession, metric: str, value: float | None, root: str | None) -> None:
+    """Write a model's figure as a table of `metric` and `value`, and log it at a level that is shown by default."""
+    path = root or scratch_path(spark, "metrics")
+    row = spark.range(1, numPartitions=1).select(F.lit(metric), F.lit(value).cast("double"))
+    row.toDF("metric", "value").write.parquet(path)
+    log.warning("%s: %s (written to %s)", metric, value, path)
+
+
 def _sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "stored_sequences")
 
@@ -77,11 +85,11 @@ def sequence_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap_groups(_dna(spark, data_dir))
 
 
-def taxon_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn taxa from the base composition of labelled DNA, label all of it, and log the held-out accuracy."""
+def taxon_classifier(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Learn taxa from the base composition of labelled DNA, label all of it, and report the held-out accuracy."""
     counted = compositions(_dna(spark, data_dir), "taxon").withColumn("held_out", is_held_out())
     predictions = taxonomy.predict_taxa(taxonomy.train_taxon_model(counted.where(~F.col("held_out"))), counted)
-    log.info("taxon accuracy on held-out sequences: %s", taxonomy.accuracy(predictions.where("held_out")))
+    report_metric(spark, "held_out_accuracy", taxonomy.accuracy(predictions.where("held_out")), root)
     return predictions.drop("taxon")
 
 

@@ -1,12 +1,13 @@
 """What happens to rows that break a rule: fail the query, warn about them, or say nothing."""
 
+import atexit
 import logging
 import threading
+import time
 import uuid
 from collections import Counter
 from enum import StrEnum
 
-from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -44,6 +45,10 @@ class Report:
             totals[label] += _observed_count(observation)
         return dict(totals)
 
+    def is_ready(self) -> bool:
+        """Whether `counts()` would return without waiting."""
+        return all(observation._jo.future().isCompleted() for _, observation in self._observations)
+
     def warn(self) -> None:
         """Log every count that is not zero."""
         for label, count in self.counts().items():
@@ -52,18 +57,50 @@ class Report:
 
 
 def _observed_count(observation: Observation) -> int:
-    try:
-        return observation.get["n"]
-    except (KeyError, Py4JError):
-        # Spark delivers no metrics for a branch of the plan that it dropped as empty.
-        return 0
+    # Spark delivers a row without metrics for a branch of the plan that it dropped as empty.
+    return observation.get["n"] if observation._jo.getRow().size() else 0
+
+
+class _PendingWarnings:
+    """Logs reports when their queries have run. One thread serves them all, and only while any is outstanding."""
+
+    def __init__(self) -> None:
+        self._reports: list[Report] = []
+        self._lock = threading.Lock()
+        self._is_watching = False
+        atexit.register(self._log_ready)
+
+    def add(self, report: Report) -> None:
+        with self._lock:
+            self._reports.append(report)
+            if not self._is_watching:
+                self._is_watching = True
+                threading.Thread(target=self._watch, name="strandloom-warnings", daemon=True).start()
+
+    def _watch(self) -> None:
+        while n_waiting := self._log_ready():
+            time.sleep(0.2 + 0.02 * n_waiting)
+
+    def _log_ready(self) -> int:
+        with self._lock:
+            reports, self._reports, self._is_watching = self._reports, [], False
+            for report in reports:
+                if report.is_ready():
+                    report.warn()
+                else:
+                    self._reports.append(report)
+            self._is_watching = bool(self._reports)
+            return len(self._reports)
+
+
+_warnings = _PendingWarnings()
 
 
 def tally(rows: DataFrame, label: str, condition: Column, report: Report | None = None) -> DataFrame:
     """Count the rows that meet `condition` into `report` or, without one, log the count once the query has run.
 
-    To log it, a background thread waits until `rows` has been through an action. On a stream the count appears in
-    the query's progress instead, under a name that starts with `label`.
+    On a stream the count appears in the query's progress instead, under a name that starts with `label`. Filters
+    that are applied later cannot pass the count on their way to the scan, so filter first where that matters.
     """
     if rows.isStreaming:
         return rows.observe(f"{label} {uuid.uuid4().hex[:8]}", F.count_if(condition).alias("n"))
@@ -71,7 +108,7 @@ def tally(rows: DataFrame, label: str, condition: Column, report: Report | None
         return report.watch(rows, label, condition)
     own = Report()
     watched = own.watch(rows, label, condition)
-    threading.Thread(target=own.warn, name=label, daemon=True).start()
+    _warnings.add(own)
     return watched
 
 

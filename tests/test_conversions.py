@@ -1,10 +1,15 @@
 """The conversions and what each stringency makes of their violations."""
 
 import logging
+import threading
 import time
+from unittest import mock
 
 import pytest
+from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 import strandloom as sl
 from strandloom.schemas import FASTQ_RECORDS, PLAIN_RECORDS, READS, RICH_RECORDS, SEQUENCES
@@ -105,6 +110,24 @@ def test_lenient_warns_in_the_log_without_a_report(spark, caplog):
     assert "resolve_alphabet violations: 2" in caplog.text
 
 
+def test_lenient_plans_that_never_run_share_one_waiting_thread(spark):
+    rows, before = spark.createDataFrame([], "alphabet string"), threading.active_count()
+    for _ in range(5):
+        sl.resolve_alphabet(rows, "LENIENT")
+    assert threading.active_count() <= before + 1
+
+
+def test_a_report_counts_nothing_for_a_dropped_branch_but_hides_no_error(spark, monkeypatch):
+    report = sl.Report()
+    watched = report.watch(spark.range(3), "all", F.lit(True))
+    assert watched.join(spark.range(3).limit(0), "id").collect() == []
+    assert report.counts() == {"all": 0}
+    report.watch(spark.range(3), "all", F.lit(True)).collect()
+    monkeypatch.setattr(Observation, "get", mock.PropertyMock(side_effect=Py4JError("lost")))
+    with pytest.raises(Py4JError):
+        report.counts()
+
+
 def test_a_header_gains_its_name_on_the_way_back(spark):
     records = spark.createDataFrame([("r1 lane 7", "ac", "II")], FASTQ_RECORDS)
     assert_rows(records.transform(sl.fastq_to_reads).transform(sl.reads_to_fastq), [("r1 r1 lane 7", "ac", "II")])
