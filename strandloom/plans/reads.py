@@ -3,12 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandloom.operators import abundance, alignment, kmer_counting, placement, read_preparation, read_quality
+from strandloom.distributed.skew import salted_join
+from strandloom.operators import (
+    abundance,
+    alignment,
+    kmer_counting,
+    mate_merging,
+    placement,
+    profiling,
+    read_preparation,
+    read_quality,
+    variants,
+)
 from strandloom.operators.conversions import fastq_to_reads
-from strandloom.operators.sequence_sets import dna_only
+from strandloom.operators.sequence_sets import current_versions, dna_only
 from strandloom.operators.unitigs import unitigs
 from strandloom.plans.warehouse import load
-from strandloom.storage.scratch import save, scratch_path
+from strandloom.sinks.vcf import write_vcf
+from strandloom.storage.scratch import materialize, save, scratch_path
 from strandloom.validation import Stringency
 
 
@@ -53,6 +65,13 @@ def pair_mates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_preparation.pair_mates(_reads(spark, data_dir))
 
 
+def merge_mates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild whole fragments from overlapping mates, settling disagreements by quality, and write them as reads."""
+    written = save(mate_merging.merge_mates(_reads(spark, data_dir)), root or scratch_path(spark, "merged-reads"))
+    ids = ["first_read_id", "second_read_id", "sample_id"]
+    return written.select(*ids, "sequence", "quality_scores", "length", "overlap", "mismatches")
+
+
 def demultiplex_reads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Assign the pooled FASTQ records to samples by barcode, and write them as reads with a folder per sample."""
     root = root or scratch_path(spark, "reads-by-sample")
@@ -105,3 +124,18 @@ def read_gapped_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_abundance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many reads stem from each stored DNA sequence, sharing out those that match several."""
     return abundance.sequence_abundance(_reads(spark, data_dir), _targets(spark, data_dir))
+
+
+def sample_taxon_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The taxa that each sample holds, as shares of its reads, told by the 31-mers that mark one labelled taxon."""
+    return profiling.taxon_profile(_reads(spark, data_dir), _targets(spark, data_dir))
+
+
+def variant_calls(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Call where each sample's strains differ from the current stored DNA, and write the calls as VCF by sample."""
+    current = dna_only(current_versions(load(spark, data_dir, "stored_sequences")))
+    targets = materialize(current.select("sequence_id", "name", "sequence"), "current-targets")
+    calls = variants.call_variants(load(spark, data_dir, "strain_reads"), targets)
+    calls = materialize(calls, "variants")
+    write_vcf(salted_join(calls, targets.drop("sequence"), ["sequence_id"]), root or scratch_path(spark, "vcf-export"))
+    return calls

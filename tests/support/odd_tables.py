@@ -286,6 +286,29 @@ def _reads(invent, sequences):
     return rows
 
 
+def _overlapping_mates(invent):
+    """Mates of 50 bases, of fragments that are shorter than that, that overlap just enough, and that repeat."""
+    rows = []
+    for number, fragment in enumerate([*map(invent.bases, (19, 20, 35, 50, 64, 80, 81)), "AC" * 35, "G" * 70]):
+        for mate, text in enumerate([fragment, mirror(fragment).lower()], 1):
+            text = invent.changed((text + invent.bases(50))[:50], number % 3, [*"ACGTRn", "\u017f"])
+            rows.append((10_000 + len(rows), None, f"m{number}/{mate}", None, "DNA", text, 1, invent.quality(50)))
+    return rows
+
+
+def _strain_reads(invent, source):
+    """Reads of a strain with a substitution, a deletion and an insertion every 150 bases, alone and in a mixture."""
+    parts = [source[at : at + 150] for at in range(0, len(source) - 149, 150)]
+    strain = "".join(old[:25] + "AC"[old[25] == "A"] + old[26:75] + old[78:125] + "GA" + old[125:] for old in parts)
+    rows = [(-1, 1, None, None, None, None, None, None)]
+    for sample_id, genome in [(1, strain), (2, strain), (2, source), (None, strain)]:
+        for at in range(0, len(genome) - 100, 8):
+            text = invent.changed(genome[at : at + 100], at % 3 // 2, [*"ACGTN"])
+            text = invent.choice([mirror, str, str.lower])(text)
+            rows.append((len(rows), sample_id, None, None, "DNA", text, 100, invent.quality(100)))
+    return rows
+
+
 def _fastq_feed(invent):
     rows = [(-1, None, None, None, None, None)]
     barcodes = [
@@ -366,6 +389,10 @@ def write_odd_tables(folder, seed):
             (6, "six", "AA-A", None),
         ],
     }
+    ancestor = invent.bases(1_500)
+    tables["stored_sequences"].append((9_001, "an ancestor", None, "DNA", ancestor, None, None))
+    tables["strain_reads"] = _strain_reads(invent, ancestor)
+    tables["stored_reads"] += _overlapping_mates(invent)
     for rows in tables.values():
         invent.shuffle(rows)
     write_tables(folder, tables)
