@@ -104,7 +104,8 @@ class BytePairModel:
         for token in self.added_tokens:
             if token.encode() in all_bytes:
                 special = pc.match_substring(texts, token).fill_null(False)
-                redone = (self._package.encode(text.as_py(), add_special_tokens=False) for text in texts.filter(special))
+                own_texts = texts.filter(special).to_pylist()
+                redone = (self._package.encode(text, add_special_tokens=False) for text in own_texts)
                 redone = pa.array((np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in redone), pa.binary())
                 ids = Ragged.of(pc.replace_with_mask(ids.binary(), special, redone), TOKEN_ID)
         return ids

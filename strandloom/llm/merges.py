@@ -7,8 +7,8 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 
-from strandloom.functions.vectorized import prefix_sums
-from strandloom.llm.ragged import Ragged, ranges
+from strandloom.functions.vectorized import prefix_sums, ranges
+from strandloom.llm.ragged import Ragged
 
 # A word takes a round per merge, so a very long one would take quadratic time. Those go through a heap instead.
 LONG_WORD = 256

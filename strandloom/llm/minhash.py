@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from strandloom.functions.vectorized import slices
-from strandloom.llm.ragged import GOLDEN_GAMMA, SLICE_BYTES, Ragged, mixed, rabin_karp, ranges, run_starts, word_hashes
+from strandloom.functions.vectorized import ranges, run_starts, slices
+from strandloom.llm.ragged import GOLDEN_GAMMA, SLICE_BYTES, Ragged, mixed, rabin_karp, word_hashes
 
 SKETCH = "n_shingles long, set_0 long, set_1 long, signature array<long>"
 

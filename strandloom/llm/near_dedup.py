@@ -51,7 +51,8 @@ def _nodes(sketches: DataFrame) -> DataFrame:
 def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that share enough postings to have a partner, with the shared part of their `prefix`, rarest first."""
     postings = nodes.select("node", F.posexplode("signature").alias("coordinate", "value"))
-    postings = postings.select("node", F.col("coordinate").cast("short"), F.xxhash64("coordinate", "value").alias("list"))
+    coordinate, posted_in = F.col("coordinate").cast("short"), F.xxhash64("coordinate", "value").alias("list")
+    postings = postings.select("node", coordinate, posted_in)
     lengths = _stored(postings.groupBy("list").count().where(F.col("count") > 1), "lists")
     in_order = F.sort_array(F.collect_list(F.struct("count", "list", "coordinate"))).alias("shared")
     shared = postings.join(lengths.hint("shuffle_hash"), "list").repartition("node").groupBy("node").agg(in_order)
@@ -96,7 +97,8 @@ def _tiles(members: DataFrame) -> DataFrame:
 
 
 def _per_tile(rows: DataFrame, action: Callable, similarity: Similarity, schema: StructType | str) -> DataFrame:
-    tiles = rows.repartition(shuffle_partitions(rows.sparkSession), "tile").sortWithinPartitions("tile", "probed", "node")
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), "tile")
+    tiles = dealt.sortWithinPartitions("tile", "probed", "node")
     return tiles.mapInArrow(partial(action, similarity=similarity), schema)
 
 

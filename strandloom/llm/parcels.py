@@ -13,7 +13,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.llm.ragged import Ragged, run_starts
+from strandloom.functions.vectorized import run_starts
+from strandloom.llm.ragged import Ragged
 from strandloom.session import shuffle_partitions
 
 # Below this many records per parcel, compressing each parcel costs more than it saves.

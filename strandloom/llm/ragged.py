@@ -9,7 +9,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from strandloom.functions.vectorized import prefix_sums, slices
+from strandloom.functions.vectorized import prefix_sums, ranges, slices
 
 # The text that a kernel sees at once, unless one row is longer.
 SLICE_BYTES = 1 << 20
@@ -67,14 +67,6 @@ class Ragged(NamedTuple):
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The numbers `start, start + 1, ...` of each range, one range after the other."""
-    before = prefix_sums(lengths)
-    numbers = np.repeat(starts - before[:-1], lengths)
-    numbers += np.arange(before[-1])
-    return numbers
-
-
 def cut(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ragged:
     """A list per span of `values`. Spans may overlap."""
     lengths = ends - starts
@@ -86,15 +78,6 @@ def cut(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ragged:
     return Ragged(rows[np.tri(width + 1, width, -1, bool).take(lengths, axis=0)], offsets)
 
 
-def run_starts(*keys: np.ndarray) -> np.ndarray:
-    """Where each run of equal keys begins."""
-    changes = np.zeros(len(keys[0]), bool)
-    changes[:1] = True
-    for key in keys:
-        changes[1:] |= key[1:] != key[:-1]
-    return np.flatnonzero(changes)
-
-
 def mixed(values: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of 64-bit values in which every input bit reaches every output bit."""
     values = (values ^ (values >> 30)) * _MIX_1

@@ -10,9 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from strandloom.functions.vectorized import prefix_sums
+from strandloom.functions.vectorized import prefix_sums, ranges
 from strandloom.llm.merges import MergeTable
-from strandloom.llm.ragged import TOKEN_ID, Ragged, computed_by, encode_chunks, ranges
+from strandloom.llm.ragged import TOKEN_ID, Ragged, computed_by, encode_chunks
 
 # The character that stands for a space in pieces.
 SPACE_MARK = "\u2581"

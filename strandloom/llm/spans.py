@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandloom.functions.vectorized import run_starts
 from strandloom.llm.columns import edition, or_empty, with_results
 from strandloom.llm.parcels import Parcels
-from strandloom.llm.ragged import mixed, run_starts
+from strandloom.llm.ragged import mixed
 from strandloom.storage.scratch import materialize
 
 # Stands in for a null `doc_id`, which thereby comes after all others.

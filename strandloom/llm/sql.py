@@ -7,14 +7,16 @@ WITH RECURSIVE split AS (
     ) AS words
     FROM documents
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))])
-        AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
     FROM split WHERE len(words) > 0
 ), sizes AS MATERIALIZED (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS MATERIALIZED (
     SELECT a, b
-    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+    FROM (
+        SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
+    )
     JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * n >= 80 * (x.n_shingles + y.n_shingles - n)
 ), reached AS (

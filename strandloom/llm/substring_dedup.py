@@ -9,9 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.functions.vectorized import prefix_sums, rebatched, slices
+from strandloom.functions.vectorized import prefix_sums, ranges, rebatched, run_starts, slices
 from strandloom.llm.parcels import Parcels, shard_count, text_bytes
-from strandloom.llm.ragged import Ragged, Words, computed_by, cut, rabin_karp, ranges, run_starts, word_hashes
+from strandloom.llm.ragged import Ragged, Words, computed_by, cut, rabin_karp, word_hashes
 from strandloom.llm.spans import (
     MARK_FIELDS,
     MARKS,

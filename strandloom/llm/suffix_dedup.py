@@ -16,9 +16,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.functions.vectorized import prefix_sums
+from strandloom.functions.vectorized import prefix_sums, ranges
 from strandloom.llm.parcels import Parcels, shard_count, text_bytes
-from strandloom.llm.ragged import GOLDEN_GAMMA, Ragged, computed_by, cut, eight_bytes, hash_spans, mixed, ranges
+from strandloom.llm.ragged import GOLDEN_GAMMA, Ragged, computed_by, cut, eight_bytes, hash_spans, mixed
 from strandloom.llm.spans import (
     MARK_FIELDS,
     MARKS,

@@ -10,7 +10,8 @@ from itertools import pairwise
 
 import numpy as np
 
-from strandloom.llm.ragged import eight_bytes, run_starts
+from strandloom.functions.vectorized import run_starts
+from strandloom.llm.ragged import eight_bytes
 
 # A difference cover: every remainder modulo the period is the difference of two of its members.
 PERIOD = 32

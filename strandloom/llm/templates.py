@@ -210,7 +210,7 @@ def fold(node: Node, constants: Mapping[str, Any]) -> Node:
             return right if bool(left.value) == (node.kind == "and") else left
         case "block", _:
             joined = []
-            for child in (part for child in children for part in (child.children if child.kind == "block" else [child])):
+            for child in (part for own in children for part in (own.children if own.kind == "block" else [own])):
                 match joined[-1:], child:
                     case _, Node("output", _, (Node("constant", None | ""),)):
                         continue

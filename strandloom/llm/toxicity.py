@@ -14,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandloom.functions.vectorized import run_starts
 from strandloom.llm.columns import boxed, unboxed
-from strandloom.llm.ragged import Ragged, Words, computed_by, hash_spans, run_starts
+from strandloom.llm.ragged import Ragged, Words, computed_by, hash_spans
 from strandloom.llm.training import MAX_EXAMPLES, labelled_texts, log_loss, sigmoid
 
 # A word gives two terms, each hashed to half of this many buckets: itself and its first few bytes.

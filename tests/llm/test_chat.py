@@ -30,7 +30,8 @@ def test_rendering(source, expected):
 
 
 @pytest.mark.parametrize(
-    "source", ["{{ f() }}", "{{ a | eval }}", "{% import os %}", "{% if a %}", "{% endfor %}", "{{ a", "{{ }}", "{{ 1 + }}"]
+    "source",
+    ["{{ f() }}", "{{ a | eval }}", "{% import os %}", "{% if a %}", "{% endfor %}", "{{ a", "{{ }}", "{{ 1 + }}"],
 )
 def test_what_the_language_lacks_is_refused(source):
     with pytest.raises(TemplateError):
@@ -57,7 +58,8 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     turns = spark.createDataFrame([*rows, (None, 0, "assistant", "")], SCHEMA)
     turns = turns.withColumns({name: F.lit("x") for name in ("part", "messages", "loss_spans")})
     result = {row.conv_id: row for row in format_conversations(turns).collect()}
-    assert read_tagged_turns(result[1].text) == [("", ""), ("", ""), ("assistant", long), ("user", "b"), ("user", "last")]
+    in_order = [("", ""), ("", ""), ("assistant", long), ("user", "b"), ("user", "last")]
+    assert read_tagged_turns(result[1].text) == in_order
     assert [result[1].text[start:end] for start, end in result[1].loss_spans] == [long]
     assert tuple(result[None]) == (None, 0, "<turn>assistant<text></turn>\n", [(21, 21)])
     assert format_conversations(turns.limit(0)).collect() == []

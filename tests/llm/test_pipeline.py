@@ -22,7 +22,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(sample_tables, sample_texts
     assert list(distinct) == [doc_id for place, doc_id in enumerate(good) if groups[place] == place]
     for doc_id, removed in zip(distinct, places_in_earlier_passages(distinct.values(), 50)):
         if distinct[doc_id].isascii():
-            assert cleaned[doc_id] == "".join(char for place, char in enumerate(distinct[doc_id]) if place not in removed)
+            assert cleaned[doc_id] == "".join(char for at, char in enumerate(distinct[doc_id]) if at not in removed)
     assert tables[3]["n_chars"].to_pylist() == list(map(len, cleaned.values()))
     n_tokens = byte_pair_model.encode(pa.array(cleaned.values())).lengths + 1
     assert dict(packed.groupBy("doc_id").sum("length").collect()) == dict(zip(cleaned, n_tokens))
