@@ -63,13 +63,13 @@ def _repeated_words(all_words: Column) -> Column:
 
 
 def text_signals(text: Column | str) -> Column:
-    """A struct of the long counts that rules look at. All are 0 for a null or empty text."""
-    text = or_empty(text)
+    """A struct of the long counts that rules look at. All are 0 for a null or empty text.
 
-    def signals(all_words: Column, lines: Column) -> Column:
-        def n_words_that(condition: Callable[..., Column]) -> Column:
-            return F.size(F.filter(all_words, condition))
+    An *echo* is a word that repeats the one before it. It counts neither as a plain word nor as a stop word.
+    """
+    text = or_empty(text)
 
+    def signals(all_words: Column, fresh: Column, lines: Column) -> Column:
         counts = {
             "n_words": F.size(all_words),
             "word_chars": F.length(F.concat_ws("", all_words)),
@@ -77,15 +77,19 @@ def text_signals(text: Column | str) -> Column:
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(all_words),
-            "n_stop_words": n_words_that(lambda word: word.isin(STOP_WORDS)),
-            "n_plain_words": n_words_that(lambda word: word.rlike(PLAIN_WORD)),
-            "n_echo_words": n_words_that(lambda word, place: word == F.get(all_words, place - 1)),
+            "n_stop_words": F.size(F.filter(fresh, lambda word: word.isin(STOP_WORDS))),
+            "n_plain_words": F.size(F.filter(fresh, lambda word: word.rlike(PLAIN_WORD))),
+            "n_echo_words": F.size(all_words) - F.size(fresh),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(words(text), lambda all_words: let(lines, lambda all_lines: signals(all_words, all_lines)))
+    def of_words(all_words: Column) -> Column:
+        fresh = F.filter(all_words, lambda word, place: ~word.eqNullSafe(F.get(all_words, place - 1)))
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+        return let(fresh, lambda own_fresh: let(lines, lambda own_lines: signals(all_words, own_fresh, own_lines)))
+
+    return let(words(text), of_words)
 
 
 class Rule(NamedTuple):

@@ -40,8 +40,9 @@ def test_accuracies_are_recovered_without_labels():
 
 
 def test_one_objection_is_outvoted_but_junk_is_not(spark):
-    # Made-up junk: words with symbols stuck to them, and shouting.
-    junk = [prose(n, 80).replace(" ", "### ") for n in range(5)] + [prose(n, 80).upper() for n in range(5)]
+    # Made-up junk: words with symbols stuck to them, shouting and stuttering.
+    junk = [prose(n, 80).replace(" ", "### ") for n in range(5)] + [prose(n, 80).upper() for n in range(4)]
+    junk.append("".join(f"{word} " * 5 for word in words_of(prose(0, 12))))
     texts = [prose("list", 100) + "\nnext" * 12, *junk, *(prose(n, 100) for n in range(50)), prose(0, 19), None]
     result = by_id(judge_quality(table(spark, texts)))
     assert result[0]["votes"]["repeated_lines"] == BAD
