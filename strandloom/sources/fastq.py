@@ -60,7 +60,7 @@ def group_by_four(scan: TextScan) -> DataFrame:
     lines, edges = (rows.withColumns(place) for rows in scan.numbered_with_edges())
     group_first, split_first, split_end = 4 * F.col("record_index"), F.col("split_first"), F.col("next_split_first")
     straddles = F.coalesce((group_first < split_first) | (group_first + 4 > split_end), F.lit(False))
-    seams = edges.where(straddles)
+    seams = edges.where(straddles).repartition(*POSITION.names)
     inside = lines.where(~straddles).select(
         F.when(F.col("slot") == 0, F.col("source_file")).alias("source_file"), "record_index", "text"
     )
