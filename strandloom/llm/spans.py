@@ -27,6 +27,15 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select(doc_id.alias("doc_id"), edition("text").alias("edition"), or_empty("text").alias("text"))
 
 
+def in_fixed_order(texts: DataFrame) -> DataFrame:
+    """`keyed_texts` in an order that a rerun task will repeat.
+
+    What a task sends to each shard depends on which texts share a batch. After an executor is lost, some shards have
+    read the first run's output and others read the rerun's, so the two must agree.
+    """
+    return texts.sortWithinPartitions("doc_id", "edition")
+
+
 def document_hashes(marks: pa.RecordBatch) -> np.ndarray:
     return mixed((marks["doc_id"].to_numpy() + marks["edition"].to_numpy()).view(np.uint64))
 

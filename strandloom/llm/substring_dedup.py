@@ -17,6 +17,7 @@ from strandloom.llm.spans import (
     MARKS,
     covered,
     document_hashes,
+    in_fixed_order,
     keyed_texts,
     mark_parcels,
     merged,
@@ -107,7 +108,7 @@ def remove_repeated_windows(documents: DataFrame, window: int = 35) -> DataFrame
         raise ValueError(f"window must be positive, got {window}")
     n_shards = shard_count(documents, text_bytes(documents), SHARD_BYTES)
     count_locally = partial(_count_locally, window=window, n_shards=n_shards)
-    windows = keyed_texts(documents).mapInArrow(count_locally, _WINDOWS.schema)
+    windows = in_fixed_order(keyed_texts(documents)).mapInArrow(count_locally, _WINDOWS.schema)
     marks = _WINDOWS.per_shard(windows, partial(_mark_repeated, n_shards=n_shards), MARKS.schema)
     rest = computed_by(_without_spans, "words long, removed long, text string", "text", "removed_spans")
     parts = {"n_words": "kept_text.words", "n_removed": "kept_text.removed", "kept_text": "kept_text.text"}

@@ -25,6 +25,7 @@ from strandloom.llm.spans import (
     NO_ID,
     covered,
     document_hashes,
+    in_fixed_order,
     keyed_texts,
     mark_parcels,
     merged,
@@ -209,7 +210,7 @@ def remove_earlier_passages(documents: DataFrame, min_bytes: int = 50) -> DataFr
     n_shards = shard_count(documents, n_bytes, SHARD_BYTES)
     hot = documents.sparkSession.sparkContext.broadcast(_hot_anchors(texts, min_bytes, n_bytes // n_shards))
     layout = _Layout(min_bytes, n_shards, n_bytes // n_shards // PART_BYTES + 1, hot)
-    segments = texts.mapInArrow(partial(_send_segments, layout=layout), _SEGMENTS.schema)
+    segments = in_fixed_order(texts).mapInArrow(partial(_send_segments, layout=layout), _SEGMENTS.schema)
     marks = _SEGMENTS.per_shard(segments, partial(_mark_repeats, layout=layout), MARKS.schema)
     rest = computed_by(_without_spans, "bytes binary, text string", "text", "removed_spans")
     with_rest = with_removed_spans(documents, marks).withColumn("kept_text", rest)
