@@ -9,11 +9,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from strandloom.functions.vectorized import prefix_sums, ranges, run_starts
+from strandloom.functions.vectorized import prefix_sums, ranges
 from strandloom.llm.byte_pairs import BytePairModel
 from strandloom.llm.columns import own_columns
 from strandloom.llm.genetic import Island
@@ -86,31 +85,29 @@ def _after_epoch(individuals: DataFrame, capacity: int, effort: Evolution, epoch
     return individuals.groupBy("island").applyInArrow(run, _INDIVIDUALS)
 
 
-def _best_packings(pieces: DataFrame, capacity: int, effort: Evolution, n_shards: int) -> DataFrame:
-    """For each `shard`, the `bins` of its pieces that are shorter than a sequence, longest piece first."""
-    lengths = F.sort_array(F.collect_list(F.col("length").cast("int")), asc=False)
-    shards = pieces.where(F.col("length") < capacity).groupBy("shard").agg(lengths.alias("lengths"))
+def _best_packings(shards: DataFrame, capacity: int, effort: Evolution, n_shards: int) -> DataFrame:
+    """For each `shard`, the `bins` of its `members`."""
     first = F.col("shard") * effort.islands
-    islands = F.explode(F.sequence(first, first + effort.islands - 1))
-    individuals = shards.select(islands.alias("island"), "lengths", F.lit(None).cast("array<int>").alias("bins"))
-    n_tasks = min(n_shards * effort.islands, shuffle_partitions(pieces.sparkSession))
+    islands = F.explode(F.sequence(first, first + effort.islands - 1)).alias("island")
+    unborn = F.lit(None).cast("array<int>").alias("bins")
+    individuals = shards.select(islands, F.col("members.length").alias("lengths"), unborn)
+    n_tasks = min(n_shards * effort.islands, shuffle_partitions(shards.sparkSession))
     for epoch in range(effort.epochs):
         individuals = _after_epoch(individuals.repartitionById(n_tasks, "island"), capacity, effort, epoch)
     shard = F.floor(F.col("island") / effort.islands).cast("int").alias("shard")
     return individuals.groupBy(shard).agg(F.min(F.struct("n_bins", "looseness", "bins"))["bins"].alias("bins"))
 
 
-def _place(pieces: pa.Table, best: pa.Table) -> pa.Table:
-    lengths = pieces["length"].to_numpy()
-    by_length = np.lexsort((pieces["row_id"].to_numpy(), -lengths))
-    shared = best["bins"][0].values.to_numpy() if len(best) else np.zeros(0, np.int64)
-    n_full = len(lengths) - len(shared)
-    bins, offsets = np.empty_like(lengths), np.empty_like(lengths)
-    bins[by_length] = np.append(np.arange(n_full), n_full + shared)
-    order = by_length[np.argsort(bins[by_length], kind="stable")]
-    before = prefix_sums(lengths[order])[:-1]
-    offsets[order] = before - before[run_starts(bins[order])][bins[order]]
-    return pa.table({"row": pieces["row"], "sequence_id": (pieces["shard"][0].as_py() << 32) + bins, "offset": offsets})
+def _placements(rows: DataFrame, capacity: int, effort: Evolution, n_rows: int) -> DataFrame:
+    """For each `row_id`, its `offset` and its `sequence_id`, which is the `row_id` of the sequence's first piece."""
+    n_shards = max(ceil(n_rows / effort.shard_pieces), 1)
+    members = F.sort_array(F.collect_list(F.struct("length", "row_id")), asc=False).alias("members")
+    shards = rows.groupBy(F.pmod(F.hash("row_id"), n_shards).alias("shard")).agg(members)
+    packed = shards.join(_best_packings(shards, capacity, effort, n_shards), "shard")
+    pieces = packed.select("shard", F.inline(F.arrays_zip("members", "bins"))).select("shard", "bins", "members.*")
+    so_far = Window.partitionBy(F.struct("shard", "bins")).orderBy(F.desc("length"), "row_id")
+    offset = F.sum("length").over(so_far) - F.col("length")
+    return pieces.select("row_id", F.first("row_id").over(so_far).alias("sequence_id"), offset.alias("offset"))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, effort: Evolution | None = None) -> DataFrame:
@@ -122,19 +119,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, effort: Evolution | Non
     effort = effort or Evolution()
     rows = pieces.select(
         F.monotonically_increasing_id().alias("row_id"),
-        F.col("length").cast("long").alias("length"),
+        F.col("length").try_cast("int").alias("length"),
         F.struct(*own_columns(pieces, ("sequence_id", "offset"))).alias("row"),
     )
-    fitting = F.count_if(F.col("length").between(1, capacity))
-    rows, counts = materialize_observed(rows, "pieces", all=F.count("*"), fitting=fitting)
+    fitting, is_short = F.count_if(F.col("length").between(1, capacity)), F.col("length") < capacity
+    rows, counts = materialize_observed(rows, "pieces", all=F.count("*"), fitting=fitting, short=F.count_if(is_short))
     if counts["fitting"] < counts["all"]:
         raise ValueError(f"{counts['all'] - counts['fitting']} pieces have no length from 1 to {capacity}")
-    n_shards = max(ceil(counts["all"] / effort.shard_pieces), 1)
-    rows = rows.withColumn("shard", F.pmod(F.hash("row_id"), n_shards))
-    best = _best_packings(rows, capacity, effort, n_shards)
-    schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    placed = rows.groupBy("shard").cogroup(best.groupBy("shard")).applyInArrow(_place, schema)
-    return placed.select("row.*", "sequence_id", "offset")
+    placed = rows.join(_placements(rows.where(is_short), capacity, effort, counts["short"]), "row_id", "left")
+    sequence_id, offset = F.coalesce("sequence_id", "row_id"), F.coalesce("offset", F.lit(0))
+    return placed.select("row.*", sequence_id.alias("sequence_id"), offset.alias("offset"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
