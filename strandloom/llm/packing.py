@@ -16,7 +16,7 @@ from strandloom.functions.vectorized import prefix_sums, ranges
 from strandloom.llm.byte_pairs import BytePairModel
 from strandloom.llm.columns import own_columns
 from strandloom.llm.genetic import Island
-from strandloom.llm.ragged import Ragged, computed_by
+from strandloom.llm.ragged import Ragged, broadcast_model, computed_by
 from strandloom.session import shuffle_partitions
 from strandloom.storage.scratch import materialize_observed
 
@@ -47,7 +47,7 @@ def cut_into_pieces(documents: DataFrame, model: BytePairModel, capacity: int =
     """
     if capacity < 1:
         raise ValueError(f"capacity must be positive, got {capacity}")
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(documents, model)
 
     def pieces_of(texts: pa.Array) -> pa.Array:
         ids, offsets = shared.value.encode(texts)

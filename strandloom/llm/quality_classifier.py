@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.llm.ragged import Ragged, computed_by
+from strandloom.llm.ragged import Ragged, broadcast_model, computed_by
 from strandloom.llm.random_indexing import N_FEATURES, learn_word_vectors, pooled
 from strandloom.llm.training import MAX_EXAMPLES, labelled_texts, log_loss, sigmoid
 
@@ -89,7 +89,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, max_examples: int
     `labelled_texts` says what becomes of null and conflicting labels. Without any, every text will score 0.5.
     """
     vectors = learn_word_vectors(documents)
-    shared = documents.sparkSession.sparkContext.broadcast(vectors)
+    shared = broadcast_model(documents, vectors)
 
     def features_of(texts: pa.Array) -> pa.Array:
         return Ragged(pooled(texts, shared.value).ravel(), N_FEATURES * np.arange(len(texts) + 1)).lists()
@@ -109,5 +109,5 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     Only the text is looked at, so repeated rows score alike. Null texts and those without words all get the score of
     the zero vector. Nothing is shuffled.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(documents, model)
     return documents.withColumn("quality_score", computed_by(lambda texts: shared.value.score(texts), "double", "text"))

@@ -1,12 +1,14 @@
 """Batches of texts or token lists as flat numpy arrays, so that no Python runs per word or byte."""
 
+import pickle
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.functions.vectorized import prefix_sums, ranges, slices
@@ -151,6 +153,21 @@ def encode_chunks(texts: Ragged, starts_chunk: np.ndarray, encode: Callable[[pa.
     return Ragged(ids.values, ids.offsets[np.searchsorted(bounds, texts.offsets)])
 
 
+class _ByValue:
+    """Unpickles as the value that it wraps, with the code of that value's classes."""
+
+    def __init__(self, value: object):
+        self.pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.pickled,)
+
+
+def broadcast_model(rows: DataFrame, model: object) -> Broadcast:
+    """Send a model of fixed size to the executors of `rows` once. They need not have this package installed."""
+    return rows.sparkSession.sparkContext.broadcast(_ByValue(model))
+
+
 def computed_by(
     kernel: Callable[..., pa.Array], return_type: str, *columns: Column | str, slice_bytes: int = SLICE_BYTES
 ) -> Column:

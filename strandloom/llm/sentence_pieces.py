@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from strandloom.functions.vectorized import prefix_sums, ranges
 from strandloom.llm.merges import MergeTable
-from strandloom.llm.ragged import TOKEN_ID, Ragged, computed_by, encode_chunks
+from strandloom.llm.ragged import TOKEN_ID, Ragged, broadcast_model, computed_by, encode_chunks
 
 # The character that stands for a space in pieces.
 SPACE_MARK = "\u2581"
@@ -131,7 +131,7 @@ def encode_pieces(documents: DataFrame, model: PieceModel, add_begin: bool = Tru
 
     A null or empty text has only the begin and end ids. Strings such as `<s>` are ordinary text. Nothing is shuffled.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(documents, model)
 
     def encode(texts: pa.Array) -> pa.Array:
         return shared.value.encode(texts, add_begin, add_end).binary()
@@ -144,7 +144,7 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     Decoding undoes encoding, except that a U+2581 in the original comes back as a space.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(encoded, model)
 
     def decode(ids: pa.Array) -> pa.Array:
         return shared.value.decode(Ragged.of(ids, TOKEN_ID))

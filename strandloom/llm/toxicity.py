@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strandloom.functions.vectorized import run_starts
 from strandloom.llm.columns import boxed, unboxed
-from strandloom.llm.ragged import Ragged, Words, computed_by, hash_spans
+from strandloom.llm.ragged import Ragged, Words, broadcast_model, computed_by, hash_spans
 from strandloom.llm.training import MAX_EXAMPLES, labelled_texts, log_loss, sigmoid
 
 # A word gives two terms, each hashed to half of this many buckets: itself and its first few bytes.
@@ -212,7 +212,7 @@ def score_toxicity(documents: DataFrame, chain: ToxicityChain, threshold: float
     Only the text is looked at, so repeated rows score alike. A null text, or one without words, scores 0, and so does
     every text in a category that had no example. Nothing is shuffled, and the model's size is fixed by `TERM_BITS`.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(chain)
+    shared = broadcast_model(documents, chain)
     schema = "struct<" + ",".join(f"`{name}`:double" for name in chain.categories) + ">"
     scored = documents.withColumn("toxicity", computed_by(lambda texts: shared.value.score(texts), schema, "text"))
     return scored.withColumn("is_toxic", F.col("toxicity")[chain.categories[-1]] >= threshold)
