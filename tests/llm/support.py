@@ -9,6 +9,11 @@ import numpy as np
 from strandloom.llm.columns import WORD
 
 SCHEMA = "doc_id long, text string"
+TABLES = {
+    "documents": f"{SCHEMA}, lang string, source string, n_chars long",
+    "labels": "doc_id long, quality int, toxic int",
+    "conversations": "conv_id long, turn long, role string, text string",
+}
 
 # Made up for the tests: texts at the edges of what a corpus holds.
 ODD_TEXTS = [

@@ -58,7 +58,7 @@ def test_a_large_group_of_near_copies_needs_one_link_per_member(spark):
 
 
 def test_near_duplicate_job(sample_tables):
-    columns, rows = sample_tables.query(sql.NEAR_DUPLICATE_GROUPS, jobs.TABLES)
+    columns, rows = sample_tables.query(sql.NEAR_DUPLICATE_GROUPS, ["documents"])
     result = sample_tables.run(jobs.near_duplicate_groups)
     assert result.columns == columns
     assert_rows(result, rows)

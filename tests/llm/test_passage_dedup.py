@@ -96,7 +96,7 @@ def test_earlier_passages_job(sample_tables, sample_texts):
 
 
 def test_repeated_windows_job(sample_tables):
-    columns, rows = sample_tables.query(sql.REPEATED_WINDOWS, jobs.TABLES)
+    columns, rows = sample_tables.query(sql.REPEATED_WINDOWS, ["documents"])
     result = sample_tables.run(jobs.repeated_windows)
     assert result.columns == columns
     assert_rows(result, rows)

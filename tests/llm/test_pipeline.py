@@ -4,8 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from strandloom.llm.jobs import TABLES
-from tests.llm.support import components_of, places_in_earlier_passages, prose
+from tests.llm.support import TABLES, components_of, places_in_earlier_passages, prose
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(sample_tables, sample_texts, byte_pair_model, tmp_path):
@@ -43,6 +42,7 @@ def test_stages_on_odd_rows_and_on_none(spark, tmp_path, stage, kept_ids):
     rows = spark.createDataFrame([(*row, None, None, None) for row in texts], TABLES["documents"]).coalesce(2)
     docs = rows.withColumns({name: F.lit("own") for name in ("kept", "is_toxic", "kept_text", "others", "length")})
     spark.createDataFrame([(3, 1, 0)], TABLES["labels"]).write.parquet(str(tmp_path / "labels.parquet"))
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
     result = stage(spark, docs, str(tmp_path)).toArrow().to_pylist()
     assert sorted(row["doc_id"] or 0 for row in result if not row.get("piece")) == kept_ids
     if stage is not corpus_pipeline.pack_sequences:
