@@ -19,9 +19,9 @@ from strandloom.storage.scratch import save, scratch_path
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a chain fitted on the labelled ones finds toxic. Null and empty texts stay."""
-    docs = spread(docs)
-    return drop_toxic(docs, fit_chain_on_verdicts(docs, load(spark, sf_dir, "labels")))
+    """Drop what a chain fitted on the labelled documents of `sf_dir` finds toxic. Null and empty texts stay."""
+    chain = fit_chain_on_verdicts(spread(load(spark, sf_dir, "documents")), load(spark, sf_dir, "labels"))
+    return drop_toxic(spread(docs), chain)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
