@@ -52,7 +52,7 @@ class Parcels:
         shards = shards[order]
         bounds = np.append(run_starts(shards), len(shards))
         compressed = len(shards) >= RECORDS_WORTH_COMPRESSING * len(bounds)
-        compressor = zstandard.ZstdCompressor(level=1)
+        compressor = zstandard.ZstdCompressor(level=2)
 
         def blobs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
             lists = Ragged(values, offsets)

@@ -3,7 +3,8 @@
 Suffixes that begin with the same `min_bytes` must meet in one suffix array. Each is therefore sent to the shard of its
 *anchor*, the least hash among the short strings in those bytes. Neighbouring suffixes mostly share their anchor and
 travel as one *segment* of text, so the shuffle holds under four bytes per suffix, before compression, instead of fifty.
-A shard lays its segments end to end, sorts their suffixes block by block, and reads the repeats off neighbours.
+A shard lays the segments whose anchor several documents have end to end, sorts their suffixes block by block, and reads
+the repeats off neighbours.
 """
 
 from collections.abc import Iterator
@@ -12,11 +13,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.functions.vectorized import prefix_sums, ranges
+from strandloom.functions.vectorized import prefix_sums, ranges, run_starts, slices
 from strandloom.llm.parcels import Parcels, shard_count, text_bytes
 from strandloom.llm.ragged import GOLDEN_GAMMA, Ragged, computed_by, cut, eight_bytes, hash_spans, mixed
 from strandloom.llm.spans import (
@@ -40,20 +42,19 @@ STEP_BYTES = 1 << 16
 BATCH_BYTES = 24 << 20
 SHARD_BYTES = 8 << 20
 
-# A shard's anchors fall into parts of about this much text, each with a suffix array that fits the CPU's caches.
-PART_BYTES = 1 << 16
+# A shard's segments are sorted in parts of about this size, each with a suffix array that fits the CPU's caches.
+PART_BYTES = 1 << 18
 
 # An anchor is hot if it holds half a shard. It is then met about this often among evenly spaced probes.
 HOT_PROBES = 32
 
 # A segment without bytes is a span already known to be repeated.
-_SEGMENTS = Parcels(**MARK_FIELDS, part="uint8", bytes="binary")
+_SEGMENTS = Parcels(**MARK_FIELDS, bytes="binary")
 
 
 class _Layout(NamedTuple):
     min_bytes: int
     n_shards: int
-    n_parts: int
     hot_anchors: Broadcast
 
 
@@ -103,15 +104,12 @@ def _segments(batch: pa.RecordBatch, layout: _Layout) -> Iterator[pa.RecordBatch
         rows = np.searchsorted(texts.offsets, low + starts, "right") - 1
         n_suffixes = np.minimum(np.diff(starts, append=len(anchors)), limits[rows] - low - starts)
         starts, rows, lengths = (column[n_suffixes > 0] for column in (starts, rows, n_suffixes + min_bytes - 1))
-        routes = mixed(anchors[starts])
         yield _SEGMENTS.batch(
             doc_id=batch["doc_id"].take(rows),
             edition=batch["edition"].take(rows),
             start=low + starts - texts.offsets[rows],
-            length=lengths,
-            part=routes // layout.n_shards % layout.n_parts,
             bytes=cut(data, starts, starts + lengths).binary(),
-        ).append_column("route", pa.array(routes))
+        ).append_column("route", pa.array(mixed(anchors[starts])))
 
 
 def _combined(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
@@ -123,7 +121,8 @@ def _combined(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]
     earliest = np.full(len(kinds), NO_ID)
     np.minimum.at(earliest, kinds, doc_ids)
     later = doc_ids > earliest[kinds]
-    return segments.filter(~later), merged(segments.select(list(MARK_FIELDS)).filter(later))
+    marks = segments.select(["doc_id", "edition", "start"]).append_column("length", pc.binary_length(segments["bytes"]))
+    return segments.filter(~later), merged(marks.filter(later))
 
 
 def _send_segments(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
@@ -171,12 +170,25 @@ def _repeats_in_suffix_array(segments: pa.RecordBatch, min_bytes: int) -> pa.Rec
     )
 
 
+def _parts(shard: pa.RecordBatch, rows: np.ndarray, min_bytes: int) -> list[np.ndarray]:
+    """The segments in `rows` in parts that split no anchor. One that only one document has can hold no repeat."""
+    openings = pc.binary_slice(shard["bytes"], 0, min_bytes).take(rows)
+    steps = (Ragged.of(openings[step]).values for step in slices(openings, STEP_BYTES))
+    anchors = np.concatenate([_anchors(data, min_bytes)[::min_bytes].copy() for data in steps])
+    order = np.argsort(anchors)
+    rows, firsts = rows[order], run_starts(anchors[order])
+    doc_ids, counts = shard["doc_id"].to_numpy()[rows], np.diff(firsts, append=len(rows))
+    is_shared = np.minimum.reduceat(doc_ids, firsts) < np.maximum.reduceat(doc_ids, firsts)
+    rows, firsts = rows[np.repeat(is_shared, counts)], prefix_sums(counts[is_shared])[:-1]
+    bytes_before = prefix_sums(Ragged.of(shard["bytes"]).lengths[rows])[firsts]
+    return np.split(rows, firsts[run_starts(bytes_before // PART_BYTES)])[1:]
+
+
 def _mark_repeats(shard: pa.RecordBatch, layout: _Layout) -> Iterator[pa.RecordBatch]:
-    has_bytes, parts = Ragged.of(shard["bytes"]).lengths > 0, shard["part"].to_numpy()
+    has_bytes = Ragged.of(shard["bytes"]).lengths > 0
     marks = [shard.select(list(MARK_FIELDS)).filter(~has_bytes)]
-    for part in np.unique(parts[has_bytes]):
-        segments, known = _combined(shard.filter(has_bytes & (parts == part)))
-        marks += [known, merged(_repeats_in_suffix_array(segments, layout.min_bytes))]
+    for rows in _parts(shard, np.flatnonzero(has_bytes), layout.min_bytes) if has_bytes.any() else []:
+        marks.append(merged(_repeats_in_suffix_array(shard.take(rows), layout.min_bytes)))
     yield mark_parcels(pa.concat_batches(marks), layout.n_shards)
 
 
@@ -209,7 +221,7 @@ def remove_earlier_passages(documents: DataFrame, min_bytes: int = 50) -> DataFr
     texts, n_bytes = keyed_texts(documents), text_bytes(documents)
     n_shards = shard_count(documents, n_bytes, SHARD_BYTES)
     hot = documents.sparkSession.sparkContext.broadcast(_hot_anchors(texts, min_bytes, n_bytes // n_shards))
-    layout = _Layout(min_bytes, n_shards, n_bytes // n_shards // PART_BYTES + 1, hot)
+    layout = _Layout(min_bytes, n_shards, hot)
     segments = in_fixed_order(texts).mapInArrow(partial(_send_segments, layout=layout), _SEGMENTS.schema)
     marks = _SEGMENTS.per_shard(segments, partial(_mark_repeats, layout=layout), MARKS.schema)
     rest = computed_by(_without_spans, "bytes binary, text string", "text", "removed_spans")
