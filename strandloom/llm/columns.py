@@ -28,15 +28,26 @@ def edition(text: Column | str) -> Column:
 
 
 def own_columns(rows: DataFrame, without: tuple[str, ...] = ()) -> list[Column]:
-    """The columns of `rows`, whatever characters their names hold, in a form that survives a join."""
+    """The columns of `rows`, whatever characters their names hold."""
     return [rows["`" + name.replace("`", "``") + "`"] for name in rows.columns if name.lower() not in without]
 
 
-def with_results(documents: DataFrame, results: DataFrame) -> DataFrame:
-    """`documents` with the other columns of `results`, which has at most one row per `doc_id` and `edition`."""
+def with_results(documents: DataFrame, results: DataFrame, once: bool = False) -> DataFrame:
+    """`documents` with the other columns of `results`, which has at most one row per `doc_id` and `edition`.
+
+    With `once`, only one of the rows that agree in those two is kept, which costs no further shuffle.
+    """
+
+    def key(own_edition: Column) -> Column:
+        return F.struct(F.col("doc_id").cast("long").alias("doc_id"), own_edition.alias("edition"))
+
     added = tuple(name for name in results.columns if name not in ("doc_id", "edition"))
-    same = documents["doc_id"].eqNullSafe(results["doc_id"]) & (edition(documents["text"]) == results["edition"])
-    return documents.join(results, same, "left").select(*own_columns(documents, added), *(results[n] for n in added))
+    # The key is made before the join, so that the text is shuffled only if something after the join reads it.
+    unused_name = "key" + "_" * max(map(len, documents.columns))
+    keyed = documents.withColumn(unused_name, key(edition("text")))
+    keyed = keyed.select(*own_columns(keyed, added))
+    results = results.select(key(F.col("edition")).alias(unused_name), *added)
+    return (keyed.dropDuplicates([unused_name]) if once else keyed).join(results, unused_name, "left").drop(unused_name)
 
 
 def boxed(documents: DataFrame) -> DataFrame:

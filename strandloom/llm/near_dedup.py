@@ -128,14 +128,8 @@ def _links_between(components: DataFrame, suspects: DataFrame, similarity: Simil
     return _stored(_per_tile(rows, confirmed_links, similarity, "a long, b long"), "links")
 
 
-def group_near_duplicates(documents: DataFrame, similarity: Similarity | None = None) -> DataFrame:
-    """Add `n_shingles`, `component_id` (the smallest `doc_id` that links lead to) and `kept` (that id is its own).
-
-    A text with fewer words than a shingle has them all as its one shingle. A null text, or one without words, has no
-    shingles and no links. Repeated rows all get the same result. A row without an id is linked like any other, and
-    the `component_id` of a group that has no id at all is null.
-    """
-    similarity = similarity or Similarity()
+def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The results of `group_near_duplicates` by `doc_id` and `edition`."""
     if similarity.shingle_words < 1 or not 0 < similarity.threshold <= 1:
         raise ValueError(f"shingles need a word, and the threshold must be above 0 and at most 1; got {similarity}")
     sketches = _sketches(documents, similarity)
@@ -150,10 +144,20 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity | None =
     rows = sketches.select("doc_id", "edition", "n_shingles", *_SET).distinct()
     rows = rows.join(labelled.join(names, "component"), _SET, "left")
     results = rows.select("doc_id", "edition", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-    return with_results(documents, results).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return results.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def group_near_duplicates(documents: DataFrame, similarity: Similarity | None = None) -> DataFrame:
+    """Add `n_shingles`, `component_id` (the smallest `doc_id` that links lead to) and `kept` (that id is its own).
+
+    A text with fewer words than a shingle has them all as its one shingle. A null text, or one without words, has no
+    shingles and no links. Repeated rows all get the same result. A row without an id is linked like any other, and
+    the `component_id` of a group that has no id at all is null.
+    """
+    return with_results(documents, _groups(documents, similarity or Similarity()))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity | None = None) -> DataFrame:
     """The first document of each group of `group_near_duplicates`, unchanged, and once even if its row is repeated."""
-    kept = group_near_duplicates(boxed(documents), similarity).where("kept")
-    return unboxed(kept.withColumn("edition", edition("text")).dropDuplicates(["doc_id", "edition"]), documents)
+    grouped = with_results(boxed(documents), _groups(documents, similarity or Similarity()), once=True)
+    return unboxed(grouped.where("kept"), documents)
