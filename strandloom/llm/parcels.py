@@ -48,6 +48,8 @@ class Parcels:
 
     def pack(self, records: pa.RecordBatch, shards: np.ndarray) -> pa.RecordBatch:
         """A row of `schema` for each shard that has records. They keep their order."""
+        # Arrow's allocator would otherwise hold on to all that making the records took, beside what numpy takes here.
+        pa.default_memory_pool().release_unused()
         order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
         shards = shards[order]
         bounds = np.append(run_starts(shards), len(shards))

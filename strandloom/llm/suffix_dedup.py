@@ -43,7 +43,7 @@ BATCH_BYTES = 24 << 20
 SHARD_BYTES = 8 << 20
 
 # A shard's segments are sorted in parts of about this size, each with a suffix array that fits the CPU's caches.
-PART_BYTES = 1 << 18
+PART_BYTES = 1 << 19
 
 # An anchor is hot if it holds half a shard. It is then met about this often among evenly spaced probes.
 HOT_PROBES = 32
@@ -188,7 +188,8 @@ def _mark_repeats(shard: pa.RecordBatch, layout: _Layout) -> Iterator[pa.RecordB
     has_bytes = Ragged.of(shard["bytes"]).lengths > 0
     marks = [shard.select(list(MARK_FIELDS)).filter(~has_bytes)]
     for rows in _parts(shard, np.flatnonzero(has_bytes), layout.min_bytes) if has_bytes.any() else []:
-        marks.append(merged(_repeats_in_suffix_array(shard.take(rows), layout.min_bytes)))
+        segments, known = _combined(shard.take(rows))
+        marks += [known, merged(_repeats_in_suffix_array(segments, layout.min_bytes))]
     yield mark_parcels(pa.concat_batches(marks), layout.n_shards)
 
 
