@@ -55,7 +55,7 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     postings = postings.select("node", coordinate, posted_in)
     lengths = _stored(postings.groupBy("list").count().where(F.col("count") > 1), "lists")
     in_order = F.sort_array(F.collect_list(F.struct("count", "list", "coordinate"))).alias("shared")
-    shared = postings.join(lengths.hint("shuffle_hash"), "list").repartition("node").groupBy("node").agg(in_order)
+    shared = postings.join(lengths, "list").repartition("node").groupBy("node").agg(in_order)
     # Postings that no other node has are the rarest of all, so they use up the start of the prefix.
     n_left = F.size("shared") - similarity.min_collisions() + 1
     typicality = F.aggregate("shared.count", F.lit(0.0), lambda total, count: total + F.log(count))

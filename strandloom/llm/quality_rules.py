@@ -5,7 +5,7 @@ the whole corpus, so a good document survives one unreliable objection. Texts ar
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame

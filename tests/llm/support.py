@@ -22,7 +22,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "a\x00b \x00",
-    "non breaking space\u0085here\x1c",
+    "non\u00a0breaking\u2003space\u0085here\x1c",
     "Ünïcödé 日本語のテキスト 🫠 é ▁mark",
     "<s> </s> <unk> <0x41> it's  'll\n\n x ",
     "z" * 3000,
