@@ -4,7 +4,7 @@ Each model sees a text's terms and the probabilities of the categories before it
 from models that have not seen the text, so that they are no more reliable than they will be on new texts.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from string import punctuation
 from typing import NamedTuple
 
@@ -67,8 +67,8 @@ class _Sparse(NamedTuple):
     columns: np.ndarray
     values: np.ndarray
 
-    def where(self, mask: np.ndarray) -> "_Sparse":
-        return _Sparse(*(part[mask] for part in self))
+    def where(self, chosen: np.ndarray) -> "_Sparse":
+        return _Sparse(*(part[chosen] for part in self))
 
     def times(self, vector: np.ndarray, n_rows: int) -> np.ndarray:
         return np.bincount(self.rows, self.values * vector[self.columns], n_rows)
@@ -161,6 +161,31 @@ class ToxicityChain(NamedTuple):
         return pa.StructArray.from_arrays(list(earlier.T[1:] * (terms.lengths > 0)), self.categories)
 
 
+def _suspect_terms(entries: pa.ChunkedArray, all_targets: list[np.ndarray]) -> tuple[_Sparse, np.ndarray]:
+    """The rates of the terms that are at all commoner in some category, renumbered, and a mask of those terms.
+
+    The others, which are nearly all, could not be telling. Examples are gone through a few at a time to spare memory.
+    """
+
+    def parts() -> Iterator[_Sparse]:
+        for low in range(0, max(len(entries), 1), 500):
+            lists = entries[low : low + 500].combine_chunks()
+            rows = low + np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            yield _Sparse(rows, *(field.to_numpy() for field in lists.flatten().flatten()))
+
+    def n_holders(among: np.ndarray) -> np.ndarray:
+        counts = np.zeros(1 << TERM_BITS, np.int32)
+        for part in parts():
+            np.add.at(counts, part.columns[among[part.rows]], np.int32(1))
+        return counts
+
+    n_with, usable = n_holders(np.ones(len(entries), bool)), np.zeros(1 << TERM_BITS, bool)
+    for targets in filter(np.any, all_targets):
+        usable |= n_holders(targets) > np.maximum(min(1.5 * targets.mean(), 0.7) * n_with, 1)
+    rates = _Sparse(*map(np.concatenate, zip(*(part.where(usable[part.columns]) for part in parts()), strict=True)))
+    return rates._replace(columns=np.cumsum(usable, dtype=np.int32)[rates.columns] - 1), usable
+
+
 def fit_chain(examples: DataFrame, categories: Sequence[str], n_folds: int = 4) -> ToxicityChain:
     """Fit on rows of `text` and a 0 or 1 per category, where null is 0. The last category is the verdict.
 
@@ -168,16 +193,14 @@ def fit_chain(examples: DataFrame, categories: Sequence[str], n_folds: int = 4)
     """
     labels = (F.coalesce(F.col(name).cast("boolean"), F.lit(False)).alias(f"_{n}") for n, name in enumerate(categories))
     entries = computed_by(_term_rates, "array<struct<term:int,rate:float>>", "text").alias("entries")
-    table = examples.select(F.xxhash64("text").alias("hash"), entries, *labels).toArrow().sort_by("hash")
-    all_targets = [table[f"_{n}"].to_numpy() for n in range(len(categories))]
-    folds, entries = table["hash"].to_numpy() % n_folds, table["entries"].combine_chunks()
-    rows = np.repeat(np.arange(len(table), dtype=np.int32), entries.value_lengths().to_numpy())
-    rates = _Sparse(rows, *(field.to_numpy() for field in entries.flatten().flatten()))
-
-    # Only terms that several examples of a category hold can be telling, so the others are left out from the start.
-    usable = np.bincount(rates.columns[np.any(all_targets, axis=0)[rows]], minlength=1 << TERM_BITS) > 1
-    rates, n_terms = rates.where(usable[rates.columns]), int(usable.sum())
-    rates = rates._replace(columns=(np.cumsum(usable, dtype=np.int32) - 1)[rates.columns])
+    table = examples.select(F.xxhash64("text").alias("hash"), entries, *labels).toArrow()
+    by_hash = np.argsort(table["hash"].to_numpy())
+    rates, usable = _suspect_terms(table["entries"], [table[f"_{n}"].to_numpy() for n in range(len(categories))])
+    # In the order of their hashes, the examples give the same model however they were partitioned.
+    rates = rates._replace(rows=np.argsort(by_hash)[rates.rows])
+    rates, n_terms = rates.where(np.argsort(rates.rows, kind="stable")), int(usable.sum())
+    table = table.drop_columns("entries").take(by_hash)
+    folds, all_targets = table["hash"].to_numpy() % n_folds, [column.to_numpy() for column in table.columns[1:]]
 
     links, earlier = [], _constant(len(table))
     for targets in all_targets:
