@@ -32,3 +32,8 @@ def touch(spark: SparkSession, uri: str) -> None:
     """Create an empty file; fails if there is one."""
     filesystem, path = _locate(spark, uri)
     filesystem.create(path, False).close()
+
+
+def delete(spark: SparkSession, uri: str) -> None:
+    filesystem, path = _locate(spark, uri)
+    filesystem.delete(path, True)

@@ -4,15 +4,19 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strandloom.session import unless_configured
+from strandloom.storage import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -44,8 +48,17 @@ def materialize(rows: DataFrame, label: str, free_shuffles: bool = False) -> Dat
     With `free_shuffles`, Spark gives back the disk of the shuffles behind `rows` as soon as they are written, and not
     at some later garbage collection.
     """
+    path = scratch_path(rows.sparkSession, label)
     with unless_configured(rows.sparkSession, {FREE_SHUFFLES: "true"} if free_shuffles else {}):
-        return save(rows, scratch_path(rows.sparkSession, label))
+        stored = save(rows, path)
+    _own_folders[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that `materialize` has made in this run and that nothing will read again. Others are an error."""
+    for stored in tables:
+        files.delete(stored.sparkSession, _own_folders.pop(stored))
 
 
 def materialize_observed(rows: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict]:

@@ -38,6 +38,15 @@ def test_only_a_local_session_falls_back_on_a_temporary_folder():
         scratch.scratch_path(session_like("yarn", {}), "x")
 
 
+def test_only_a_scratch_table_of_this_run_can_be_discarded(spark, tmp_path):
+    own, kept = scratch.materialize(spark.range(3), "own"), scratch.save(spark.range(3), str(tmp_path / "kept"))
+    folder = Path(own.inputFiles()[0].removeprefix("file://")).parent
+    scratch.discard(own)
+    with pytest.raises(KeyError):
+        scratch.discard(kept)
+    assert folder.parent.is_dir() and not folder.exists() and kept.count() == 3
+
+
 def test_appends_replays_and_replacements(spark, tmp_path):
     store = Store(spark, f"file://{tmp_path}/a [store]", ids=IDS)
     assert_rows(store.read("ids"), [])
