@@ -62,16 +62,19 @@ def _windows(batch: pa.RecordBatch, window: int) -> tuple[pa.RecordBatch, np.nda
     return windows, rabin_karp(words.values, starts, starts + window, SHARD_BASE)
 
 
-def _count_locally(batches: Iterator[pa.RecordBatch], window: int, n_shards: int) -> Iterator[pa.RecordBatch]:
+def _count_batch(batch: pa.RecordBatch, window: int, n_shards: int) -> pa.RecordBatch:
     """Send on each distinct window of a batch once, so that no passage is hot however many texts hold it."""
-    for batch in rebatched(batches, "text", BATCH_BYTES):
-        windows, routes = zip(*(_windows(batch[rows], window) for rows in slices(batch["text"])), strict=True)
-        windows, routes = pa.concat_batches(windows), np.concatenate(routes)
-        repeated, distinct = _tally(windows["key"].to_numpy(), windows["count"].to_numpy())
-        known = merged(windows.filter(repeated))
-        counted = windows.drop_columns("count").append_column("count", pa.array(repeated + np.uint8(1))).take(distinct)
-        records = pa.concat_batches([counted, _WINDOWS.batch(**{name: known[name] for name in MARK_FIELDS})])
-        yield _WINDOWS.pack(records, np.concatenate([routes[distinct], document_hashes(known)]) % n_shards)
+    windows, routes = zip(*(_windows(batch[rows], window) for rows in slices(batch["text"])), strict=True)
+    windows, routes = pa.concat_batches(windows), np.concatenate(routes)
+    repeated, distinct = _tally(windows["key"].to_numpy(), windows["count"].to_numpy())
+    known = merged(windows.filter(repeated))
+    windows = windows.drop_columns("count").append_column("count", pa.array(repeated + np.uint8(1))).take(distinct)
+    windows = pa.concat_batches([windows, _WINDOWS.batch(**{name: known[name] for name in MARK_FIELDS})])
+    return _WINDOWS.pack(windows, np.concatenate([routes[distinct], document_hashes(known)]) % n_shards)
+
+
+def _count_locally(batches: Iterator[pa.RecordBatch], window: int, n_shards: int) -> Iterator[pa.RecordBatch]:
+    return (_count_batch(batch, window, n_shards) for batch in rebatched(batches, "text", BATCH_BYTES))
 
 
 def _mark_repeated(windows: pa.RecordBatch, n_shards: int) -> Iterator[pa.RecordBatch]:
