@@ -23,7 +23,7 @@ from strandloom.llm.columns import boxed, edition, unboxed, with_results
 from strandloom.llm.minhash import SKETCH, Similarity, confirmed_links, rows_with_candidates
 from strandloom.llm.ragged import computed_by
 from strandloom.session import shuffle_partitions
-from strandloom.storage.scratch import materialize
+from strandloom.storage.scratch import discard, materialize
 
 # The texts and signatures on each side of a tile take about this much room.
 BLOCK_BYTES = 2 << 20
@@ -144,7 +144,9 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
     rows = sketches.select("doc_id", "edition", "n_shingles", *_SET).distinct()
     rows = rows.join(labelled.join(names, "component"), _SET, "left")
     results = rows.select("doc_id", "edition", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-    return results.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    results = _stored(results.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))), "groups")
+    discard(sketches, nodes, suspects)
+    return results
 
 
 def group_near_duplicates(documents: DataFrame, similarity: Similarity | None = None) -> DataFrame:

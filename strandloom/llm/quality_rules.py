@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.llm.columns import WORD, boxed, let, or_empty, unboxed, words
+from strandloom.llm.columns import WORD, boxed, edition, let, or_empty, unboxed, with_results, words
 from strandloom.storage.scratch import materialize
 
 REPEAT_WINDOW = 8
@@ -186,5 +186,7 @@ def judge_quality(
 
 
 def drop_low_quality(documents: DataFrame, **options) -> DataFrame:
-    """The rows that `judge_quality` keeps, unchanged."""
-    return unboxed(judge_quality(boxed(documents), **options).where("kept"), documents)
+    """The rows that `judge_quality` keeps, unchanged. Only the signals are stored, so no copy of the texts remains."""
+    texts = documents.select("doc_id", edition("text").alias("edition"), "text")
+    verdicts = judge_quality(texts, keep_text=False, **options).select("doc_id", "edition", "kept").distinct()
+    return unboxed(with_results(boxed(documents), verdicts).where("kept"), documents)
