@@ -102,3 +102,12 @@ def test_banded_extension_finds_the_best_score(spark):
     for read, window, *alignments in pairs.select("*", rightwards, leftwards).collect():
         expected = 1 + best_extension(read, window)
         assert [found.score + 5 * ("S" not in found.cigar) for found in alignments] == [expected, expected]
+
+
+@pytest.mark.parametrize("length", [300, 2_000, 2_100, 35_000])
+def test_an_unseeded_end_of_any_length_is_scored_without_overflow(spark, length):
+    window = "".join(random.Random(length).choices("ACGT", k=length))
+    read = "".join("N" if at % 100 == 50 else base for at, base in enumerate(window))
+    candidates = spark.createDataFrame([(read, window, [(0, 20, 0)])], f"read string, window string, chain {CHAIN}")
+    (found,) = candidates.coalesce(1).select(extend_chain("read", "window", "chain")).first()
+    assert (found.cigar, found.edit_distance, found.score) == (f"{length}M", length // 100, length * 95 // 100)
