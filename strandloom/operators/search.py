@@ -16,11 +16,15 @@ from strandloom.functions.alphabets import called_bases, reverse_complement
 from strandloom.functions.kmers import MAX_K, minimizers, run_minimizers
 from strandloom.functions.text import digest
 from strandloom.operators.tiles import cut, tiles
+from strandloom.session import unless_configured
 from strandloom.storage.scratch import materialize_observed
 
 # Windows up to this long are read from the finest tiles; each coarser tiling serves 16 times longer ones.
 SHORT_WINDOW = 256
 
+# A megabyte of reads can have millions of seed hits, so Spark must not merge partitions up to its usual least size.
+_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
 
 class Search:
     """The reads of at least `min_length` characters, and targets given as `sequence_id` and `sequence`.
@@ -34,12 +38,13 @@ class Search:
         self.min_length = min_length
         distinct = self.reads.groupBy("bases").agg(F.count("*").alias("n_reads"))
         keys = {"read_key": digest("bases"), "read_no": F.monotonically_increasing_id()}
-        self._distinct, totals = materialize_observed(
-            distinct.withColumns({**keys, "mirror": reverse_complement("bases")}),
-            "distinct-reads",
-            n=F.count("bases"),
-            longest=F.max(F.octet_length("bases")),
-        )
+        with unless_configured(reads.sparkSession, _SMALL_PARTITIONS):
+            self._distinct, totals = materialize_observed(
+                distinct.withColumns({**keys, "mirror": reverse_complement("bases")}),
+                "distinct-reads",
+                n=F.count("bases"),
+                longest=F.max(F.octet_length("bases")),
+            )
         self.n_distinct: int = totals["n"]
         self.longest: int = totals["longest"] or 0
 
