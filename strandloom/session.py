@@ -20,6 +20,10 @@ DEFAULTS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job's loaders generate more classes than Spark keeps by default, and each evicted one is compiled again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # The library adds no classes to a session, and a class loader per session slows down that compiling.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 ONE_PER_CORE = (
