@@ -1,4 +1,4 @@
-"""The command line: load sequence files into Parquet tables, export tables as files, and run the ready-made jobs."""
+"""The command line: audit sequence files, load them into tables, export tables, and run the ready-made jobs."""
 
 import argparse
 import inspect
@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame
 import strandloom
 from strandloom.functions.alphabets import ALPHABETS
 from strandloom.plans.catalog import all_jobs
+from strandloom.sources.fasta import fasta_files
+from strandloom.sources.fastq import fastq_files
+from strandloom.sources.flatfile import EMBL, GENBANK, flat_files
+from strandloom.sources.scan import scan_text
 
 # For each kind of input, its loader and the arguments that the kind implies.
 LOADERS = {
@@ -44,6 +48,18 @@ def _load(args: argparse.Namespace) -> None:
     report.warn()
 
 
+def _audit(args: argparse.Namespace) -> None:
+    spark = strandloom.build_session(args.master)
+    if args.kind == "fastq":
+        files = fastq_files(spark, args.paths)
+    elif args.kind == "fasta":
+        files = fasta_files(spark, args.paths, args.alphabet)
+    else:
+        dialect = GENBANK if args.kind == "genbank" else EMBL
+        files = flat_files(scan_text(spark, args.paths, dialect.marker), dialect, args.alphabet)
+    _deliver(files.audit(), args.output)
+
+
 def _export(args: argparse.Namespace) -> None:
     report = strandloom.Report()
     table = strandloom.build_session(args.master).read.parquet(args.table)
@@ -72,11 +88,16 @@ def _parser() -> argparse.ArgumentParser:
     load = commands.add_parser("load", help="load sequence files")
     load.set_defaults(command=_load)
     load.add_argument("kind", choices=LOADERS)
-    load.add_argument("paths", nargs="+", help="files, folders or globs")
-    load.add_argument("--alphabet", choices=ALPHABETS, default="DNA")
     load.add_argument("--on-malformed", choices=[policy.value for policy in strandloom.OnMalformed], default="fail")
     load.add_argument("--with-position", action="store_true", help="add the file and index of each record")
 
+    audit = commands.add_parser("audit", help="count the sound and the malformed records of each file, in one pass")
+    audit.set_defaults(command=_audit)
+    audit.add_argument("kind", choices=["fastq", "fasta", "genbank", "embl"])
+    for command in (load, audit):
+        command.add_argument("paths", nargs="+", help="files, folders or globs")
+        command.add_argument("--alphabet", choices=ALPHABETS, default="DNA")
+
     export = commands.add_parser("export", help="write a Parquet table as sequence files")
     export.set_defaults(command=_export)
     export.add_argument("kind", choices=WRITERS)
@@ -93,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
     for command in (load, export):
         command.add_argument("--stringency", choices=[level.value for level in strandloom.Stringency], default="STRICT")
-    for command in (load, run):
+    for command in (load, audit, run):
         command.add_argument("--output", help="a new folder for the result as Parquet; by default some rows are shown")
     return parser
 

@@ -11,7 +11,7 @@ from strandloom.functions.text import WIDE_HASH
 from strandloom.operators import releases
 from strandloom.operators.feature_stats import annotation_summary
 from strandloom.operators.sequence_sets import current_versions
-from strandloom.plans.warehouse import DIALECTS, MARKERS, arrival_month, delivered_files, load, restore, scan_delivered
+from strandloom.plans.warehouse import DIALECTS, MARKERS, arrival_month, delivered_files, load, restore
 from strandloom.schemas import FEATURES, LONG, SEQUENCES, TEXT, table
 from strandloom.session import side_by_side
 from strandloom.sources.archive import folder_value, with_file_id
@@ -50,7 +50,7 @@ def _release(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
 
 def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every delivered file: its malformed records, and what the fail, skip and truncate policies would do."""
-    return _over_formats(spark, MARKERS, lambda file_format: scan_delivered(spark, data_dir, file_format).audit())
+    return _over_formats(spark, MARKERS, lambda file_format: delivered_files(spark, data_dir, file_format).audit())
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandloom.plans.warehouse import delivered_files, load, scan_delivered
+from strandloom.plans.warehouse import delivered_files, load
 from strandloom.sinks.fasta import write_fasta
 from strandloom.sinks.fastq import write_fastq
 from strandloom.sinks.gff3 import VERSION_LINE, write_gff3
@@ -52,7 +52,7 @@ def genbank_to_fasta(spark: SparkSession, data_dir: str, root: str | None = None
 
 def fastq_to_fasta(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Convert the well-formed records of the FASTQ files to FASTA, under their own headers and with checked bases."""
-    reads = scan_delivered(spark, data_dir, "FASTQ").keep(OnMalformed.SKIP)
+    reads = delivered_files(spark, data_dir, "FASTQ").keep(OnMalformed.SKIP)
     # A read's description is its whole header.
     return _as_fasta(spark, reads.withColumn("name", F.lit(None).cast("string")), root)
 
@@ -60,5 +60,5 @@ def fastq_to_fasta(spark: SparkSession, data_dir: str, root: str | None = None)
 def fastq_round_trip(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export the well-formed FASTQ records as gzipped FASTQ, and load that again, failing on any damage."""
     path = root or scratch_path(spark, "fastq-export")
-    write_fastq(scan_delivered(spark, data_dir, "FASTQ").keep(OnMalformed.SKIP), path, compression="gzip")
+    write_fastq(delivered_files(spark, data_dir, "FASTQ").keep(OnMalformed.SKIP), path, compression="gzip")
     return read_fastq(spark, path)

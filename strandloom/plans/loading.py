@@ -6,13 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandloom.plans.warehouse import arrival_month, listed_files, restore, restore_alphabet, scan_delivered
+from strandloom.plans.warehouse import arrival_month, listed_files, restore, restore_alphabet
 from strandloom.session import side_by_side
 from strandloom.sources.archive import folder_value, with_file_id
 from strandloom.sources.fasta import read_fasta
-from strandloom.sources.fastq import scan_fastq
+from strandloom.sources.fastq import fastq_files, scan_fastq
 from strandloom.sources.flatfile import read_embl, read_embl_features, read_genbank, read_genbank_features
-from strandloom.sources.records import OnMalformed, Records
+from strandloom.sources.records import Files, OnMalformed
 from strandloom.storage.files import glob, qualified
 from strandloom.storage.scratch import scratch_path
 from strandloom.validation import Stringency
@@ -22,26 +22,25 @@ CODECS = ("none", "gzip", "bzip2", "zstd")
 _UP_TO_DAMAGE = {"on_malformed": OnMalformed.TRUNCATE, "with_position": True, "volumes": True}
 
 
-def _refusing_damaged(spark: SparkSession, records: Records, root: str | None) -> DataFrame:
-    records = records.stored()
-    records.report_damage(root or scratch_path(spark, "refused-files"))
-    return with_file_id(records.keep(OnMalformed.REFUSE))
+def _refusing_damaged(spark: SparkSession, files: Files, root: str | None) -> DataFrame:
+    files.report_damage(root or scratch_path(spark, "refused-files"))
+    return with_file_id(files.keep(OnMalformed.REFUSE))
 
 
 def fastq_reads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The reads of all FASTQ files. A file with a malformed record is refused whole and reported in a table."""
-    return _refusing_damaged(spark, scan_delivered(spark, data_dir, "FASTQ"), root)
+    return _refusing_damaged(spark, fastq_files(spark, restore(spark, data_dir, "FASTQ"), volumes=True).indexed(), root)
 
 
 def fastq_wrapped_reads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The reads of all FASTQ files, wrapped ones included. A damaged file is refused whole and reported in a table."""
     records = scan_fastq(spark, restore(spark, data_dir, "FASTQ"), wrapped=True, volumes=True)
-    return _refusing_damaged(spark, records, root)
+    return _refusing_damaged(spark, records.stored(), root)
 
 
 def fastq_skip_malformed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The well-formed reads of all FASTQ files, damaged ones included. The rest go to a quarantine table."""
-    records = scan_delivered(spark, data_dir, "FASTQ").stored()
+    records = scan_fastq(spark, restore(spark, data_dir, "FASTQ"), volumes=True).stored()
     with_file_id(records.malformed()).write.parquet(root or scratch_path(spark, "quarantine"))
     return with_file_id(records.keep(OnMalformed.SKIP))
 

@@ -9,9 +9,9 @@ from strandloom.functions.alphabets import ALPHABETS
 from strandloom.schemas import LONG, TEXT, table
 from strandloom.sources import fasta
 from strandloom.sources.archive import folder_value, restore_files
-from strandloom.sources.fastq import scan_fastq
+from strandloom.sources.fastq import fastq_files
 from strandloom.sources.flatfile import EMBL, GENBANK, flat_files
-from strandloom.sources.records import MarkedFiles, Records
+from strandloom.sources.records import Files
 from strandloom.sources.scan import scan_text
 from strandloom.storage.scratch import scratch_path
 
@@ -86,18 +86,13 @@ def restore_alphabet(spark: SparkSession, data_dir: str, file_format: str, alpha
     return restore(spark, data_dir, file_format, listed_files(spark, data_dir, alphabet).select("file_id"))
 
 
-def delivered_files(spark: SparkSession, data_dir: str, file_format: str) -> MarkedFiles:
-    """All FASTA, GenBank or EMBL files that declare a known alphabet, in one scan."""
+def delivered_files(spark: SparkSession, data_dir: str, file_format: str) -> Files:
+    """All FASTQ files, or all FASTA, GenBank or EMBL files that declare a known alphabet, in one scan."""
+    if file_format == "FASTQ":
+        return fastq_files(spark, restore(spark, data_dir, file_format), volumes=True)
     files = listed_files(spark, data_dir, *ALPHABETS).select("file_id", "alphabet")
     path = restore(spark, data_dir, file_format, files)
     if file_format == "FASTA":
         return fasta.fasta_files(spark, path, folder_value("alphabet"), volumes=True)
     scan = scan_text(spark, path, MARKERS[file_format], volumes=True)
     return flat_files(scan, DIALECTS[file_format], folder_value("alphabet"))
-
-
-def scan_delivered(spark: SparkSession, data_dir: str, file_format: str) -> Records:
-    """The records of all FASTQ files, or of the `delivered_files` of another format, malformed ones included."""
-    if file_format == "FASTQ":
-        return scan_fastq(spark, restore(spark, data_dir, file_format), volumes=True)
-    return delivered_files(spark, data_dir, file_format).records()

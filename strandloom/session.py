@@ -26,12 +26,8 @@ DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-ONE_PER_CORE = (
-    # Otherwise Spark lists many folders with a task per folder.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
-    # Otherwise the size of splits follows the executors that are alive, and a loader's two passes may disagree.
-    "spark.sql.files.minPartitionNum",
-)
+# Unless this is set, Spark lists many folders with a task per folder.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # For each session and setting, how many blocks of `unless_configured` rely on it just now.
 _borrowers: Counter[tuple[int, str]] = Counter()
@@ -42,9 +38,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("strandloom").config(map={**DEFAULTS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key in ONE_PER_CORE:
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+    if spark.conf.get(LISTING_TASKS, None) is None:
+        spark.conf.set(LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
     return spark
 
 

@@ -5,98 +5,121 @@ Quality lines may start with `@` or `+` too, so records can only be told apart b
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strandloom.functions.headers import read_name
-from strandloom.functions.quality import is_sanger
 from strandloom.schemas import POSITION, TEXT, table
-from strandloom.sources.records import OnMalformed, Records, positioned
+from strandloom.sources.fastq_index import fastq_index, problem_of
+from strandloom.sources.records import Files, OnMalformed, Records, positioned
 from strandloom.sources.scan import Paths, TextScan, scan_text
 from strandloom.sources.wrapped_fastq import LINES, unwrap_records
+from strandloom.storage.scratch import materialize
 from strandloom.validation import Report
 
 _GROUPS = table(POSITION, **dict.fromkeys(LINES, TEXT))
 
 
 def _fold_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lines in their order as `_GROUPS`. Only the first line of each group has a `source_file`."""
-
-    def group_starts(lines: pa.RecordBatch) -> np.ndarray:
-        return np.flatnonzero(lines["source_file"].is_valid())
-
-    def folded(lines: pa.RecordBatch) -> pa.RecordBatch:
-        starts = group_starts(lines)
-        sizes = np.diff(starts, append=len(lines))
-        parts = [lines["text"].take(pa.array(starts + slot, mask=sizes <= slot)) for slot in range(4)]
-        return pa.record_batch([*lines.select(POSITION.names).take(starts).columns, *parts], _GROUPS.names)
-
+    """The lines of whole groups, in their order, as `_GROUPS`. Only the first line of each needs a `source_file`."""
     unfinished = []
     for batch in batches:
         lines = pa.concat_batches([*unfinished, batch])
-        last_start = group_starts(lines)[-1]
-        yield folded(lines[:last_start])
-        unfinished = [lines[last_start:]]
-    yield from map(folded, unfinished)
-
-
-def _fold_by_shuffle(lines: DataFrame) -> DataFrame:
-    parts = (F.max(F.when(F.col("slot") == slot, F.col("text"))).alias(name) for slot, name in enumerate(LINES))
-    return lines.groupBy(*POSITION.names).agg(*parts)
+        starts = np.arange(0, len(lines) - 3, 4)
+        parts = [lines["text"].take(starts + slot) for slot in range(4)]
+        yield pa.record_batch([*lines.select(POSITION.names).take(starts).columns, *parts], _GROUPS.names)
+        unfinished = [lines[4 * len(starts) :]]
 
 
-def group_by_four(scan: TextScan) -> DataFrame:
+def group_by_four(scan: TextScan, index: DataFrame | None = None, wanted: Column | None = None) -> DataFrame:
     """A row per four lines of a scan: their position and the `LINES`, which are null where the file ends early.
 
-    Groups are formed in the task that read them. Those that straddle two splits are put together from the lines that
-    the scan's first pass kept at the splits' edges.
+    Groups are formed in the task that read them, but for the seams, which the `fastq_index` holds. `wanted` picks
+    groups, before they are formed, by their `record_index` and their file's `first_malformed`.
     """
-    place = {"record_index": F.shiftright("index", 2), "slot": F.col("index") % 4}
-    if not scan.few_splits:
-        return _fold_by_shuffle(scan.numbered().withColumns(place))
-    lines, edges = (rows.withColumns(place) for rows in scan.numbered_with_edges())
-    group_first, split_first, split_end = 4 * F.col("record_index"), F.col("split_first"), F.col("next_split_first")
-    straddles = F.coalesce((group_first < split_first) | (group_first + 4 > split_end), F.lit(False))
-    seams = edges.where(straddles).repartition(*POSITION.names)
-    inside = lines.where(~straddles).select(
-        F.when(F.col("slot") == 0, F.col("source_file")).alias("source_file"), "record_index", "text"
+    index = fastq_index(scan, judged=False) if index is None else index
+    wanted = F.lit(True) if wanted is None else wanted
+    start, end = F.col("split_first"), F.col("split_first") + F.col("n_rows")
+    damage = F.min("first_malformed").over(Window.partitionBy("source_file"))
+    seams = (
+        index.withColumns({"record_index": F.shiftright(end, 2), "first_malformed": damage})
+        .where(F.col("seam").isNotNull() & wanted)
+        .select(*POSITION.names, *(F.get("seam", slot).alias(name) for slot, name in enumerate(LINES)))
     )
-    return inside.mapInArrow(_fold_in_order, _GROUPS).union(_fold_by_shuffle(seams))
-
-
-def _unwrapped(scan: TextScan) -> DataFrame:
-    lines = scan.numbered()
-    return unwrap_records(lines if scan.few_splits else lines.sortWithinPartitions("source_file", "index"))
+    lines = scan.numbered(index).withColumns({"record_index": F.shiftright("index", 2), "slot": F.col("index") % 4})
+    lines = lines.where((4 * F.col("record_index")).between(start, end - 4) & wanted)
+    if not scan.few_splits:
+        parts = (F.max(F.when(F.col("slot") == slot, F.col("text"))).alias(name) for slot, name in enumerate(LINES))
+        return lines.groupBy(*POSITION.names).agg(*parts).union(seams)
+    lines = lines.select(F.when(F.col("slot") == 0, F.col("source_file")).alias("source_file"), "record_index", "text")
+    return lines.mapInArrow(_fold_in_order, _GROUPS).union(seams)
 
 
-def scan_fastq(spark: SparkSession, path: Paths, *, wrapped: bool = False, volumes: bool = False) -> Records:
-    """Every record of the files, with the columns of a reads table. See `read_fastq` for the arguments."""
-    scan = scan_text(spark, path, volumes=volumes)
-    groups = _unwrapped(scan) if wrapped else group_by_four(scan)
-    title, sequence, separator, quality = map(F.col, LINES)
+def _read_columns() -> list[Column]:
+    title, sequence, _, quality = map(F.col, LINES)
     header = F.substr(title, F.lit(2))
-    problem = (
-        F.when(~title.startswith("@"), "header does not start with @")
-        .when(quality.isNull(), "file ends inside the record")
-        .when((separator != "+") & (separator != F.concat(F.lit("+"), header)), "no + line that matches the header")
-        .when(~is_sanger(quality), "quality outside ASCII 33 to 126")
-        .when(F.length(sequence) != F.octet_length(quality), "residues and qualities differ in length")
-    )
-    records = groups.withColumn("problem", problem).select(
-        *POSITION.names,
-        "problem",
-        F.when(F.col("problem").isNotNull(), F.concat_ws("\n", *LINES)).alias("raw_text"),
+    return [
         read_name(header).alias("name"),
         header.alias("description"),
         F.lit("DNA").alias("alphabet"),
         sequence,
         F.octet_length(quality).cast("long").alias("length"),
         quality.alias("quality_scores"),
-    )
-    return Records(records, scan.few_splits)
+    ]
+
+
+def _as_records(groups: DataFrame, few_files: bool) -> Records:
+    raw_text = F.when(F.col("problem").isNotNull(), F.concat_ws("\n", *LINES)).alias("raw_text")
+    judged = groups.withColumn("problem", problem_of(*map(F.col, LINES)))
+    return Records(judged.select(*POSITION.names, "problem", raw_text, *_read_columns()), few_files)
+
+
+@dataclass(frozen=True)
+class FastqFiles(Files):
+    """Files of four-line records. An audit reads them once, and a load twice under every policy."""
+
+    scan: TextScan
+    stored_index: DataFrame | None = None
+
+    def indexed(self) -> "FastqFiles":
+        """The same files with their first pass done and kept, as a row per split, for all the results to come."""
+        return replace(self, stored_index=materialize(self._index(), "fastq-index"))
+
+    def _index(self) -> DataFrame:
+        return fastq_index(self.scan) if self.stored_index is None else self.stored_index
+
+    def findings(self) -> DataFrame:
+        return self._index()
+
+    def records(self) -> Records:
+        """All records, malformed ones included."""
+        return _as_records(group_by_four(self.scan, self.stored_index), self.scan.few_splits)
+
+    def keep(self, on_malformed: str, report: Report | None = None) -> DataFrame:
+        policy = OnMalformed(on_malformed)
+        if policy.is_row_by_row:
+            return self.records().keep(policy, report)
+        groups = group_by_four(self.scan, self._index(), policy.lets_through(F.col("record_index")))
+        return groups.select(*POSITION.names, *_read_columns())
+
+
+def fastq_files(spark: SparkSession, path: Paths, *, volumes: bool = False) -> FastqFiles:
+    """The files at `path`, whose records have the columns of a reads table. See `read_fastq` for the arguments."""
+    return FastqFiles(scan_text(spark, path, volumes=volumes))
+
+
+def scan_fastq(spark: SparkSession, path: Paths, *, wrapped: bool = False, volumes: bool = False) -> Records:
+    """Every record of the files, with the columns of a reads table. See `read_fastq` for the arguments."""
+    scan = scan_text(spark, path, volumes=volumes)
+    if not wrapped:
+        return FastqFiles(scan).records()
+    lines = scan.numbered()
+    in_order = lines if scan.few_splits else lines.sortWithinPartitions("source_file", "index")
+    return _as_records(unwrap_records(in_order), scan.few_splits)
 
 
 def read_fastq(
@@ -114,5 +137,8 @@ def read_fastq(
     With `wrapped`, residues and qualities may each span several lines; the files are then read at once, not at the
     first action. Volumes may be cut between any two lines. The other arguments are those of `read_fasta`.
     """
-    records = scan_fastq(spark, path, wrapped=wrapped, volumes=volumes)
-    return positioned(records.keep(on_malformed, report), with_position)
+    if wrapped:
+        files = scan_fastq(spark, path, wrapped=True, volumes=volumes)
+    else:
+        files = fastq_files(spark, path, volumes=volumes)
+    return positioned(files.keep(on_malformed, report), with_position)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from strandloom.distributed.skew import broadcast_if_few
 from strandloom.schemas import LONG, READS, TEXT, table
 from strandloom.sources.archive import with_file_id
-from strandloom.sources.fastq import scan_fastq
+from strandloom.sources.fastq import fastq_files
+from strandloom.sources.records import OnMalformed
 from strandloom.storage import files
 from strandloom.storage.scratch import materialize_counted
 from strandloom.storage.store import Store
@@ -41,13 +42,13 @@ class FastqIngest:
         """Load the batch's unfinished files. One that has no text is loaded without reads."""
         due = self.unfinished(listed.where(F.col("batch") == batch))
         folders = [files.literal(folder) for folder in files.glob(self.spark, self.inbox, f"batch={batch}")]
-        records = scan_fastq(self.spark, folders, volumes=True).stored()
+        delivered = fastq_files(self.spark, folders, volumes=True).indexed()
         is_sound = F.col("problem").isNull()
-        verdicts = due.join(with_file_id(records.damaged_files()), "file_id", "left")
+        verdicts = due.join(with_file_id(delivered.damaged_files()), "file_id", "left")
         verdicts, n_sound = materialize_counted(verdicts, "verdicts", is_sound)
         sound = broadcast_if_few(verdicts.where(is_sound).select("file_id"), n_sound)
         self.store.append(
-            reads=with_file_id(records.rows).join(sound, "file_id", "left_semi"),
+            reads=with_file_id(delivered.keep(OnMalformed.REFUSE)).join(sound, "file_id", "left_semi"),
             ledger=verdicts.withColumn("status", F.when(is_sound, "loaded").otherwise("refused")),
         )
 

@@ -1,6 +1,7 @@
 """The records of a set of files, well-formed or not, and the policies that decide which of them to load."""
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from enum import StrEnum
@@ -27,8 +28,15 @@ class OnMalformed(StrEnum):
     TRUNCATE = "truncate"  # leave out the record and the rest of its file
     REFUSE = "refuse"  # leave out the whole file
 
+    @property
+    def is_row_by_row(self) -> bool:
+        """Whether a record's fate depends on that record alone."""
+        return self in (OnMalformed.FAIL, OnMalformed.SKIP)
 
-_ROW_BY_ROW = (OnMalformed.FAIL, OnMalformed.SKIP)
+    def lets_through(self, index: Column) -> Column:
+        """For the other policies, whether the record at `index` stays, given its file's `first_malformed`."""
+        damage = F.col("first_malformed")
+        return damage.isNull() if self is OnMalformed.REFUSE else damage.isNull() | (index < damage)
 
 
 def _without_malformed(rows: DataFrame, policy: OnMalformed, whereabouts: Column, report: Report | None) -> DataFrame:
@@ -38,8 +46,48 @@ def _without_malformed(rows: DataFrame, policy: OnMalformed, whereabouts: Column
     return tally(rows, "malformed records skipped", is_bad, report).where(~is_bad)
 
 
+class Files(ABC):
+    """What can be asked of the files of any format."""
+
+    @abstractmethod
+    def findings(self) -> DataFrame:
+        """A row per part of a `source_file`: `n_records`, `n_malformed`, `first_malformed` and its `problem`."""
+
+    @abstractmethod
+    def keep(self, on_malformed: str, report: Report | None = None) -> DataFrame:
+        """The records that a policy lets through. Under `skip`, the others are counted into `report`."""
+
+    def _by_file(self, findings: DataFrame) -> DataFrame:
+        return findings.groupBy("source_file").agg(
+            F.sum("n_records").alias("n_records"),
+            F.sum("n_malformed").alias("n_malformed"),
+            F.min("first_malformed").alias("first_malformed"),
+            F.min_by("problem", "first_malformed").alias("problem"),
+        )
+
+    def damaged_files(self) -> DataFrame:
+        """A row per file with a malformed record: `source_file`, `first_malformed` and that record's `problem`."""
+        return self._by_file(self.findings().where(F.col("n_malformed") > 0)).drop("n_records", "n_malformed")
+
+    def report_damage(self, path: str) -> DataFrame:
+        """Write `damaged_files()` as a table, name the first few in the log and return the table."""
+        damaged = save(self.damaged_files(), path)
+        for file in damaged.orderBy("source_file").take(MAX_LOGGED_FILES):
+            log.warning("%s, record %d: %s (all damaged files: %s)", *file, path)
+        return damaged
+
+    def audit(self) -> DataFrame:
+        """A row per file that has records: how many, how many are malformed, and what each policy makes of it."""
+        verdicts = {
+            "fails": F.col("n_malformed") > 0,
+            "kept_skip": F.col("n_records") - F.col("n_malformed"),
+            "kept_truncate": F.coalesce("first_malformed", "n_records"),
+        }
+        return self._by_file(self.findings()).drop("problem").withColumns(verdicts)
+
+
 @dataclass(frozen=True)
-class Records:
+class Records(Files):
     """A row per record: `source_file`, `record_index`, `problem`, `raw_text` and the fields of its format.
 
     `problem` and `raw_text` are null for a well-formed record, and only then are the fields meaningful. `few_files`
@@ -57,45 +105,20 @@ class Records:
         """The rows for a quarantine table: `source_file`, `record_index`, `raw_text` and `problem`."""
         return self.rows.where(F.col("problem").isNotNull()).select(*POSITION.names, "raw_text", "problem")
 
-    def damaged_files(self) -> DataFrame:
-        """A row per file with a malformed record: `source_file`, `first_malformed` and that record's `problem`."""
-        return self.malformed().groupBy("source_file").agg(
-            F.min("record_index").alias("first_malformed"), F.min_by("problem", "record_index").alias("problem")
-        )
-
-    def report_damage(self, path: str) -> DataFrame:
-        """Write `damaged_files()` as a table, name the first few in the log and return the table."""
-        damaged = save(self.damaged_files(), path)
-        for file in damaged.orderBy("source_file").take(MAX_LOGGED_FILES):
-            log.warning("%s, record %d: %s (all damaged files: %s)", *file, path)
-        return damaged
-
-    def audit(self) -> DataFrame:
-        """A row per file: its numbers of records and malformed records, and what each policy makes of it."""
-        bad = F.col("problem").isNotNull()
-        files = self.rows.groupBy("source_file").agg(
-            F.count("*").alias("n_records"),
-            F.count_if(bad).alias("n_malformed"),
-            F.min(F.when(bad, F.col("record_index"))).alias("first_malformed"),
-        )
-        return files.withColumns(
-            {
-                "fails": F.col("n_malformed") > 0,
-                "kept_skip": F.col("n_records") - F.col("n_malformed"),
-                "kept_truncate": F.coalesce("first_malformed", "n_records"),
-            }
-        )
+    def findings(self) -> DataFrame:
+        is_bad = F.col("problem").isNotNull()
+        counts = [F.lit(1).alias("n_records"), is_bad.cast("int").alias("n_malformed")]
+        first = F.when(is_bad, F.col("record_index")).alias("first_malformed")
+        return self.rows.select("source_file", *counts, first, "problem")
 
     def keep(self, on_malformed: str, report: Report | None = None) -> DataFrame:
-        """The records that a policy lets through. Under `skip`, the others are counted into `report`."""
         policy = OnMalformed(on_malformed)
-        if policy in _ROW_BY_ROW:
+        if policy.is_row_by_row:
             kept = _without_malformed(self.rows, policy, F.format_string("%d of %s", *reversed(POSITION.names)), report)
         elif policy is OnMalformed.REFUSE:
             kept = self._join_damage("left_anti")
         else:
-            before_damage = F.coalesce(F.col("record_index") < F.col("first_malformed"), F.lit(True))
-            kept = self._join_damage("left").where(before_damage)
+            kept = self._join_damage("left").where(policy.lets_through(F.col("record_index")))
         return kept.drop("problem", "raw_text", "first_malformed")
 
     def _join_damage(self, how: str) -> DataFrame:
@@ -106,8 +129,8 @@ class Records:
 
 
 @dataclass(frozen=True)
-class MarkedFiles:
-    """Files whose records each start with the marker of `scan`.
+class MarkedFiles(Files):
+    """Files whose records each start with the marker of `scan`. An audit reads them once.
 
     `problem` tells what is wrong with a record's text, or null. `parse` adds the `fields` to rows with a `text`.
     """
@@ -117,6 +140,9 @@ class MarkedFiles:
     parse: Callable[[DataFrame], DataFrame]
     fields: list[str]
 
+    def findings(self) -> DataFrame:
+        return self.scan.index(self.problem(F.col("text"))).withColumn("n_records", F.col("n_rows"))
+
     def records(self) -> Records:
         """All records, malformed ones included."""
         rows = self.scan.numbered().withColumn("problem", self.problem(F.col("text")))
@@ -125,19 +151,18 @@ class MarkedFiles:
         return Records(self.parse(rows).select(*position, "problem", raw_text, *self.fields), self.scan.few_splits)
 
     def keep(self, on_malformed: str, report: Report | None = None, with_position: bool = True) -> DataFrame:
-        """As `Records.keep`, in two passes at most.
+        """As `Files.keep`, in two passes at most, and without Python.
 
         `fail` and `skip` take just one without `with_position`, and `record_index` is then null.
         """
-        policy, index, damage = OnMalformed(on_malformed), F.col("index"), F.col("first_malformed")
-        if policy in _ROW_BY_ROW and with_position:
+        policy, index = OnMalformed(on_malformed), F.col("index")
+        if policy.is_row_by_row and with_position:
             return self.records().keep(policy, report)
-        if policy in _ROW_BY_ROW:
+        if policy.is_row_by_row:
             rows = self.scan.unnumbered().withColumn("problem", self.problem(F.col("text")))
             rows, index = _without_malformed(rows, policy, F.col("whereabouts"), report), F.lit(None).cast("long")
         else:
-            rows = self.scan.numbered(lambda text: self.problem(text).isNotNull())
-            rows = rows.where(damage.isNull() if policy is OnMalformed.REFUSE else damage.isNull() | (index < damage))
+            rows = self.scan.numbered(self.findings()).where(policy.lets_through(index))
         return self.parse(rows).select("source_file", index.alias("record_index"), *self.fields)
 
 

@@ -1,210 +1,119 @@
 """Cut text files into lines or records and number them within their file, without shuffling the text.
 
-Spark's text source reads the splits of a file in parallel but does not say where in the file a row lies. Where that
-matters, a first pass counts the rows of every split and notes its first damaged one, a running sum turns the counts
-into offsets, and that small index is joined back to the rows of a second pass. Where it does not, one pass is enough.
+Spark's text source reads the splits of a file in parallel but does not say where in the file a row lies. Here every
+split is a partition of its own, so Spark's row counter numbers the rows of each split as they are read, in the JVM.
+That is enough to tell a file's first record from a banner, so a plain load takes one pass. Where the place in the whole
+file matters, a first pass counts the rows of every split and notes its first damaged one, a running sum turns the
+counts into offsets, and that small index is joined back to the rows of a second pass.
 
 As everywhere in Spark, files whose names start with `_` or `.` are skipped, and so is a file's byte order mark.
 """
 
-import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from strandloom.functions.text import set_hash, without, without_stray
-from strandloom.functions.vectorized import run_starts
+from strandloom.sources.splits import SPLIT, SplitReader, number_in_split, partition_count
 
 Paths = str | Sequence[str]
 
 # Tables with a row per file or per split are broadcast up to this size: some 300,000 splits, or 40 TB of text.
 MAX_BROADCAST_BYTES = 100_000_000
 
-# The lines kept from either end of a split: all that a group of four can have on one side of it.
-EDGE_LINES = 3
-
-_SPLIT = ["path", "split_start"]
 _VOLUME = r"(/volume=[0-9]+)?/[^/]*\z"
 _INDEX_ROW_BYTES = 64
-_SUMMARY = "indexed_bytes long, first_row_id long, n_rows long, edges array<string>"
-
-
-def _numbers_in_split(splits: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """For a task's rows in their order, how many rows of the same split came before each."""
-    current, n_before = None, 0
-    for batch in splits:
-        keys = batch.to_numpy()
-        firsts = run_starts(keys)
-        sizes = np.diff(firsts, append=len(keys))
-        firsts[0] -= n_before * (keys[0] == current)
-        numbers = np.arange(len(keys)) - np.repeat(firsts, sizes)
-        current, n_before = keys[-1], numbers[-1] + 1
-        yield pa.array(numbers)
-
-
-def _summarize_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's lines as a row per split, with its `_SUMMARY` in JSON."""
-    splits: dict[tuple[str, int], dict] = {}
-    for batch in batches:
-        firsts = run_starts(batch["path"].dictionary_encode().indices.to_numpy(), batch["split_start"].to_numpy())
-        for low, high in pairwise([*firsts.tolist(), len(batch)]):
-            path, start, n_bytes, row_id, _ = batch.slice(low, 1).to_pylist()[0].values()
-            fresh = {"indexed_bytes": n_bytes, "first_row_id": row_id, "n_rows": 0, "edges": []}
-            summary, rows = splits.setdefault((path, start), fresh), range(low, high)
-            summary["n_rows"] += len(rows)
-            summary["edges"] += batch["value"].take(sorted({*rows[:EDGE_LINES], *rows[-EDGE_LINES:]})).to_pylist()
-            del summary["edges"][EDGE_LINES:-EDGE_LINES]
-    for (path, start), summary in splits.items():
-        yield pa.record_batch([[path], [start], [json.dumps(summary)]], [*_SPLIT, "summary"])
+
+# The longest path that HDFS allows. Object stores and local disks allow less.
+_MAX_PATH_BYTES = 8_000
+
+
+def in_file() -> WindowSpec:
+    """The splits of each `source_file` in order. Shorter names come first, so that volume 9 precedes volume 10."""
+    return Window.partitionBy("source_file").orderBy(F.length("path"), *SPLIT)
+
+
+def with_offsets(splits: DataFrame) -> DataFrame:
+    """Add `split_first`, the sum of `n_rows` over the file's earlier splits."""
+    return splits.withColumn("split_first", F.sum("n_rows").over(in_file()) - F.col("n_rows"))
 
 
 @dataclass(frozen=True)
 class TextScan:
     """Files cut before every line that starts with `marker`; an empty marker gives single lines.
 
-    Carriage returns are removed first, wherever they stand. With `volumes`, each folder is one file delivered in
-    volumes, which are files or folders `volume=<n>` and follow each other in the order of their names. `few_splits`
-    tells that tables with a row per split are known to be small enough to broadcast; only then do numbered rows stay
-    in the task that read them, and in their order.
+    `rows` has `path`, `split_start`, a `number` that counts from 0 within the split, and `text` without its marker and
+    without carriage returns. Text before a file's first marker is left out. With `volumes`, each folder is one file
+    delivered in volumes, which are files or folders `volume=<n>` and follow each other in the order of their names.
+    `few_splits` tells that tables with a row per split are known to be small enough to broadcast; only then do numbered
+    rows stay in the task that read them, and in their order.
     """
 
-    pieces: DataFrame
+    rows: DataFrame
     marker: str
     volumes: bool
     few_splits: bool
 
+    def source_file(self) -> Column:
+        return (F.regexp_replace("path", _VOLUME, "") if self.volumes else F.col("path")).alias("source_file")
+
     def unnumbered(self) -> DataFrame:
-        """In one pass: `source_file`, `text` without its marker, and its `whereabouts` in words."""
-        number = F.arrow_udf(_numbers_in_split, "long").asNondeterministic()(F.xxhash64(*_SPLIT))
-        rows, opens_file = self._parts().withColumn("number", number), F.expr("split_start = 0 AND number = 0")
+        """In one pass: `source_file`, `text`, and its `whereabouts` in words."""
         whereabouts = F.format_string("in piece %d after byte %d of %s", "number", "split_start", "path")
-        return rows.where(~opens_file | self._is_marked()).select(
-            self._source_file(), self._text(opens_file).alias("text"), whereabouts.alias("whereabouts")
+        return self.rows.select(self.source_file(), "text", whereabouts.alias("whereabouts"))
+
+    def index(self, problem: Column | None = None) -> DataFrame:
+        """In one pass, a row per split with its `source_file`, `n_rows` and `split_first`.
+
+        `problem` tells what is wrong with a row's `text`, or null. `n_malformed` rows have one, and the first of those
+        has the index `first_malformed` in its file.
+        """
+        problem = F.lit(None).cast("string") if problem is None else problem
+        kinds = self.rows.groupBy(*SPLIT, problem.alias("problem"))
+        kinds = kinds.agg(F.count("*").alias("n"), F.min("number").alias("number"), self.source_file())
+        is_bad = F.col("problem").isNotNull()
+        splits = (
+            kinds.repartition("source_file")
+            .groupBy("source_file", *SPLIT)
+            .agg(
+                F.sum("n").alias("n_rows"),
+                F.sum(F.when(is_bad, F.col("n")).otherwise(0)).alias("n_malformed"),
+                F.min(F.when(is_bad, F.struct("number", "problem"))).alias("first"),
+            )
         )
+        first = {"first_malformed": F.col("split_first") + F.col("first.number"), "problem": F.col("first.problem")}
+        return with_offsets(splits).withColumns(first).drop("first")
 
-    def numbered(self, is_malformed: Callable[[Column], Column] | None = None) -> DataFrame:
-        """In two passes: `source_file`, `index` and `text`, the last without its marker.
+    def numbered(self, index: DataFrame | None = None) -> DataFrame:
+        """In a pass after that of the `index`: `source_file`, `text`, and `index`, which counts from 0 in the file.
 
-        `index` counts from 0 within the file, and text before the first marker is left out. `first_malformed` is the
-        least index in the file whose text `is_malformed`, or null. `split_first` is the first index of the row's
-        split, and `next_split_first` that of the following one, or null.
+        `first_malformed` is the file's least, or null. `split_first` and `n_rows` are those of the row's split.
         """
-        rows = self._parts()
-        return self._joined(rows, self._split_index(rows, is_malformed))
-
-    def numbered_with_edges(self) -> tuple[DataFrame, DataFrame]:
-        """`numbered()` lines, and again the `EDGE_LINES` at each end of every split, which the first pass keeps."""
-        rows = self._parts()
-        schema = "path string not null, split_start long not null, summary string not null"
-        splits = rows.select(*_SPLIT, "split_bytes", "row_id", "value").mapInArrow(_summarize_splits, schema)
-        # Both results need all of the one JSON column, so Spark prunes neither differently and runs this pass once.
-        splits = splits.select("*", self._source_file()).repartition("source_file")
-        splits = splits.withColumn("summary", F.from_json("summary", _SUMMARY)).select("*", "summary.*")
-        index = self._with_offsets(splits.withColumns({"n_banners": F.lit(0), "damage": F.lit(None).cast("long")}))
-        place = F.col("place")
-        offset = F.when(place < EDGE_LINES, place).otherwise(F.col("n_rows") - F.size("edges") + place)
-        edges = index.select("*", F.posexplode_outer("edges").alias("place", "text"))
-        return self._joined(rows, index), edges.withColumn("index", F.col("split_first") + offset)
-
-    def _source_file(self) -> Column:
-        return (F.regexp_replace("path", _VOLUME, "") if self.volumes else F.col("path")).alias("source_file")
+        damage = F.min("first_malformed").over(Window.partitionBy("source_file")).alias("first_malformed")
+        splits = self.index() if index is None else index
+        splits = splits.select(*SPLIT, "source_file", "split_first", "n_rows", damage)
+        rows = self.rows.join(F.broadcast(splits) if self.few_splits else splits, SPLIT)
+        changed = F.raise_error(F.concat(F.lit("a file changed while it was read: "), "path"))
+        rows = rows.where(F.when(F.col("number") < F.col("n_rows"), True).otherwise(changed))
+        return rows.withColumn("index", F.col("split_first") + F.col("number")).drop(*SPLIT, "number")
 
-    def _is_marked(self) -> Column:
-        return F.col("value").startswith(self.marker)
-
-    def _text(self, opens_file: Column) -> Column:
-        """The separator swallows the marker everywhere but at the very start of a file."""
-        return F.when(opens_file, F.substr("value", F.lit(len(self.marker) + 1))).otherwise(F.col("value"))
-
-    def _parts(self) -> DataFrame:
-        """The rows without carriage returns. One in which those hid a marker is cut into further parts."""
-        rows, value = self.pieces.withColumn("row_id", F.monotonically_increasing_id()), F.col("value")
-        if not self.marker:
-            return rows.withColumns({"part": F.lit(0), "value": without_stray(value, "\r")})
-        parts = F.when(value.contains("\r"), F.split(without(value, "\r"), rf"\n\Q{self.marker}\E"))
-        exploded = F.posexplode_outer(parts.otherwise(F.array(value))).alias("part", "value")
-        return rows.select(*_SPLIT, "split_bytes", "row_id", exploded)
-
-    def _offset(self, row_id: Column, part: Column) -> Column:
-        """The place of a part in its split. `cut_rows` holds a row's id once for each further part that it has."""
-        if not self.marker:
-            return row_id - F.col("first_row_id")
-        return row_id - F.col("first_row_id") + part + F.size(F.filter("cut_rows", lambda cut: cut < row_id))
-
-    def _split_index(self, rows: DataFrame, is_malformed: Callable[[Column], Column] | None) -> DataFrame:
-        """A row per split. Which row opens a file shows only afterwards, so those that might are judged both ways."""
-        row_id, part, in_first_split = F.col("row_id"), F.col("part"), F.col("split_start") == 0
-        may_open = in_first_split & (part == 0) & self._is_marked()
-        bad = bad_opening = F.lit(False)
-        if is_malformed:
-            bad, bad_opening = is_malformed(F.col("value")), may_open & is_malformed(self._text(F.lit(True)))
-        verdicts = {"opens": may_open, "bad": bad, "opens_bad": bad_opening}
-        judged = rows.select("*", self._source_file()).withColumns(verdicts)
-        # Further parts, and the damaged rows of a file's first split, stay single. All others merge as they are read.
-        single = F.when((part > 0) | (F.col("bad") & in_first_split), row_id)
-        groups = judged.groupBy(*_SPLIT, "split_bytes", "bad", part, single).agg(
-            F.min(row_id).alias("row_id"),
-            F.count("*").alias("n_rows"),
-            F.min(F.when(F.col("opens"), row_id)).alias("opening_id"),
-            F.min(F.when(F.col("opens_bad"), row_id)).alias("bad_opening_id"),
-            self._source_file(),
-        )
-        split = ["source_file", *_SPLIT]
-        groups = groups.repartition("source_file")
-        groups = groups.withColumn("first_row_id", F.min(row_id).over(Window.partitionBy(split)))
-        first = F.col("first_row_id")
-        opens_file = in_first_split & (row_id == first) & (part == 0)
-        splits = groups.groupBy(*split, first).agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.max("split_bytes").alias("indexed_bytes"),
-            (in_first_split & ~F.min("opening_id").eqNullSafe(first)).cast("long").alias("n_banners"),
-            F.collect_list(F.when(part > 0, row_id)).alias("cut_rows"),
-            (F.min("bad_opening_id") == first).alias("opens_bad"),
-            F.min(F.when(F.col("bad") & ~opens_file, F.struct(row_id, part))).alias("first_bad"),
-        )
-        later_damage = self._offset(F.col("first_bad.row_id"), F.col("first_bad.part"))
-        damage = F.when(F.col("opens_bad"), 0).otherwise(later_damage)
-        return self._with_offsets(splits.withColumn("damage", damage))
-
-    @staticmethod
-    def _with_offsets(splits: DataFrame) -> DataFrame:
-        # Shorter names come first, so that volume 9 precedes volume 10.
-        in_file = Window.partitionBy("source_file").orderBy(F.length("path"), *_SPLIT)
-        n_kept = F.col("n_rows") - F.col("n_banners")
-        n_so_far = F.sum(n_kept).over(in_file)
-        is_followed = F.lead("n_rows").over(in_file).isNotNull()
-        bounds = {"split_first": n_so_far - n_kept, "next_split_first": F.when(is_followed, n_so_far)}
-        splits = splits.withColumns(bounds)
-        damage = F.col("split_first") + F.col("damage") - F.col("n_banners")
-        return splits.withColumn("first_malformed", F.min(damage).over(Window.partitionBy("source_file")))
-
-    def _joined(self, rows: DataFrame, index: DataFrame) -> DataFrame:
-        rows = rows.join(F.broadcast(index) if self.few_splits else index, _SPLIT)
-        offset = self._offset(F.col("row_id"), F.col("part"))
-        as_indexed = offset.between(0, F.col("n_rows") - 1) & (F.col("split_bytes") == F.col("indexed_bytes"))
-        changed = F.raise_error(F.concat(F.lit("the files or their splits changed while they were read: "), "path"))
-        return rows.where(F.when(as_indexed, offset >= F.col("n_banners")).otherwise(changed)).select(
-            "source_file",
-            (F.col("split_first") + offset - F.col("n_banners")).alias("index"),
-            self._text((F.col("split_start") == 0) & (offset == 0)).alias("text"),
-            "first_malformed",
-            "split_first",
-            "next_split_first",
-        )
 
+def _texts(pieces: DataFrame, marker: str) -> DataFrame:
+    """The `rows` of a `TextScan`, from the pieces that the text source has cut at every line feed and marker."""
+    pieces, value = pieces.withColumn("number", number_in_split()), F.col("value")
+    if not marker:
+        return pieces.select(*SPLIT, "number", without_stray(value, "\r").alias("text"))
+
+    def cut_again(text: Column) -> Column:
+        return F.split(without(text, "\r"), rf"\n\Q{marker}\E")
 
-def _with_split(text_source: DataFrame) -> DataFrame:
-    return text_source.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_block_length").alias("split_bytes"),
-        "value",
-    )
+    # A file's first piece has no line feed before its marker, and elsewhere carriage returns may have hidden one.
+    after_banner = F.slice(cut_again(F.concat(F.lit("\n"), value)), 2, 1 << 30)
+    opens_file = (F.col("split_start") == 0) & (F.col("number") == 0)
+    texts = F.when(opens_file, after_banner).when(value.contains("\r"), cut_again(value)).otherwise(F.array(value))
+    return pieces.select(*SPLIT, F.explode(texts).alias("text")).withColumn("number", number_in_split())
 
 
 def _are_few(n_splits: int, path_bytes: float) -> bool:
@@ -219,13 +128,9 @@ def read_text(spark: SparkSession, path: Paths, separator: str = "\n") -> DataFr
 
 def scan_text(spark: SparkSession, path: Paths, marker: str = "", volumes: bool = False) -> TextScan:
     """List the files at `path` for a scan that cuts them before every line that starts with `marker`."""
-    source = read_text(spark, path, "\n" + marker)
-    # The names stay in the JVM, which has listed them anyway; only their number and size come over.
-    files = source._jdf.inputFiles()
-    n_files, n_bytes = len(files), spark._jvm.org.apache.spark.util.SizeEstimator.estimate(files)
-    # Every split but the last of each file fills a task of its own.
-    most_splits = n_files + source._jdf.queryExecution().toRdd().getNumPartitions()
-    return TextScan(_with_split(source), marker, volumes, _are_few(most_splits, n_bytes / max(n_files, 1)))
+    reader = SplitReader(spark)
+    listing = reader.plan(read_text(reader.session, path, "\n" + marker), lambda pieces: _texts(pieces, marker))
+    return TextScan(listing.rows, marker, volumes, _are_few(listing.most_splits, listing.path_bytes))
 
 
 def file_fingerprints(spark: SparkSession, path: Paths, volumes: bool = False) -> DataFrame:
@@ -235,11 +140,11 @@ def file_fingerprints(spark: SparkSession, path: Paths, volumes: bool = False) -
 
 
 def stream_text(spark: SparkSession, folder: str, marker: str) -> DataFrame:
-    """A stream of the files that appear in `folder`, whose micro-batches `scan_batch` takes."""
-    return _with_split(spark.readStream.text(folder, lineSep="\n" + marker, recursiveFileLookup=True))
+    """A stream of the files that appear in `folder`, whose micro-batches `scan_batch` takes as they are."""
+    reader = SplitReader(spark)
+    return reader.pieces(reader.session.readStream.text(folder, lineSep="\n" + marker, recursiveFileLookup=True))
 
 
 def scan_batch(pieces: DataFrame, marker: str, volumes: bool = False) -> TextScan:
-    """The scan of a micro-batch of `stream_text`. A batch does not list its files, so its splits are counted."""
-    n_splits, longest_path = pieces.select(*_SPLIT).distinct().agg(F.count("*"), F.max(F.length("path"))).first()
-    return TextScan(pieces, marker, volumes, _are_few(n_splits, longest_path or 0))
+    """The scan of a micro-batch of `stream_text`."""
+    return TextScan(_texts(pieces, marker), marker, volumes, _are_few(partition_count(pieces), _MAX_PATH_BYTES))

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from strandloom.cli import main
@@ -29,6 +30,14 @@ def test_load_then_export(tmp_path, caplog):
     assert "malformed records skipped: 1" in caplog.text
 
 
+def test_audit(tmp_path):
+    # A made-up file whose second record is cut short on purpose.
+    (tmp_path / "in.gb").write_text("LOCUS A\n//\nLOCUS B\nLOCUS C\n//\n")
+    main(["audit", "genbank", str(tmp_path / "in.gb"), "--output", str(tmp_path / "audit")])
+    [row] = pq.read_table(tmp_path / "audit").to_pylist()
+    assert (row["n_records"], row["first_malformed"], row["kept_skip"]) == (3, 1, 2)
+
+
 def test_list_and_run_jobs(odd_tables, capsys):
     main(["jobs"])
     assert "feature_strand_summary    From the DNA GenBank files" in capsys.readouterr().out

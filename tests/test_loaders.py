@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 import strandloom
 from strandloom import schemas
 from strandloom.sources import scan, wrapped_fastq
-from strandloom.sources.fastq import scan_fastq
+from strandloom.sources.fasta import fasta_files
+from strandloom.sources.fastq import fastq_files, scan_fastq
 from strandloom.storage.scratch import materialize
 from tests.support import formats
 from tests.support.compare import assert_rows, physical_plan
@@ -251,6 +252,66 @@ def test_record_loaders_run_no_python_and_shuffle_only_their_indexes(spark, fold
         assert shuffled and not re.search("value|text|sequence|feature", " ".join(shuffled))
 
 
+@pytest.mark.parametrize(
+    ("text", "read"),
+    [
+        (FASTA, strandloom.read_fasta),
+        (FASTA, partial(strandloom.read_fasta, header="rich")),
+        (GENBANK, strandloom.read_genbank),
+        (EMBL, strandloom.read_embl),
+        (GENBANK.replace(",", ".."), strandloom.read_genbank_features),
+        (EMBL.replace(",", ".."), strandloom.read_embl_features),
+    ],
+    ids=["fasta", "rich fasta", "genbank", "embl", "genbank features", "embl features"],
+)
+def test_a_default_load_is_one_pass_in_the_jvm(spark, folder, text, read):
+    path = folder(a="a banner\n" + text * 200, b=text)
+    plan = physical_plan(read(spark, path, "DNA"))
+    assert plan.count("FileScan") == 1 and not re.search("Python|Arrow|Pandas|Exchange|Join", plan)
+    assert bytes_read(spark, partial(read, spark, path, "DNA")) == bytes_read(spark, lambda: spark.read.text(path))
+
+
+def test_small_files_share_tasks_but_no_banners(spark, folder, configure):
+    configure("spark.sql.files.openCostInBytes", 500)
+    configure("spark.sql.files.minPartitionNum", 3)
+    # Without its place in the file, the banner reads like a record, and the second record like a file's first.
+    texts = {f"small{n}": "banner\nAC\n" * (n % 2) + f">s{n}\nAC\n>>t{n}\nGT\n" for n in range(40)}
+    texts["large"] = "banner\nAC\n" + ">>u\nACGT\n" * 300
+    path = folder(**texts)
+    records = [formats.fasta(text.splitlines(), "DNA") for text in texts.values()]
+    loaded = strandloom.read_fasta(spark, path, "DNA")
+    assert loaded.sparkSession is spark and loaded.rdd.getNumPartitions() <= 7
+    for reshaped in (loaded, loaded.coalesce(1), loaded.limit(0).union(loaded).repartition(2)):
+        assert_rows(reshaped, [record.fields for own in records for record in own])
+    placed = strandloom.read_fasta(spark, path, "DNA", with_position=True).drop("source_file")
+    assert_rows(placed, [(n, *record.fields) for own in records for n, record in enumerate(own)])
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "500"
+
+
+@pytest.mark.parametrize(("split_bytes", "batch_rows"), [(7, 10_000), (61, 5), (100_000, 2)])
+def test_the_first_pass_finds_all_damage_in_fastq(spark, folder, configure, split_bytes, batch_rows):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    configure("spark.sql.files.maxPartitionNum", 8)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    invent, texts = random.Random(split_bytes), {}
+    for number in range(14):
+        lines = (FASTQ * 3).splitlines()
+        for _ in range(number % 3):
+            place = invent.randrange(len(lines))
+            lines[place : place + 1] = invent.choice([[], [""], ["@é"], ["+x"], ["I I"], [lines[place] + "é"]])
+        texts[f"file{number}"] = "\n".join(lines) + "\n"
+    files, name = fastq_files(spark, folder(**texts)).indexed(), F.substring_index("source_file", "/", -1)
+    reads = {file: formats.fastq(text.splitlines(), "DNA") for file, text in texts.items()}
+    bad = {file: [n for n, read in enumerate(own) if not read.sound] for file, own in reads.items()}
+
+    counts = [(file, len(reads[file]), len(bad[file]), min(bad[file], default=None)) for file in reads]
+    assert_rows(files.audit().select(name, "n_records", "n_malformed", "first_malformed"), counts)
+    assert_rows(files.damaged_files(), files.records().damaged_files().collect())
+    sound = [(file, n, *read.fields) for file in reads for n, read in enumerate(reads[file][: min([*bad[file], 99])])]
+    for policy, expected in {"truncate": sound, "refuse": [row for row in sound if not bad[row[0]]]}.items():
+        assert_rows(files.keep(policy).withColumn("source_file", name), expected)
+
+
 @pytest.mark.parametrize("batch_rows", [3, 10_000])
 def test_unsplit_fastq_files_are_grouped_without_a_shuffle(spark, folder, configure, batch_rows):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
@@ -265,17 +326,19 @@ def test_fastq_loads_when_its_index_is_too_large_to_broadcast(spark, folder, mon
     assert_rows(strandloom.read_fastq(spark, folder(a=FASTQ * 5)), READS * 5)
 
 
-def test_splits_that_change_between_the_passes_fail_the_load(spark, folder, monkeypatch, configure):
-    path, build_index = folder(a=FASTA * 20), scan.TextScan._split_index
+def test_splits_stay_as_they_are_between_the_passes(spark, folder, configure):
+    records = scan.scan_text(spark, folder(a=FASTA * 20), ">")
+    index = materialize(records.index(), "index")
+    configure("spark.sql.files.maxPartitionBytes", 100)
+    assert_rows(records.numbered(index).select("index"), [(n,) for n in range(40)])
 
-    def index_then_change_splits(*arguments):
-        index = materialize(build_index(*arguments), "index")
-        configure("spark.sql.files.maxPartitionBytes", 100)
-        return index
 
-    monkeypatch.setattr(scan.TextScan, "_split_index", index_then_change_splits)
-    with pytest.raises(PySparkException, match="splits changed"):
-        strandloom.read_fasta(spark, path, "DNA", with_position=True).count()
+def test_a_file_that_gains_records_between_the_passes_fails_the_load(spark, folder):
+    records = scan.scan_text(spark, folder(a=FASTA * 20), ">")
+    index = materialize(records.index(), "index")
+    folder(a=FASTA.replace("nn", ">x") * 20)
+    with pytest.raises(PySparkException, match="changed while it was read"):
+        records.numbered(index).count()
 
 
 def bytes_read(spark, load):
@@ -295,7 +358,7 @@ def bytes_read(spark, load):
         (FASTA, strandloom.read_fasta, ["DNA"], [1, 1, 2, 2, 2]),
         (GENBANK, strandloom.read_genbank, ["DNA"], [1, 1, 2, 2, 2]),
         (EMBL, strandloom.read_embl, ["DNA"], [1, 1, 2, 2, 2]),
-        (FASTQ, strandloom.read_fastq, [], [2, 2, 3, 3, 2]),
+        (FASTQ, strandloom.read_fastq, [], [2, 2, 2, 2, 2]),
     ],
     ids=["fasta", "genbank", "embl", "fastq"],
 )
@@ -307,6 +370,18 @@ def test_how_often_a_split_file_is_read(spark, folder, configure, text, read, al
     assert [round(bytes_read(spark, partial(read, spark, path, *alphabet, **own)) / once) for own in options] == passes
 
 
+def test_an_audit_reads_once_and_a_stored_index_serves_report_and_load(spark, folder, configure):
+    configure("spark.sql.files.maxPartitionBytes", 100_003)
+    path = folder(fa=FASTA * 8_000, fq=FASTQ * 8_000)
+    once = {name: bytes_read(spark, partial(spark.read.text, f"{path}/{name}")) for name in ("fa", "fq")}
+    assert round(bytes_read(spark, fasta_files(spark, f"{path}/fa", "DNA").audit) / once["fa"]) == 1
+    files = fastq_files(spark, f"{path}/fq")
+    assert round(bytes_read(spark, files.audit) / once["fq"]) == 1
+    files = files.indexed()
+    assert files.stored_index.count() == 3 and "FileScan text" not in physical_plan(files.damaged_files())
+    assert round(bytes_read(spark, partial(files.keep, "refuse")) / once["fq"]) == 1
+
+
 @pytest.mark.parametrize("policy", ["skip", "truncate"])
 def test_carriage_returns_cannot_hide_a_marker(spark, folder, policy):
     hidden = "banner\n\r>a\nAC\n\r>b\nGG\n>c\n\r\r>d\nT\n\r>bad\nX\n>e\n"
