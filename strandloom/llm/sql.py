@@ -44,3 +44,21 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
+
+INFILLED_DOCUMENTS = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body, length(body) AS n,
+        [('0x' || substr(sha256('1:' || doc_id), 1 + 8 * i, 8))::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+        CASE WHEN n = 0 OR regexp_matches(body, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+            WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+        '<P>' || substr(body, 1, a) AS p, '<M>' || substr(body, a + 1, b - a) AS m, '<S>' || substr(body, b + 1) AS s
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, a) AS prefix_chars, if(form = 'plain', NULL, b - a) AS middle_chars,
+    sha256(CASE form WHEN 'plain' THEN body WHEN 'psm' THEN p || s || m ELSE s || p || m END) AS output_sha256,
+    sha256(body) AS restored_sha256
+FROM cut
+"""
