@@ -1,11 +1,18 @@
-"""Shuffle billions of small records as a few rows: one row per batch and shard, with a binary value per field.
+"""Shuffle billions of small records as a few rows, each with a compressed binary value per field.
 
 A Spark row per word or suffix would cost more in row overhead than the record holds. Spark still does the
 partitioning, sorting and spilling, and recomputes what a lost executor held.
+
+Records are bound for *shards*, of which a large corpus has millions. A batch is never cut that finely at once: it is
+cut into a parcel per *bundle* of shards, and each further level cuts the bundles again. So parcels stay large at any
+size. Only the levels that it takes to reach every task are shuffles; the others are sorts within the task.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import count
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,26 +24,72 @@ from strandloom.functions.vectorized import run_starts
 from strandloom.llm.ragged import Ragged
 from strandloom.session import shuffle_partitions
 
-# Below this many records per parcel, compressing each parcel costs more than it saves.
-RECORDS_WORTH_COMPRESSING = 256
+# The most parcels that a batch is cut into.
+FAN_OUT = 256
+
+# The records of a bundle that are cut again at once.
+RELAY_RECORDS = 1 << 18
+
+
+class Routes(NamedTuple):
+    """`spans` are the shards per bundle at each level, down to 1."""
 
+    n_shards: int
+    spans: tuple[int, ...]
+    n_tasks: int
 
-def shard_count(rows: DataFrame, amount: int, per_shard: int) -> int:
-    """Enough shards for each to get at most `per_shard` of `amount`, and for every shuffle partition to get one."""
-    return max(shuffle_partitions(rows.sparkSession), ceil(amount / per_shard))
+    @classmethod
+    def to(cls, min_shards: int, n_tasks: int) -> "Routes":
+        """The fewest levels that reach `min_shards`, with a shard for each task, and the fewest shuffles."""
+        min_shards = max(min_shards, n_tasks)
+        n_levels = next(n for n in count(1) if FAN_OUT**n >= min_shards)
+        n_bundles = [1]
+        for n_left in range(n_levels, 0, -1):
+            even = next(fan for fan in count(1) if n_bundles[-1] * fan**n_left >= min_shards)
+            n_bundles.append(n_bundles[-1] * max(even, min(ceil(n_tasks / n_bundles[-1]), FAN_OUT)))
+        return cls(n_bundles[-1], tuple(n_bundles[-1] // n for n in n_bundles[1:]), n_tasks)
+
+    def n_shuffles(self) -> int:
+        return 1 + sum(self.n_shards // span < self.n_tasks for span in self.spans)
+
+
+def plan_routes(rows: DataFrame, amount: int, per_shard: int) -> Routes:
+    """Routes to enough shards for each to get at most `per_shard` of `amount`."""
+    return Routes.to(ceil(amount / per_shard), shuffle_partitions(rows.sparkSession))
 
 
 def text_bytes(documents: DataFrame) -> int:
     return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def _by_bundle(batches: Iterator[pa.RecordBatch], max_records: float = np.inf) -> Iterator[pa.Table]:
+    """Parcels that are sorted by bundle, as a table for each, or for each `max_records` of it."""
+    held, n_held, current = [], 0, None
+    for batch in batches:
+        for row, (bundle, n_records) in enumerate(zip(*batch.select(["bundle", "n_records"]).to_pydict().values())):
+            if held and (bundle != current or n_held >= max_records):
+                yield pa.Table.from_batches(held)
+                held, n_held = [], 0
+            held.append(batch.slice(row, 1))
+            n_held, current = n_held + n_records, bundle
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _values(blobs: pa.ChunkedArray, dtype: type | np.dtype) -> np.ndarray:
+    decompress, joined = zstandard.ZstdDecompressor().decompress, bytearray()
+    for blob in blobs:
+        joined += decompress(blob.as_buffer())
+    return np.frombuffer(joined, dtype)
+
+
 class Parcels:
     """The layout of one kind of record. Fields are numbers, or `binary` for bytes of any length."""
 
     def __init__(self, **fields: str):
         self.records = pa.schema({name: pa.type_for_alias(kind) for name, kind in fields.items()})
-        self.blobs = [*fields, *(f"{name}_lengths" for name, kind in fields.items() if kind == "binary")]
-        self.schema = ", ".join(["shard int", "compressed boolean", *(f"{name} binary" for name in self.blobs)])
+        self.blobs = ["in_bundle", *fields, *(f"{name}_lengths" for name, kind in fields.items() if kind == "binary")]
+        self.schema = ", ".join(["bundle int", "n_records long", *(f"{name} binary" for name in self.blobs)])
 
     def batch(self, **fields: np.ndarray | pa.Array) -> pa.RecordBatch:
         """Records from an array per field. A field that is left out is 0 or empty."""
@@ -46,21 +99,21 @@ class Parcels:
                 fields[field.name] = pa.repeat(b"" if field.type == pa.binary() else 0, n_records)
         return pa.record_batch({name: fields[name] for name in self.records.names}).cast(self.records)
 
-    def pack(self, records: pa.RecordBatch, shards: np.ndarray) -> pa.RecordBatch:
-        """A row of `schema` for each shard that has records. They keep their order."""
+    def pack(self, records: pa.RecordBatch, keys: np.ndarray, routes: Routes, level: int = 0) -> pa.RecordBatch:
+        """Rows of `schema` that take each record to the shard that is its key's remainder."""
         # Arrow's allocator would otherwise hold on to all that making the records took, beside what numpy takes here.
         pa.default_memory_pool().release_unused()
-        order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-        shards = shards[order]
-        bounds = np.append(run_starts(shards), len(shards))
-        compressed = len(shards) >= RECORDS_WORTH_COMPRESSING * len(bounds)
+        bundles, in_bundle = np.divmod((keys % routes.n_shards).astype(np.uint32), routes.spans[level])
+        order = np.argsort(bundles.astype(np.min_scalar_type(bundles.max(initial=0))), kind="stable")
+        bundles = bundles[order]
+        bounds = np.append(run_starts(bundles), len(bundles))
         compressor = zstandard.ZstdCompressor(level=2)
 
         def blobs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-            lists = Ragged(values, offsets)
-            return pa.array(map(compressor.compress, lists.rows()), pa.binary()) if compressed else lists.binary()
+            return pa.array(map(compressor.compress, Ragged(values, offsets).rows()), pa.binary())
 
-        row = {"shard": shards[bounds[:-1]].astype(np.int32), "compressed": np.full(len(bounds) - 1, compressed)}
+        row = {"bundle": bundles[bounds[:-1]].astype(np.int32), "n_records": np.diff(bounds)}
+        row["in_bundle"] = blobs(in_bundle.astype(np.min_scalar_type(routes.spans[level] - 1))[order], bounds)
         for field in self.records:
             column = records[field.name].take(order)
             if field.type == pa.binary():
@@ -69,34 +122,47 @@ class Parcels:
                 row[f"{field.name}_lengths"] = blobs(texts.lengths.astype(np.int32), bounds)
             else:
                 row[field.name] = blobs(column.to_numpy(), bounds)
-        return pa.record_batch(row).select(["shard", "compressed", *self.blobs])
+        return pa.record_batch(row).select(["bundle", "n_records", *self.blobs])
 
     def unpack(self, parcels: pa.Table) -> pa.RecordBatch:
         """The records in some rows of `schema`."""
-        decompress, compressed = zstandard.ZstdDecompressor().decompress, parcels["compressed"].to_pylist()
-
-        def values(name: str, dtype: type) -> np.ndarray:
-            joined = bytearray()
-            for blob, is_compressed in zip(parcels[name], compressed, strict=True):
-                joined += decompress(blob.as_buffer()) if is_compressed else blob.as_py()
-            return np.frombuffer(joined, dtype)
-
         columns = []
         for field in self.records:
             if field.type == pa.binary():
-                offsets = np.append(0, np.cumsum(values(f"{field.name}_lengths", np.int32)))
-                columns.append(Ragged(values(field.name, np.uint8), offsets).binary())
+                offsets = np.append(0, np.cumsum(_values(parcels[f"{field.name}_lengths"], np.int32)))
+                columns.append(Ragged(_values(parcels[field.name], np.uint8), offsets).binary())
             else:
-                columns.append(values(field.name, field.type.to_pandas_dtype()))
+                columns.append(_values(parcels[field.name], field.type.to_pandas_dtype()))
         return pa.record_batch(columns, self.records)
 
+    def _relay(self, batches: Iterator[pa.RecordBatch], routes: Routes, level: int) -> Iterator[pa.RecordBatch]:
+        """The sorted parcels of a level as those of the next."""
+        span = routes.spans[level]
+        for parcels in _by_bundle(batches, RELAY_RECORDS):
+            first_shard = np.int64(parcels["bundle"][0].as_py() * span)
+            shards = first_shard + _values(parcels["in_bundle"], np.min_scalar_type(span - 1))
+            yield self.pack(self.unpack(parcels), shards, routes, level + 1)
+
     def per_shard(
-        self, parcels: DataFrame, action: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+        self,
+        parcels: DataFrame,
+        routes: Routes,
+        action: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+        schema: str,
     ) -> DataFrame:
-        """The rows that `action` makes of all the records of each shard. Shards are dealt to tasks in turn."""
-
-        def run(group: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(action(self.unpack(group)))
-
-        dealt = parcels.repartitionById(shuffle_partitions(parcels.sparkSession), "shard")
-        return dealt.groupBy("shard").applyInArrow(run, schema)
+        """The rows that `action` makes of all the records of each shard. Bundles are dealt to tasks in turn."""
+
+        def run(shard: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(action(self.unpack(shard)))
+
+        def run_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (result for shard in _by_bundle(batches) for result in action(self.unpack(shard)))
+
+        for level in range(len(routes.spans) - 1):
+            if level < routes.n_shuffles():
+                parcels = parcels.repartitionById(routes.n_tasks, "bundle")
+            relay = partial(self._relay, routes=routes, level=level)
+            parcels = parcels.sortWithinPartitions("bundle").mapInArrow(relay, self.schema)
+        if routes.n_shuffles() < len(routes.spans):
+            return parcels.sortWithinPartitions("bundle").mapInArrow(run_all, schema)
+        return parcels.repartitionById(routes.n_tasks, "bundle").groupBy("bundle").applyInArrow(run, schema)

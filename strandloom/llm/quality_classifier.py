@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.llm.ragged import Ragged, broadcast_model, computed_by
-from strandloom.llm.random_indexing import N_FEATURES, learn_word_vectors, pooled
+from strandloom.llm.random_indexing import N_FEATURES, WORD_BITS, learn_word_vectors, pooled
 from strandloom.llm.training import MAX_EXAMPLES, labelled_texts, log_loss, sigmoid
 
 HIDDEN_UNITS = 32
@@ -83,12 +83,15 @@ class QualityModel(NamedTuple):
         return pa.array(sigmoid(logits / self.temperature).round(9))
 
 
-def fit_quality_model(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> QualityModel:
+def fit_quality_model(
+    documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, word_bits: int = WORD_BITS
+) -> QualityModel:
     """Learn word vectors from all texts, and the network from at most `max_examples` with a `quality` in `labels`.
 
     `labelled_texts` says what becomes of null and conflicting labels. Without any, every text will score 0.5.
+    Words share `2 ** word_bits` vectors by their hash, so raise it for a large vocabulary; each vector takes 256 bytes.
     """
-    vectors = learn_word_vectors(documents)
+    vectors = learn_word_vectors(documents, word_bits)
     shared = broadcast_model(documents, vectors)
 
     def features_of(texts: pa.Array) -> pa.Array:

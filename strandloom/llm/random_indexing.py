@@ -12,11 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from strandloom.functions.vectorized import slices
-from strandloom.llm.parcels import Parcels, shard_count, text_bytes
+from strandloom.llm.parcels import Parcels, Routes, plan_routes, text_bytes
 from strandloom.llm.ragged import SLICE_BYTES, Ragged, Words, hash_spans, mixed, word_hashes
 
-# Words are hashed to 2 ** WORD_BITS vectors, which fixes the model's size at 8 MB whatever the corpus.
+# Words are hashed to 2 ** word_bits vectors, which fixes the model's size whatever the corpus: 8 MB, and 256 at most.
 WORD_BITS = 15
+MAX_WORD_BITS = 20
 DIMENSIONS = 64
 
 # A word's vector ends in the index vector of its shape, so that it says something about unseen words too.
@@ -52,21 +53,22 @@ def _add_index_vectors(matrix: np.ndarray, rows: np.ndarray, hashes: np.ndarray)
     np.add.at(matrix.ravel(), rows * width + (bits >> 8 & width - 1), -1)
 
 
-def _vector_rows(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> 64 - WORD_BITS).view(np.int64)
+def _vector_rows(hashes: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return (hashes >> 65 - len(vectors).bit_length()).view(np.int64)
 
 
-def _gather_contexts(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
-    contexts = np.zeros((1 << WORD_BITS, DIMENSIONS), np.int64)
+def _gather_contexts(batches: Iterator[pa.RecordBatch], routes: Routes, word_bits: int) -> Iterator[pa.RecordBatch]:
+    contexts = np.zeros((1 << word_bits, DIMENSIONS), np.int64)
     for batch in batches:
         for texts in slices(batch["text"], SLICE_BYTES):
             words = word_hashes(Ragged.of(batch["text"][texts]))
-            owners, rows = words.owners(), _vector_rows(words.values)
+            owners, rows = words.owners(), _vector_rows(words.values, contexts)
             for number, distance in enumerate(NEIGHBOURS):
                 own = np.flatnonzero(owners[abs(distance) :] == owners[: -abs(distance)]) + max(-distance, 0)
                 _add_index_vectors(contexts, rows[own], words.values[own + distance] >> 16 * number)
     cells = np.flatnonzero(contexts)
-    yield _CELLS.pack(_CELLS.batch(cell=cells, total=contexts.ravel()[cells]), cells * n_shards // contexts.size)
+    totals = _CELLS.batch(cell=cells, total=contexts.ravel()[cells])
+    yield _CELLS.pack(totals, cells * routes.n_shards // contexts.size, routes)
 
 
 def _add_up(cells: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -75,12 +77,15 @@ def _add_up(cells: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"first": [first], "totals": [totals.astype(np.float32)]})
 
 
-def learn_word_vectors(documents: DataFrame) -> np.ndarray:
+def learn_word_vectors(documents: DataFrame, word_bits: int = WORD_BITS) -> np.ndarray:
     """Context vectors of length 1 from every `text`, less the direction that all share; zeros for unseen words."""
-    gather = partial(_gather_contexts, n_shards=shard_count(documents, text_bytes(documents), SHARD_BYTES))
+    if not 1 <= word_bits <= MAX_WORD_BITS:
+        raise ValueError(f"word_bits must be from 1 to {MAX_WORD_BITS}, got {word_bits}")
+    routes = plan_routes(documents, text_bytes(documents), SHARD_BYTES)
+    gather = partial(_gather_contexts, routes=routes, word_bits=word_bits)
     gathered = documents.select("text").mapInArrow(gather, _CELLS.schema)
-    stretches = _CELLS.per_shard(gathered, _add_up, "first long, totals array<float>").toArrow()
-    vectors = np.zeros((1 << WORD_BITS, DIMENSIONS), np.float32)
+    stretches = _CELLS.per_shard(gathered, routes, _add_up, "first long, totals array<float>").toArrow()
+    vectors = np.zeros((1 << word_bits, DIMENSIONS), np.float32)
     for first, totals in zip(stretches["first"].to_pylist(), stretches["totals"], strict=True):
         vectors.ravel()[first : first + len(totals)] = totals.values.to_numpy()
 
@@ -98,7 +103,7 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """
     texts = Ragged.of(texts)
     starts, ends, offsets = Words.of(texts)
-    words = Ragged(_vector_rows(hash_spans(texts.values, starts, ends)), offsets)
+    words = Ragged(_vector_rows(hash_spans(texts.values, starts, ends), vectors), offsets)
     sums, alike = np.zeros((len(offsets) - 1, DIMENSIONS)), np.zeros(len(offsets) - 1)
     ones = np.ones(WORDS_AT_ONCE, np.float32)
     for text, rows in enumerate(words.rows()):

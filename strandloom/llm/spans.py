@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strandloom.functions.vectorized import run_starts
 from strandloom.llm.columns import edition, or_empty, with_results
-from strandloom.llm.parcels import Parcels
+from strandloom.llm.parcels import Parcels, Routes
 from strandloom.llm.ragged import mixed
 from strandloom.storage.scratch import materialize
 
@@ -58,10 +58,10 @@ def merged(marks: pa.RecordBatch) -> pa.RecordBatch:
     return MARKS.batch(doc_id=doc_ids[rows], edition=editions[rows], start=lows & 0xFFFFFFFF, length=highs - lows)
 
 
-def mark_parcels(marks: pa.RecordBatch, n_shards: int) -> pa.RecordBatch:
+def mark_parcels(marks: pa.RecordBatch, routes: Routes) -> pa.RecordBatch:
     """Parcels that bring the marks of a document together."""
     marks = merged(marks)
-    return MARKS.pack(marks, document_hashes(marks) % n_shards)
+    return MARKS.pack(marks, document_hashes(marks), routes)
 
 
 def _spans_by_document(marks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -73,9 +73,9 @@ def _spans_by_document(marks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"doc_id": doc_ids[firsts], "edition": editions[firsts], "removed_spans": lists})
 
 
-def with_removed_spans(documents: DataFrame, marks: DataFrame) -> DataFrame:
+def with_removed_spans(documents: DataFrame, marks: DataFrame, routes: Routes) -> DataFrame:
     """Add `removed_spans`, the maximal half-open spans under the `mark_parcels` of each document, in order."""
-    spans = MARKS.per_shard(marks, _spans_by_document, f"doc_id long, edition long, removed_spans {SPANS}")
+    spans = MARKS.per_shard(marks, routes, _spans_by_document, f"doc_id long, edition long, removed_spans {SPANS}")
     spans = materialize(spans.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))), "spans", free_shuffles=True)
     return with_results(documents, spans).withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
 

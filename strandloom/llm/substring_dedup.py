@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.functions.vectorized import prefix_sums, ranges, rebatched, run_starts, slices
-from strandloom.llm.parcels import Parcels, shard_count, text_bytes
+from strandloom.llm.parcels import Parcels, Routes, plan_routes, text_bytes
 from strandloom.llm.ragged import Ragged, Words, computed_by, cut, rabin_karp, word_hashes
 from strandloom.llm.spans import (
     MARK_FIELDS,
@@ -62,25 +62,25 @@ def _windows(batch: pa.RecordBatch, window: int) -> tuple[pa.RecordBatch, np.nda
     return windows, rabin_karp(words.values, starts, starts + window, SHARD_BASE)
 
 
-def _count_batch(batch: pa.RecordBatch, window: int, n_shards: int) -> pa.RecordBatch:
+def _count_batch(batch: pa.RecordBatch, window: int, routes: Routes) -> pa.RecordBatch:
     """Send on each distinct window of a batch once, so that no passage is hot however many texts hold it."""
-    windows, routes = zip(*(_windows(batch[rows], window) for rows in slices(batch["text"])), strict=True)
-    windows, routes = pa.concat_batches(windows), np.concatenate(routes)
+    windows, hashes = zip(*(_windows(batch[rows], window) for rows in slices(batch["text"])), strict=True)
+    windows, hashes = pa.concat_batches(windows), np.concatenate(hashes)
     repeated, distinct = _tally(windows["key"].to_numpy(), windows["count"].to_numpy())
     known = merged(windows.filter(repeated))
     windows = windows.drop_columns("count").append_column("count", pa.array(repeated + np.uint8(1))).take(distinct)
     windows = pa.concat_batches([windows, _WINDOWS.batch(**{name: known[name] for name in MARK_FIELDS})])
-    return _WINDOWS.pack(windows, np.concatenate([routes[distinct], document_hashes(known)]) % n_shards)
+    return _WINDOWS.pack(windows, np.concatenate([hashes[distinct], document_hashes(known)]), routes)
 
 
-def _count_locally(batches: Iterator[pa.RecordBatch], window: int, n_shards: int) -> Iterator[pa.RecordBatch]:
-    return (_count_batch(batch, window, n_shards) for batch in rebatched(batches, "text", BATCH_BYTES))
+def _count_locally(batches: Iterator[pa.RecordBatch], window: int, routes: Routes) -> Iterator[pa.RecordBatch]:
+    return (_count_batch(batch, window, routes) for batch in rebatched(batches, "text", BATCH_BYTES))
 
 
-def _mark_repeated(windows: pa.RecordBatch, n_shards: int) -> Iterator[pa.RecordBatch]:
+def _mark_repeated(windows: pa.RecordBatch, routes: Routes) -> Iterator[pa.RecordBatch]:
     counts = windows["count"].to_numpy()
     repeated, _ = _tally(windows["key"].to_numpy(), counts)
-    yield mark_parcels(windows.filter((counts == 0) | (repeated & (counts == 1))), n_shards)
+    yield mark_parcels(windows.filter((counts == 0) | (repeated & (counts == 1))), routes)
 
 
 def _without_spans(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
@@ -109,11 +109,11 @@ def remove_repeated_windows(documents: DataFrame, window: int = 35) -> DataFrame
     """
     if window < 1:
         raise ValueError(f"window must be positive, got {window}")
-    n_shards = shard_count(documents, text_bytes(documents), SHARD_BYTES)
-    count_locally = partial(_count_locally, window=window, n_shards=n_shards)
+    routes = plan_routes(documents, text_bytes(documents), SHARD_BYTES)
+    count_locally = partial(_count_locally, window=window, routes=routes)
     windows = in_fixed_order(keyed_texts(documents)).mapInArrow(count_locally, _WINDOWS.schema)
-    marks = _WINDOWS.per_shard(windows, partial(_mark_repeated, n_shards=n_shards), MARKS.schema)
+    marks = _WINDOWS.per_shard(windows, routes, partial(_mark_repeated, routes=routes), MARKS.schema)
     rest = computed_by(_without_spans, "words long, removed long, text string", "text", "removed_spans")
     parts = {"n_words": "kept_text.words", "n_removed": "kept_text.removed", "kept_text": "kept_text.text"}
-    with_rest = with_removed_spans(documents, marks).withColumn("kept_text", rest)
+    with_rest = with_removed_spans(documents, marks, routes).withColumn("kept_text", rest)
     return with_rest.withColumns({name: F.col(field) for name, field in parts.items()})

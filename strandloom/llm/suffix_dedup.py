@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.functions.vectorized import prefix_sums, ranges, run_starts, slices
-from strandloom.llm.parcels import Parcels, shard_count, text_bytes
+from strandloom.llm.parcels import Parcels, Routes, plan_routes, text_bytes
 from strandloom.llm.ragged import GOLDEN_GAMMA, Ragged, computed_by, cut, eight_bytes, hash_spans, mixed
 from strandloom.llm.spans import (
     MARK_FIELDS,
@@ -48,13 +48,16 @@ PART_BYTES = 1 << 19
 # An anchor is hot if it holds half a shard. It is then met about this often among evenly spaced probes.
 HOT_PROBES = 32
 
+# At most so many are broadcast, 32 MB. Any other holds about one suffix in as many at most, and goes to a single shard.
+MAX_HOT_ANCHORS = 1 << 22
+
 # A segment without bytes is a span already known to be repeated.
 _SEGMENTS = Parcels(**MARK_FIELDS, bytes="binary")
 
 
 class _Layout(NamedTuple):
     min_bytes: int
-    n_shards: int
+    routes: Routes
     hot_anchors: Broadcast
 
 
@@ -69,9 +72,9 @@ def _anchors(data: np.ndarray, min_bytes: int) -> np.ndarray:
     return least
 
 
-def _hot_anchors(texts: DataFrame, min_bytes: int, shard_bytes: int) -> np.ndarray:
-    """The anchors that would overfill a shard: about two per shard at the most. They affect only the routing."""
-    spacing = max(shard_bytes // 2 // HOT_PROBES, min_bytes)
+def _hot_anchors(texts: DataFrame, min_bytes: int, min_suffixes: int) -> np.ndarray:
+    """The anchors of about `min_suffixes` or more. They affect only the routing, so leaving one out loses nothing."""
+    spacing = max(min_suffixes // HOT_PROBES, min_bytes)
     first, last = F.pmod(F.xxhash64("doc_id", "edition"), spacing), F.octet_length("text") - min_bytes
     probed = texts.where(first <= last).select(
         F.col("text").cast("binary").alias("bytes"), F.sequence(first, last, F.lit(spacing)).alias("starts")
@@ -83,7 +86,8 @@ def _hot_anchors(texts: DataFrame, min_bytes: int, shard_bytes: int) -> np.ndarr
 
     probes = probes.select(F.substring("bytes", (F.col("start") + 1).cast("int"), min_bytes).alias("probe"))
     counts = probes.select(computed_by(anchor_of, "long", "probe").alias("anchor")).groupBy("anchor").count()
-    return np.sort(counts.where(F.col("count") >= HOT_PROBES).toArrow()["anchor"].to_numpy().view(np.uint64))
+    hot = counts.where(F.col("count") >= HOT_PROBES).limit(MAX_HOT_ANCHORS)
+    return np.sort(hot.toArrow()["anchor"].to_numpy().view(np.uint64))
 
 
 def _segments(batch: pa.RecordBatch, layout: _Layout) -> Iterator[pa.RecordBatch]:
@@ -132,9 +136,9 @@ def _send_segments(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterat
         segments = pa.concat_batches(held)
         held.clear()
         segments, known = _combined(segments)
-        yield _SEGMENTS.pack(segments, segments["route"].to_numpy() % layout.n_shards)
+        yield _SEGMENTS.pack(segments, segments["route"].to_numpy(), layout.routes)
         marks = _SEGMENTS.batch(**{name: known[name] for name in MARK_FIELDS})
-        yield _SEGMENTS.pack(marks, document_hashes(known) % layout.n_shards)
+        yield _SEGMENTS.pack(marks, document_hashes(known), layout.routes)
 
     for batch in batches:
         for segments in _segments(batch, layout):
@@ -190,7 +194,7 @@ def _mark_repeats(shard: pa.RecordBatch, layout: _Layout) -> Iterator[pa.RecordB
     for rows in _parts(shard, np.flatnonzero(has_bytes), layout.min_bytes) if has_bytes.any() else []:
         segments, known = _combined(shard.take(rows))
         marks += [known, merged(_repeats_in_suffix_array(segments, layout.min_bytes))]
-    yield mark_parcels(pa.concat_batches(marks), layout.n_shards)
+    yield mark_parcels(pa.concat_batches(marks), layout.routes)
 
 
 def _without_spans(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
@@ -220,11 +224,11 @@ def remove_earlier_passages(documents: DataFrame, min_bytes: int = 50) -> DataFr
     if min_bytes < 1:
         raise ValueError(f"min_bytes must be positive, got {min_bytes}")
     texts, n_bytes = keyed_texts(documents), text_bytes(documents)
-    n_shards = shard_count(documents, n_bytes, SHARD_BYTES)
-    hot = documents.sparkSession.sparkContext.broadcast(_hot_anchors(texts, min_bytes, n_bytes // n_shards))
-    layout = _Layout(min_bytes, n_shards, hot)
+    routes = plan_routes(documents, n_bytes, SHARD_BYTES)
+    hot = _hot_anchors(texts, min_bytes, n_bytes // min(2 * routes.n_shards, MAX_HOT_ANCHORS))
+    layout = _Layout(min_bytes, routes, documents.sparkSession.sparkContext.broadcast(hot))
     segments = in_fixed_order(texts).mapInArrow(partial(_send_segments, layout=layout), _SEGMENTS.schema)
-    marks = _SEGMENTS.per_shard(segments, partial(_mark_repeats, layout=layout), MARKS.schema)
+    marks = _SEGMENTS.per_shard(segments, routes, partial(_mark_repeats, layout=layout), MARKS.schema)
     rest = computed_by(_without_spans, "bytes binary, text string", "text", "removed_spans")
-    with_rest = with_removed_spans(documents, marks).withColumn("kept_text", rest)
+    with_rest = with_removed_spans(documents, marks, routes).withColumn("kept_text", rest)
     return with_rest.withColumns({"kept_bytes": F.col("kept_text.bytes"), "kept_text": F.col("kept_text.text")})

@@ -1,4 +1,6 @@
+import math
 import random
+import re
 import zlib
 
 import numpy as np
@@ -6,12 +8,12 @@ import pyarrow as pa
 import pytest
 
 from strandloom.llm import jobs, random_indexing, toxicity
-from strandloom.llm.quality_classifier import fit_network, fit_temperature
+from strandloom.llm.quality_classifier import fit_network, fit_quality_model, fit_temperature, score_quality
 from strandloom.llm.random_indexing import DIMENSIONS, learn_word_vectors, pooled
 from strandloom.llm.toxicity import fit_chain, fit_chain_on_verdicts, score_toxicity
 from strandloom.llm.training import labelled_texts, sigmoid
-from tests.llm.support import by_id, prose, table
-from tests.support.compare import assert_rows
+from tests.llm.support import by_id, prose, table, words_of
+from tests.support.compare import assert_rows, rows_of
 
 # Made-up words that stand for two kinds of abuse.
 RUDE, MENACING = ["grobnik", "zlurp", "Skrunt!"], ["vextor", "drazzle"]
@@ -40,6 +42,17 @@ def test_the_chain_tells_its_categories_apart_on_new_texts(examples):
     assert chain.score(pa.array([None, "", "?!"])).field("toxic").to_pylist() == [0, 0, 0]
 
 
+def test_toxicity_scores_match_the_chain_applied_word_by_word(spark, examples):
+    chain, texts = fit_chain(examples, ["rude", "menacing", "toxic"]), [example(n)[0] for n in range(900, 930)]
+    for doc_id, row in by_id(score_toxicity(table(spark, texts), chain)).items():
+        words, inputs = re.findall("[a-z]+", texts[doc_id].lower()), [10]
+        terms = [term for word in words for term in toxicity._terms(pa.array([word])).values]
+        for link in chain.links:
+            evidence = sum(float(link.term_weights[term]) for term in terms) * 100 / (len(words) + 40)
+            inputs.append(1 / (1 + math.exp(-evidence - math.sumprod(inputs, link.chain_weights))))
+        assert list(row["toxicity"].values()) == pytest.approx(inputs[1:])
+
+
 def test_later_links_learn_from_out_of_fold_probabilities(examples, monkeypatch):
     fits, fit_link = [], toxicity._fit_link
 
@@ -108,3 +121,25 @@ def test_quality_job_on_held_out_documents(large_tables):
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3)
     labels = [row for row in large_tables.rows("labels") if result[row.doc_id]["held_out"]]
     assert np.mean([result[row.doc_id]["predicted"] == row.quality for row in labels]) >= 0.98
+
+
+def test_quality_scores_match_the_network_applied_word_by_word(spark):
+    texts = [prose(n, 5 + n % 30).upper() if n % 3 else prose(n, 5 + n % 30) for n in range(90)]
+    documents = table(spark, texts)
+    model = fit_quality_model(documents, documents.selectExpr("doc_id", "doc_id % 3 = 0 AS quality"), word_bits=10)
+    assert model.word_vectors.shape == (1024, DIMENSIONS)
+    for doc_id, row in by_id(score_quality(documents, model)).items():
+        singly = pooled(pa.array(words_of(texts[doc_id])), model.word_vectors)
+        features, alike, n = singly.mean(axis=0), singly[:, :DIMENSIONS] @ singly[:, :DIMENSIONS].T, len(singly)
+        features[DIMENSIONS : DIMENSIONS + 3] = (alike.sum() - n) / n**2, np.trace(alike, 1) / n, math.log(n) / 20
+        hidden_weights, hidden_bias, output_weights, [output_bias] = model.network
+        hidden = [max(math.sumprod(features, own) + bias, 0) for own, bias in zip(hidden_weights.T, hidden_bias)]
+        logit = math.sumprod(hidden, output_weights) + output_bias
+        assert row["quality_score"] == pytest.approx(1 / (1 + math.exp(-logit / model.temperature)), abs=1e-5)
+
+
+def test_held_out_labels_change_no_quality_score(spark, sample_tables, tmp_path):
+    flipped = "if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality) AS quality"
+    for name, columns in {"documents": ["*"], "labels": ["doc_id", flipped]}.items():
+        jobs.load(spark, sample_tables.folder, name).selectExpr(*columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_rows(jobs.quality_scores(spark, str(tmp_path)), rows_of(sample_tables.run(jobs.quality_scores)))

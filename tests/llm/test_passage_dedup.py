@@ -2,11 +2,13 @@ from hashlib import sha256
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from strandloom.llm import jobs, parcels, sql, substring_dedup, suffix_dedup, suffix_sorting
+from strandloom.llm.parcels import Routes
 from strandloom.llm.spans import keyed_texts
 from strandloom.llm.substring_dedup import remove_repeated_windows
 from strandloom.llm.suffix_dedup import remove_earlier_passages
@@ -33,7 +35,8 @@ def small_batches(monkeypatch):
     monkeypatch.setattr(suffix_sorting, "BUCKET_SUFFIXES", 128)
     monkeypatch.setattr(substring_dedup, "BATCH_BYTES", 900)
     monkeypatch.setattr(substring_dedup, "SHARD_BYTES", 3000)
-    monkeypatch.setattr(parcels, "RECORDS_WORTH_COMPRESSING", 3)
+    monkeypatch.setattr(parcels, "FAN_OUT", 4)
+    monkeypatch.setattr(parcels, "RELAY_RECORDS", 200)
 
 
 def test_the_cover_has_every_difference():
@@ -50,8 +53,9 @@ def test_the_blocks_are_the_suffix_array(repeats):
     assert [start for block in blocks for start in block] == sorted(range(len(text)), key=lambda start: text[start:])
 
 
-@pytest.mark.parametrize("min_bytes", [5, 50])
-def test_earlier_passages_match_brute_force(spark, small_batches, min_bytes):
+@pytest.mark.parametrize(("min_bytes", "max_hot_anchors"), [(5, 1_000), (50, 1_000), (50, 1)])
+def test_earlier_passages_match_brute_force(spark, small_batches, monkeypatch, min_bytes, max_hot_anchors):
+    monkeypatch.setattr(suffix_dedup, "MAX_HOT_ANCHORS", max_hot_anchors)
     result = by_id(remove_earlier_passages(table(spark, TEXTS), min_bytes))
     for doc_id, removed in enumerate(support.places_in_earlier_passages(TEXTS, min_bytes)):
         text, row = TEXTS[doc_id] or "", result[doc_id]
@@ -62,8 +66,31 @@ def test_earlier_passages_match_brute_force(spark, small_batches, min_bytes):
         assert row["kept_text"] == "".join(text[number] for number in staying)
 
 
-def test_a_line_in_most_texts_makes_hot_anchors(spark):
-    assert len(suffix_dedup._hot_anchors(keyed_texts(table(spark, TEXTS)), 50, 3000)) > 0
+def test_a_line_in_most_texts_makes_hot_anchors_up_to_a_bound(spark, monkeypatch):
+    texts = keyed_texts(table(spark, TEXTS))
+    assert len(suffix_dedup._hot_anchors(texts, 50, 1500)) > 1
+    monkeypatch.setattr(suffix_dedup, "MAX_HOT_ANCHORS", 1)
+    assert len(suffix_dedup._hot_anchors(texts, 50, 1500)) == 1
+
+
+def test_the_bytes_shuffled_per_byte_of_text_do_not_grow_with_the_corpus(sample_texts):
+    ids, no_anchors = np.array(list(sample_texts)), mock.Mock(value=np.zeros(0, np.uint64))
+    batch = pa.record_batch({"doc_id": ids, "edition": ids * 0x5851F42D4C957F2D, "text": list(sample_texts.values())})
+
+    def shuffled(routes):
+        windows = substring_dedup._count_locally([batch], 35, routes)
+        segments = suffix_dedup._send_segments([batch], suffix_dedup._Layout(50, routes, no_anchors))
+        return [routes.n_shuffles() * sum(part.nbytes for part in sent) for sent in (windows, segments)]
+
+    sizes = np.array([shuffled(Routes.to(n_shards, 64)) for n_shards in (64, 3_600, 120_000)])
+    assert (sizes <= 1.2 * sizes[0]).all()
+
+
+@pytest.mark.parametrize(("n_shards", "n_tasks", "n_shuffles"), [(1, 1, 1), (3_600, 200, 1), (12_000_000, 40_000, 2)])
+def test_no_level_exceeds_the_fan_out(n_shards, n_tasks, n_shuffles):
+    routes = Routes.to(n_shards, n_tasks)
+    assert n_shards <= routes.n_shards <= 1.1 * n_shards and routes.n_shuffles() == n_shuffles
+    assert (np.divide([routes.n_shards, *routes.spans[:-1]], routes.spans) <= parcels.FAN_OUT).all()
 
 
 @pytest.mark.parametrize("window", [2, 35])
