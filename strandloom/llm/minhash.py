@@ -48,6 +48,10 @@ class Similarity(NamedTuple):
         shingles = np.split(rabin_karp(words.values, starts, ends, int(GOLDEN_GAMMA)), np.cumsum(counts)[:-1])
         return [ordered[run_starts(ordered)] for ordered in map(np.sort, shingles)]
 
+    def shingles(self, texts: pa.Array) -> pa.Array:
+        """The `sets` as lists of longs."""
+        return pa.array([members.view(np.int64) for members in self.sets(texts)], pa.list_(pa.int64()))
+
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """For each text a `SKETCH`: the size of its set, a 128-bit hash of that set, and its signature."""
         sets = self.sets(texts)

@@ -7,6 +7,8 @@
    however large, with one comparison per member.
 4. A list that still spans several components is cut into tiles of bounded size, in which collisions are counted for
    every pair from different components. Its largest component is never paired with itself.
+5. Pages of one template crowd their lists without linking. There the shingles that only one page has are counted
+   first. They can be in no intersection, which rules out most such pages, and their pairs, without comparing any.
 
 Every link is confirmed on the full sets. Nothing is capped, and no table ever holds a row per pair.
 """
@@ -23,11 +25,20 @@ from strandloom.llm.columns import boxed, edition, unboxed, with_results
 from strandloom.llm.minhash import SKETCH, Similarity, confirmed_links, rows_with_candidates
 from strandloom.llm.ragged import computed_by
 from strandloom.session import shuffle_partitions
-from strandloom.storage.scratch import discard, materialize
+from strandloom.storage.scratch import discard, materialize, materialize_counted
 
 # The texts and signatures on each side of a tile take about this much room.
 BLOCK_BYTES = 2 << 20
 
+# Where one side is light, copying it is cheap, and the other is cut as finely as this to keep tasks even.
+SMALL_BLOCK_BYTES = 64 << 10
+
+# A list is crowded if it has more nodes than this outside its largest component. Results do not depend on it.
+CROWDED_NODES = 256
+
+# The party of the nodes that are known not to link with each other.
+_LONERS = -1
+
 _SET = ["set_0", "set_1"]
 
 # Joins on stored tables are ones whose hot keys Spark can split, which it cannot where a side is being aggregated.
@@ -74,23 +85,67 @@ def _suspects(documents: DataFrame, nodes: DataFrame, prefixes: DataFrame) -> Da
     return _stored(suspects.dropDuplicates(["node"]), "suspects")
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Copy the members of each `list` to tiles such that any two of different `party` meet in one."""
+def _blocks(members: DataFrame) -> tuple[DataFrame, int]:
+    """For each `list` of several parties, its heaviest one and how to cut it and the rest; and how many are crowded."""
 
-    def n_blocks(weight: Column, count: Column) -> Column:
-        return F.least(F.ceil(weight / BLOCK_BYTES), count).cast("int")
+    def n_blocks(weight: Column, count: Column, block_bytes: Column | int) -> Column:
+        return F.least(F.ceil(weight / block_bytes), count).cast("int")
 
     parties = members.groupBy("list", "party").agg(F.sum("weight").alias("weight"), F.count("*").alias("count"))
     core = F.max(F.struct("weight", "count", "party"))
+    outer_weight, outer_count = F.sum("weight") - core["weight"], F.sum("count") - core["count"]
+    core_bytes = F.least(F.greatest(outer_weight, F.lit(SMALL_BLOCK_BYTES)), F.lit(BLOCK_BYTES))
     lists = parties.groupBy("list").agg(
         core["party"].alias("core"),
-        n_blocks(core["weight"], core["count"]).alias("n_core"),
-        n_blocks(F.sum("weight") - core["weight"], F.sum("count") - core["count"]).alias("n_outer"),
+        core["weight"].alias("core_weight"),
+        n_blocks(core["weight"], core["count"], core_bytes).alias("n_core"),
+        n_blocks(outer_weight, outer_count, BLOCK_BYTES).alias("n_outer"),
+        (outer_count > CROWDED_NODES).alias("crowded"),
     )
+    return materialize_counted(lists.where(F.col("n_outer") > 0), "blocks", F.col("crowded"))
+
+
+def _largest_partners(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each `node`, its `n_shingles`, and the most that a partner among these nodes can have.
+
+    A link needs an intersection of a certain share of both sets together, and none exceeds a node's shared shingles.
+    """
+    sets = texts.select("node", computed_by(similarity.shingles, "array<long>", "text").alias("set"))
+    holders = sets.select("node", F.explode("set").alias("shingle")).groupBy("shingle")
+    private = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where(F.col("n") == 1)
+    sizes = texts.select("node", "n_shingles").join(private.groupBy("node").count(), "node", "left")
+    (numerator, denominator), n_shared = similarity.fraction(), F.col("n_shingles") - F.coalesce("count", F.lit(0))
+    largest = F.floor(n_shared * (numerator + denominator) / numerator) - F.col("n_shingles")
+    return _stored(sizes.select("node", "n_shingles", largest.alias("largest_partner")), "partner-bounds")
+
+
+def _thinned(members: DataFrame, blocks: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members without those that can have no link in their crowded list.
+
+    A *loner* can link only with a smaller set than its own, so never with another loner. Where loners outweigh the
+    list's largest component, they take its place as the party that is not paired with itself.
+    """
+    crowded = blocks.where("crowded").select("list", "core_weight")
+    crowd = members.join(crowded, "list")
+    texts = suspects.join(crowd.select("node").distinct(), "node")
+    crowd = crowd.join(_largest_partners(texts, similarity), "node")
+    size, largest = F.col("n_shingles"), F.col("largest_partner")
+    is_loner = largest < size
+    others = crowd.where(~is_loner).groupBy("list").agg(F.min(size).alias("smallest"), F.max(largest).alias("roomiest"))
+    hopeful = crowd.join(_stored(others, "list-bounds"), "list")
+    hopeful = hopeful.where((F.col("smallest") <= largest) & (size <= F.col("roomiest")))
+    loners = _stored(hopeful.where(is_loner).groupBy("list").agg(F.sum("weight").alias("loner_weight")), "loners")
+    party = F.when(is_loner & (F.col("loner_weight") > F.col("core_weight")), _LONERS).otherwise(F.col("party"))
+    hopeful = hopeful.join(loners, "list", "left").withColumn("party", party)
+    return members.join(crowded, "list", "left_anti").unionByName(hopeful.select(*members.columns))
+
+
+def _tiles(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Copy the members of each `list` to tiles such that any two of different `party` meet in one."""
     in_core, n_core, n_outer = F.col("party") == F.col("core"), F.col("n_core"), F.col("n_outer")
     block = F.when(in_core, n_outer + F.pmod(F.hash("node"), n_core)).otherwise(F.pmod(F.hash("node"), n_outer))
     partners = F.sequence(F.lit(0), F.when(in_core, n_outer).otherwise(n_outer + n_core) - 1)
-    copies = members.join(_stored(lists.where(n_outer > 0), "blocks"), "list").withColumn("other", F.explode(partners))
+    copies = members.join(blocks, "list").withColumn("other", F.explode(partners))
     tile = F.xxhash64("list", F.least(block, "other"), F.greatest(block, "other")).alias("tile")
     sides = [(block <= F.col("other")).alias("probes"), (block >= F.col("other")).alias("probed")]
     return copies.select(tile, *sides, "node", "component", "earlier")
@@ -111,17 +166,28 @@ def _links_to_hubs(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     members = spokes.unionByName(centres).withColumns(
         {"party": F.col("node") == F.col("list"), "component": F.col("node"), "earlier": F.array().cast("array<short>")}
     )
-    rows = _tiles(members).join(suspects.select("node", "n_shingles", "signature", "text"), "node")
+    blocks, _ = _blocks(members)
+    rows = _tiles(members, blocks).join(suspects.select("node", "n_shingles", "signature", "text"), "node")
     return _stored(_per_tile(rows, confirmed_links, similarity, "a long, b long"), "links")
 
 
-def _links_between(components: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links that join the `components` wherever any link can."""
+def _tiles_between(components: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles in which any two nodes of different `components` meet that might link."""
     labelled = suspects.select("node", "weight", "prefix").join(components, "node", "left")
     labelled = _stored(labelled.withColumn("component", F.coalesce("component", "node")), "labelled")
     postings = labelled.select("*", F.posexplode("prefix.list").alias("place", "list"))
     earlier = F.slice("prefix.coordinate", 1, F.col("place"))
-    tiles = _tiles(postings.withColumns({"party": F.col("component"), "earlier": earlier}))
+    members = postings.withColumns({"party": F.col("component"), "earlier": earlier})
+    blocks, n_crowded = _blocks(members)
+    if n_crowded:
+        members = _thinned(members, blocks, suspects, similarity)
+        blocks, _ = _blocks(members)
+    return _tiles(members, blocks)
+
+
+def _links_between(components: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that join the `components` wherever any link can."""
+    tiles = _tiles_between(components, suspects, similarity)
     rows = tiles.join(suspects.select("node", "n_shingles", "signature"), "node")
     # Texts are heavy, so they go only to the tiles in which the signatures have found them a candidate.
     rows = _per_tile(rows, rows_with_candidates, similarity, rows.schema).join(suspects.select("node", "text"), "node")

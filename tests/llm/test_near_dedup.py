@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from strandloom.llm import jobs, near_dedup, sql
 from strandloom.llm.minhash import Similarity
@@ -27,7 +28,9 @@ def test_collisions_are_binomial_in_the_similarity():
     assert similarity.min_collisions() == 79 < min(counts)
 
 
-def test_groups_match_brute_force_when_lists_are_cut_into_tiles(spark, small_limits, monkeypatch, configure):
+@pytest.mark.parametrize("crowded", [3, 1_000])
+def test_groups_match_brute_force_when_lists_are_cut_into_tiles(spark, small_limits, monkeypatch, configure, crowded):
+    monkeypatch.setattr(near_dedup, "CROWDED_NODES", crowded)
     monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 20_000)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 23)
     chain, numbered = [prose("chain", 100)], [f"w{n}" for n in range(20)]
@@ -57,6 +60,18 @@ def test_a_large_group_of_near_copies_needs_one_link_per_member(spark):
     assert near_dedup._links_to_hubs(suspects, similarity).count() == 399
 
 
+def test_pages_of_one_template_are_ruled_out_without_pairing_them(spark):
+    # Any two pages have a similarity of 0.71. Only the last has a near copy.
+    pages = [" ".join([*map(str, range(204)), *(f"w{n}-{own}" for own in range(41))]) for n in range(4_000)]
+    documents, similarity = table(spark, [*pages, pages[-1] + " more"]), Similarity()
+    nodes = near_dedup._nodes(near_dedup._sketches(documents, similarity))
+    suspects = near_dedup._suspects(documents, nodes, near_dedup._prefixes(nodes, similarity))
+    tiles = near_dedup._tiles_between(spark.createDataFrame([], "node long, component long"), suspects, similarity)
+    # Every page is in some thirty lists. What is left of them is the few that are too short to be crowded.
+    tiled = [row.doc_id for row in tiles.join(nodes, "node").select("doc_id").collect()]
+    assert len(tiled) < suspects.count() / 2 and {3_999, 4_000} <= set(tiled)
+
+
 def test_near_duplicate_job(sample_tables):
     columns, rows = sample_tables.query(sql.NEAR_DUPLICATE_GROUPS, ["documents"])
     result = sample_tables.run(jobs.near_duplicate_groups)
