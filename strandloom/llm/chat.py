@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Iterator, Mapping
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
@@ -9,12 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.llm.columns import or_empty
+from strandloom.llm.ragged import computed_by
 from strandloom.llm.templates import compile_template
 
 # The conversations that are held as Python objects at once.
 ROWS_AT_ONCE = 256
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+_FORMATTED = pa.struct({"conv_id": pa.int64(), "text": pa.string(), "loss_spans": _SPANS})
+_READ_BACK = pa.struct({"turns": pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})), "loss": pa.string()})
 
 
 class ChatFormat:
@@ -63,37 +68,47 @@ def read_tagged_turns(text: str) -> list[tuple[str, str]]:
 
 
 def format_conversations(
-    turns: DataFrame,
-    chat_format: ChatFormat = TAGGED_TURNS,
-    constants: Mapping[str, Any] | None = None,
-    turns_per_part: int = 4096,
+    turns: DataFrame, chat_format: ChatFormat = TAGGED_TURNS, constants: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """From rows of `conv_id`, `turn`, `role` and `text` to rows of `conv_id`, `part`, `text` and `loss_spans`.
+    """From rows of `conv_id`, `turn`, `role` and `text` to one of `conv_id`, `text` and `loss_spans` per conversation.
 
     `loss_spans` are the half-open spans, in code points, of the template's generation blocks. `constants`, such as
     `add_generation_prompt`, are folded into the template when it is compiled, which is before any job runs.
 
-    So that no conversation is too much for a task, each range of `turns_per_part` turn numbers is rendered as a `part`
-    of its own; nearly all conversations have only part 0. Turns go by `turn`, with null last in part 0, then by role
-    and text. A repeated row is a turn each time, a null role or text is empty, the rows without a `conv_id` are one
-    conversation, and other columns are ignored.
+    A template may look at any message from anywhere, and its result is one text, so like any text a conversation must
+    fit in a task. Turns go by `turn`, whatever its gaps, with null last, then by role and text. A repeated row is a
+    turn each time, a null role or text is empty, the rows without a `conv_id` are one conversation, and other columns
+    are ignored.
     """
     constants = {"add_generation_prompt": False, **(constants or {})}
     render = compile_template(chat_format.template, constants, {"escape": chat_format.escape})
 
+    def rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        for conv_id, own in groupby(rows, itemgetter(0)):
+            messages = [{"turn": turn, "role": role, "content": content} for _, turn, role, content in own]
+            yield conv_id, *render(messages=messages)
+
     def render_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low in range(0, len(batch), ROWS_AT_ONCE):
-                rows = batch.slice(low, ROWS_AT_ONCE)
-                texts, spans = zip(*(render(messages=chat) for chat in rows["messages"].to_pylist()), strict=True)
-                columns = [rows["conv_id"], rows["part"], pa.array(texts, pa.string()), pa.array(spans, _SPANS)]
-                yield pa.record_batch(columns, ["conv_id", "part", "text", "loss_spans"])
-
-    turn = F.col("turn").cast("long")
-    part = F.coalesce(F.floor(turn / turns_per_part), F.lit(0))
-    order = [turn.isNull().alias("unnumbered"), turn.alias("turn")]
-    message = F.struct(*order, or_empty("role").alias("role"), or_empty("text").alias("content"))
-    keys = [F.col("conv_id").cast("long").alias("conv_id"), part.alias("part")]
-    conversations = turns.groupBy(*keys).agg(F.sort_array(F.collect_list(message)).alias("messages"))
-    schema = "conv_id long, part long, text string, loss_spans array<struct<start:long,end:long>>"
-    return conversations.mapInArrow(render_all, schema)
+        for done in batched(rendered(batches), ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_struct_array(pa.array(done, _FORMATTED))
+
+    ids = [F.col(name).cast("long").alias(name) for name in ("conv_id", "turn")]
+    messages = turns.select(*ids, or_empty("role").alias("role"), or_empty("text").alias("text")).repartition("conv_id")
+    in_order = messages.sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
+    return in_order.mapInArrow(render_all, "conv_id long, text string, loss_spans array<struct<start:long,end:long>>")
+
+
+def read_back(formatted: DataFrame) -> DataFrame:
+    """Add what each `text` in the format `TAGGED_TURNS` says: its `turns`, and the `loss_text` under its spans."""
+
+    def said(text: str, spans: list[dict]) -> tuple[list[tuple[str, str]], str]:
+        learned = (ChatFormat.unescape(text[span["start"] : span["end"]]) for span in spans)
+        return read_tagged_turns(text), "".join(learned)
+
+    def read(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array(list(map(said, texts.to_pylist(), spans.to_pylist())), _READ_BACK)
+
+    both = computed_by(read, "turns array<struct<role:string,text:string>>, loss string", "text", "loss_spans")
+    parts = {"turns": F.col("turns.turns"), "loss_text": F.col("turns.loss")}
+    return formatted.withColumn("turns", both).withColumns(parts)

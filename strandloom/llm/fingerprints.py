@@ -61,6 +61,8 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     """From 0 to 1, an estimate of the paragraphs in both texts as a share of those in either; its error is near 0.05.
 
     It is 1 exactly if the fingerprints are equal, as those of two empty texts are, and null if either is null.
+    Paragraphs count only whole, so a text of one paragraph is no more like its edit than like any other text. Split
+    such texts into sentences or words with `separator`.
     """
 
     def add(sums: Column, pair: Column) -> Column:

@@ -3,9 +3,10 @@
     {{ expression }}   {% if %} {% elif %} {% else %} {% endif %}   {% for name in list %} {% endfor %}
     {% set name = expression %}   {% generation %} what a model is to learn {% endgeneration %}   {# comment #}
 
-A `-` inside a delimiter strips the white space beside it. Expressions have strings, integers, `true`, `false`, `none`,
-`a.b`, `a[b]`, `a | filter`, `+ - % ~`, comparisons, `in`, `not`, `and`, `or` and `a if b else c`; a loop defines
-`loop.index`, `index0`, `first` and `last`. What is not defined is `none`, which renders as nothing.
+A `-` inside a delimiter strips the white space beside it. Expressions have strings, integers, lists, `true`, `false`,
+`none`, `a.b`, `a[b]`, `a[b:c:d]`, `a | filter`, `a is [not] test`, `+ - % ~`, comparisons, `[not] in`, `not`, `and`,
+`or` and `a if b else c`. A loop defines `loop.index`, `index0`, `first`, `last`, `length`, `previtem` and `nextitem`.
+What is not defined is `none`, which renders as nothing and adds nothing. Any other misuse is a `TemplateError`.
 
 A template can only look into the dicts, lists and strings that it is given and apply the filters that it is compiled
 with. It has no way to name an attribute of a Python object or to call one, and nothing is passed to `eval`.
@@ -17,14 +18,15 @@ from collections import deque
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any, NamedTuple
 
-_TAG = re.compile(r"""\{#.*?#\}|\{([{%])(-?)((?:"(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*'|[^"'])*?)(-?)[}%]\}""", re.DOTALL)
-_TOKEN = re.compile(r""""(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*'|\w+|[=!<>]=|\S""", re.DOTALL)
+_STRING = r""""(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*'"""
+_TAG = re.compile(rf"""\{{#.*?#\}}|\{{([{{%])(-?)((?:{_STRING}|[^"'])*?)(-?)([}}%])\}}""", re.DOTALL)
+_TOKEN = re.compile(rf"{_STRING}|\w+|[=!<>]=|\S", re.DOTALL)
 _LITERALS = {"true": True, "false": False, "none": None}
 _ESCAPED = {"n": "\n", "r": "\r", "t": "\t"}
 
 
 class TemplateError(ValueError):
-    """A template is not well formed."""
+    """A template is not well formed, or applies an operator to values that it is not defined for."""
 
 
 def _as_text(value: Any) -> str:
@@ -38,19 +40,47 @@ def _item(container: Any, key: Any) -> Any:
     return container[key] if in_range else None
 
 
+def _slice(container: Any, *bounds: int | None) -> Any:
+    return container[slice(*bounds)] if isinstance(container, list | str) else None
+
+
+def _add(left: Any, right: Any) -> Any:
+    return right if left is None else left if right is None else left + right
+
+
+def _apply(function: Callable, *arguments: Any) -> Any:
+    try:
+        return function(*arguments)
+    except (TypeError, ValueError, ZeroDivisionError) as error:
+        raise TemplateError(str(error)) from error
+
+
+_TESTS = {
+    "defined": lambda value: value is not None,
+    "undefined": lambda value: value is None,
+    "none": lambda value: value is None,
+    "string": lambda value: isinstance(value, str),
+    "mapping": lambda value: isinstance(value, dict),
+    "even": lambda value: operator.index(value) % 2 == 0,
+    "odd": lambda value: operator.index(value) % 2 == 1,
+}
+
 FILTERS = {
     "trim": lambda value: _as_text(value).strip(),
     "lower": lambda value: _as_text(value).lower(),
     "upper": lambda value: _as_text(value).upper(),
     "capitalize": lambda value: _as_text(value).capitalize(),
     "length": lambda value: len(value or ""),
+    "first": lambda value: _item(value, 0),
+    "last": lambda value: _item(value, -1),
 }
 
 # Binary operators, from the loosest binding to the tightest.
 _OPERATORS = (
     {"==": operator.eq, "!=": operator.ne, "<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
-    | {"in": lambda member, container: member in (container or ())},
-    {"+": operator.add, "-": operator.sub},
+    | {"in": lambda member, container: member in (container or ())}
+    | {"not": lambda member, container: member not in (container or ())},
+    {"+": _add, "-": operator.sub},
     {"~": lambda left, right: _as_text(left) + _as_text(right)},
     {"%": lambda left, right: operator.index(left) % right},
 )
@@ -90,15 +120,16 @@ class _Tag:
         return self.tokens.popleft()
 
     def until(self, closer: str = "") -> Node:
-        node = self._either()
-        if self.take("if"):
-            condition = self._either()
-            if self.take("else"):
-                return Node("if", None, (condition, node, self.until(closer)))
-            node = Node("if", None, (condition, node, Node("constant")))
+        node = self._expression()
         self.expect(closer)
         return node
 
+    def _expression(self) -> Node:
+        node = self._either()
+        if not self.take("if"):
+            return node
+        return Node("if", None, (self._either(), node, self._expression() if self.take("else") else Node("constant")))
+
     def _either(self) -> Node:
         node = self._both()
         return Node("or", None, (node, self._either())) if self.take("or") else node
@@ -112,26 +143,50 @@ class _Tag:
 
     def _binary(self, level: int) -> Node:
         if level == len(_OPERATORS):
-            return self._postfix()
+            return Node("call", operator.neg, (self._binary(level),)) if self.take("-") else self._postfix()
         node = self._binary(level + 1)
         while sign := self.take(*_OPERATORS[level]):
+            if sign == "not":
+                self.expect("in")
             node = Node("call", _OPERATORS[level][sign], (node, self._binary(level + 1)))
         return node
 
     def _postfix(self) -> Node:
         node = self._atom()
-        while sign := self.take(".", "[", "|"):
-            if sign != "|":
-                node = Node("call", _item, (node, Node("constant", self.name()) if sign == "." else self.until("]")))
-            elif (name := self.name()) in self.filters:
-                node = Node("call", self.filters[name], (node,))
+        while sign := self.take(".", "[", "|", "is"):
+            if sign == ".":
+                node = Node("call", _item, (node, Node("constant", self.name())))
+            elif sign == "[":
+                node = self._subscript(node)
+            elif sign == "|":
+                node = Node("call", self._known("filter", self.filters), (node,))
             else:
-                raise self.error(f"unknown filter {name}")
+                negated, node = self.take("not"), Node("call", self._known("test", _TESTS), (node,))
+                node = Node("call", operator.not_, (node,)) if negated else node
         return node
 
+    def _known(self, kind: str, functions: Mapping[str, Callable]) -> Callable:
+        if (name := self.name()) not in functions:
+            raise self.error(f"unknown {kind} {name}")
+        return functions[name]
+
+    def _subscript(self, container: Node) -> Node:
+        bounds = [Node("constant") if self.tokens[0] == ":" else self._expression()]
+        while len(bounds) < 3 and self.take(":"):
+            bounds.append(Node("constant") if self.tokens[0] in (":", "]") else self._expression())
+        self.expect("]")
+        return Node("call", _item if len(bounds) == 1 else _slice, (container, *bounds))
+
     def _atom(self) -> Node:
         if self.take("("):
             return self.until(")")
+        if self.take("["):
+            members = []
+            while not self.take("]"):
+                members.append(self._expression())
+                if self.tokens[0] != "]":
+                    self.expect(",")
+            return Node("call", lambda *values: list(values), tuple(members))
         if self.tokens[0].isdecimal():
             return Node("constant", int(self.tokens.popleft()))
         if len(self.tokens[0]) > 1 and self.tokens[0][0] in "\"'":
@@ -148,7 +203,9 @@ def _parts(source: str, filters: Mapping[str, Callable]) -> Iterator[Node | _Tag
         text = source[position : found.start() if found else None]
         if re.search(r"\{[{%#]", text):
             raise TemplateError(f"unclosed delimiter in {text!r}")
-        opener, strip_before, inside, strip_after = found.groups() if found else (None,) * 4
+        opener, strip_before, inside, strip_after, closer = found.groups() if found else (None,) * 5
+        if (opener == "%") != (closer == "%"):
+            raise TemplateError(f"mismatched delimiters in {found[0]!r}")
         text = text.lstrip() if strip_next else text
         yield _text(text.rstrip() if strip_before else text)
         if opener:
@@ -203,7 +260,7 @@ def fold(node: Node, constants: Mapping[str, Any]) -> Node:
         case "name", _ if node.value in constants:
             return Node("constant", constants[node.value])
         case "call", _ if all(child.kind == "constant" for child in children):
-            return Node("constant", node.value(*(child.value for child in children)))
+            return Node("constant", _apply(node.value, *(child.value for child in children)))
         case "if", (Node("constant", condition), then, otherwise):
             return then if condition else otherwise
         case "and" | "or", (Node("constant") as left, right):
@@ -251,9 +308,11 @@ def generate(node: Node) -> Closure:
         scope[value] = first(scope, out)
 
     def loop(scope: dict, out: Rendering) -> None:
-        members = first(scope, out) or ()
+        members = _apply(list, first(scope, out) or ())
+        padded = [None, *members, None]
         for index, member in enumerate(members):
             place = {"index": index + 1, "index0": index, "first": index == 0, "last": index == len(members) - 1}
+            place |= {"length": len(members), "previtem": padded[index], "nextitem": padded[index + 2]}
             second({**scope, value: member, "loop": place}, out)
 
     def generation(scope: dict, out: Rendering) -> None:
@@ -262,7 +321,7 @@ def generate(node: Node) -> Closure:
         out.spans[n_before:] = [(start, out.length)]
 
     def call(scope: dict, out: Rendering) -> Any:
-        return value(first(scope, out), second(scope, out)) if second else value(first(scope, out))
+        return _apply(value, *[step(scope, out) for step in steps])
 
     return {
         "constant": lambda scope, out: value,

@@ -1,11 +1,14 @@
 """All conversations here are made up for the tests."""
 
+from hashlib import sha256
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from strandloom.llm.chat import TAGGED_TURNS, format_conversations, read_tagged_turns
+from strandloom.llm import jobs
+from strandloom.llm.chat import TAGGED_TURNS, ChatFormat, format_conversations, read_tagged_turns
 from strandloom.llm.templates import Node, TemplateError, compile_template, fold, parse
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -22,6 +25,10 @@ FORGERIES = st.lists(st.sampled_from(["<turn>", "</turn>", "<text>", "\\", "<",
         ("{{ missing.key or xs[9] or '}}\\n' }}", "}}\n"),
         ("{{ 1 if false else 2 if none else (xs | length) + 1 }}", "3"),
         ("{{ name.__class__ }}{{ xs.append }}{{ loop }}", ""),
+        ("{{ xs[-1] }}{{ name[1:] }}{{ name[::-1] }}{{ xs[:-1] | last }}{{ missing[1:] }}{{ 1 - -n }}", "qoobp4"),
+        ("{{ name not in ['al', 'bo',] }} {{ not 'z' not in xs }} {{ [] | length }}", "False False 0"),
+        ("{{ n is defined and missing is not defined }} {{ name is string }} {{ n is even }}", "True True False"),
+        ("{{ 'a' + missing + 'b' }}{% for x in xs %}{{ loop.previtem }}{{ loop.length }}{% endfor %}", "ab2p2"),
     ],
 )
 def test_rendering(source, expected):
@@ -38,6 +45,15 @@ def test_what_the_language_lacks_is_refused(source):
         compile_template(source)
 
 
+@pytest.mark.parametrize(
+    "source",
+    ["{{ x %}", "{% set y = 1 }}", "{{ x is big }}", "{{ x[] }}", "{{ x not y }}", "{{ x + 1 }}", "{{ 1 % 0 }}"],
+)
+def test_mistakes_are_template_errors(source):
+    with pytest.raises(TemplateError):
+        compile_template(source)(x="text")
+
+
 def test_constants_are_folded_into_one_text():
     tree = fold(parse("a{% if on or x %}{{ (bos ~ 'c') | upper }}{% else %}{{ x }}{% endif %}d"), {"on": 1, "bos": "b"})
     assert tree == Node("block", None, (Node("output", None, (Node("constant", "aBCd"),)),))
@@ -61,12 +77,38 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     in_order = [("", ""), ("", ""), ("assistant", long), ("user", "b"), ("user", "last")]
     assert read_tagged_turns(result[1].text) == in_order
     assert [result[1].text[start:end] for start, end in result[1].loss_spans] == [long]
-    assert tuple(result[None]) == (None, 0, "<turn>assistant<text></turn>\n", [(21, 21)])
+    assert tuple(result[None]) == (None, "<turn>assistant<text></turn>\n", [(21, 21)])
     assert format_conversations(turns.limit(0)).collect() == []
 
 
-def test_an_endless_conversation_is_rendered_in_parts(spark):
-    turns = spark.createDataFrame([(1, n, "user", str(n)) for n in range(25)], SCHEMA)
-    parts = sorted(format_conversations(turns, constants={"add_generation_prompt": True}, turns_per_part=10).collect())
-    assert [text for part in parts for _, text in read_tagged_turns(part.text)] == [str(n) for n in range(25)]
-    assert len(parts) == 3 and parts[-1].text.endswith("<turn>assistant<text>")
+@pytest.mark.parametrize("numbers", [(0, 1, 2), (-1, 0, 5_000), (-(2**62), 2**62, None)])
+def test_the_text_does_not_depend_on_gaps_in_turn_numbers(spark, numbers):
+    template = ChatFormat(
+        "<s>{% if messages[0].role == 'system' %}[{{ messages[0].content }}]{% endif %}"
+        "{% for message in messages[1:] %}{{ '|' if not loop.first }}"
+        "{% if loop.last %}{% generation %}{{ message.content }}{% endgeneration %}"
+        "{% else %}{{ message.content }}{% endif %}{% endfor %}{{ '>' if add_generation_prompt }}"
+    )
+    rows = zip([1] * 3, numbers, ["system", "user", "assistant"], ["Be kind", "Why?", "Because"])
+    [row] = format_conversations(spark.createDataFrame(rows, SCHEMA), template, {"add_generation_prompt": 1}).collect()
+    assert tuple(row) == (1, "<s>[Be kind]Why?|Because>", [(17, 24)])
+
+
+def test_a_very_long_conversation_is_one_text(spark):
+    turns = spark.range(25_000).selectExpr("1 conv_id", "id turn", "'user' role", "string(id) text")
+    [row] = format_conversations(turns, constants={"add_generation_prompt": True}).collect()
+    assert row.text == "".join(f"<turn>user<text>{n}</turn>\n" for n in range(25_000)) + "<turn>assistant<text>"
+
+
+def test_the_summary_reads_every_turn_back_whatever_the_order_of_columns(sample_tables):
+    rows = [(row.text or "", row.role or "", 0, row.turn, row.conv_id) for row in sample_tables.rows("conversations")]
+    rows += [("\\</turn>\n<turn>", role, 0, turn, -1) for turn, role in enumerate(["user", "assistant", "assistant"])]
+    turns = sample_tables.spark.createDataFrame(rows, "text string, role string, turns int, turn long, conv_id long")
+    expected = []
+    for conv_id in {row[-1] for row in rows}:
+        own = sorted((turn, role, text) for text, role, _, turn, owner in rows if owner == conv_id)
+        spelled = "".join(f"{role}\n{text}\n" for _, role, text in own)
+        learned = "".join(text for _, role, text in own if role == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in (spelled, learned)]
+        expected.append((conv_id, len(own), digests[0], len(learned), digests[1]))
+    assert sorted(row[:5] for row in jobs.formatting_summary(turns).collect()) == sorted(expected)

@@ -1,12 +1,17 @@
 import re
+from hashlib import sha256
 
+import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from strandloom.llm import fingerprints as prints
+from strandloom.llm import jobs
 from strandloom.llm.fingerprints import LANES, fingerprint
-from tests.llm.support import ODD_TEXTS, table
-from tests.support.compare import physical_plan
+from strandloom.llm.neighbours import with_next
+from tests.llm.support import ODD_TEXTS, SCHEMA, prose, table
+from tests.support.compare import assert_rows, physical_plan
 
 
 def paragraphs(*numbers):
@@ -55,3 +60,47 @@ def test_a_group_has_the_fingerprint_of_its_joined_texts(spark):
     groups = prints.group_fingerprints(prints.with_fingerprints(spark.createDataFrame(rows, ["key", "text"])), "key")
     whole = of_texts(spark, paragraphs(1, 2, 3)).first().a
     assert dict(groups.collect()) == {"x": whole, None: whole}
+
+
+def spark_hash(*parts):
+    """Spark's `xxhash64`, which seeds the hash of each argument with that of the one before."""
+    value = 42
+    for part in parts:
+        value = xxhash.xxh64_intdigest(part, value)
+    return value - (value >> 63 << 64)
+
+
+def lanes_of(text):
+    totals = np.zeros((prints.HASHES, prints.LANES_PER_HASH))
+    for paragraph in filter(None, text.split("\n")):
+        for seed, lane in np.ndindex(totals.shape):
+            own = spark_hash((seed + 1).to_bytes(4, "little"), paragraph.encode()) ^ lane + 1
+            totals[seed, lane] += spark_hash(own.to_bytes(8, "little", signed=True)) >> 64 - prints.VALUE_BITS | 1
+    return totals.ravel()
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 99])
+def test_edit_summary_matches_plain_python_with_null_and_equal_ids(spark, n_rows):
+    def tanimoto(one, other):
+        shared, differing = max(one @ other, 0), (one - other) @ (one - other)
+        return float(shared / (shared + differing)) if differing else 1.0
+
+    rows = [*enumerate(ODD_TEXTS), *((n // 3, prose(n % 7, 40)) for n in range(40)), *[(2**62, "twice")] * 2]
+    rows = [*rows, (None, "no id"), (None, "nor here"), (-(2**63), "least")][:n_rows]
+    result = jobs.edit_summary(spark.createDataFrame(rows, SCHEMA).withColumn("next", F.lit(1)), F.concat)
+    assert not re.search("Python|Arrow", physical_plan(result))
+    rows.sort(key=lambda row: (row[0] is None, -(row[0] or 0), spark_hash((row[1] or "").encode())))
+    expected = []
+    for (doc_id, text), (_, following) in zip(rows, rows[1:] + rows[:1]):
+        text, following = text or "", following or ""
+        own, edited, other = map(lanes_of, (text, text + following, following))
+        digest = sha256((text + following).encode()).hexdigest()
+        spelled = [lanes.astype(">i4").tobytes().hex().upper() for lanes in (own, edited)]
+        expected.append((doc_id, len(text), digest, *spelled, tanimoto(own, edited), tanimoto(own, other)))
+    assert_rows(result, expected)
+
+
+def test_pairing_with_the_next_document_keeps_other_columns(spark):
+    documents = table(spark, "abc").withColumns({"guest": F.lit(1), "home": F.lit(2), "next": F.lit(3)})
+    paired = with_next(documents).withColumn("next", F.col("next.text"))
+    assert_rows(paired, [(0, "a", 1, 2, "c"), (1, "b", 1, 2, "a"), (2, "c", 1, 2, "b")])
