@@ -33,7 +33,6 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 # What is believed before any document is seen, and how many documents that belief is worth.
 PRIOR_ACCURACY = 0.8
 PRIOR_WEIGHT = 10
-# Rules that agree by construction would otherwise come to look infallible, and each would be a veto again.
 MAX_ACCURACY = 0.99
 
 
@@ -134,11 +133,15 @@ class LabelModel(NamedTuple):
         return sum((votes[n] * _logit(accuracy) for n, accuracy in enumerate(self.accuracies)), _logit(self.good_share))
 
 
-def fit_label_model(ballots: Mapping[tuple[int, ...], int], n_rules: int, tolerance: float = 1e-7) -> LabelModel:
+def fit_label_model(
+    ballots: Mapping[tuple[int, ...], int], n_rules: int, max_accuracy: float = MAX_ACCURACY, tolerance: float = 1e-7
+) -> LabelModel:
     """Run expectation-maximisation, until it settles, on how many documents have each combination of votes."""
+    if not 0.5 <= max_accuracy < 1:
+        raise ValueError(f"max_accuracy must be at least 0.5 and below 1, got {max_accuracy}")
 
     def estimate(right: float, total: float, prior: float) -> float:
-        return min((right + PRIOR_WEIGHT * prior) / (total + PRIOR_WEIGHT), MAX_ACCURACY)
+        return min((right + PRIOR_WEIGHT * prior) / (total + PRIOR_WEIGHT), max_accuracy)
 
     model = LabelModel(0.5, (PRIOR_ACCURACY,) * n_rules)
     while True:
@@ -164,12 +167,14 @@ def judge_quality(
     min_words: int = 20,
     max_repeat_percent: int = 30,
     keep_text: bool = True,
+    max_accuracy: float = MAX_ACCURACY,
 ) -> DataFrame:
     """Add `signals` (see `text_signals`), each rule's `votes`, `quality_probability`, `base_failed` and `kept`.
 
     A document fails the base test with fewer than `min_words` words, as a null or empty text does, or with more than
     `max_repeat_percent` of them in repeated windows. Any other is kept if its probability reaches `min_probability`.
     A rule abstains where its ratio is undefined. Every row counts towards the accuracies, repeated ones too.
+    No estimate exceeds `max_accuracy`, so that rules which agree by construction do not each become a veto.
 
     Texts are measured once and stored with their signals, unless `keep_text` is off. All that is shuffled or collected
     is a count for each combination of votes, of which there are at most 3 to the power of the number of rules.
@@ -177,7 +182,8 @@ def judge_quality(
     measured, signals = documents.withColumn("signals", text_signals("text")), F.col("signals")
     measured = materialize(measured if keep_text else measured.drop("text"), "signals")
     voted = measured.withColumn("votes", F.struct(*(rule.vote(signals).alias(name) for name, rule in rules.items())))
-    model = fit_label_model({tuple(votes): n for votes, n in voted.groupBy("votes").count().collect()}, len(rules))
+    ballots = {tuple(votes): n for votes, n in voted.groupBy("votes").count().collect()}
+    model = fit_label_model(ballots, len(rules), max_accuracy)
     probability = 1 / (1 + F.exp(-F.lit(model.log_odds([F.col("votes")[name] for name in rules]))))
     repetitive = 100 * signals["n_repeat_words"] > max_repeat_percent * signals["n_words"]
     failed = (signals["n_words"] < min_words) | repetitive

@@ -1,5 +1,6 @@
 import zlib
 from collections import defaultdict
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,34 @@ def test_lower_bound(lengths, bound):
     assert fewest_bins(np.array(lengths), 10) == bound
 
 
+def test_no_packing_of_a_few_items_beats_the_lower_bound():
+    def fewest(lengths, loads=()):
+        if not lengths:
+            return len(loads)
+        choices = [(*loads[:n], load + lengths[0], *loads[n + 1 :]) for n, load in enumerate([*loads, 0])]
+        return min(fewest(lengths[1:], choice) for choice in choices if max(choice) <= 8)
+
+    excess = [fewest(own) - fewest_bins(np.array(own), 8) for own in combinations_with_replacement(range(1, 9), 6)]
+    assert set(excess) <= {0, 1} and np.mean(excess) < 0.05
+
+
+def test_crossover_and_migration_each_save_sequences(spark, monkeypatch):
+    lengths, run_epoch = np.random.default_rng(1).integers(500, 900, 1_500), packing._run_epoch
+    pieces = spark.createDataFrame(pa.table({"length": lengths}))
+
+    def n_sequences():
+        return assert_gapless(pack_pieces(pieces, effort=Evolution(epochs=4)).toArrow().to_pylist(), 2048)
+
+    evolved = n_sequences()
+    assert evolved < 0.97 * min(len(own.loads) for own in Island(np.sort(lengths)[::-1], 2048, (0,)).founders(12))
+    with monkeypatch.context() as isolated:
+        isolated.setattr(packing, "_run_epoch", lambda *arguments: run_epoch(*arguments)[:-1])
+        assert evolved < n_sequences()
+    barren = type("Barren", (Island,), {"crossover": lambda _, receiver, donor: receiver})
+    monkeypatch.setattr(packing, "Island", barren)
+    assert evolved < n_sequences()
+
+
 def test_sequences_hold_every_id_of_odd_and_repeated_rows(spark, byte_pair_model):
     documents = table(spark, ODD_TEXTS)
     pieces = cut_into_pieces(documents.union(documents), byte_pair_model, capacity=16, end_id=7)

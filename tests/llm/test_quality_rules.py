@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from strandloom.llm import jobs
@@ -50,6 +51,19 @@ def test_one_objection_is_outvoted_but_junk_is_not(spark):
     assert [n for n in range(len(texts)) if result[n]["base_failed"]] == [61, 62]
 
 
+def test_posteriors_match_expectation_maximisation_over_single_documents(spark, sample_texts):
+    rows = list(by_id(judge_quality(table(spark, list(sample_texts.values())), max_accuracy=0.9)).values())
+    votes = np.array([list(row["votes"].values()) for row in rows])
+    share, accuracies = 0.5, np.full(votes.shape[1], 0.8)
+    for _ in range(500):
+        if_good, if_bad = (np.choose(truth * votes + 1, [1 - accuracies, 1, accuracies]).prod(1) for truth in (1, -1))
+        good = share * if_good / (share * if_good + (1 - share) * if_bad)
+        n_right = good @ (votes == 1) + (1 - good) @ (votes == -1)
+        accuracies = np.clip((n_right + 8) / (np.abs(votes).sum(axis=0) + 10), 0.5, 0.9)
+        share = min((good.sum() + 5) / (len(good) + 10), 0.9)
+    assert np.allclose([row["quality_probability"] for row in rows], good, atol=1e-4)
+
+
 def test_quality_verdicts_job(sample_tables, sample_texts):
     result = by_id(sample_tables.run(jobs.quality_verdicts))
     for doc_id, text in sample_texts.items():
