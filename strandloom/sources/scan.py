@@ -67,11 +67,11 @@ class TextScan:
     def index(self, problem: Column | None = None) -> DataFrame:
         """In one pass, a row per split with its `source_file`, `n_rows` and `split_first`.
 
-        `problem` tells what is wrong with a row's `text`, or null. `n_malformed` rows have one, and the first of those
-        has the index `first_malformed` in its file.
+        `problem` tells what is wrong with a `text` of a `source_file`, or null. `n_malformed` rows have one, and the
+        first of those has the index `first_malformed` in its file.
         """
         problem = F.lit(None).cast("string") if problem is None else problem
-        kinds = self.rows.groupBy(*SPLIT, problem.alias("problem"))
+        kinds = self.rows.select("*", self.source_file()).groupBy(*SPLIT, problem.alias("problem"))
         kinds = kinds.agg(F.count("*").alias("n"), F.min("number").alias("number"), self.source_file())
         is_bad = F.col("problem").isNotNull()
         splits = (

@@ -171,6 +171,13 @@ def test_policies_keep_damage_within_its_file(spark, folder, monkeypatch, config
         strandloom.read_fasta(spark, path, "DNA").count()
 
 
+@pytest.mark.parametrize("policy", ["skip", "truncate"])
+def test_the_alphabet_may_depend_on_the_file(spark, folder, policy):
+    path = folder(DNA=">a\nT\n>b\nU\n", RNA=">c\nU\n>d\nT\n")
+    loaded = strandloom.read_fasta(spark, path, F.substring_index("source_file", "/", -1), on_malformed=policy)
+    assert_rows(loaded.select("name", "alphabet"), [("a", "DNA"), ("c", "RNA")])
+
+
 def test_every_fastq_line_is_loaded_or_quarantined(spark, folder):
     damaged = {
         "r\nAC\n+\nII": "header does not start with @",
