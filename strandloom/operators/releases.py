@@ -4,43 +4,51 @@ A release may hold several editions of a name. These operators expect one row pe
 `strandloom.distributed.skew.latest` picks.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
-from strandloom.distributed.skew import salted_join
 from strandloom.functions.text import ascii_upper, digest
 from strandloom.schemas import FEATURES, SEQUENCES, TEXT, table
-from strandloom.storage.store import Store
+from strandloom.storage.keyed import KeyedTable
 
-CHANGES = table(name=TEXT, action=TEXT)
 
+def sequence_table(spark: SparkSession, root: str) -> KeyedTable:
+    """Sequences by `name`, with the digest that `with_content` adds. Its `last_keys` have each name's `action`."""
+    return KeyedTable(spark, root, table(SEQUENCES, content=BinaryType()), table(name=TEXT, action=TEXT))
 
-def merge_sequences(store: Store, release: DataFrame) -> None:
-    """Upsert a release by name into the store's `sequences` table, as one commit.
 
-    Table `changes` of the same commit tells for each released name whether it was inserted, updated or unchanged;
-    a difference only in the residues' case is no change. Merging a release again leaves the sequences as they are.
+def feature_table(spark: SparkSession, root: str, schema: StructType = FEATURES) -> KeyedTable:
+    """Features by `reference_name`."""
+    return KeyedTable(spark, root, schema, table(reference_name=TEXT))
+
+
+def with_content(sequences: DataFrame) -> DataFrame:
+    """Add `content`, a digest of description, alphabet and residues in which the residues' case does not matter."""
+    residues = F.sha2(ascii_upper("sequence"), 256).alias("residues")
+    return sequences.withColumn("content", digest(F.to_json(F.struct("description", "alphabet", residues))))
+
+
+def merge_sequences(sequences: KeyedTable, release: DataFrame) -> None:
+    """Upsert a release by name into a `sequence_table`, noting each name as inserted, updated or unchanged.
+
+    Only the release is written, and of the table only names and digests are read. Merging a release again leaves the
+    sequences as they are.
     """
-    stored = store.read("sequences")
-    content = F.struct("description", "alphabet", digest(ascii_upper("sequence")))
-    before = stored.select("name", content.alias("old"))
-    compared = release.select("name", content.alias("new")).join(before, "name", "left")
-    old, new = F.col("old"), F.col("new")
+    release, before = with_content(release), sequences.read("content").withColumnRenamed("content", "old")
+    old, new = F.col("old"), F.col("content")
     action = F.when(old.isNull(), "inserted").when(old == new, "unchanged").otherwise("updated")
-    store.replace(
-        sequences=stored.join(release, "name", "left_anti").unionByName(release.select(*SEQUENCES.names)),
-        changes=compared.withColumn("action", action),
-    )
+    compared = release.select("name", new).join(before, "name", "left")
+    sequences.replace_keys(compared.withColumn("action", action), release)
 
 
-def replace_features(store: Store, released_names: DataFrame, features: DataFrame) -> None:
-    """Swap all features of the sequences in column `name` of `released_names` for the new `features`, as one commit.
+def replace_features(features: KeyedTable, released_names: DataFrame, released: DataFrame) -> None:
+    """Swap all features of the sequences in column `name` of `released_names` for the `released` ones.
 
-    A released sequence without features loses the ones it had. Applying a release again changes nothing.
+    Only those are written, and the table is not read. A released sequence without features loses the ones it had.
+    Applying a release again changes nothing.
     """
-    released = released_names.select(F.col("name").alias("reference_name"))
-    surviving = salted_join(store.read("features"), released, ["reference_name"], "left_anti")
-    store.replace(features=surviving.unionByName(features.select(*surviving.columns)))
+    features.replace_keys(released_names.select(F.col("name").alias("reference_name")), released)
 
 
 def compare_releases(

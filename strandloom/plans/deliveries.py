@@ -130,12 +130,11 @@ def sequence_release_upsert(spark: SparkSession, data_dir: str, root: str | None
 
     A new table starts with the current version of every stored sequence.
     """
-    store = Store(spark, root or scratch_path(spark, "sequence-store"), sequences=SEQUENCES, changes=releases.CHANGES)
-    if not store.commits():
-        current = current_versions(load(spark, data_dir, "stored_sequences"))
-        store.replace(sequences=current, changes=store.read("changes"))
-    releases.merge_sequences(store, _release(spark, data_dir, "GENBANK"))
-    return store.read("sequences").join(store.read("changes"), "name", "left").fillna({"action": "kept"})
+    sequences = releases.sequence_table(spark, root or scratch_path(spark, "sequence-store"))
+    if not sequences.exists():
+        sequences.overwrite(releases.with_content(current_versions(load(spark, data_dir, "stored_sequences"))))
+    releases.merge_sequences(sequences, _release(spark, data_dir, "GENBANK"))
+    return sequences.read().drop("content").join(sequences.last_keys(), "name", "left").fillna({"action": "kept"})
 
 
 def feature_release_replace(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -143,13 +142,13 @@ def feature_release_replace(spark: SparkSession, data_dir: str, root: str | None
 
     A new table starts with the stored features.
     """
-    store = Store(spark, root or scratch_path(spark, "feature-store"), features=table(FEATURES, origin=TEXT))
-    if not store.commits():
-        store.replace(features=load(spark, data_dir, "stored_features").withColumn("origin", F.lit("stored")))
+    features = releases.feature_table(spark, root or scratch_path(spark, "feature-store"), table(FEATURES, origin=TEXT))
+    if not features.exists():
+        features.overwrite(load(spark, data_dir, "stored_features").withColumn("origin", F.lit("stored")))
     release = _release(spark, data_dir, "EMBL")
-    features = features_of(release, EMBL, Stringency.LENIENT).withColumn("origin", F.lit("release"))
-    releases.replace_features(store, release, features)
-    return store.read("features")
+    released = features_of(release, EMBL, Stringency.LENIENT).withColumn("origin", F.lit("release"))
+    releases.replace_features(features, release, released)
+    return features.read()
 
 
 def resumable_fastq_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

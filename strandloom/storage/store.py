@@ -46,10 +46,16 @@ class Store:
         commits = self.commits()
         return commits[-1].number + 1 if commits else 0
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now. The result does not change with later commits."""
-        schema = self.schemas[name]
-        folders = [files.literal(f"{commit.folder}/{name}") for commit in self.commits()]
+    def superseded(self) -> list[str]:
+        """The folders of older states and of stopped changes, which their owner can delete once no reader is left."""
+        current = [commit.folder for commit in self.commits()]
+        folders = files.glob(self.spark, self.root, "[0-9]*-{append,replace}-*")
+        return [folder for folder in folders if current and folder < current[-1] and folder not in current]
+
+    def read(self, name: str, commits: list[Commit] | None = None) -> DataFrame:
+        """The table as it is now, or its rows in some `commits`. The result does not change with later ones."""
+        schema, commits = self.schemas[name], self.commits() if commits is None else commits
+        folders = [files.literal(f"{commit.folder}/{name}") for commit in commits]
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(1).select(*nulls).limit(0)

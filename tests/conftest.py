@@ -7,6 +7,7 @@ from strandloom import build_session
 from strandloom.distributed import components, running, skew
 from strandloom.operators import abundance, kmer_counting, search, similarity, taxonomy, tiles, unitigs
 from strandloom.sources import archive, wrapped_fastq
+from strandloom.storage import keyed
 from tests.support.compare import Warehouse
 from tests.support.odd_tables import write_odd_tables
 
@@ -16,6 +17,7 @@ SMALL_LIMITS = [
     (abundance, "LINKS_PER_TASK", 12),
     (archive, "LONG_FILE_LINES", 20),
     (components, "EDGES_PER_TASK", 10),
+    (keyed, "MAX_BROADCAST_BYTES", 0),
     (kmer_counting, "FAN_OUT_BITS", 2),
     (kmer_counting, "KMERS_AT_ONCE", 500),
     (running, "BUCKET_BITS", 3),

@@ -3,13 +3,16 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from strandloom.operators import releases
 from strandloom.plans import deliveries
-from strandloom.schemas import LONG, table
+from strandloom.schemas import LONG, TEXT, table
 from strandloom.sources.ingest import FastqIngest
 from strandloom.storage import files, scratch
+from strandloom.storage.keyed import KeyedTable
 from strandloom.storage.store import Store
 from strandloom.streaming.upsert import UpsertTable
 from tests.support.compare import assert_rows, rows_of
@@ -84,6 +87,36 @@ def test_running_a_job_again_changes_no_stored_value(odd_tables, tmp_path, job):
     assert_rows(odd_tables.run(job, root=str(tmp_path)).drop("action"), first)
 
 
+def test_a_release_of_one_record_writes_one_record(spark, tmp_path):
+    columns = ["string(id) name", "string(null) description", "'DNA' alphabet", "'ACGT' sequence", "4L length"]
+    stored, sequences = spark.range(5_000).selectExpr(*columns), releases.sequence_table(spark, str(tmp_path))
+    sequences.overwrite(releases.with_content(stored))
+    for residues, action in [("acgt", "unchanged"), ("ttgt", "updated"), ("ttgt", "unchanged")]:
+        before = set(tmp_path.glob("*/*/*.parquet"))
+        releases.merge_sequences(sequences, stored.where("name = '7'").withColumn("sequence", F.lit(residues)))
+        written = set(tmp_path.glob("*/*/*.parquet")) - before
+        assert sum(pq.read_metadata(path).num_rows for path in written if path.parent.name == "rows") == 1
+        assert_rows(sequences.last_keys(), [("7", action)])
+        assert_rows(sequences.read().groupBy("sequence").count(), [("ACGT", 4_999), (residues, 1)])
+
+
+def test_replaced_keys_survive_a_stop_and_compaction(spark, tmp_path):
+    schema = table(key=TEXT, value=LONG)
+    keyed = KeyedTable(spark, str(tmp_path), schema, table(key=TEXT), compact_every=2)
+    expected = [("a", 1), ("a", 1), ("b", 2), (None, 3)]
+    keyed.overwrite(spark.createDataFrame(expected, schema))
+    for keys, rows in [("a", []), ("bc", [("b", 4), ("b", 4), ("c", 5)]), ("ac", [("a", 6)])]:
+        changed, new = spark.createDataFrame(list(zip(keys)), ["key"]), spark.createDataFrame(rows, schema)
+        with pytest.raises(Exception, match="stopped"):
+            keyed.replace_keys(changed.withColumn("key", F.raise_error("stopped")), new)
+        assert_rows(keyed.read(), expected)
+        keyed.replace_keys(changed, new)
+        expected = [row for row in expected if row[0] not in set(keys)] + rows
+    assert_rows(keyed.read(), expected)
+    current = {commit.folder for commit in keyed.store.commits()}
+    assert len(current) == 2 and len(keyed.store.superseded()) >= 5 and not current & set(keyed.store.superseded())
+
+
 def test_ingest_survives_a_stop_just_before_its_commit(spark, tmp_path, monkeypatch):
     def deliver(batch, file_id, text):
         folder = tmp_path / "inbox" / f"batch={batch}" / f"file_id={file_id}"
