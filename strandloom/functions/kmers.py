@@ -195,7 +195,7 @@ def comb_hashes(text: Column | str, n_combs: int) -> Column:
 
 
 def minimizer_stretches(text: Column | str, k: int, span: int) -> Column:
-    """An array of `minimizer` and `stretch`: all runs of `span` bases, merged while their least k-mer is the same.
+    """An array of `minimizer`, `offset` and `stretch`: all runs of `span` bases, merged while their least k-mer stays.
 
     The k-mers are canonical, so a run and its reverse complement have the same minimizer. Stretches are upper case.
     """
@@ -210,10 +210,11 @@ def minimizer_stretches(text: Column | str, k: int, span: int) -> Column:
         bounds = prefix_sums(lengths)
         source = np.arange(bounds[-1]) + np.repeat(first - bounds[:-1], lengths)
         bases = np.frombuffer(BASES.encode(), np.uint8)[BASE_CODES[texts.chars[source]]]
-        found = {"minimizer": least[first], "stretch": Texts(bases, bounds).strings()}
-        return texts.lists(texts.owners()[first], found)
+        owners = texts.owners()[first]
+        found = {"minimizer": least[first], "offset": first - texts.offsets[owners]}
+        return texts.lists(owners, found | {"stretch": Texts(bases, bounds).strings()})
 
-    return over_texts(stretches, "array<struct<minimizer:long,stretch:string>>", text)
+    return over_texts(stretches, "array<struct<minimizer:long,offset:long,stretch:string>>", text)
 
 
 def mismatches(left: Column | str, right: Column | str) -> Column:

@@ -11,6 +11,7 @@ from strandloom.operators import (
     mate_merging,
     placement,
     profiling,
+    read_correction,
     read_preparation,
     read_quality,
     variants,
@@ -72,6 +73,13 @@ def merge_mates(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return written.select(*ids, "sequence", "quality_scores", "length", "overlap", "mismatches")
 
 
+def correct_reads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Repair sequencing errors from the 21-mers that other reads confirm, and write the corrected reads as a table."""
+    corrected = read_correction.correct_reads(_reads(spark, data_dir))
+    written = save(corrected, root or scratch_path(spark, "corrected-reads"))
+    return written.select("read_id", "sequence", "n_suspect", "n_corrected")
+
+
 def demultiplex_reads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Assign the pooled FASTQ records to samples by barcode, and write them as reads with a folder per sample."""
     root = root or scratch_path(spark, "reads-by-sample")

@@ -5,12 +5,13 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandloom.operators import binning, sequence_scans, sequence_sets, taxonomy
+from strandloom.operators import binning, contamination, sequence_scans, sequence_sets, taxonomy
 from strandloom.operators.composition import compositions
 from strandloom.operators.overlap_groups import overlap_groups
+from strandloom.operators.protein_clusters import cluster_proteins
 from strandloom.operators.similarity import similar_pairs
 from strandloom.plans.warehouse import load
-from strandloom.storage.scratch import save, scratch_path
+from strandloom.storage.scratch import materialize, save, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -85,6 +86,23 @@ def sequence_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap_groups(_dna(spark, data_dir))
 
 
+def contaminant_screen(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Find the regions of the DNA that several taxa share over 50 bases, and write a copy in which they are masked."""
+    dna = _dna(spark, data_dir)
+    regions = materialize(contamination.shared_regions(dna), "shared-regions")
+    contamination.mask_regions(dna, regions).write.parquet(root or scratch_path(spark, "masked-sequences"))
+    return regions
+
+
+def protein_clusters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Map every protein to a representative at 90 percent identity, and write the representatives as a table."""
+    sequences = _sequences(spark, data_dir)
+    members = materialize(cluster_proteins(sequences), "protein-clusters")
+    chosen = members.where(F.col("sequence_id") == F.col("representative_id"))
+    sequences.join(chosen, "sequence_id", "left_semi").write.parquet(root or scratch_path(spark, "representatives"))
+    return members
+
+
 def taxon_classifier(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Learn taxa from the base composition of labelled DNA, label all of it, and report the held-out accuracy."""
     counted = compositions(_dna(spark, data_dir), "taxon").withColumn("held_out", is_held_out())
