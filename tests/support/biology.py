@@ -63,6 +63,21 @@ def feature_bases(warehouse, types):
             yield feature, parent, mirror(bases) if feature.strand == "REVERSE" else bases
 
 
+def best_local_score(read, target):
+    """By the full matrix: 1 for a match, -4 for a mismatch, -6 - n for a gap, 5 for each end of the read reached."""
+    best, above, inserting = 0, [5] * (len(target) + 1), [-99] * (len(target) + 1)
+    for row, base in enumerate(read, 1):
+        scores, deleting = [0], -99
+        for column, other in enumerate(target, 1):
+            paired = above[column - 1] + (1 if base == other != "N" else -4)
+            inserting[column] = max(inserting[column], above[column] - 6) - 1
+            deleting = max(deleting, scores[-1] - 6) - 1
+            scores.append(max(paired, inserting[column], deleting, 0))
+            best = max(best, paired + 5 * (row == len(read)))
+        above = scores
+    return best
+
+
 class Fitter:
     """Finds all gapless fits with up to two mismatches, by trying every place that agrees with a read's last bases."""
 

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from strandloom.operators import binning, kmer_counting, sequence_sets, similarity
+from strandloom.operators import alignment, binning, kmer_counting, sequence_sets, similarity
 from strandloom.operators.alignment import align_reads
 from strandloom.operators.composition import compositions
 from strandloom.operators.overlap_groups import overlap_groups
@@ -14,7 +14,7 @@ from strandloom.operators.placement import place_reads
 from strandloom.operators.search import Search
 from strandloom.operators.unitigs import unitigs
 from strandloom.plans import features, sequences
-from tests.support.biology import Fitter, mirror
+from tests.support.biology import Fitter, best_local_score, mirror
 from tests.support.compare import Warehouse, assert_rows, physical_plan, rows_of
 from tests.support.odd_tables import write_tables
 
@@ -80,6 +80,35 @@ def test_gaps_of_any_length_are_crossed(table):
     assert_rows(aligned.select("read_id", "sequence_id", "cigar", "mapping_quality"), expected)
 
 
+def test_long_gaps_before_an_unseeded_tail_are_crossed(table):
+    reads, targets, cigars = [], [], []
+    for gap in (25, 31, 60, 120):
+        for kind, step in [("D", 1), ("D", -1), ("I", 1)]:
+            seed = 2_000 + 10 * len(reads)
+            head, middle, tail = bases(149, seed) + "A", f"C{bases(gap - 2, seed + 1)}C", "A" + bases(299, seed + 2)
+            noisy = "".join(other_than(base) if at % 16 == 15 else base for at, base in enumerate(tail))
+            reads.append((head + middle * (kind == "I") + noisy)[::step])
+            targets.append((head + middle * (kind == "D") + tail)[::step])
+            cigars.append("".join(["150M", f"{gap}{kind}", "300M"][::step]))
+    expected = [(n, cigars[n], best_local_score(*pair) - 10) for n, pair in enumerate(zip(reads, targets))]
+    assert_rows(align_reads(table(*reads), table(*targets)).select("read_id", "cigar", "score"), expected)
+
+
+def test_a_tandem_repeat_is_searched_once_per_zone_however_long_the_read(table):
+    invent, target = random.Random(0), bases(300) + "TTAGGG" * 850 + bases(300, 1)
+
+    def noisy(text):
+        return "".join(other_than(base) if invent.random() < 0.03 else base for base in text)
+
+    reads = [noisy("TTAGGG" * 20), noisy("TTAGGG" * 100), noisy("TTAGGG" * 200), target[260:420]]
+    chains = alignment._chains(Search(table(*reads), table(target), 30), 17, 20)
+    assert chains.count() <= 3 * len(reads)
+    aligned = sorted(align_reads(table(*reads), table(target)).collect())
+    assert [row.mapping_quality for row in aligned] == [0, 0, 0, 60] and aligned[3].start == 260
+    for row, read in zip(aligned[:3], reads):
+        assert row.score >= sum(1 if base == "TTAGGG"[at % 6] else -4 for at, base in enumerate(read))
+
+
 def test_the_number_of_copies_changes_neither_place_nor_quality(table):
     reads, targets, expected = [], [], []
     for n_copies in (1, 15, 16, 17, 32, 33, 120):
