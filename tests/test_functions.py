@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strandloom.functions import kmers, locations
-from strandloom.functions.extension import CHAIN, extend_chain
+from strandloom.functions.extension import CHAIN, extend_chains
 from strandloom.functions.text import ascii_lower, ascii_upper, chunks
 from tests.support import biology, formats
 from tests.support.compare import assert_rows, rows_of
@@ -88,6 +88,10 @@ def best_extension(read, window):
     return max(score + 5 * (row == len(read)) for (row, _), score in best.items())
 
 
+def extend_chain(read, window, chain):
+    return extend_chains(read, window, F.array(chain), margin=0)[0]
+
+
 def test_banded_extension_finds_the_best_score(spark):
     invent, cases = random.Random(0), []
     for _ in range(200):
