@@ -40,9 +40,9 @@ def fastq_wrapped_reads(spark: SparkSession, data_dir: str, root: str | None = N
 
 def fastq_skip_malformed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The well-formed reads of all FASTQ files, damaged ones included. The rest go to a quarantine table."""
-    records = scan_fastq(spark, restore(spark, data_dir, "FASTQ"), volumes=True).stored()
-    with_file_id(records.malformed()).write.parquet(root or scratch_path(spark, "quarantine"))
-    return with_file_id(records.keep(OnMalformed.SKIP))
+    reads, malformed = fastq_files(spark, restore(spark, data_dir, "FASTQ"), volumes=True).salvage()
+    with_file_id(malformed).write.parquet(root or scratch_path(spark, "quarantine"))
+    return with_file_id(reads)
 
 
 def _load(

@@ -24,23 +24,43 @@ from strandloom.validation import Report
 _GROUPS = table(POSITION, **dict.fromkeys(LINES, TEXT))
 
 
-def _fold_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines of whole groups, in their order, as `_GROUPS`. Only the first line of each needs a `source_file`."""
+def _groups_between(lines: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
+    starts, ends = bounds[:-1], bounds[1:]
+    parts = [lines["text"].take(pa.array(starts + slot, mask=starts + slot >= ends)) for slot in range(4)]
+    return pa.record_batch([*lines.select(POSITION.names).take(starts).columns, *parts], _GROUPS.names)
+
+
+def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's lines as `_GROUPS`. Only the first line of each group has a `source_file`."""
     unfinished = []
-    for batch in batches:
+    for batch in filter(len, batches):
         lines = pa.concat_batches([*unfinished, batch])
-        starts = np.arange(0, len(lines) - 3, 4)
-        parts = [lines["text"].take(starts + slot) for slot in range(4)]
-        yield pa.record_batch([*lines.select(POSITION.names).take(starts).columns, *parts], _GROUPS.names)
-        unfinished = [lines[4 * len(starts) :]]
+        starts = np.flatnonzero(lines["source_file"].is_valid())
+        yield _groups_between(lines, starts)
+        unfinished = [lines[starts[-1] :]]
+    for lines in unfinished:
+        yield _groups_between(lines, np.array([0, len(lines)]))
+
+
+def _in_slots(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({"record_index": F.shiftright("index", 2), "slot": F.col("index") % 4})
+
+
+def _fold_in_order(lines: DataFrame) -> DataFrame:
+    """`_GROUPS` of lines that are still in the order in which they were read, and of which no group spans two tasks."""
+    opened = F.when(F.col("slot") == 0, F.col("source_file")).alias("source_file")
+    return lines.select(opened, "record_index", "text").mapInArrow(_fold_batches, _GROUPS)
 
 
 def group_by_four(scan: TextScan, index: DataFrame | None = None, wanted: Column | None = None) -> DataFrame:
     """A row per four lines of a scan: their position and the `LINES`, which are null where the file ends early.
 
     Groups are formed in the task that read them, but for the seams, which the `fastq_index` holds. `wanted` picks
-    groups, before they are formed, by their `record_index` and their file's `first_malformed`.
+    groups, before they are formed, by their `record_index` and their file's `first_malformed`. Whole files have no
+    seams, so all their groups take one pass and no index.
     """
+    if scan.whole_files and wanted is None:
+        return _fold_in_order(_in_slots(scan.placed()))
     index = fastq_index(scan, judged=False) if index is None else index
     wanted = F.lit(True) if wanted is None else wanted
     start, end = F.col("split_first"), F.col("split_first") + F.col("n_rows")
@@ -50,13 +70,11 @@ def group_by_four(scan: TextScan, index: DataFrame | None = None, wanted: Column
         .where(F.col("seam").isNotNull() & wanted)
         .select(*POSITION.names, *(F.get("seam", slot).alias(name) for slot, name in enumerate(LINES)))
     )
-    lines = scan.numbered(index).withColumns({"record_index": F.shiftright("index", 2), "slot": F.col("index") % 4})
-    lines = lines.where((4 * F.col("record_index")).between(start, end - 4) & wanted)
+    lines = _in_slots(scan.numbered(index)).where((4 * F.col("record_index")).between(start, end - 4) & wanted)
     if not scan.few_splits:
         parts = (F.max(F.when(F.col("slot") == slot, F.col("text"))).alias(name) for slot, name in enumerate(LINES))
         return lines.groupBy(*POSITION.names).agg(*parts).union(seams)
-    lines = lines.select(F.when(F.col("slot") == 0, F.col("source_file")).alias("source_file"), "record_index", "text")
-    return lines.mapInArrow(_fold_in_order, _GROUPS).union(seams)
+    return _fold_in_order(lines).union(seams)
 
 
 def _read_columns() -> list[Column]:
@@ -80,7 +98,10 @@ def _as_records(groups: DataFrame, few_files: bool) -> Records:
 
 @dataclass(frozen=True)
 class FastqFiles(Files):
-    """Files of four-line records. An audit reads them once, and a load twice under every policy."""
+    """Files of four-line records.
+
+    An audit reads them once. So does a load under `fail` or `skip` if no file is cut; any other reads them twice.
+    """
 
     scan: TextScan
     stored_index: DataFrame | None = None
@@ -99,6 +120,15 @@ class FastqFiles(Files):
         """All records, malformed ones included."""
         return _as_records(group_by_four(self.scan, self.stored_index), self.scan.few_splits)
 
+    def salvage(self, report: Report | None = None) -> tuple[DataFrame, DataFrame]:
+        """The well-formed records, and the others as rows for a quarantine table.
+
+        Each takes a pass of its own, so no copy of the reads is stored. Files that are cut are indexed once for both.
+        """
+        is_ready = self.scan.whole_files or self.stored_index is not None
+        records = (self if is_ready else self.indexed()).records()
+        return records.keep(OnMalformed.SKIP, report), records.malformed()
+
     def keep(self, on_malformed: str, report: Report | None = None) -> DataFrame:
         policy = OnMalformed(on_malformed)
         if policy.is_row_by_row:

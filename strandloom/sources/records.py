@@ -145,7 +145,7 @@ class MarkedFiles(Files):
 
     def records(self) -> Records:
         """All records, malformed ones included."""
-        rows = self.scan.numbered().withColumn("problem", self.problem(F.col("text")))
+        rows = self.scan.placed().withColumn("problem", self.problem(F.col("text")))
         raw_text = F.when(F.col("problem").isNotNull(), F.concat(F.lit(self.scan.marker), "text")).alias("raw_text")
         position = ["source_file", F.col("index").alias("record_index")]
         return Records(self.parse(rows).select(*position, "problem", raw_text, *self.fields), self.scan.few_splits)
@@ -153,7 +153,7 @@ class MarkedFiles(Files):
     def keep(self, on_malformed: str, report: Report | None = None, with_position: bool = True) -> DataFrame:
         """As `Files.keep`, in two passes at most, and without Python.
 
-        `fail` and `skip` take just one without `with_position`, and `record_index` is then null.
+        `fail` and `skip` take one if no file is cut. Without `with_position` they always do, and give a null index.
         """
         policy, index = OnMalformed(on_malformed), F.col("index")
         if policy.is_row_by_row and with_position:

@@ -4,11 +4,13 @@ Spark's text source reads the splits of a file in parallel but does not say wher
 split is a partition of its own, so Spark's row counter numbers the rows of each split as they are read, in the JVM.
 That is enough to tell a file's first record from a banner, so a plain load takes one pass. Where the place in the whole
 file matters, a first pass counts the rows of every split and notes its first damaged one, a running sum turns the
-counts into offsets, and that small index is joined back to the rows of a second pass.
+counts into offsets, and that small index is joined back to the rows of a second pass. Files that are each one split, as
+gzip and zstd files of any size are, have no offsets to find.
 
 As everywhere in Spark, files whose names start with `_` or `.` are skipped, and so is a file's byte order mark.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,14 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from strandloom.functions.text import set_hash, without, without_stray
-from strandloom.sources.splits import SPLIT, SplitReader, number_in_split, partition_count
+from strandloom.sources.splits import SPLIT, SplitReader, file_names, number_in_split, partition_count
 
 Paths = str | Sequence[str]
 
 # Tables with a row per file or per split are broadcast up to this size: some 300,000 splits, or 40 TB of text.
 MAX_BROADCAST_BYTES = 100_000_000
 
-_VOLUME = r"(/volume=[0-9]+)?/[^/]*\z"
+_VOLUME = r"(/volume=[0-9]+)?/[^/]*$"
 _INDEX_ROW_BYTES = 64
 
 # The longest path that HDFS allows. Object stores and local disks allow less.
@@ -48,13 +50,14 @@ class TextScan:
     without carriage returns. Text before a file's first marker is left out. With `volumes`, each folder is one file
     delivered in volumes, which are files or folders `volume=<n>` and follow each other in the order of their names.
     `few_splits` tells that tables with a row per split are known to be small enough to broadcast; only then do numbered
-    rows stay in the task that read them, and in their order.
+    rows stay in the task that read them, and in their order. `whole_files` tells that every file is a single split.
     """
 
     rows: DataFrame
     marker: str
     volumes: bool
     few_splits: bool
+    whole_files: bool = False
 
     def source_file(self) -> Column:
         return (F.regexp_replace("path", _VOLUME, "") if self.volumes else F.col("path")).alias("source_file")
@@ -99,6 +102,12 @@ class TextScan:
         rows = rows.where(F.when(F.col("number") < F.col("n_rows"), True).otherwise(changed))
         return rows.withColumn("index", F.col("split_first") + F.col("number")).drop(*SPLIT, "number")
 
+    def placed(self) -> DataFrame:
+        """Just the `source_file`, `text` and `index` of `numbered`, for which `whole_files` need no first pass."""
+        if self.whole_files:
+            return self.rows.select(self.source_file(), "text", F.col("number").alias("index"))
+        return self.numbered().select("source_file", "text", "index")
+
 
 def _texts(pieces: DataFrame, marker: str) -> DataFrame:
     """The `rows` of a `TextScan`, from the pieces that the text source has cut at every line feed and marker."""
@@ -120,6 +129,11 @@ def _are_few(n_splits: int, path_bytes: float) -> bool:
     return n_splits * (_INDEX_ROW_BYTES + 2 * path_bytes) <= MAX_BROADCAST_BYTES
 
 
+def _are_single_volumes(source: DataFrame) -> bool:
+    names = file_names(source)
+    return len({re.sub(_VOLUME, "", name) for name in names}) == len(names)
+
+
 def read_text(spark: SparkSession, path: Paths, separator: str = "\n") -> DataFrame:
     """Spark's text source over files, folders (searched to any depth) or globs; the file name selects the codec."""
     paths = [path] if isinstance(path, str) else list(path)
@@ -129,13 +143,16 @@ def read_text(spark: SparkSession, path: Paths, separator: str = "\n") -> DataFr
 def scan_text(spark: SparkSession, path: Paths, marker: str = "", volumes: bool = False) -> TextScan:
     """List the files at `path` for a scan that cuts them before every line that starts with `marker`."""
     reader = SplitReader(spark)
-    listing = reader.plan(read_text(reader.session, path, "\n" + marker), lambda pieces: _texts(pieces, marker))
-    return TextScan(listing.rows, marker, volumes, _are_few(listing.most_splits, listing.path_bytes))
+    source = read_text(reader.session, path, "\n" + marker)
+    listing = reader.plan(source, lambda pieces: _texts(pieces, marker))
+    few_splits = _are_few(listing.most_splits, listing.path_bytes)
+    whole_files = not listing.cuts_a_file and (not volumes or (few_splits and _are_single_volumes(source)))
+    return TextScan(listing.rows, marker, volumes, few_splits, whole_files)
 
 
 def file_fingerprints(spark: SparkSession, path: Paths, volumes: bool = False) -> DataFrame:
     """A row per `source_file` with its `n_lines` and a hash of them that ignores codec, line endings and splits."""
-    lines = scan_text(spark, path, volumes=volumes).numbered()
+    lines = scan_text(spark, path, volumes=volumes).placed()
     return lines.groupBy("source_file").agg(F.count("*").alias("n_lines"), *set_hash(F.struct("index", "text")))
 
 

@@ -32,12 +32,18 @@ def partition_count(scan: DataFrame) -> int:
     return scan._jdf.queryExecution().toRdd().getNumPartitions()
 
 
+def file_names(source: DataFrame) -> list[str]:
+    """As `inputFiles`, in one call to the JVM and not one per file. The names are URIs, so they hold no space."""
+    return source.sparkSession._jvm.scala.Predef.genericWrapArray(source._jdf.inputFiles()).mkString(" ").split()
+
+
 class Listing(NamedTuple):
-    """The rows of some files, a bound on the number of their splits, and the mean size of their paths."""
+    """The rows of some files, a bound on their splits, the mean size of their paths, and whether any file is cut."""
 
     rows: DataFrame
     most_splits: int
     path_bytes: float
+    cuts_a_file: bool
 
 
 class SplitReader:
@@ -60,6 +66,15 @@ class SplitReader:
         plan, spark = source.select(*origin, "value")._jdf.logicalPlan(), self._spark
         return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, plan), spark)
 
+    def _cuts_a_file(self, source: DataFrame, n_bytes: int, split_bytes: int) -> bool:
+        """Whether the long files make more splits than they would uncut. Only Spark knows which codecs it can split."""
+
+        def n_splits(cut_every: int) -> int:
+            self._cut_every(cut_every)
+            return partition_count(self.pieces(source.where(F.col("_metadata.file_size") > split_bytes)))
+
+        return n_bytes > split_bytes and 0 < n_splits(n_bytes) < n_splits(split_bytes)
+
     def plan(self, source: DataFrame, per_split: Callable[[DataFrame], DataFrame]) -> Listing:
         """What `per_split` makes of the `pieces`. Splits are sized as Spark would, and small files share tasks."""
         # The names stay in the JVM, which has listed them anyway; only their number and size come over.
@@ -68,6 +83,7 @@ class SplitReader:
         n_bytes = source._jdf.logicalPlan().relation().location().sizeInBytes()
         min_tasks = int(self._spark.conf.get(_MIN_TASKS, None) or self._spark.sparkContext.defaultParallelism)
         split_bytes = min(self._task_bytes, max(self._open_cost, n_bytes // min_tasks, 1))
+        cuts_a_file = self._cuts_a_file(source, n_bytes, split_bytes)
         self._cut_every(split_bytes)
 
         if n_files <= min_tasks:
@@ -81,4 +97,4 @@ class SplitReader:
                 rows = per_split(large).union(rows)
         if max_tasks := self._spark.conf.get(_MAX_TASKS, None):
             rows = rows.coalesce(int(max_tasks))
-        return Listing(rows, n_files + n_bytes // split_bytes, name_bytes / max(n_files, 1))
+        return Listing(rows, n_files + n_bytes // split_bytes, name_bytes / max(n_files, 1), cuts_a_file)

@@ -377,6 +377,50 @@ def test_how_often_a_split_file_is_read(spark, folder, configure, text, read, al
     assert [round(bytes_read(spark, partial(read, spark, path, *alphabet, **own)) / once) for own in options] == passes
 
 
+@pytest.mark.parametrize(
+    ("text", "read", "alphabet"),
+    [(FASTQ, strandloom.read_fastq, []), (FASTA, strandloom.read_fasta, ["DNA"])],
+    ids=["fastq", "fasta"],
+)
+def test_gzip_files_of_any_size_are_numbered_in_one_pass(spark, tmp_path, configure, text, read, alphabet):
+    configure("spark.sql.files.maxPartitionBytes", 1_000)
+    for name in "ab":
+        (tmp_path / f"{name}.gz").write_bytes(gzip.compress(text.encode() * 500, compresslevel=0))
+    once = bytes_read(spark, lambda: spark.read.text(str(tmp_path)))
+    for policy in ("fail", "skip"):
+        load = partial(read, spark, str(tmp_path), *alphabet, on_malformed=policy, with_position=True)
+        assert bytes_read(spark, load) == once and not re.search("Exchange|Join", physical_plan(load()))
+    assert_rows(load().select("record_index"), [(n,) for n in range(1_000)] * 2)
+
+
+def test_a_file_that_is_cut_or_in_volumes_is_not_taken_for_whole(spark, folder, configure):
+    configure("spark.sql.files.maxPartitionBytes", 2 * len(FASTQ))
+    # The empty file has no split and the long one has two, so there are as many splits as files.
+    path = folder(empty="", short=FASTQ * 2, long=FASTQ * 3)
+    assert scan.scan_text(spark, [f"{path}/empty", f"{path}/short"]).whole_files
+    assert scan.scan_text(spark, f"{path}/short", volumes=True).whole_files
+    assert not scan.scan_text(spark, path).whole_files
+    configure("spark.sql.files.maxPartitionBytes", 10_000)
+    assert scan.scan_text(spark, path).whole_files and not scan.scan_text(spark, path, volumes=True).whole_files
+
+
+@pytest.mark.parametrize(("split_bytes", "batch_rows"), [(100_000, 1), (100_000, 7), (29, 3)])
+def test_files_that_end_early_are_salvaged_alike_whole_or_cut(spark, folder, configure, split_bytes, batch_rows):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    configure("spark.sql.files.maxPartitionNum", 2)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    lines, sizes = (FASTQ * 2).splitlines(), range(1, 12)
+    files = fastq_files(spark, folder(**{f"cut{size}": "\n".join(lines[:size]) + "\n" for size in sizes}))
+    assert files.scan.whole_files == (split_bytes > 29)
+    reads, malformed = files.salvage(report := strandloom.Report())
+    n_lines = F.substring_index("source_file", "cut", -1).cast("int")
+    sound = [(size, n, *READS[n]) for size in sizes for n in range(size // 4)]
+    rest = [(size, size // 4, "\n".join(lines[size // 4 * 4 : size])) for size in sizes if size % 4]
+    assert_rows(reads.withColumn("source_file", n_lines), sound)
+    assert_rows(malformed.select(n_lines, "record_index", "raw_text"), rest)
+    assert report.counts() == {"malformed records skipped": len(rest)}
+
+
 def test_an_audit_reads_once_and_a_stored_index_serves_report_and_load(spark, folder, configure):
     configure("spark.sql.files.maxPartitionBytes", 100_003)
     path = folder(fa=FASTA * 8_000, fq=FASTQ * 8_000)
