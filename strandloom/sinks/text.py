@@ -7,15 +7,22 @@ from pyspark.sql import DataFrame
 # Hadoop's own zstd codec needs a native library. This one is written in Java and ships with Spark.
 _CODEC_CLASSES = {"zstd": "io.airlift.compress.zstd.ZstdCodec"}
 
+# On a mounted folder, Hadoop's usual filesystem writes a hidden checksum file beside every file. This one does not.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def codec(compression: str) -> str:
     """What Spark's text writers call none, gzip, bzip2, zstd or any other codec of theirs."""
     return _CODEC_CLASSES.get(compression, compression)
 
 
-def write_lines(lines: DataFrame, path: str, compression: str = "none", folders: Sequence[str] = ()) -> None:
+def write_lines(
+    lines: DataFrame, path: str, compression: str = "none", folders: Sequence[str] = (), checksum_files: bool = True
+) -> None:
     """Write column `value`, each followed by a line feed, in a folder per value of the `folders` columns.
 
-    Rows keep their order within a partition, provided that it is sorted by `folders` first.
+    Rows keep their order within a partition, provided that it is sorted by `folders` first. Without `checksum_files`, a
+    `file:` path gets half as many files; HDFS and object stores keep their own checksums either way.
     """
-    lines.select(*folders, "value").write.partitionBy(*folders).text(path, compression=codec(compression))
+    writer = lines.select(*folders, "value").write.options(**({} if checksum_files else _NO_CHECKSUM_FILES))
+    writer.partitionBy(*folders).text(path, compression=codec(compression))

@@ -65,4 +65,4 @@ def restore_files(
         lines = lines.join(files, "file_id")
     dealt = lines.repartition(shuffle_partitions(lines.sparkSession), *folders)
     in_order = dealt.sortWithinPartitions(*folders, "line_no").withColumnRenamed("line", "value")
-    write_lines(in_order, path, compression, folders)
+    write_lines(in_order, path, compression, folders, checksum_files=False)

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 
 import strandloom
 from strandloom.schemas import FEATURES, LONG, READS, SEQUENCES, table
+from strandloom.sinks.text import write_lines
 from strandloom.sources import archive
 from tests.support.compare import assert_rows
 
@@ -99,3 +100,11 @@ def test_a_long_archived_file_is_restored_verbatim_in_volumes_that_begin_with_re
     volumes = texts_in(tmp_path / "out" / "file_id=7")
     assert len(volumes) > 4 and all(volume.startswith(">") for volume in volumes)
     assert "".join(volumes) == "\n".join(lines) + "\n"
+
+
+def test_only_restored_files_go_without_checksum_files(spark, tmp_path):
+    archived = spark.createDataFrame([(7, 0, ">s")], "file_id long, line_no long, line string")
+    archive.restore_files(archived, str(tmp_path / "restored"))
+    write_lines(archived.withColumnRenamed("line", "value"), str(tmp_path / "exported"))
+    assert texts_in(tmp_path / "restored" / "file_id=7") == [">s\n"]
+    assert not [*tmp_path.glob("restored/**/.*.crc")] and [*tmp_path.glob("exported/.part-*.crc")]
