@@ -22,7 +22,7 @@ def _as_fasta(spark: SparkSession, sequences: DataFrame, root: str | None, *fold
     path = root or scratch_path(spark, "fasta-export")
     write_fasta(sequences, path, LENIENT, folders=folders)
     text = F.concat(F.lit(fasta.MARKER), F.rtrim("text", F.lit("\n")))
-    records = scan_text(spark, path, fasta.MARKER).numbered()
+    records = scan_text(spark, path, fasta.MARKER).unnumbered()
     return records.select(*(folder_value(name).alias(name) for name in folders), text.alias("record_text"))
 
 

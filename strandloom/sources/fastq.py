@@ -147,7 +147,7 @@ def scan_fastq(spark: SparkSession, path: Paths, *, wrapped: bool = False, volum
     scan = scan_text(spark, path, volumes=volumes)
     if not wrapped:
         return FastqFiles(scan).records()
-    lines = scan.numbered()
+    lines = scan.placed()
     in_order = lines if scan.few_splits else lines.sortWithinPartitions("source_file", "index")
     return _as_records(unwrap_records(in_order), scan.few_splits)
 
