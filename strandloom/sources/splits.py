@@ -66,14 +66,10 @@ class SplitReader:
         plan, spark = source.select(*origin, "value")._jdf.logicalPlan(), self._spark
         return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, plan), spark)
 
-    def _cuts_a_file(self, source: DataFrame, n_bytes: int, split_bytes: int) -> bool:
-        """Whether the long files make more splits than they would uncut. Only Spark knows which codecs it can split."""
-
-        def n_splits(cut_every: int) -> int:
-            self._cut_every(cut_every)
-            return partition_count(self.pieces(source.where(F.col("_metadata.file_size") > split_bytes)))
-
-        return n_bytes > split_bytes and 0 < n_splits(n_bytes) < n_splits(split_bytes)
+    def _count_splits(self, source: DataFrame, split_bytes: int) -> int:
+        """Spark is asked, because only it knows which codecs it can split."""
+        self._cut_every(split_bytes)
+        return partition_count(self.pieces(source))
 
     def plan(self, source: DataFrame, per_split: Callable[[DataFrame], DataFrame]) -> Listing:
         """What `per_split` makes of the `pieces`. Splits are sized as Spark would, and small files share tasks."""
@@ -83,7 +79,10 @@ class SplitReader:
         n_bytes = source._jdf.logicalPlan().relation().location().sizeInBytes()
         min_tasks = int(self._spark.conf.get(_MIN_TASKS, None) or self._spark.sparkContext.defaultParallelism)
         split_bytes = min(self._task_bytes, max(self._open_cost, n_bytes // min_tasks, 1))
-        cuts_a_file = self._cuts_a_file(source, n_bytes, split_bytes)
+        short_bytes = min(self._open_cost, split_bytes)
+        long = source.where(F.col("_metadata.file_size") > short_bytes) if n_bytes > short_bytes else None
+        n_splits = 0 if long is None else self._count_splits(long, split_bytes)
+        cuts_a_file = n_splits > n_files or (n_splits > 1 and n_splits > self._count_splits(long, n_bytes))
         self._cut_every(split_bytes)
 
         if n_files <= min_tasks:
@@ -93,7 +92,7 @@ class SplitReader:
             small, large = self.pieces(source.where(is_small)), self.pieces(source.where(~is_small))
             files_per_task = max(self._task_bytes // max(self._open_cost, 1), 1)
             rows = per_split(small).coalesce(max(min_tasks, n_files // files_per_task))
-            if n_bytes > self._open_cost and partition_count(large):
+            if n_bytes > self._open_cost and n_splits:
                 rows = per_split(large).union(rows)
         if max_tasks := self._spark.conf.get(_MAX_TASKS, None):
             rows = rows.coalesce(int(max_tasks))
