@@ -6,6 +6,7 @@ Quality lines may start with `@` or `+` too, so records can only be told apart b
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -100,7 +101,7 @@ def _as_records(groups: DataFrame, few_files: bool) -> Records:
 class FastqFiles(Files):
     """Files of four-line records.
 
-    An audit reads them once. So does a load under `fail` or `skip` if no file is cut; any other reads them twice.
+    An audit reads them once. A load under `fail` or `skip` reads only the files that are cut twice, and any other all.
     """
 
     scan: TextScan
@@ -108,6 +109,8 @@ class FastqFiles(Files):
 
     def indexed(self) -> "FastqFiles":
         """The same files with their first pass done and kept, as a row per split, for all the results to come."""
+        if self.stored_index is not None:
+            return self
         return replace(self, stored_index=materialize(self._index(), "fastq-index"))
 
     def _index(self) -> DataFrame:
@@ -116,17 +119,23 @@ class FastqFiles(Files):
     def findings(self) -> DataFrame:
         return self._index()
 
+    def _parts(self) -> list["FastqFiles"]:
+        return list(map(FastqFiles, self.scan.parts())) if self.stored_index is None else [self]
+
+    def _records_of(self, parts: list["FastqFiles"]) -> Records:
+        groups = (group_by_four(part.scan, part.stored_index) for part in parts)
+        return _as_records(reduce(DataFrame.union, groups), self.scan.few_splits)
+
     def records(self) -> Records:
         """All records, malformed ones included."""
-        return _as_records(group_by_four(self.scan, self.stored_index), self.scan.few_splits)
+        return self._records_of(self._parts())
 
     def salvage(self, report: Report | None = None) -> tuple[DataFrame, DataFrame]:
         """The well-formed records, and the others as rows for a quarantine table.
 
         Each takes a pass of its own, so no copy of the reads is stored. Files that are cut are indexed once for both.
         """
-        is_ready = self.scan.whole_files or self.stored_index is not None
-        records = (self if is_ready else self.indexed()).records()
+        records = self._records_of([part if part.scan.whole_files else part.indexed() for part in self._parts()])
         return records.keep(OnMalformed.SKIP, report), records.malformed()
 
     def keep(self, on_malformed: str, report: Report | None = None) -> DataFrame:

@@ -153,7 +153,7 @@ class MarkedFiles(Files):
     def keep(self, on_malformed: str, report: Report | None = None, with_position: bool = True) -> DataFrame:
         """As `Files.keep`, in two passes at most, and without Python.
 
-        `fail` and `skip` take one if no file is cut. Without `with_position` they always do, and give a null index.
+        `fail` and `skip` read a file twice only if it is cut. Without `with_position` they never do, and give no index.
         """
         policy, index = OnMalformed(on_malformed), F.col("index")
         if policy.is_row_by_row and with_position:

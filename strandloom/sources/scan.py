@@ -5,14 +5,15 @@ split is a partition of its own, so Spark's row counter numbers the rows of each
 That is enough to tell a file's first record from a banner, so a plain load takes one pass. Where the place in the whole
 file matters, a first pass counts the rows of every split and notes its first damaged one, a running sum turns the
 counts into offsets, and that small index is joined back to the rows of a second pass. Files that are each one split, as
-gzip and zstd files of any size are, have no offsets to find.
+gzip and zstd files of any size are, have no offsets to find, so that first pass leaves them out.
 
 As everywhere in Spark, files whose names start with `_` or `.` are skipped, and so is a file's byte order mark.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -51,6 +52,7 @@ class TextScan:
     delivered in volumes, which are files or folders `volume=<n>` and follow each other in the order of their names.
     `few_splits` tells that tables with a row per split are known to be small enough to broadcast; only then do numbered
     rows stay in the task that read them, and in their order. `whole_files` tells that every file is a single split.
+    Where only some are, `whole_and_cut` gives their rows apart from the others.
     """
 
     rows: DataFrame
@@ -58,6 +60,14 @@ class TextScan:
     volumes: bool
     few_splits: bool
     whole_files: bool = False
+    whole_and_cut: Callable[[], tuple[DataFrame, DataFrame]] | None = None
+
+    def parts(self) -> list["TextScan"]:
+        """Scans that share out the files, so that one which is cut costs the whole ones no second pass."""
+        if self.whole_and_cut is None:
+            return [self]
+        (whole, cut), shared = self.whole_and_cut(), (self.marker, self.volumes, self.few_splits)
+        return [TextScan(whole, *shared, whole_files=True), TextScan(cut, *shared)]
 
     def source_file(self) -> Column:
         return (F.regexp_replace("path", _VOLUME, "") if self.volumes else F.col("path")).alias("source_file")
@@ -103,7 +113,9 @@ class TextScan:
         return rows.withColumn("index", F.col("split_first") + F.col("number")).drop(*SPLIT, "number")
 
     def placed(self) -> DataFrame:
-        """Just the `source_file`, `text` and `index` of `numbered`, for which `whole_files` need no first pass."""
+        """Just the `source_file`, `text` and `index` of `numbered`, for which whole files need no first pass."""
+        if self.whole_and_cut:
+            return reduce(DataFrame.union, map(TextScan.placed, self.parts()))
         if self.whole_files:
             return self.rows.select(self.source_file(), "text", F.col("number").alias("index"))
         return self.numbered().select("source_file", "text", "index")
@@ -147,7 +159,8 @@ def scan_text(spark: SparkSession, path: Paths, marker: str = "", volumes: bool
     listing = reader.plan(source, lambda pieces: _texts(pieces, marker))
     few_splits = _are_few(listing.most_splits, listing.path_bytes)
     whole_files = not listing.cuts_a_file and (not volumes or (few_splits and _are_single_volumes(source)))
-    return TextScan(listing.rows, marker, volumes, few_splits, whole_files)
+    whole_and_cut = listing.whole_and_cut if listing.cuts_a_file and not volumes else None
+    return TextScan(listing.rows, marker, volumes, few_splits, whole_files, whole_and_cut)
 
 
 def file_fingerprints(spark: SparkSession, path: Paths, volumes: bool = False) -> DataFrame:

@@ -6,6 +6,8 @@ touched, and nothing that happens to them or to the cluster later can move a spl
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +23,9 @@ _MAX_TASKS = "spark.sql.files.maxPartitionNum"
 # Spark's increasing ids count the rows of a partition in this many low bits.
 _COUNTER_BITS = 33
 
+# The endings by which Spark picks a codec.
+_CODEC_ENDINGS = (".bz2", ".deflate", ".gz", ".lz4", ".snappy", ".zst")
+
 
 def number_in_split() -> Column:
     """How many rows of the same split came before. It holds until rows are shuffled or partitions merged."""
@@ -37,13 +42,28 @@ def file_names(source: DataFrame) -> list[str]:
     return source.sparkSession._jvm.scala.Predef.genericWrapArray(source._jdf.inputFiles()).mkString(" ").split()
 
 
+def _stays_whole(source: DataFrame, split_bytes: int) -> Column:
+    """Whether a file is sure to be one split, by its size or its codec. Spark settles this without opening it."""
+    relation, as_path = source._jdf.logicalPlan().relation(), source.sparkSession._jvm.org.apache.hadoop.fs.Path
+
+    def can_be_cut(ending: str) -> bool:
+        return relation.fileFormat().isSplitable(relation.sparkSession(), relation.options(), as_path(f"file{ending}"))
+
+    by_codec = (F.col("_metadata.file_name").endswith(ending) for ending in _CODEC_ENDINGS if not can_be_cut(ending))
+    return reduce(or_, by_codec, F.col("_metadata.file_size") <= split_bytes)
+
+
 class Listing(NamedTuple):
-    """The rows of some files, a bound on their splits, the mean size of their paths, and whether any file is cut."""
+    """The rows of some files, a bound on their splits, the mean size of their paths, and whether any file is cut.
+
+    `whole_and_cut` plans the same rows as two tables, of which each reads only its own files.
+    """
 
     rows: DataFrame
     most_splits: int
     path_bytes: float
     cuts_a_file: bool
+    whole_and_cut: Callable[[], tuple[DataFrame, DataFrame]]
 
 
 class SplitReader:
@@ -85,15 +105,22 @@ class SplitReader:
         cuts_a_file = n_splits > n_files or (n_splits > 1 and n_splits > self._count_splits(long, n_bytes))
         self._cut_every(split_bytes)
 
-        if n_files <= min_tasks:
-            rows = per_split(self.pieces(source))
-        else:
-            is_small = F.col("_metadata.file_size") <= self._open_cost
-            small, large = self.pieces(source.where(is_small)), self.pieces(source.where(~is_small))
-            files_per_task = max(self._task_bytes // max(self._open_cost, 1), 1)
-            rows = per_split(small).coalesce(max(min_tasks, n_files // files_per_task))
-            if n_bytes > self._open_cost and n_splits:
-                rows = per_split(large).union(rows)
-        if max_tasks := self._spark.conf.get(_MAX_TASKS, None):
-            rows = rows.coalesce(int(max_tasks))
-        return Listing(rows, n_files + n_bytes // split_bytes, name_bytes / max(n_files, 1), cuts_a_file)
+        def rows_of(files: DataFrame, shared: bool = n_files > min_tasks) -> DataFrame:
+            if shared:
+                is_small = F.col("_metadata.file_size") <= self._open_cost
+                small, large = self.pieces(files.where(is_small)), self.pieces(files.where(~is_small))
+                files_per_task = max(self._task_bytes // max(self._open_cost, 1), 1)
+                rows = per_split(small).coalesce(max(min_tasks, n_files // files_per_task))
+                if n_bytes > self._open_cost and n_splits:
+                    rows = per_split(large).union(rows)
+            else:
+                rows = per_split(self.pieces(files))
+            max_tasks = self._spark.conf.get(_MAX_TASKS, None)
+            return rows.coalesce(int(max_tasks)) if max_tasks else rows
+
+        def whole_and_cut() -> tuple[DataFrame, DataFrame]:
+            is_whole = _stays_whole(source, split_bytes)
+            return rows_of(source.where(is_whole)), rows_of(source.where(~is_whole), shared=False)
+
+        most_splits, path_bytes = n_files + n_bytes // split_bytes, name_bytes / max(n_files, 1)
+        return Listing(rows_of(source), most_splits, path_bytes, cuts_a_file, whole_and_cut)

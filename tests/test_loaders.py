@@ -393,6 +393,38 @@ def test_gzip_files_of_any_size_are_numbered_in_one_pass(spark, tmp_path, config
     assert_rows(load().select("record_index"), [(n,) for n in range(1_000)] * 2)
 
 
+@pytest.mark.parametrize(
+    ("name", "text", "alphabet"), [("fastq", FASTQ, []), ("fasta", FASTA, ["DNA"])], ids=["fastq", "fasta"]
+)
+def test_only_the_cut_files_of_a_mixed_delivery_are_read_twice(spark, tmp_path, configure, name, text, alphabet):
+    configure("spark.sql.files.maxPartitionBytes", 100 * len(text))
+    copies = {"whole.gz": 2_000, "whole.zst": 2_000, "whole-just": 100, "whole-empty": 0, "cut-just": 101, "cut": 250}
+    copies |= {f"whole-{n}": n for n in range(1, 12)}
+    for file, n_copies in copies.items():
+        compress = {**CODECS, ".gz": partial(gzip.compress, compresslevel=0)}[(tmp_path / file).suffix]
+        (tmp_path / file).write_bytes(compress(text.encode() * n_copies))
+    whole, cut = (bytes_read(spark, partial(spark.read.text, f"{tmp_path}/{kind}*")) for kind in ("whole", "cut"))
+    read = partial(getattr(strandloom, f"read_{name}"), spark, with_position=True)
+    twice = bytes_read(spark, partial(read, f"{tmp_path}/cut*", *alphabet))
+    assert round(twice / cut) == 2 and bytes_read(spark, partial(read, str(tmp_path), *alphabet)) == whole + twice
+
+    records = {file: getattr(formats, name)((text * n).splitlines(), "DNA") for file, n in copies.items()}
+    loaded = read(str(tmp_path), *alphabet).withColumn("source_file", F.substring_index("source_file", "/", -1))
+    assert_rows(loaded, [(file, n, *record.fields) for file, own in records.items() for n, record in enumerate(own)])
+
+
+def test_a_long_bzip2_file_beside_gzip_ones_is_numbered_across_its_splits(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 30_000)
+    invent = random.Random(0)
+    text = "".join(f"@r{n}\n{''.join(invent.choices('ACGT', k=90))}\n+\n{'@I+' * 30}\n" for n in range(3_000))
+    (tmp_path / "a.bz2").write_bytes(bz2.compress(text.encode(), compresslevel=1))
+    (tmp_path / "b.gz").write_bytes(gzip.compress(text.encode()))
+    whole, cut = scan.scan_text(spark, str(tmp_path)).parts()
+    assert whole.index().count() == 1 < cut.index().count()
+    reads = strandloom.read_fastq(spark, str(tmp_path), with_position=True)
+    assert_rows(reads.select("record_index", "name"), [(n, f"r{n}") for n in range(3_000)] * 2)
+
+
 def test_a_file_that_is_cut_or_in_volumes_is_not_taken_for_whole(spark, folder, configure):
     configure("spark.sql.files.maxPartitionBytes", 2 * len(FASTQ))
     # The empty file has no split and the long one has two, so there are as many splits as files.
