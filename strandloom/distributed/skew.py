@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.session import shuffle_partitions
@@ -28,23 +28,17 @@ def broadcast_if_few(table: DataFrame, most_rows: int | None = None) -> DataFram
     return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table.hint("merge")
 
 
-def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """`many.join(few, on, how)`, with the rows of each hot key of `many` dealt out over several tasks.
+def _key_hash(many: DataFrame, on: Sequence[str]) -> Column:
+    # Equal keys hash alike only if they have the same type on both sides.
+    return F.xxhash64(*(F.col(name).try_cast(many.schema[name].dataType) for name in on))
 
-    The rows of `few` are copied only for the hot keys. Finding those takes one more pass over the key columns of
-    `many`, whose rows should differ in some column. Spark's own skew handling is not enough, because it skips
-    joins that feed on an aggregation. `how` is inner, left, left_semi or left_anti.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a salted join cannot be {how!r}")
-    on, n_partitions = list(on), shuffle_partitions(many.sparkSession)
+
+def _with_salts(many: DataFrame, few: DataFrame, key_hash: Column, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each row of `many` with one `_salt` and each of `few` with all of its key's, by the `count` per `_hot_key`."""
+    n_partitions = shuffle_partitions(many.sparkSession)
     n_salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * n_partitions))
-    # Equal keys hash alike only if they have the same type on both sides.
-    key_hash = F.xxhash64(*(F.col(name).try_cast(many.schema[name].dataType) for name in on))
     hot = F.broadcast(
-        many.groupBy(key_hash.alias("_hot_key"))
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
+        counts.where(F.col("count") > ROWS_PER_SALT)
         .orderBy(F.desc("count"), "_hot_key")
         .limit(HOT_KEYS_PER_PARTITION * n_partitions)
         .select("_hot_key", n_salts.alias("_salts"))
@@ -53,13 +47,37 @@ def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "
     salts = F.coalesce("_salts", F.lit(1))
     one_salt, all_salts = F.pmod(F.xxhash64(*many.columns), salts), F.explode(F.sequence(F.lit(0), salts - 1))
     dealt = many.join(hot, is_hot, "left").select(*many.columns, one_salt.alias("_salt"))
-    copied = few.join(hot, is_hot, "left").select(*few.columns, all_salts.alias("_salt"))
+    return dealt, few.join(hot, is_hot, "left").select(*few.columns, all_salts.alias("_salt"))
+
+
+def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """`many.join(few, on, how)`, with the rows of each hot key of `many` dealt out over several tasks.
+
+    The rows of `few` are copied only for the hot keys. Finding those takes one more pass over the key columns of
+    `many`, whose rows should differ in some column. Spark's own skew handling is not enough, because it skips
+    joins that feed on an aggregation. `how` is inner, left, left_semi or left_anti.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a salted join cannot be {how!r}")
+    key_hash = _key_hash(many, on)
+    dealt, copied = _with_salts(many, few, key_hash, many.groupBy(key_hash.alias("_hot_key")).count())
     if how == "inner":
         # Otherwise Spark may broadcast `many` and leave the whole join to the few tasks that hold `few`.
         copied = copied.hint("merge")
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def join_summary(many: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A salted inner join with a stored table that has a row per key, with the `count` of that key's rows in `many`.
+
+    The counts tell which keys are hot, so `many` is computed only once.
+    """
+    key_hash = _key_hash(many, on)
+    counts = summary.select(key_hash.alias("_hot_key"), "count")
+    dealt, copied = _with_salts(many, summary, key_hash, counts)
+    return dealt.join(copied, [*on, "_salt"]).drop("_salt")
+
+
 def broadcast_or_salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], most_rows: int) -> DataFrame:
     """An inner join with a narrow table of at most `most_rows` rows: broadcast if those are few, and else salted."""
     return many.join(F.broadcast(few), list(on)) if most_rows <= MAX_BROADCAST_ROWS else salted_join(many, few, on)

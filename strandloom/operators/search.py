@@ -92,11 +92,12 @@ class Search:
         position = (F.col("tile_start") + F.col("offset")).alias("position")
         return seeded.select(*tile, F.inline("seeds")).select("seed", "sequence_id", position, "total_length")
 
-    def with_windows(self, spans: DataFrame, longest: int | None = None) -> DataFrame:
+    def with_windows(self, spans: DataFrame, longest: int | None = None, piled_up: bool = False) -> DataFrame:
         """Add the `window` of called bases from `start` up to `end` of target `sequence_id`.
 
         No span may be longer than `longest`, by default the longest read. Tiles overlap by a whole window, so each
-        span needs just one of them, and that is never much longer than the span.
+        span needs just one of them, and that is never much longer than the span. A tile has room for only so many
+        distinct spans, but those of single reads can be `piled_up` on it without end, as on an amplicon.
         """
         reaches = [SHORT_WINDOW]
         while reaches[-1] < (longest or self.longest):
@@ -112,8 +113,8 @@ class Search:
         wanted = spans.withColumn("reach", F.coalesce(*(F.when(length <= reach, reach) for reach in reaches)))
         wanted = wanted.withColumn("tile_start", start - start % (2 * F.col("reach")))
         window = F.substr("tile", (start - F.col("tile_start") + 1).cast("int"), length.cast("int"))
-        # Both sides come straight from a shuffle, so Spark can split the tiles on which reads pile up.
-        return wanted.join(offered.hint("merge"), key).select(*spans.columns, window.alias("window"))
+        joined = salted_join(wanted, offered, key) if piled_up else wanted.join(offered.hint("merge"), key)
+        return joined.select(*spans.columns, window.alias("window"))
 
     def seeded_windows(self, n_runs: int) -> DataFrame:
         """The windows that may agree with a read in one of `n_runs` disjoint runs of its first `min_length` bases.

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from strandloom.distributed import components
 from strandloom.distributed.running import max_before, min_after, sum_before, with_running
-from strandloom.distributed.skew import salted_join
-from tests.support.compare import assert_rows, rows_of
+from strandloom.distributed.skew import join_summary, salted_join
+from strandloom.operators.search import Search
+from strandloom.storage.scratch import materialize
+from tests.support.compare import assert_rows, physical_plan, rows_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -27,6 +29,27 @@ def test_a_salted_join_spreads_a_hot_key(spark, configure):
     assert sum(sizes) == 100_000 and max(sizes) < 30_000
 
 
+def test_a_join_with_a_summary_spreads_a_hot_key_and_computes_the_rows_once(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    many = spark.range(100_000).withColumn("key", F.greatest(F.col("id"), F.lit(90_000)))
+    summary = materialize(many.where("key < 95000").groupBy("key").count(), "summary")
+    joined = join_summary(many, summary, ["key"])
+    assert physical_plan(joined).count("Range") == 1
+    assert_rows(joined, rows_of(many.join(summary, "key")))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 30_000
+
+
+def test_reads_that_pile_up_on_an_amplicon_get_their_windows_in_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    target = "".join(random.Random(0).choices("ACGT", k=2_000))
+    targets = spark.createDataFrame([(1, target)], "sequence_id long, sequence string")
+    spans = spark.range(60_000).selectExpr("id", "1L sequence_id", "700 + id % 3 start", "800 + id % 3 end")
+    windows = Search(targets, targets, 30).with_windows(spans, 100, piled_up=True)
+    assert_rows(windows.groupBy("start", "window").count(), [(n, target[n : n + 100], 20_000) for n in range(700, 703)])
+    assert windows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 20_000
+
+
 def test_running_aggregates_cross_buckets(spark, small_limits):
     invent = random.Random(0)
     positions = sorted(invent.sample(range(-100, 200), 60))
