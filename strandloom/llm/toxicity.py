@@ -4,20 +4,31 @@ Each model sees a text's terms and the probabilities of the categories before it
 from models that have not seen the text, so that they are no more reliable than they will be on new texts.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import logging
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 from string import punctuation
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.functions.vectorized import run_starts
 from strandloom.llm.columns import boxed, unboxed
 from strandloom.llm.ragged import Ragged, Words, broadcast_model, computed_by, hash_spans
 from strandloom.llm.training import MAX_EXAMPLES, labelled_texts, log_loss, sigmoid
+from strandloom.storage.scratch import discard, materialize, materialize_observed
+
+log = logging.getLogger(__name__)
+
+Counts = TypeVar("Counts", np.ndarray, Column)
+
+# The most term rates, of 12 bytes each, that a fit collects, unless the caller says otherwise.
+MAX_RATES = 4_000_000
 
 # A word gives two terms, each hashed to half of this many buckets: itself and its first few bytes.
 TERM_BITS = 21
@@ -125,16 +136,23 @@ class Link(NamedTuple):
         return sigmoid(rates.times(self.term_weights, len(earlier)) + earlier @ self.chain_weights)
 
 
+def _telling(n_in: Counts, n_with: Counts, share: float, ln: Callable[[Counts], Counts]) -> tuple[Counts, Counts]:
+    """Whether a term tells of a category, and its naive Bayes ratio (Wang and Manning 2012).
+
+    Of the `n_with` examples that hold the term, `n_in` are in the category, which has this `share` of all examples.
+    """
+    n_in, n_with = n_in + 1e-9 * share, n_with + 1e-9
+    n_out = n_with - n_in
+    evidence = n_in * ln(n_in / n_with / share) + n_out * ln(n_out / n_with / (1 - share))
+    ratios = ln((n_in + 4 * share) / share) - ln((n_out + 4 * (1 - share)) / (1 - share))
+    return (evidence > MIN_EVIDENCE) & (ratios > 1), ratios
+
+
 def _fit_link(rates: _Sparse, n_terms: int, earlier: np.ndarray, targets: np.ndarray, seen: np.ndarray) -> Link:
-    """Fit on the rows `seen`. Telling terms are scaled by their naive Bayes ratio (Wang and Manning 2012)."""
+    """Fit on the rows `seen`, with the terms that are telling there, scaled by their ratio."""
     rates = rates.where(seen[rates.rows])
-    share = (targets[seen].sum() + 0.5) / (seen.sum() + 1)
-    n_with = np.bincount(rates.columns, minlength=n_terms) + 1e-9
-    n_in = np.bincount(rates.columns[targets[rates.rows]], minlength=n_terms) + 1e-9 * share
-    n_out = n_with - n_in
-    evidence = n_in * np.log(n_in / n_with / share) + n_out * np.log(n_out / n_with / (1 - share))
-    ratios = np.log((n_in + 4 * share) / share) - np.log((n_out + 4 * (1 - share)) / (1 - share))
-    telling = (evidence > MIN_EVIDENCE) & (ratios > 1)
+    n_in, n_with = (np.bincount(own, minlength=n_terms) for own in (rates.columns[targets[rates.rows]], rates.columns))
+    telling, ratios = _telling(n_in, n_with, (targets[seen].sum() + 0.5) / (seen.sum() + 1), np.log)
     rows, columns, values = rates.where(telling[rates.columns])
     features = _Sparse(np.cumsum(seen)[rows] - 1, np.cumsum(telling)[columns] - 1, values * ratios[columns])
     weights = _fit_logistic(features, n_telling := int(telling.sum()), earlier[seen], targets[seen])
@@ -161,46 +179,59 @@ class ToxicityChain(NamedTuple):
         return pa.StructArray.from_arrays(list(earlier.T[1:] * (terms.lengths > 0)), self.categories)
 
 
-def _suspect_terms(entries: pa.ChunkedArray, all_targets: list[np.ndarray]) -> tuple[_Sparse, np.ndarray]:
-    """The rates of the terms that are at all commoner in some category, renumbered, and a mask of those terms.
+def _telling_rates(examples: DataFrame, fits: list[tuple[Column, Column, float]]) -> DataFrame:
+    """Each `example`'s `rate` of every `term` that is telling in one of the `fits`, which nearly none is.
 
-    The others, which are nearly all, could not be telling. Examples are gone through a few at a time to spare memory.
+    A fit is given by the rows that it sees, its target and that target's share. The buckets bound the broadcast.
     """
-
-    def parts() -> Iterator[_Sparse]:
-        for low in range(0, max(len(entries), 1), 500):
-            lists = entries[low : low + 500].combine_chunks()
-            rows = low + np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-            yield _Sparse(rows, *(field.to_numpy() for field in lists.flatten().flatten()))
-
-    def n_holders(among: np.ndarray) -> np.ndarray:
-        counts = np.zeros(1 << TERM_BITS, np.int32)
-        for part in parts():
-            np.add.at(counts, part.columns[among[part.rows]], np.int32(1))
-        return counts
-
-    n_with, usable = n_holders(np.ones(len(entries), bool)), np.zeros(1 << TERM_BITS, bool)
-    for targets in filter(np.any, all_targets):
-        usable |= n_holders(targets) > np.maximum(min(1.5 * targets.mean(), 0.7) * n_with, 1)
-    rates = _Sparse(*map(np.concatenate, zip(*(part.where(usable[part.columns]) for part in parts()), strict=True)))
-    return rates._replace(columns=np.cumsum(usable, dtype=np.int32)[rates.columns] - 1), usable
-
-
-def fit_chain(examples: DataFrame, categories: Sequence[str], n_folds: int = 4) -> ToxicityChain:
+    rates = examples.select(*examples.drop("entries").columns, F.inline("entries"))
+    tells = (_telling(F.count_if(seen & target), F.count_if(seen), share, F.ln)[0] for seen, target, share in fits)
+    telling = rates.groupBy("term").agg(reduce(or_, tells).alias("is_telling")).where("is_telling")
+    return materialize(rates.join(F.broadcast(telling), "term").select("example", "term", "rate"), "telling-rates")
+
+
+def _training_set(
+    examples: DataFrame, categories: Sequence[str], n_folds: int, max_rates: int
+) -> tuple[pa.Table, _Sparse]:
+    """The `fold` and the targets of as many examples as have at most `max_rates` telling rates, and those rates."""
+    targets = {f"_{n}": F.coalesce(F.col(name).cast("boolean"), F.lit(False)) for n, name in enumerate(categories)}
+    numbered = examples.select(
+        F.xxhash64("text").alias("hash"),
+        computed_by(_term_rates, "array<struct<term:int,rate:float>>", "text").alias("entries"),
+        *(target.alias(name) for name, target in targets.items()),
+    ).withColumns({"example": F.monotonically_increasing_id(), "fold": F.pmod("hash", F.lit(n_folds))})
+    # No row is in the last of these folds, so that fit sees them all.
+    fits = {f"{name}_{fold}": (F.col("fold") != fold, F.col(name)) for fold in range(n_folds + 1) for name in targets}
+    shares = {key: (F.count_if(seen & target) + 0.5) / (F.count_if(seen) + 1) for key, (seen, target) in fits.items()}
+    stored, shares = materialize_observed(numbered, "term-rates", **shares)
+    rates = _telling_rates(stored, [(*fit, shares[key]) for key, fit in fits.items()])
+
+    sized = stored.drop("entries").join(rates.groupBy("example").count(), "example", "left").fillna(0, "count")
+    # In the order of their hashes, the examples give the same model however they were partitioned.
+    offered = sized.toArrow().sort_by([(name, "ascending") for name in ("hash", *targets)])
+    chosen = offered[: int(np.searchsorted(np.cumsum(offered["count"].to_numpy()), max_rates, "right"))]
+    if len(chosen) < len(offered):
+        log.warning("%d of %d examples fit into max_rates=%d", len(chosen), len(offered), max_rates)
+    rows = stored.sparkSession.createDataFrame(pa.table({"example": chosen["example"], "row": np.arange(len(chosen))}))
+    entries = rates.join(F.broadcast(rows), "example").select(F.col("row").cast("int"), "term", "rate").toArrow()
+    discard(stored, rates)
+    entries = entries.sort_by([("row", "ascending"), ("term", "ascending")])
+    return chosen.select(["fold", *targets]), _Sparse(*(column.to_numpy() for column in entries.columns))
+
+
+def fit_chain(
+    examples: DataFrame, categories: Sequence[str], n_folds: int = 4, max_rates: int = MAX_RATES
+) -> ToxicityChain:
     """Fit on rows of `text` and a 0 or 1 per category, where null is 0. The last category is the verdict.
 
-    The terms of all `examples` are collected, so pass a bounded sample such as `labelled_texts` gives.
+    A few numbers per example are collected, so pass a bounded sample such as `labelled_texts` gives. Spark screens the
+    terms of all examples, and at most `max_rates` rates of those that pass are collected, however long the texts are.
+    If there are more, the fit takes fewer examples, whole and by their hash, and logs how many.
     """
-    labels = (F.coalesce(F.col(name).cast("boolean"), F.lit(False)).alias(f"_{n}") for n, name in enumerate(categories))
-    entries = computed_by(_term_rates, "array<struct<term:int,rate:float>>", "text").alias("entries")
-    table = examples.select(F.xxhash64("text").alias("hash"), entries, *labels).toArrow()
-    by_hash = np.argsort(table["hash"].to_numpy())
-    rates, usable = _suspect_terms(table["entries"], [table[f"_{n}"].to_numpy() for n in range(len(categories))])
-    # In the order of their hashes, the examples give the same model however they were partitioned.
-    rates = rates._replace(rows=np.argsort(by_hash)[rates.rows])
-    rates, n_terms = rates.where(np.argsort(rates.rows, kind="stable")), int(usable.sum())
-    table = table.drop_columns("entries").take(by_hash)
-    folds, all_targets = table["hash"].to_numpy() % n_folds, [column.to_numpy() for column in table.columns[1:]]
+    table, rates = _training_set(examples, categories, n_folds, max_rates)
+    terms, columns = np.unique(rates.columns, return_inverse=True)
+    rates, n_terms = rates._replace(columns=columns), len(terms)
+    folds, *all_targets = (column.to_numpy() for column in table.columns)
 
     links, earlier = [], _constant(len(table))
     for targets in all_targets:
@@ -208,7 +239,7 @@ def fit_chain(examples: DataFrame, categories: Sequence[str], n_folds: int = 4)
         if targets.any():
             fitted = _fit_link(rates, n_terms, earlier, targets, np.ones(len(table), bool))
             link = Link(np.zeros(1 << TERM_BITS, np.float32), fitted.chain_weights)
-            link.term_weights[usable] = fitted.term_weights
+            link.term_weights[terms] = fitted.term_weights
             for fold in range(n_folds if targets is not all_targets[-1] else 0):
                 unseen = _fit_link(rates, n_terms, earlier, targets, folds != fold).probabilities(rates, earlier)
                 out_of_fold[folds == fold] = unseen[folds == fold]
@@ -217,16 +248,18 @@ def fit_chain(examples: DataFrame, categories: Sequence[str], n_folds: int = 4)
     return ToxicityChain(tuple(categories), tuple(links))
 
 
-def fit_chain_on_verdicts(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityChain:
+def fit_chain_on_verdicts(
+    documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_rates: int = MAX_RATES
+) -> ToxicityChain:
     """Fit on at most `max_examples` documents whose `labels` say only whether they are `toxic`.
 
     The chain's categories are `insult` (toxic, with one of the `INSULTS`), `other_abuse` (toxic in any other words or
-    language) and `toxic`.
+    language) and `toxic`. See `fit_chain` for `max_rates`.
     """
     toxic, insulting = F.col("toxic") == 1, F.col("text").rlike(rf"(?i)\b({'|'.join(INSULTS.split())})\b")
     examples = labelled_texts(documents, labels, "toxic", max_examples)
     examples = examples.withColumns({"insult": toxic & insulting, "other_abuse": toxic & ~insulting})
-    return fit_chain(examples, ["insult", "other_abuse", "toxic"])
+    return fit_chain(examples, ["insult", "other_abuse", "toxic"], max_rates=max_rates)
 
 
 def score_toxicity(documents: DataFrame, chain: ToxicityChain, threshold: float = 0.5) -> DataFrame:

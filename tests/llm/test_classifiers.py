@@ -12,6 +12,7 @@ from strandloom.llm.quality_classifier import fit_network, fit_quality_model, fi
 from strandloom.llm.random_indexing import DIMENSIONS, learn_word_vectors, pooled
 from strandloom.llm.toxicity import fit_chain, fit_chain_on_verdicts, score_toxicity
 from strandloom.llm.training import labelled_texts, sigmoid
+from strandloom.storage.scratch import materialize
 from tests.llm.support import by_id, prose, table, words_of
 from tests.support.compare import assert_rows, rows_of
 
@@ -68,6 +69,36 @@ def test_later_links_learn_from_out_of_fold_probabilities(examples, monkeypatch)
     assert all(np.array_equal(fed[~seen, 1], probabilities[~seen]) for _, seen, probabilities in folds)
 
 
+def test_a_fit_collects_whole_examples_up_to_its_bound(examples, caplog):
+    categories = ["rude", "menacing", "toxic"]
+    everyone, all_rates = toxicity._training_set(examples, categories, 4, toxicity.MAX_RATES)
+    assert len(everyone) == examples.count() and not caplog.records
+
+    bound = len(all_rates.rows) // 2
+    some, rates = toxicity._training_set(examples.repartition(3), categories, 4, bound)
+    assert some == everyone[: len(some)] and f"{len(some)} of {len(everyone)} examples" in caplog.text
+    assert all(map(np.array_equal, rates, all_rates.where(all_rates.rows < len(some))))
+    assert len(rates.rows) <= bound < np.sum(all_rates.rows <= len(some))
+
+
+def test_screening_terms_in_spark_leaves_the_chain_as_it_is(examples, monkeypatch):
+    def all_rates(stored, fits):
+        return materialize(stored.selectExpr("example", "inline(entries)"), "all-rates")
+
+    categories = ["rude", "menacing", "toxic"]
+    screened = fit_chain(examples, categories)
+    monkeypatch.setattr(toxicity, "_telling_rates", all_rates)
+    for link, plain in zip(screened.links, fit_chain(examples, categories).links):
+        assert all(map(np.array_equal, link, plain))
+
+
+def test_words_that_tell_nothing_are_not_collected_however_long_the_texts_are(spark):
+    filler = " ".join(map(str, range(20_000)))
+    rows = [(f"{RUDE[0] * (n < 6)} {filler} page{n}", n < 6) for n in range(40)]
+    _, rates = toxicity._training_set(spark.createDataFrame(rows, "text string, toxic boolean"), ["toxic"], 4, 1 << 30)
+    assert len(rates.rows) == 6 * 2
+
+
 def test_toxicity_on_held_out_documents(spark, large_tables):
     documents, labels = (jobs.load(spark, large_tables.folder, name) for name in ("documents", "labels"))
     chain = fit_chain_on_verdicts(jobs.spread(documents), labels.where("doc_id % 4 != 0"))
