@@ -10,7 +10,8 @@
 5. Pages of one template crowd their lists without linking. There the shingles that only one page has are counted
    first. They can be in no intersection, which rules out most such pages, and their pairs, without comparing any.
 
-Every link is confirmed on the full sets. Nothing is capped, and no table ever holds a row per pair.
+Every link is confirmed on the full sets. Nothing is capped, and no table ever holds a row per pair. The joins by list,
+by component and by set are salted, because one group of copies may be a large share of the corpus.
 """
 
 from collections.abc import Callable
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strandloom.distributed.components import connected_components
+from strandloom.distributed.skew import join_summary, salted_join
 from strandloom.llm.columns import boxed, edition, unboxed, with_results
 from strandloom.llm.minhash import SKETCH, Similarity, confirmed_links, rows_with_candidates
 from strandloom.llm.ragged import computed_by
@@ -66,7 +68,7 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     postings = postings.select("node", coordinate, posted_in)
     lengths = _stored(postings.groupBy("list").count().where(F.col("count") > 1), "lists")
     in_order = F.sort_array(F.collect_list(F.struct("count", "list", "coordinate"))).alias("shared")
-    shared = postings.join(lengths, "list").repartition("node").groupBy("node").agg(in_order)
+    shared = join_summary(postings, lengths, ["list"]).repartition("node").groupBy("node").agg(in_order)
     # Postings that no other node has are the rarest of all, so they use up the start of the prefix.
     n_left = F.size("shared") - similarity.min_collisions() + 1
     typicality = F.aggregate("shared.count", F.lit(0.0), lambda total, count: total + F.log(count))
@@ -101,6 +103,7 @@ def _blocks(members: DataFrame) -> tuple[DataFrame, int]:
         n_blocks(core["weight"], core["count"], core_bytes).alias("n_core"),
         n_blocks(outer_weight, outer_count, BLOCK_BYTES).alias("n_outer"),
         (outer_count > CROWDED_NODES).alias("crowded"),
+        F.sum("count").alias("count"),
     )
     return materialize_counted(lists.where(F.col("n_outer") > 0), "blocks", F.col("crowded"))
 
@@ -145,7 +148,8 @@ def _tiles(members: DataFrame, blocks: DataFrame) -> DataFrame:
     in_core, n_core, n_outer = F.col("party") == F.col("core"), F.col("n_core"), F.col("n_outer")
     block = F.when(in_core, n_outer + F.pmod(F.hash("node"), n_core)).otherwise(F.pmod(F.hash("node"), n_outer))
     partners = F.sequence(F.lit(0), F.when(in_core, n_outer).otherwise(n_outer + n_core) - 1)
-    copies = members.join(blocks, "list").withColumn("other", F.explode(partners))
+    members = members.select("list", "node", "party", "component", "earlier")
+    copies = join_summary(members, blocks, ["list"]).withColumn("other", F.explode(partners))
     tile = F.xxhash64("list", F.least(block, "other"), F.greatest(block, "other")).alias("tile")
     sides = [(block <= F.col("other")).alias("probes"), (block >= F.col("other")).alias("probed")]
     return copies.select(tile, *sides, "node", "component", "earlier")
@@ -159,8 +163,9 @@ def _per_tile(rows: DataFrame, action: Callable, similarity: Similarity, schema:
 
 def _links_to_hubs(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     postings = suspects.select("node", "typicality", "weight", F.explode("prefix.list").alias("list"))
-    hubs = _stored(postings.groupBy("list").agg(F.max(F.struct("typicality", "node"))["node"].alias("hub")), "hubs")
-    offers = postings.join(hubs, "list").where(F.col("hub") != F.col("node"))
+    hub = F.max(F.struct("typicality", "node"))["node"].alias("hub")
+    hubs = _stored(postings.groupBy("list").agg(hub, F.count("*").alias("count")), "hubs")
+    offers = join_summary(postings.drop("typicality"), hubs, ["list"]).where(F.col("hub") != F.col("node"))
     spokes = _stored(offers.groupBy("node", "weight").agg(F.mode("hub", True).alias("list")), "spokes")
     centres = spokes.select(F.col("list").alias("node"), F.lit(1).alias("weight"), "list").distinct()
     members = spokes.unionByName(centres).withColumns(
@@ -206,9 +211,10 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     labelled = nodes.select("node", *_SET, F.col("doc_id").alias("first_id")).join(components, "node", "left")
     labelled = _stored(labelled.withColumn("component", F.coalesce("component", "node")), "labelled")
-    names = _stored(labelled.groupBy("component").agg(F.min("first_id").alias("component_id")), "names")
+    names = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("count"))
+    named = join_summary(labelled.select("component", *_SET), _stored(names, "names"), ["component"])
     rows = sketches.select("doc_id", "edition", "n_shingles", *_SET).distinct()
-    rows = rows.join(labelled.join(names, "component"), _SET, "left")
+    rows = salted_join(rows, named.select(*_SET, "component_id"), _SET, "left")
     results = rows.select("doc_id", "edition", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     results = _stored(results.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))), "groups")
     discard(sketches, nodes, suspects)
