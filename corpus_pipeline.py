@@ -15,23 +15,36 @@ from strandloom.llm.packing import cut_into_pieces, pack_pieces
 from strandloom.llm.quality_rules import drop_low_quality
 from strandloom.llm.suffix_dedup import remove_earlier_passages
 from strandloom.llm.toxicity import drop_toxic, fit_chain_on_verdicts
+from strandloom.session import unless_configured
 from strandloom.storage.scratch import save, scratch_path
 
+# Spark's default batches suit short rows. One of whole texts is tens of megabytes, and on its way to Python and back it
+# is copied several times outside the heap, where nothing can spill.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.parquet.columnarReaderBatchSize": "512"}
+
+
+def _prepared(docs: DataFrame) -> DataFrame:
+    """The rows on all cores. A stage's result is lazy, so those `SMALL_BATCHES` that are unset stay in the session."""
+    settings = docs.sparkSession.conf
+    for key, value in SMALL_BATCHES.items():
+        settings.set(key, settings.get(key, None) or value)
+    return spread(docs)
+
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a chain fitted on the labelled documents of `sf_dir` finds toxic. Null and empty texts stay."""
-    chain = fit_chain_on_verdicts(spread(load(spark, sf_dir, "documents")), load(spark, sf_dir, "labels"))
-    return drop_toxic(spread(docs), chain)
+    chain = fit_chain_on_verdicts(_prepared(load(spark, sf_dir, "documents")), load(spark, sf_dir, "labels"))
+    return drop_toxic(_prepared(docs), chain)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, which include null, empty and very short texts."""
-    return drop_low_quality(spread(docs))
+    return drop_low_quality(_prepared(docs))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, of the smallest id, from each group that is linked by sharing 80 percent of 5-word shingles."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(_prepared(docs))
 
 
 def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,14 +52,14 @@ def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row stays, even one with nothing left, and a null text stays null.
     """
-    cleaned = remove_earlier_passages(boxed(spread(docs)))
+    cleaned = remove_earlier_passages(boxed(_prepared(docs)))
     cleaned = unboxed(cleaned.withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept_text"))), docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row per piece, with its token ids and its place in a sequence of 2048. A null or empty text is one end id."""
-    return pack_pieces(cut_into_pieces(spread(docs), BytePairModel(tokenizer_file(BYTE_PAIR_MODEL))))
+    return pack_pieces(cut_into_pieces(_prepared(docs), BytePairModel(tokenizer_file(BYTE_PAIR_MODEL))))
 
 
 STAGES = [
@@ -61,6 +74,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Apply all stages to the documents in `sf_dir`, keeping each result as a new Parquet table beneath `root`."""
     docs, root = load(spark, sf_dir, "documents"), root or scratch_path(spark, "corpus")
-    for name, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir), f"{root}/{name}")
+    with unless_configured(spark, SMALL_BATCHES):
+        for name, stage in STAGES:
+            docs = save(stage(spark, docs, sf_dir), f"{root}/{name}")
     return docs

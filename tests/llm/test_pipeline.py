@@ -7,8 +7,23 @@ import corpus_pipeline
 from tests.llm.support import TABLES, components_of, places_in_earlier_passages, prose
 
 
+@pytest.fixture(autouse=True)
+def default_batches(spark):
+    yield
+    for key in corpus_pipeline.SMALL_BATCHES:
+        spark.conf.unset(key)
+
+
+def test_stages_ask_for_small_batches_but_keep_the_users_own_sizes(spark):
+    own, unset = corpus_pipeline.SMALL_BATCHES
+    spark.conf.set(own, "9m")
+    corpus_pipeline.filter_quality(spark, spark.createDataFrame([], TABLES["documents"]), "")
+    assert (spark.conf.get(own), spark.conf.get(unset)) == ("9m", corpus_pipeline.SMALL_BATCHES[unset])
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(sample_tables, sample_texts, byte_pair_model, tmp_path):
     packed = sample_tables.run(corpus_pipeline.run, root=str(tmp_path))
+    assert not any(packed.sparkSession.conf.get(key, None) for key in corpus_pipeline.SMALL_BATCHES)
     tables = [pq.read_table(tmp_path / name).sort_by("doc_id") for name, _ in corpus_pipeline.STAGES[:4]]
     assert all(table.column_names == ["doc_id", "text", "lang", "source", "n_chars"] for table in tables)
     polite, good, distinct, cleaned = ({row["doc_id"]: row["text"] for row in table.to_pylist()} for table in tables)
