@@ -49,13 +49,13 @@ _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "en
 Span = tuple[str, int, int]
 
 
-def _rule_spans(texts: pa.Array) -> list[list[Span]]:
-    found = [[] for _ in range(len(texts))]
+def _rule_spans(texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
+    found, group = [[] for _ in range(len(texts))], 0 if whole_matches else 1
     for kind, pattern, min_chars in RULES:
         # Arrow's matcher is much faster, but tells only which texts have a match.
         for row in np.flatnonzero(pc.match_substring_regex(texts, pattern).fill_null(False)).tolist():
             matches = re.finditer(pattern, texts[row].as_py(), re.ASCII)
-            found[row] += [(kind, *match.span(1)) for match in matches if len(match[1]) >= min_chars]
+            found[row] += [(kind, *match.span(group)) for match in matches if len(match[1]) >= min_chars]
     return found
 
 
@@ -139,17 +139,19 @@ def _in_order(spans: list[Span]) -> Iterator[Span]:
         reached = max(reached, end)
 
 
-def find_secrets(documents: DataFrame, tagger: Crf) -> DataFrame:
+def find_secrets(documents: DataFrame, tagger: Crf, whole_matches: bool = False) -> DataFrame:
     """Add `secret_spans`: the `kind`, `start` and `end` of each secret, in code points, by start and then by rule.
 
     Every match of the `RULES` is there, under the rule's kind, even where two overlap. The tagger's spans have the kind
     `tagged`, and are left out only where a rule's span holds them whole. A null or empty text has none, and a text's
     spans depend on no other row, so repeated rows get the same.
+
+    The span of an assignment is its value, which is what to redact. With `whole_matches` it starts at the key.
     """
     shared = broadcast_model(documents, tagger)
 
     def scan(texts: pa.Array) -> pa.Array:
-        found = _rule_spans(texts)
+        found = _rule_spans(texts, whole_matches)
         for row, start, end in tagged_spans(texts, shared.value):
             found[row].append((TAGGED, start, end))
         return pa.array([list(_in_order(spans)) for spans in found], _ARROW_SPANS)

@@ -30,8 +30,9 @@ def noise(seed, length):
     return "".join(random.Random(seed).choices(string.ascii_letters + string.digits, k=length))
 
 
-def spans_by_rule(text):
-    found = [("assign", *m.span(2)) for m in re.finditer(ASSIGNMENT, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 8]
+def spans_by_rule(text, group=2):
+    assignments = re.finditer(ASSIGNMENT, text, re.IGNORECASE | re.ASCII)
+    found = [("assign", *m.span(group)) for m in assignments if len(m[2]) >= 8]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(found, key=lambda span: span[1])
@@ -116,9 +117,22 @@ def test_a_format_of_ones_own_is_learned_from_labels(spark):
 def test_secret_findings_job(sample_tables, sample_texts):
     result = by_id(sample_tables.run(jobs.secret_findings))
     for doc_id, text in sample_texts.items():
-        row, spans = result[doc_id], [":".join(map(str, span)) for span in spans_by_rule(text)]
+        row, spans = result[doc_id], [":".join(map(str, span)) for span in spans_by_rule(text, group=0)]
         assert row["base_sha256"] == sha256(",".join(spans).encode()).hexdigest()
         assert [span for span in row["spans"].split(",") if span[:6] not in ("", "tagged")] == spans
         assert all(row[f"n_{kind}"] == "".join(spans).count(kind) for kind in ("assign", "access", "hex"))
     assert sum(row["n_assign"] for row in result.values()) > 0
     assert sum(row["n_tagged"] for row in result.values()) <= len(result) // 200
+
+
+def test_the_findings_report_an_assignment_from_its_key_on(spark, tmp_path):
+    expected = {
+        f"🫠 Token = '{'ab' * 16}'": "assign:2:43,hex:11:43",
+        f"secret=short API_KEY:AKIA{'Q' * 12}": "assign:13:37,access:21:37",
+        None: "",
+    }
+    table(spark, list(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    result = by_id(jobs.secret_findings(spark, str(tmp_path)))
+    for doc_id, spans in enumerate(expected.values()):
+        assert result[doc_id]["base_sha256"] == sha256(spans.encode()).hexdigest()
+        assert ",".join(span for span in result[doc_id]["spans"].split(",") if "tagged" not in span) == spans
