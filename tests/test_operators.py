@@ -252,3 +252,22 @@ def test_held_out_labels_do_not_affect_predictions(odd_tables, tmp_path):
     relabelled = Warehouse(odd_tables.spark, str(tmp_path))
     assert_rows(relabelled.run(sequences.taxon_classifier), rows_of(odd_tables.run(sequences.taxon_classifier)))
     assert_rows(relabelled.run(features.coding_classifier).drop("coding"), rows_of(scores.drop("coding")))
+
+
+def test_frequent_seeds_are_paired_only_for_the_reads_that_they_can_change(table, monkeypatch):
+    repeat = bases(24, 99)
+    genome = "".join(bases(150, seed) + repeat for seed in range(12))
+    # The second read has a flank that is only just long enough to tell the copies apart, but too short for a seed.
+    damaged_flank = genome[485:495] + other_than(genome[495]) + genome[496:530]
+    reads, targets = table(genome[80:250], damaged_flank, mirror(genome[300:420]), repeat * 2), table(genome)
+    by_all_seeds, paired, best_of_hits = align_reads(reads, targets).collect(), [], alignment._best_of_hits
+
+    def recorded(search, strands, *others):
+        paired.append(strands.count() // 2)
+        return best_of_hits(search, strands, *others)
+
+    monkeypatch.setattr(alignment, "_best_of_hits", recorded)
+    monkeypatch.setattr(alignment, "FREQUENT_PLACES", 4)
+    monkeypatch.setattr(alignment, "HITS_PER_WAVE", 60)
+    assert sorted(align_reads(reads, targets).collect()) == sorted(by_all_seeds)
+    assert paired[0] == 4 and 0 < sum(paired[1:]) <= 2
