@@ -1,93 +1,103 @@
 """Repair substitution errors in reads from the k-mer spectrum of all of them, without a reference (Pevzner 2001).
 
-Three joins with the trusted k-mers do the work: of the reads' own windows, which finds the suspect positions; of one
+Three lookups in the trusted k-mers do the work: of the reads' own windows, which finds the suspect positions; of one
 window per suspect and other base, which rules out nearly all of those; and of all the windows of the few that are left.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.distributed.skew import broadcast_or_salted_join
 from strandloom.functions import kmers
 from strandloom.functions.text import ascii_upper
-from strandloom.functions.vectorized import Texts, over_texts, slices
+from strandloom.functions.vectorized import Texts, prefix_sums, ranges
 from strandloom.operators.kmer_counting import count_kmers
+from strandloom.operators.kmer_lookup import Buckets, in_blocks, look_up, texts_of
+from strandloom.schemas import LONG, TEXT, table
 from strandloom.session import shuffle_partitions
-from strandloom.storage.scratch import materialize, materialize_counted
+from strandloom.storage.scratch import materialize, materialize_observed
 
-# Keeps the rows whose `kmer` is trusted.
-TrustFilter = Callable[[DataFrame], DataFrame]
+_LETTERS = np.frombuffer(kmers.BASES.encode(), np.uint8)
 
+# `look_up`, with the rows that ask and the table of trusted k-mers already given.
+TrustLookup = Callable[..., DataFrame]
 
-def _windows(text: Column | str, k: int) -> Column:
-    """An array of the `offset` and the canonical `kmer` of each window that holds only bases."""
 
-    def windows(texts: Texts) -> pa.Array:
-        at = np.flatnonzero(kmers.starts_run(texts, k))
-        owners = texts.owners()[at]
-        offsets = (at - texts.offsets[owners]).astype(np.int32)
-        return texts.lists(owners, {"offset": offsets, "kmer": kmers.canonical(texts, k)[at]})
+def _substituted(texts: Texts, start: np.ndarray, place: np.ndarray, base: np.ndarray, k: int) -> np.ndarray:
+    """The canonical k-mer from each `start`, with `base` at `place`."""
+    shift = 2 * (start + k - 1 - place)
+    kmer = kmers.packed_kmers(texts, k)[start] & ~(3 << shift) | base << shift
+    return np.minimum(kmer, kmers.reverse_complements(kmer, k))
 
-    return over_texts(windows, "array<struct<offset:int,kmer:long>>", text)
 
+def _suspects(texts: DataFrame, look_up_trusted: TrustLookup, k: int) -> DataFrame:
+    """The reads with `n_suspect` positions that no trusted window covers, and a flag per position in `suspects`."""
 
-def _probes(text: Column | str, positions: Column | str, k: int) -> Column:
-    """An array of each `position`, each other `base`, and the `kmer` that it makes of the first window over it."""
+    def windows(block: pa.Table) -> np.ndarray:
+        reads = texts_of(block, "sequence")
+        return kmers.canonical(reads, k)[kmers.starts_run(reads, k)]
 
-    def substituted(texts: Texts, lists: pa.ListArray) -> pa.Array:
-        owner = np.repeat(np.arange(len(lists)), 4 * lists.value_lengths().to_numpy())
-        position = np.repeat(lists.flatten().to_numpy(), 4)
-        base = np.arange(len(position)) % 4
-        is_other = base != kmers.BASE_CODES[texts.chars[texts.offsets[owner] + position]]
-        owner, position, base = owner[is_other], position[is_other], base[is_other]
-        start = np.maximum(position - k + 1, 0).astype(np.int64)
-        shift = 2 * (start + k - 1 - position)
-        kmer = kmers.packed_kmers(texts, k)[texts.offsets[owner] + start] & ~(3 << shift) | base << shift
-        kmer = np.minimum(kmer, kmers.reverse_complements(kmer, k))
-        return texts.lists(owner, {"position": position, "base": base.astype(np.int8), "kmer": kmer})
+    def uncovered(block: pa.Table, is_trusted: np.ndarray, _: np.ndarray) -> pa.Table:
+        reads = texts_of(block, "sequence")
+        opens_trusted = kmers.starts_run(reads, k)
+        opens_trusted[opens_trusted.copy()] = is_trusted
+        n_opened = prefix_sums(np.append(np.zeros(k - 1, bool), opens_trusted))
+        is_suspect = n_opened[k:] == n_opened[:-k]
+        n_suspect, flags = reads.sums(is_suspect), Texts(is_suspect.view(np.uint8), reads.offsets).strings()
+        return block.append_column("n_suspect", [n_suspect]).append_column("suspects", [flags]).filter(n_suspect > 0)
 
-    def probe(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for texts, lists in batches:
-            for rows in slices(texts):
-                yield substituted(Texts.of(texts[rows]), lists[rows])
+    return look_up_trusted(windows, uncovered, table(texts.schema, n_suspect=LONG, suspects=TEXT))
 
-    schema = "array<struct<position:int,base:tinyint,kmer:long>>"
-    return F.arrow_udf(probe, schema).asNondeterministic()(text, positions)
 
+def _hopefuls(judged: DataFrame, look_up_trusted: TrustLookup, k: int) -> DataFrame:
+    """The `position` and `base` that make the first window over a suspect trusted, with the changed `context`."""
 
-def _with_suspects(texts: DataFrame, trusted: TrustFilter, k: int) -> DataFrame:
-    """Add the array of `suspects`: the positions between the stretches that trusted windows cover."""
-    windows = texts.select("read_id", _windows("sequence", k).alias("windows")).select("read_id", F.inline("windows"))
-    # Windows that start less than k apart overlap, so the first and the last of each such group tell what it covers.
-    cover = F.struct(F.min("offset").alias("start"), (F.max("offset") + k).alias("end"))
-    covers = trusted(windows).groupBy("read_id", F.floor(F.col("offset") / k)).agg(cover.alias("cover"))
-    covers = covers.groupBy("read_id").agg(F.sort_array(F.collect_list("cover")).alias("covers"))
-    lows = F.array_prepend(F.coalesce("covers.end", F.array()), 0)
-    highs = F.array_append(F.coalesce("covers.start", F.array()), F.length("sequence"))
-    gaps = F.zip_with(lows, highs, lambda low, high: F.when(low < high, F.sequence(low, high - 1)).otherwise(F.array()))
-    return texts.join(covers, "read_id", "left").select(*texts.columns, F.flatten(gaps).alias("suspects"))
+    def options(block: pa.Table) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        reads, suspects = texts_of(block, "sequence"), np.flatnonzero(texts_of(block, "suspects").chars)
+        which, base = np.nonzero(kmers.BASE_CODES[reads.chars[suspects], None] != np.arange(4))
+        place = suspects[which]
+        owner = reads.owners()[place]
+        return reads, owner, np.maximum(place - k + 1, reads.offsets[owner]), place, base
 
+    def probes(block: pa.Table) -> np.ndarray:
+        reads, _, start, place, base = options(block)
+        return _substituted(reads, start, place, base, k)
 
-def _fixes(judged: DataFrame, trusted: TrustFilter, k: int) -> DataFrame:
+    def contexts(block: pa.Table, is_trusted: np.ndarray, _: np.ndarray) -> pa.Table:
+        reads, *columns = options(block)
+        owner, start, place, base = (column[is_trusted] for column in columns)
+        lengths, letters = np.minimum(place + k, reads.offsets[owner + 1]) - start, _LETTERS[base]
+        context = Texts(reads.chars[ranges(start, lengths)], prefix_sums(lengths))
+        context.chars[context.offsets[:-1] + place - start] = letters
+        spelled = Texts(letters, np.arange(len(letters) + 1)).strings()
+        found = {"position": place - reads.offsets[owner], "base": spelled, "context": context.strings()}
+        return pa.table({"read_id": block["read_id"].take(owner), **found})
+
+    read = judged.select("read_id").schema
+    return look_up_trusted(probes, contexts, table(read, position=LONG, base=TEXT, context=TEXT))
+
+
+def _fixes(hopefuls: DataFrame, look_up_trusted: TrustLookup, k: int) -> DataFrame:
     """For each `read_id`, the `position` and `base` of the `fixes` that alone make all windows over them trusted."""
-    probes = judged.select("read_id", _probes("sequence", "suspects", k).alias("probes"))
-    hopeful = trusted(probes.select("read_id", F.inline("probes"))).join(judged.drop("suspects"), "read_id")
-    position, base = F.col("position"), F.substr(F.lit(kmers.BASES), F.col("base") + 1, F.lit(1))
-    start = F.greatest(position - k + 1, F.lit(0))
-    context = F.overlay(F.substr("sequence", start + 1, position + k - start), base, position - start + 1)
-    trial = ["read_id", "position", "base", "n_windows"]
-    trials = hopeful.withColumns({"base": base, "context": context}).withColumns(
-        {"n_windows": F.length("context") - k + 1, "kmers": kmers.canonical_kmers("context", k)}
-    )
-    passed = trusted(trials.select(*trial, F.explode("kmers").alias("kmer"))).groupBy(*trial).count()
-    options = passed.where(F.col("count") == F.col("n_windows")).groupBy("read_id", position)
+    fix = ["read_id", "position", "base"]
+
+    def windows(block: pa.Table) -> np.ndarray:
+        contexts = texts_of(block, "context")
+        return kmers.canonical(contexts, k)[kmers.starts_run(contexts, k)]
+
+    def all_trusted(block: pa.Table, is_trusted: np.ndarray, _: np.ndarray) -> pa.Table:
+        contexts = texts_of(block, "context")
+        owners = contexts.owners()[kmers.starts_run(contexts, k)]
+        n_trusted = np.bincount(owners[is_trusted], minlength=len(block))
+        return block.select(fix).filter(n_trusted == contexts.lengths - k + 1)
+
+    options = look_up_trusted(windows, all_trusted, hopefuls.select(*fix).schema).groupBy("read_id", "position")
     sole = options.agg(F.max("base").alias("base"), F.count("*").alias("n_options")).where(F.col("n_options") == 1)
-    return sole.groupBy("read_id").agg(F.collect_list(F.struct(position, "base")).alias("fixes"))
+    return sole.groupBy("read_id").agg(F.collect_list(F.struct("position", "base")).alias("fixes"))
 
 
 def correct_reads(reads: DataFrame, k: int = 21, min_count: int = 3) -> DataFrame:
@@ -98,14 +108,21 @@ def correct_reads(reads: DataFrame, k: int = 21, min_count: int = 3) -> DataFram
     changed, makes every window over it trusted. Counts and positions are judged once, on the reads as they came.
     """
     reads = reads.where(F.col("sequence").isNotNull()).withColumn("sequence", ascii_upper("sequence"))
-    spectrum, n_trusted = materialize_counted(count_kmers(reads, k, min_count).select("kmer"), "trusted-kmers")
-    trusted = partial(broadcast_or_salted_join, few=spectrum, on=["kmer"], most_rows=n_trusted)
-    n_tasks = shuffle_partitions(reads.sparkSession)
-
-    texts = reads.where(F.length("sequence") >= k).select("read_id", "sequence").repartition(n_tasks, "read_id")
-    judged = materialize(_with_suspects(texts, trusted, k).where(F.size("suspects") > 0), "suspect-reads")
-    counts = judged.select("read_id", F.size("suspects").cast("long").alias("n_suspect"))
-    found = counts.join(_fixes(judged.repartition(n_tasks, "read_id"), trusted, k), "read_id", "left")
+    spectrum = materialize(count_kmers(reads, k, min_count).select("kmer"), "trusted-kmers", free_shuffles=True)
+    n_bases = reads.agg(F.sum(F.octet_length("sequence"))).first()[0] or 0
+
+    def asking(blocks: DataFrame, n_kmers: int | None) -> TrustLookup:
+        buckets = Buckets.holding(max(n_kmers or 0, n_bases // max(min_count, 1)), k, shuffle_partitions(reads.sparkSession))
+        return partial(look_up, blocks, spectrum, buckets)
+
+    texts = in_blocks(reads.where(F.length("sequence") >= k).select("read_id", "sequence"), n_bases, "read_id")
+    judged = _suspects(texts, asking(texts, n_bases), k)
+    judged, totals = materialize_observed(judged, "suspect-reads", n=4 * F.sum("n_suspect"))
+    hopefuls = _hopefuls(judged, asking(judged, totals["n"]), k)
+    hopefuls, totals = materialize_observed(hopefuls, "hopeful-fixes", n=F.sum(F.octet_length("context")))
+    trials = in_blocks(hopefuls, totals["n"] or 0, "read_id", "position")
+    found = judged.select("read_id", "n_suspect")
+    found = found.join(_fixes(trials, asking(trials, totals["n"]), k), "read_id", "left")
 
     fixes = F.coalesce("fixes", F.array())
     results = {

@@ -1,6 +1,7 @@
 """Run jobs and compare their rows, in any order, with expected ones."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from types import SimpleNamespace
 
@@ -39,6 +40,19 @@ def assert_rows(frame, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
+@contextmanager
+def spark_work(spark):
+    """A dict that gets the `shuffled_rows` and the `most_tasks` in a stage of the jobs that run in the block."""
+    context, work = spark.sparkContext._jsc.sc(), {}
+    first = context.dagScheduler().nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    numbers = range(first, context.dagScheduler().nextStageId())
+    stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
+    work["shuffled_rows"] = sum(stage.shuffleWriteRecords() for stage in stages)
+    work["most_tasks"] = max(stage.numCompleteTasks() for stage in stages)
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
