@@ -4,17 +4,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strandloom.functions.quality import MAX_QUALITY, SANGER_OFFSET, is_usable, quality_totals
 from strandloom.functions.text import ascii_upper, char_count, count_of, digest
-from strandloom.functions.vectorized import Texts, rebatched
+from strandloom.functions.vectorized import Texts, rebatched, run_starts, slices
 from strandloom.schemas import LONG, table
 
 # Bases are counted in runs of this many before Spark sees them, which leaves few rows of a deep run.
-_BASES_PER_COUNT = 1 << 23
+_BASES_PER_COUNT = 1 << 22
+
+_ROWS_PER_BATCH = 1 << 16
 
 
 def _usable() -> Column:
@@ -44,20 +47,36 @@ def sample_summary(reads: DataFrame) -> DataFrame:
     )
 
 
-def _count_bases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the bases of usable reads by sample, position, quality and whether they are uncalled."""
-    for batch in rebatched(batches, "sequence", _BASES_PER_COUNT):
-        samples = batch["sample_id"].dictionary_encode(null_encoding="encode")
-        bases, qualities = Texts.of(batch["sequence"]), Texts.of(batch["quality_scores"])
-        shape = (len(samples.dictionary), bases.lengths.max(), MAX_QUALITY + 1, 2)
-        first_place = samples.indices.to_numpy().astype(np.int64) * shape[1] - bases.offsets[:-1]
+def _sorted_cells(batch: pa.RecordBatch, samples: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    """The cell of each base in a histogram of that `shape`. Only this array is as long as the batch has bases."""
+    cells, done = np.empty(pc.sum(pc.utf8_length(batch["sequence"])).as_py(), np.int64), 0
+    for rows in slices(batch["sequence"]):
+        bases, qualities = Texts.of(batch["sequence"][rows]), Texts.of(batch["quality_scores"][rows])
+        first_place = samples[rows].astype(np.int64) * shape[1] - bases.offsets[:-1]
         places = np.arange(len(bases.chars)) + np.repeat(first_place, bases.lengths)
         is_uncalled = (bases.chars == ord("N")) | (bases.chars == ord("n"))
         kinds = 2 * (qualities.chars - np.uint8(SANGER_OFFSET)) + is_uncalled
-        cells, counts = np.unique(places * (2 * shape[2]) + kinds, return_counts=True)
-        sample, position, quality, uncalled = np.unravel_index(cells, shape)
-        columns = [samples.dictionary.take(sample), position, quality, counts, counts * uncalled]
-        yield pa.record_batch(columns, ["sample_id", "position", "quality", "n", "n_uncalled"])
+        cells[done : done + len(places)] = places * (2 * shape[2]) + kinds
+        done += len(places)
+    cells.sort()
+    return cells
+
+
+def _count_bases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the bases of usable reads by sample, position, quality and whether they are uncalled."""
+    # A run is closed only between two batches, so those are made small first.
+    small_batches = (batch[rows] for batch in batches for rows in slices(batch["sequence"]))
+    for batch in rebatched(small_batches, "sequence", _BASES_PER_COUNT):
+        samples = batch["sample_id"].dictionary_encode(null_encoding="encode")
+        shape = (len(samples.dictionary), pc.max(pc.binary_length(batch["sequence"])).as_py(), MAX_QUALITY + 1, 2)
+        cells = _sorted_cells(batch, samples.indices.to_numpy(), shape)
+        bounds = np.append(run_starts(cells), len(cells))
+        cells = cells[bounds[:-1]]
+        for low in range(0, len(cells), _ROWS_PER_BATCH):
+            counts = np.diff(bounds[low : low + _ROWS_PER_BATCH + 1])
+            sample, position, quality, uncalled = np.unravel_index(cells[low : low + _ROWS_PER_BATCH], shape)
+            columns = [samples.dictionary.take(sample), position, quality, counts, counts * uncalled]
+            yield pa.record_batch(columns, ["sample_id", "position", "quality", "n", "n_uncalled"])
 
 
 def quality_by_position(reads: DataFrame) -> DataFrame:
