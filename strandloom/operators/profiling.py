@@ -1,22 +1,51 @@
 """Find which taxa a sample holds, by k-mers that only one taxon has."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandloom.distributed.skew import broadcast_or_salted_join
-from strandloom.functions.kmers import canonical_kmers
-from strandloom.operators.tiles import tiles
-from strandloom.storage.scratch import materialize, materialize_counted
+from strandloom.functions.kmers import canonical, starts_run
+from strandloom.operators.kmer_lookup import Buckets, in_blocks, look_up, sole_values, texts_of
+from strandloom.operators.tiles import scan_pieces
+from strandloom.session import shuffle_partitions
+from strandloom.storage.scratch import materialize_observed
+
+
+def _n_bases(sequences: DataFrame) -> int:
+    return sequences.agg(F.sum(F.octet_length("sequence"))).first()[0] or 0
 
 
 def taxon_markers(references: DataFrame, k: int = 31) -> DataFrame:
     """The canonical `kmer`s that occur in the sequences of exactly one taxon, with a hash of it as `taxon_key`."""
+
+    def held(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        texts = texts_of(block, "tile")
+        valid = starts_run(texts, k)
+        return canonical(texts, k)[valid], np.repeat(block["taxon_key"].to_numpy(), texts.lengths)[valid]
+
     labelled = references.where(F.col("taxon").isNotNull()).withColumn("taxon_key", F.xxhash64("taxon"))
-    pieces = tiles(labelled.select("sequence_id", "taxon_key", "sequence"), k - 1)
-    held = pieces.select("taxon_key", canonical_kmers("tile", k).alias("kmers"))
-    holders = held.select("taxon_key", F.explode("kmers").alias("kmer")).groupBy("kmer")
-    extremes = holders.agg(F.min("taxon_key").alias("taxon_key"), F.max("taxon_key").alias("last"))
-    return extremes.where(F.col("taxon_key") == F.col("last")).drop("last")
+    pieces = scan_pieces(labelled.select("sequence_id", "taxon_key", "sequence"), k - 1)
+    n_bases = _n_bases(labelled)
+    blocks = in_blocks(pieces, n_bases, "sequence_id", "tile_start").select("block", "taxon_key", "tile")
+    buckets = Buckets.holding(n_bases, k, shuffle_partitions(references.sparkSession))
+    return sole_values(blocks, held, buckets).withColumnRenamed("value", "taxon_key")
+
+
+def _votes(stacks: DataFrame, markers: DataFrame, buckets: Buckets) -> DataFrame:
+    """The `count` of the markers of each `taxon_key` in each `stack`."""
+
+    def kmers(block: pa.Table) -> np.ndarray:
+        texts = texts_of(block, "sequence")
+        return canonical(texts, buckets.k)[starts_run(texts, buckets.k)]
+
+    def counted(block: pa.Table, is_marker: np.ndarray, taxon_keys: np.ndarray) -> pa.Table:
+        texts = texts_of(block, "sequence")
+        voters = np.repeat(block["stack"].to_numpy(), texts.lengths)[starts_run(texts, buckets.k)][is_marker]
+        votes = pa.table({"stack": voters, "taxon_key": taxon_keys}).group_by(["stack", "taxon_key"], use_threads=False)
+        return votes.aggregate([([], "count_all")]).rename_columns({"count_all": "count"})
+
+    return look_up(stacks, markers, buckets, kmers, counted, "stack long, taxon_key long, count long")
 
 
 def taxon_profile(reads: DataFrame, references: DataFrame, k: int = 31) -> DataFrame:
@@ -26,14 +55,15 @@ def taxon_profile(reads: DataFrame, references: DataFrame, k: int = 31) -> DataF
     votes, ambiguous if several do, and unclassified without any; only a classified one has a `taxon`. The copies of a
     read within a sample are looked up once.
     """
-    markers, n_markers = materialize_counted(taxon_markers(references, k), "markers")
     stacks = reads.groupBy("sample_id", "sequence").agg(F.count("*").alias("n_reads"))
-    stacks = materialize(stacks.withColumn("stack", F.monotonically_increasing_id()), "read-stacks")
-    kmers = stacks.select("stack", canonical_kmers("sequence", k).alias("kmers"))
-    kmers = kmers.select("stack", F.explode("kmers").alias("kmer"))
-    found = broadcast_or_salted_join(kmers, markers, ["kmer"], n_markers)
+    stacks = stacks.withColumn("stack", F.monotonically_increasing_id())
+    stacks, totals = materialize_observed(stacks, "read-stacks", n_bases=F.sum(F.octet_length("sequence")))
+    n_bases = totals["n_bases"] or 0
+    buckets = Buckets.holding(max(n_bases, _n_bases(references)), k, shuffle_partitions(reads.sparkSession))
+    blocks = in_blocks(stacks.select("stack", "sequence"), n_bases, "stack")
+    votes = _votes(blocks, taxon_markers(references, k), buckets)
     key, n_votes = F.col("taxon_key"), F.col("count")
-    leaders = found.groupBy("stack", key).count().groupBy("stack").agg(
+    leaders = votes.groupBy("stack").agg(
         F.max_by(key, F.struct(n_votes, key)).alias("taxon_key"), F.min_by(key, F.struct(-n_votes, key)).alias("other")
     )
     has_winner = key == F.col("other")

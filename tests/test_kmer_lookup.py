@@ -5,6 +5,7 @@ import random
 import pytest
 
 from strandloom.distributed import skew
+from strandloom.operators.profiling import taxon_profile
 from strandloom.operators.read_correction import correct_reads
 from tests.support.compare import assert_rows, spark_work
 
@@ -26,3 +27,15 @@ def test_reads_are_corrected_without_shuffling_a_row_per_window(spark):
     with spark_work(spark) as work:
         assert_rows(correct_reads(reads), [(number, genome, number // 3, number // 3) for number in range(4)])
     assert work["shuffled_rows"] < 5_000
+
+
+def test_markers_vote_without_shuffling_a_row_per_kmer(spark):
+    shared, first, second = bases(5_000), bases(9_000, 1), bases(9_000, 2)
+    labelled = [(1, "a", shared + "N" + first), (2, "b", second + "N" + shared), (3, None, first)]
+    references = spark.createDataFrame(labelled, "sequence_id long, taxon string, sequence string")
+    texts = [first, shared, first[:50] + "N" + second[:50], None]
+    reads = spark.createDataFrame([(7, text) for text in texts], "sample_id long, sequence string")
+    expected = [(7, "classified", "a", 1, 0.25), (7, "ambiguous", None, 1, 0.25), (7, "unclassified", None, 2, 0.5)]
+    with spark_work(spark) as work:
+        assert_rows(taxon_profile(reads, references), expected)
+    assert work["shuffled_rows"] < 5_000
