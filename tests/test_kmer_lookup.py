@@ -5,6 +5,7 @@ import random
 import pytest
 
 from strandloom.distributed import skew
+from strandloom.operators.placement import place_reads
 from strandloom.operators.profiling import taxon_profile
 from strandloom.operators.read_correction import correct_reads
 from tests.support.compare import assert_rows, spark_work
@@ -39,3 +40,12 @@ def test_markers_vote_without_shuffling_a_row_per_kmer(spark):
     with spark_work(spark) as work:
         assert_rows(taxon_profile(reads, references), expected)
     assert work["shuffled_rows"] < 5_000
+
+
+def test_reads_are_placed_without_shuffling_the_seeds_that_no_read_has(spark):
+    genome = bases(100_000)
+    targets = spark.createDataFrame([(1, genome)], "sequence_id long, sequence string")
+    reads = spark.createDataFrame([(5, genome[47_990:48_090])], "read_id long, sequence string")
+    with spark_work(spark) as work:
+        assert_rows(place_reads(reads, targets), [(5, 1, 47_990, "FORWARD", 0, 1)])
+    assert work["shuffled_rows"] < 5_000
