@@ -17,12 +17,18 @@ def codec(compression: str) -> str:
 
 
 def write_lines(
-    lines: DataFrame, path: str, compression: str = "none", folders: Sequence[str] = (), checksum_files: bool = True
+    lines: DataFrame,
+    path: str,
+    compression: str = "none",
+    folders: Sequence[str] = (),
+    checksum_files: bool = True,
+    append: bool = False,
 ) -> None:
     """Write column `value`, each followed by a line feed, in a folder per value of the `folders` columns.
 
     Rows keep their order within a partition, provided that it is sorted by `folders` first. Without `checksum_files`, a
-    `file:` path gets half as many files; HDFS and object stores keep their own checksums either way.
+    `file:` path gets half as many files; HDFS and object stores keep their own checksums either way. The
+    `path` must be new, unless the files are to `append` to those that it has.
     """
     writer = lines.select(*folders, "value").write.options(**({} if checksum_files else _NO_CHECKSUM_FILES))
-    writer.partitionBy(*folders).text(path, compression=codec(compression))
+    writer.mode("append" if append else "error").partitionBy(*folders).text(path, compression=codec(compression))

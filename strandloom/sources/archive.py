@@ -12,7 +12,7 @@ from strandloom.session import shuffle_partitions
 from strandloom.sinks.text import write_lines
 from strandloom.storage.scratch import materialize_counted
 
-# Files are cut into volumes once the line numbers of any file reach this.
+# Long files are cut into volumes once the line numbers of any file reach this.
 LONG_FILE_LINES = 100_000
 
 
@@ -27,9 +27,10 @@ def with_file_id(rows: DataFrame) -> DataFrame:
     return rows.select(*(file_id if name == "source_file" else name for name in rows.columns))
 
 
-def _in_volumes(lines: DataFrame, marker: str, files: DataFrame | None) -> DataFrame:
-    """The lines of `files` with their columns and a `volume`, which holds about a quarter of a task's share.
+def _in_volumes(lines: DataFrame, marker: str, files: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The lines of `files` with their columns: of those that are cut, with a `volume`, and of those that stay whole.
 
+    A volume holds about a quarter of a task's share.
     The cuts are planned on a table with a row or two per volume, and that plan is all that the lines are joined with.
     """
     volume_lines = max(lines.count() // (4 * shuffle_partitions(lines.sparkSession)), LONG_FILE_LINES // 4)
@@ -43,9 +44,11 @@ def _in_volumes(lines: DataFrame, marker: str, files: DataFrame | None) -> DataF
     earlier = Window.partitionBy("file_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     from_cut = F.when(F.col("cut").isNotNull(), F.floor(F.sum("n_lines").over(earlier) / volume_lines))
     planned = stretches.withColumn("from_cut", from_cut).withColumn("up_to_cut", F.max("from_cut").over(earlier))
-    plan = broadcast_if_few(*materialize_counted(planned, "volume-plan"))
+    is_cut = F.coalesce(F.max("from_cut").over(Window.partitionBy("file_id")) > 0, F.lit(False))
+    plan, n_rows = materialize_counted(planned.withColumn("is_cut", is_cut), "volume-plan")
+    cut, whole = (lines.join(broadcast_if_few(plan.where(own), n_rows), stretch) for own in ("is_cut", "not is_cut"))
     volume = F.when(F.col("line_no") >= F.col("cut"), F.col("from_cut")).otherwise(F.col("up_to_cut"))
-    return lines.join(plan, stretch).withColumn("volume", F.coalesce(volume, F.lit(0)))
+    return cut.withColumn("volume", F.coalesce(volume, F.lit(0))), whole
 
 
 def restore_files(
@@ -58,11 +61,17 @@ def restore_files(
         files: The `file_id` of each file to restore, once; by default all. Any further columns become levels of
             `<name>=<value>` folders above the file.
     """
+
+    def write(own: DataFrame, folders: list[str], append: bool = False) -> None:
+        dealt = own.repartition(shuffle_partitions(own.sparkSession), *folders)
+        in_order = dealt.sortWithinPartitions(*folders, "line_no").withColumnRenamed("line", "value")
+        write_lines(in_order, path, compression, folders, checksum_files=False, append=append)
+
     folders = [*([] if files is None else files.drop("file_id").columns), "file_id"]
-    if not lines.where(~F.col("line_no").between(-LONG_FILE_LINES, LONG_FILE_LINES)).isEmpty():
-        lines, folders = _in_volumes(lines, marker, files), [*folders, "volume"]
-    elif files is not None:
-        lines = lines.join(files, "file_id")
-    dealt = lines.repartition(shuffle_partitions(lines.sparkSession), *folders)
-    in_order = dealt.sortWithinPartitions(*folders, "line_no").withColumnRenamed("line", "value")
-    write_lines(in_order, path, compression, folders, checksum_files=False)
+    if lines.where(~F.col("line_no").between(-LONG_FILE_LINES, LONG_FILE_LINES)).isEmpty():
+        write(lines if files is None else lines.join(files, "file_id"), folders)
+    else:
+        # A folder costs as much to make and to list as a small file, so only files that are cut get one per volume.
+        cut, whole = _in_volumes(lines, marker, files)
+        write(cut, [*folders, "volume"])
+        write(whole, folders, append=True)

@@ -108,3 +108,11 @@ def test_only_restored_files_go_without_checksum_files(spark, tmp_path):
     write_lines(archived.withColumnRenamed("line", "value"), str(tmp_path / "exported"))
     assert texts_in(tmp_path / "restored" / "file_id=7") == [">s\n"]
     assert not [*tmp_path.glob("restored/**/.*.crc")] and [*tmp_path.glob("exported/.part-*.crc")]
+
+
+def test_only_the_archived_files_that_are_cut_get_folders_for_volumes(spark, tmp_path, small_limits):
+    rows = [(7, n, f"line {n}") for n in range(300)] + [(8, 0, "short"), (9, 5_000, "late")]
+    archive.restore_files(spark.createDataFrame(rows, "file_id long, line_no long, line string"), str(tmp_path / "out"))
+    assert {path.parent.name for path in tmp_path.glob("out/*/volume=*")} == {"file_id=7"}
+    assert "".join(texts_in(tmp_path / "out" / "file_id=7")) == "".join(f"line {n}\n" for n in range(300))
+    assert [texts_in(tmp_path / "out" / f"file_id={number}") for number in (8, 9)] == [["short\n"], ["late\n"]]
