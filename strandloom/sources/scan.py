@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from strandloom.functions.text import set_hash, without, without_stray
-from strandloom.sources.splits import SPLIT, SplitReader, file_names, number_in_split, partition_count
+from strandloom.sources.splits import FILES_PER_TASK, SPLIT, SplitReader, file_names, number_in_split, partition_count
 
 Paths = str | Sequence[str]
 
@@ -176,5 +176,7 @@ def stream_text(spark: SparkSession, folder: str, marker: str) -> DataFrame:
 
 
 def scan_batch(pieces: DataFrame, marker: str, volumes: bool = False) -> TextScan:
-    """The scan of a micro-batch of `stream_text`."""
-    return TextScan(_texts(pieces, marker), marker, volumes, _are_few(partition_count(pieces), _MAX_PATH_BYTES))
+    """The scan of a micro-batch of `stream_text`. Its splits share tasks, as most arrivals are small files."""
+    n_splits = partition_count(pieces)
+    n_tasks = max(2 * pieces.sparkSession.sparkContext.defaultParallelism, n_splits // FILES_PER_TASK)
+    return TextScan(_texts(pieces, marker).coalesce(n_tasks), marker, volumes, _are_few(n_splits, _MAX_PATH_BYTES))

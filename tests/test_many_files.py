@@ -4,6 +4,9 @@ import pytest
 
 import strandloom
 from strandloom.session import LISTING_TASKS
+from strandloom.sources.flatfile import GENBANK
+from strandloom.streaming import annotations
+from strandloom.streaming.triggers import catch_up
 from tests.support.compare import spark_work
 
 RECORD = "LOCUS       DEMO\nFEATURES             Location/Qualifiers\n     gene            1..4\nORIGIN\n 1 acgt\n//\n"
@@ -27,3 +30,10 @@ def test_a_load_lists_and_reads_small_files_in_few_tasks(spark, tmp_path, n_file
         assert strandloom.read_genbank(spark, str(tmp_path / "inbox"), "DNA").count() == n_files
     assert work["most_tasks"] <= spark.sparkContext.defaultParallelism
     assert spark.conf.get(LISTING_TASKS, None) is None
+
+
+def test_a_watched_folder_is_listed_and_read_in_few_tasks(spark, tmp_path, n_files):
+    with spark_work(spark) as work:
+        catch_up(spark, annotations.watch_flat_files(spark, str(tmp_path / "inbox"), str(tmp_path), GENBANK, "DNA"))
+    assert work["most_tasks"] <= max(2 * spark.sparkContext.defaultParallelism, 8)
+    assert annotations.features_store(spark, str(tmp_path)).read("features").count() == n_files
