@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strandloom.distributed.skew import broadcast_if_few
 from strandloom.session import shuffle_partitions
-from strandloom.sinks.text import write_lines
+from strandloom.sinks.text import write_files
 from strandloom.storage.scratch import materialize_counted
 
 # Long files are cut into volumes once the line numbers of any file reach this.
@@ -65,7 +65,7 @@ def restore_files(
     def write(own: DataFrame, folders: list[str], append: bool = False) -> None:
         dealt = own.repartition(shuffle_partitions(own.sparkSession), *folders)
         in_order = dealt.sortWithinPartitions(*folders, "line_no").withColumnRenamed("line", "value")
-        write_lines(in_order, path, compression, folders, checksum_files=False, append=append)
+        write_files(in_order, path, folders, compression, append)
 
     folders = [*([] if files is None else files.drop("file_id").columns), "file_id"]
     if lines.where(~F.col("line_no").between(-LONG_FILE_LINES, LONG_FILE_LINES)).isEmpty():

@@ -16,6 +16,13 @@ def qualified(spark: SparkSession, uri: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def mounted(spark: SparkSession, uri: str) -> str | None:
+    """The name of a `file:` path for the operating system, or None if it is on another filesystem."""
+    filesystem, path = _locate(spark, uri)
+    parts = filesystem.makeQualified(path).toUri()
+    return parts.getPath() if parts.getScheme() == "file" else None
+
+
 def literal(uri: str) -> str:
     """The glob pattern that matches only `uri`. Spark's readers take every path for a pattern."""
     return re.sub(r"[][*?{}\\]", r"\\\g<0>", uri)
