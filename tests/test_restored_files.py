@@ -4,12 +4,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from strandloom.plans import deliveries
+from strandloom.plans import deliveries, loading
 from strandloom.sinks import text
 from strandloom.sources.archive import restore_files
 
 JOBS = [
     deliveries.annotated_release_load,
+    loading.fastq_skip_malformed,
 ]
 
 
