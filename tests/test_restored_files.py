@@ -10,6 +10,7 @@ from strandloom.sources.archive import restore_files
 
 JOBS = [
     deliveries.annotated_release_load,
+    deliveries.feature_contiguity,
     loading.fastq_skip_malformed,
 ]
 
