@@ -11,6 +11,7 @@ from strandloom.sources.archive import restore_files
 JOBS = [
     deliveries.annotated_release_load,
     deliveries.feature_contiguity,
+    deliveries.genbank_embl_agreement,
     loading.fastq_skip_malformed,
 ]
 
