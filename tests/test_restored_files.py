@@ -13,6 +13,7 @@ JOBS = [
     deliveries.feature_contiguity,
     deliveries.genbank_embl_agreement,
     loading.fastq_skip_malformed,
+    deliveries.resent_files,
 ]
 
 
