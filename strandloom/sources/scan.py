@@ -6,14 +6,16 @@ That is enough to tell a file's first record from a banner, so a plain load take
 file matters, a first pass counts the rows of every split and notes its first damaged one, a running sum turns the
 counts into offsets, and that small index is joined back to the rows of a second pass. Files that are each one split, as
 gzip and zstd files of any size are, have no offsets to find, so that first pass leaves them out.
+Where files are many, each small plain one is read as a single row and cut by an expression, which also numbers it.
 
 As everywhere in Spark, files whose names start with `_` or `.` are skipped, and so is a file's byte order mark.
 """
 
 import re
+from codecs import BOM_UTF8
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ MAX_BROADCAST_BYTES = 100_000_000
 
 _VOLUME = r"(/volume=[0-9]+)?/[^/]*$"
 _INDEX_ROW_BYTES = 64
+_LATIN = "ISO-8859-1"
 
 # The longest path that HDFS allows. Object stores and local disks allow less.
 _MAX_PATH_BYTES = 8_000
@@ -121,20 +124,43 @@ class TextScan:
         return self.numbered().select("source_file", "text", "index")
 
 
+def _records_in(piece: Column, opens_file: Column, marker: str) -> Column:
+    """A file's first piece has no line feed before its marker, and elsewhere carriage returns may have hidden one."""
+
+    def cut_again(text: Column) -> Column:
+        return F.split(without(text, "\r"), rf"\n\Q{marker}\E")
+
+    after_banner = F.slice(cut_again(F.concat(F.lit("\n"), piece)), 2, 1 << 30)
+    return F.when(opens_file, after_banner).when(piece.contains("\r"), cut_again(piece)).otherwise(F.array(piece))
+
+
 def _texts(pieces: DataFrame, marker: str) -> DataFrame:
     """The `rows` of a `TextScan`, from the pieces that the text source has cut at every line feed and marker."""
     pieces, value = pieces.withColumn("number", number_in_split()), F.col("value")
     if not marker:
         return pieces.select(*SPLIT, "number", without_stray(value, "\r").alias("text"))
+    texts = _records_in(value, (F.col("split_start") == 0) & (F.col("number") == 0), marker)
+    return pieces.select(*SPLIT, F.explode(texts).alias("text")).withColumn("number", number_in_split())
 
-    def cut_again(text: Column) -> Column:
-        return F.split(without(text, "\r"), rf"\n\Q{marker}\E")
 
-    # A file's first piece has no line feed before its marker, and elsewhere carriage returns may have hidden one.
-    after_banner = F.slice(cut_again(F.concat(F.lit("\n"), value)), 2, 1 << 30)
-    opens_file = (F.col("split_start") == 0) & (F.col("number") == 0)
-    texts = F.when(opens_file, after_banner).when(value.contains("\r"), cut_again(value)).otherwise(F.array(value))
-    return pieces.select(*SPLIT, F.explode(texts).alias("text")).withColumn("number", number_in_split())
+def _texts_of_files(files: DataFrame, marker: str) -> DataFrame:
+    """As `_texts`, from the `content` of each file, which is first cut just as the text source would cut it."""
+    content, text, separator = F.col("content"), F.col("content").cast("string"), "\n" + marker
+    start = F.when(text.startswith(BOM_UTF8.decode()), len(BOM_UTF8)).otherwise(0)
+    end = F.length(content) - F.when(text.endswith(separator), len(separator.encode())).otherwise(0)
+    files = files.where(content != F.lit(BOM_UTF8)).withColumn("content", F.substr(content, start + 1, end - start))
+
+    # Splitting would replace bytes that are not UTF-8. As Latin-1, every byte is a character and comes back as it was.
+    pattern = rf"\n\Q{marker}\E" if marker else "\n"
+    as_latin = F.split(F.decode(content, _LATIN), pattern.encode().decode(_LATIN))
+    verbatim = F.transform(as_latin, lambda piece: F.encode(piece, _LATIN).cast("string"))
+    pieces = F.when(F.is_valid_utf8(text), F.split(text, pattern)).otherwise(verbatim)
+    texts = F.flatten(F.transform(pieces, lambda piece, n: _records_in(piece, n == 0, marker))) if marker else pieces
+    rows = files.select(*SPLIT, F.posexplode(texts).alias("number", "text"))
+    rows = rows.withColumn("number", F.col("number").cast("long"))
+    if marker:
+        return rows.select(*SPLIT, "text", "number")
+    return rows.withColumn("text", without_stray(F.col("text"), "\r"))
 
 
 def _are_few(n_splits: int, path_bytes: float) -> bool:
@@ -156,7 +182,7 @@ def scan_text(spark: SparkSession, path: Paths, marker: str = "", volumes: bool
     """List the files at `path` for a scan that cuts them before every line that starts with `marker`."""
     reader = SplitReader(spark)
     source = read_text(reader.session, path, "\n" + marker)
-    listing = reader.plan(source, lambda pieces: _texts(pieces, marker))
+    listing = reader.plan(source, partial(_texts, marker=marker), partial(_texts_of_files, marker=marker))
     few_splits = _are_few(listing.most_splits, listing.path_bytes)
     whole_files = not listing.cuts_a_file and (not volumes or (few_splits and _are_single_volumes(source)))
     whole_and_cut = listing.whole_and_cut if listing.cuts_a_file and not volumes else None
