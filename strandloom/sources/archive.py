@@ -69,7 +69,7 @@ def restore_files(
 
     folders = [*([] if files is None else files.drop("file_id").columns), "file_id"]
     if lines.where(~F.col("line_no").between(-LONG_FILE_LINES, LONG_FILE_LINES)).isEmpty():
-        write(lines if files is None else lines.join(files, "file_id"), folders)
+        write(lines if files is None else lines.join(broadcast_if_few(files), "file_id"), folders)
     else:
         # A folder costs as much to make and to list as a small file, so only files that are cut get one per volume.
         cut, whole = _in_volumes(lines, marker, files)

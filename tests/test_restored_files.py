@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from strandloom.plans import deliveries, loading
 from strandloom.sinks import text
 from strandloom.sources.archive import restore_files
+from tests.support.compare import spark_work
 
 JOBS = [
     deliveries.annotated_release_load,
@@ -43,6 +44,17 @@ def test_files_are_restored_verbatim_across_batches(spark, tmp_path, configure,
         restore_files(lines, str(tmp_path / "out"))
 
 
+def test_chosen_files_are_restored_with_one_shuffle_of_their_lines(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    lines = spark.range(4_000).selectExpr("id % 4 as file_id", "id div 4 as line_no", "'acgt' as line")
+    files = spark.createDataFrame([(1, "DNA"), (2, "RNA")], "file_id long, alphabet string")
+    with spark_work(spark) as work:
+        restore_files(lines, str(tmp_path / "out"), files=files)
+    assert work["shuffled_rows"] <= 2_000 + spark.sparkContext.defaultParallelism
+    folders = ["alphabet=DNA/file_id=1", "alphabet=RNA/file_id=2"]
+    assert contents(tmp_path / "out") == dict.fromkeys(folders, b"acgt\n" * 1_000)
+
+
 def test_a_task_that_runs_again_doubles_no_file(tmp_path):
     batch = pa.record_batch({"folder": ["a", "a", "b"], "line": [b"1\n", b"2\n", b"3\n"]})
     for _ in range(2):
