@@ -13,6 +13,7 @@ As everywhere in Spark, files whose names start with `_` or `.` are skipped, and
 
 import re
 from codecs import BOM_UTF8
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -28,7 +29,8 @@ Paths = str | Sequence[str]
 # Tables with a row per file or per split are broadcast up to this size: some 300,000 splits, or 40 TB of text.
 MAX_BROADCAST_BYTES = 100_000_000
 
-_VOLUME = r"(/volume=[0-9]+)?/[^/]*$"
+_VOLUME_FOLDER = "volume=[0-9]+"
+_VOLUME = rf"(/{_VOLUME_FOLDER})?/[^/]*$"
 _INDEX_ROW_BYTES = 64
 _LATIN = "ISO-8859-1"
 
@@ -167,9 +169,17 @@ def _are_few(n_splits: int, path_bytes: float) -> bool:
     return n_splits * (_INDEX_ROW_BYTES + 2 * path_bytes) <= MAX_BROADCAST_BYTES
 
 
-def _are_single_volumes(source: DataFrame) -> bool:
-    names = file_names(source)
-    return len({re.sub(_VOLUME, "", name) for name in names}) == len(names)
+def _in_volume_folder(path: Column) -> Column:
+    return F.substring_index(path, "/", -2).rlike(f"^{_VOLUME_FOLDER}/")
+
+
+def _single_volumes(source: DataFrame) -> tuple[bool, bool]:
+    """Whether every file is the only volume of its `source_file`, and whether all outside `volume=<n>` folders are."""
+    folders = [name.rpartition("/")[0] for name in file_names(source)]
+    owners = [re.sub(f"/{_VOLUME_FOLDER}$", "", folder) for folder in folders]
+    n_volumes = Counter(owners)
+    outside = (n_volumes[owner] for owner, folder in zip(owners, folders, strict=True) if owner == folder)
+    return len(n_volumes) == len(owners), set(outside) == {1}
 
 
 def read_text(spark: SparkSession, path: Paths, separator: str = "\n") -> DataFrame:
@@ -184,8 +194,13 @@ def scan_text(spark: SparkSession, path: Paths, marker: str = "", volumes: bool
     source = read_text(reader.session, path, "\n" + marker)
     listing = reader.plan(source, partial(_texts, marker=marker), partial(_texts_of_files, marker=marker))
     few_splits = _are_few(listing.most_splits, listing.path_bytes)
-    whole_files = not listing.cuts_a_file and (not volumes or (few_splits and _are_single_volumes(source)))
-    whole_and_cut = listing.whole_and_cut if listing.cuts_a_file and not volumes else None
+    if volumes:
+        all_single, can_part = _single_volumes(source) if few_splits else (False, False)
+        whole_and_cut = partial(listing.whole_and_cut, _in_volume_folder(F.col("_metadata.file_path")))
+    else:
+        all_single, can_part, whole_and_cut = True, True, listing.whole_and_cut
+    whole_files = all_single and not listing.cuts_a_file
+    whole_and_cut = whole_and_cut if can_part and not whole_files else None
     return TextScan(listing.rows, marker, volumes, few_splits, whole_files, whole_and_cut)
 
 
