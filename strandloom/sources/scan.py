@@ -30,7 +30,6 @@ Paths = str | Sequence[str]
 MAX_BROADCAST_BYTES = 100_000_000
 
 _VOLUME_FOLDER = "volume=[0-9]+"
-_VOLUME = rf"(/{_VOLUME_FOLDER})?/[^/]*$"
 _INDEX_ROW_BYTES = 64
 _LATIN = "ISO-8859-1"
 
@@ -38,6 +37,18 @@ _LATIN = "ISO-8859-1"
 _MAX_PATH_BYTES = 8_000
 
 
+def _in_volume_folder(path: Column) -> Column:
+    ending = F.substring_index(path, "/", -2)
+    return ending.startswith("volume=") & ending.rlike(f"^{_VOLUME_FOLDER}/")
+
+
+def _without_volume(path: Column) -> Column:
+    """The folder that holds a volume. This runs for every line, so it looks only at the end of the path."""
+    name, with_folder = (F.substring_index(path, "/", -n_levels) for n_levels in (1, 2))
+    volume = F.when(_in_volume_folder(path), with_folder).otherwise(name)
+    return F.substr(path.cast("binary"), F.lit(1), F.octet_length(path) - F.octet_length(volume) - 1).cast("string")
+
+
 def in_file() -> WindowSpec:
     """The splits of each `source_file` in order. Shorter names come first, so that volume 9 precedes volume 10."""
     return Window.partitionBy("source_file").orderBy(F.length("path"), *SPLIT)
@@ -75,7 +86,7 @@ class TextScan:
         return [TextScan(whole, *shared, whole_files=True), TextScan(cut, *shared)]
 
     def source_file(self) -> Column:
-        return (F.regexp_replace("path", _VOLUME, "") if self.volumes else F.col("path")).alias("source_file")
+        return (_without_volume(F.col("path")) if self.volumes else F.col("path")).alias("source_file")
 
     def unnumbered(self) -> DataFrame:
         """In one pass: `source_file`, `text`, and its `whereabouts` in words."""
@@ -169,10 +180,6 @@ def _are_few(n_splits: int, path_bytes: float) -> bool:
     return n_splits * (_INDEX_ROW_BYTES + 2 * path_bytes) <= MAX_BROADCAST_BYTES
 
 
-def _in_volume_folder(path: Column) -> Column:
-    return F.substring_index(path, "/", -2).rlike(f"^{_VOLUME_FOLDER}/")
-
-
 def _single_volumes(source: DataFrame) -> tuple[bool, bool]:
     """Whether every file is the only volume of its `source_file`, and whether all outside `volume=<n>` folders are."""
     folders = [name.rpartition("/")[0] for name in file_names(source)]

@@ -48,6 +48,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # `spark_work` reads every stage of a block, and by default Spark forgets some once it has seen 1,000.
+            "spark.ui.retainedStages": "100000",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from strandloom.sources.fastq import fastq_files
-from tests.support.compare import assert_rows
+from strandloom.sources.scan import file_fingerprints
+from tests.support.compare import assert_rows, physical_plan
 from tests.test_loaders import bytes_read
 
 READ = "@r\nACGT\n+\nIIII\n"
@@ -43,3 +44,14 @@ def test_a_volume_outside_a_volume_folder_is_not_taken_for_a_whole_file(spark, t
     reads, malformed = fastq_files(spark, path, volumes=True).salvage()
     assert_rows(reads.select(file_name(), "record_index"), [("whole", 0), ("long", 0), ("long", 1)])
     assert malformed.isEmpty()
+
+
+def test_fingerprints_name_their_files_without_searching_the_path_for_every_line(spark, tmp_path):
+    whole = ["a b", "volume=x", "volume=", "my-volume=1", "volume=2/inner"]
+    texts = {f"{folder}/volume=3.fq": READ for folder in whole}
+    assert "regexp_replace" not in physical_plan(file_fingerprints(spark, deliver(tmp_path, texts), volumes=True))
+    volumes = {"long/volume=9/reads.fq": READ[:8], "long/volume=10/reads.fq": READ[8:]}
+    files = file_fingerprints(spark, deliver(tmp_path, volumes), volumes=True)
+    folders = F.url_decode(F.substring_index("source_file", f"{tmp_path.name}/", -1))
+    assert_rows(files.select(folders, "n_lines"), [(folder, 4) for folder in [*whole, "long"]])
+    assert files.drop("source_file").distinct().count() == 1
